@@ -1,0 +1,36 @@
+"""Nested records whose size stays bounded."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caregraph.operators.joins import lookup
+from caregraph.workspace import materialize
+
+PAGE_ITEMS = 5_000
+
+
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str, page_items: int = PAGE_ITEMS) -> DataFrame:
+    """Give each parent its distinct children, sorted by their columns, in an array called ``name``.
+
+    A parent normally makes one record, with ``page`` and ``n_pages`` both 1. One with more than
+    ``page_items`` children might not fit in a row. Its children are dealt by hash over as many pages as
+    needed, each repeating the parent's columns, so nothing is left out.
+    """
+    item = F.struct(*(column for column in children.columns if column != key))
+    sizes = children.groupBy(key).agg(F.ceil(F.count("*") / page_items).cast("int").alias("n_pages"))
+    oversized = materialize(sizes.where(F.col("n_pages") > 1), "oversized")
+
+    def with_page_count(rows: DataFrame) -> DataFrame:
+        return lookup(rows, oversized, key, "left").fillna({"n_pages": 1})
+
+    pages = (
+        with_page_count(children)
+        .groupBy(key, (F.pmod(F.hash(item), F.col("n_pages")) + 1).alias("page"))
+        .agg(F.sort_array(F.collect_set(item)).alias(name))
+    )
+    return (
+        with_page_count(parents)
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
+        .join(pages, [key, "page"], "left")
+        .select(*parents.columns, "page", "n_pages", F.coalesce(name, F.array()).alias(name))
+    )
