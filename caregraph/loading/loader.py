@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caregraph.graph.model import Link, Node, Table
 from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph
 from caregraph.operators.joins import keep_known
-from caregraph.operators.merge import Offer, merge_offers
+from caregraph.operators.merge import Offer, StoredRows, merge_offers
 from caregraph.plans import PLANS
 from caregraph.plans.writes import LoadPlan, Write
 from caregraph.sources.export import Export
@@ -80,10 +80,10 @@ class Load:
             offers.append(Offer(rows, write.values, write.order, write.overwrites))
         return offers
 
-    def changes(self, table: Table, graph: Graph, stored: DataFrame | None = None) -> DataFrame:
-        """The rows that the load adds to ``stored`` or changes in it. Links need both ends in ``graph``."""
+    def changes(self, table: Table, graph: Graph, read_stored: StoredRows | None = None) -> DataFrame:
+        """The rows that the load adds to a table or changes in it. Links need both ends in ``graph``."""
         offers = self.offers(table, graph)
-        changes = merge_offers(offers, table.columns, list(table.key), stored, repetitive=table is Node.CODE)
+        changes = merge_offers(offers, table.columns, list(table.key), read_stored, repetitive=table is Node.CODE)
         if isinstance(table, Link):
             for end, node in table.ends.items():
                 if any(end in plan.foreign_ends(table) for plan, _ in self._writes[table]):
@@ -110,7 +110,7 @@ class Load:
 
     def _write(self, graph: StoredGraph, table: Table) -> None:
         stored = graph.table(table)
-        changes = self.changes(table, graph, stored.read_if_written())
+        changes = self.changes(table, graph, stored.read_keys)
         stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)))
 
     def _write_rejects(self, graph: StoredGraph) -> None:

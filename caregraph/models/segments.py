@@ -41,7 +41,7 @@ def assign_segments(use: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = use.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, tol=0.01),
+        KMeans(k=segments, predictionCol="segment", seed=1, tol=0.01, solver="row"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*use.columns, "segment")
 

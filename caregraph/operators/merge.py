@@ -6,7 +6,7 @@ rank that says whether it would have survived, and a single ``max`` per key pick
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,9 @@ from caregraph.operators.reshape import union_all
 ALWAYS = "true"
 IF_ABSENT = "false"
 
+# Gives a table's rows for a frame of keys, or None if the table does not exist yet.
+type StoredRows = Callable[[DataFrame], DataFrame | None]
+
 
 @dataclass(frozen=True)
 class Offer:
@@ -25,7 +28,7 @@ class Offer:
     ``values`` gives the key columns and the other columns that the write carries; the rest are left as
     they are. A carried null erases the stored value. Of several rows for one key, the greatest by
     ``order`` counts, and after that the greatest by its values. A row for which ``overwrites`` is
-    false only takes effect if its key is new.
+    false leaves a stored row alone. For a new key it sets the columns that no earlier offer has set.
     """
 
     rows: DataFrame
@@ -43,13 +46,14 @@ def merge_offers(
     offers: Sequence[Offer],
     columns: Mapping[str, str],
     keys: Sequence[str],
-    stored: DataFrame | None = None,
+    read_stored: StoredRows | None = None,
     newer_by: Sequence[str] = (),
     repetitive: bool = False,
 ) -> DataFrame:
-    """The rows that are new or different once ``offers`` have been applied, in turn, to ``stored``.
+    """The rows that are new or different once ``offers`` have been applied, in turn, to a table.
 
-    ``columns`` maps the table's columns to their types. Offered rows with a null key are left out.
+    ``columns`` maps the table's columns to their types. ``read_stored`` is asked for the table's rows with
+    the offered keys; without it the table is empty. Offered rows with a null key are left out.
     With ``newer_by``, a stored row is only replaced by one that is greater in those columns.
     ``repetitive`` says that few offered rows are distinct, so it pays to drop repeats before ranking.
     """
@@ -58,6 +62,7 @@ def merge_offers(
     bundles = _bundles(offers, properties)
     offered = union_all(_ranked(offer, turn, columns, keys, bundles) for turn, offer in enumerate(offers))
     offered = offered.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    stored = read_stored(offered.selectExpr(*keys)) if read_stored else None
     if repetitive or not bundles:
         offered = offered.distinct()
     if bundles:

@@ -5,15 +5,21 @@ first cut into consecutive slices. Windows run inside the slices, and each slice
 the slices before it. Row numbers, previous values and sweeps over time are all such running totals.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 4096
-_CUT_BITS = 14
-MAX_CUTS = 2**_CUT_BITS - 1
+from caregraph.workspace import checkpoint
+
+SLICE_ROWS = 1024
+MAX_CUTS = 2**14 - 1
+
+# A group in which fewer cuts fall is small enough to stay whole.
+_MIN_CUTS = 3
+
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -42,63 +48,77 @@ def min_of(value: Column | str) -> Total:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows that have been cut into slices by :func:`ordered_groups`."""
+    """Groups of rows as :func:`ordered_groups` prepares them."""
 
-    _sliced: DataFrame
+    _rows: DataFrame
     _keys: Sequence[str]
+    is_sliced: bool
 
     def with_preceding(self, **totals: Total) -> "OrderedGroups":
         """Add a column per total, taken over the earlier rows of the group; null where there are none."""
-        keys = list(self._keys)
-        earlier = (Window.unboundedPreceding, -1)
-        earlier_rows = Window.partitionBy(*keys, "_is_cut", "_slice").orderBy("_position").rowsBetween(*earlier)
-        earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
-
-        # Each cut makes at most two slices, which bounds this broadcast.
-        carried = (
-            self._sliced.where("_is_cut")
-            .groupBy(*keys, "_slice")
-            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-            .withColumns({name: total.aggregate(name).over(earlier_slices) for name, total in totals.items()})
-            .select(*keys, "_slice", F.struct(*totals).alias("_carried"))
-        )
+        slice_key = [*self._keys, "_is_cut", "_slice"] if self.is_sliced else self._keys
+        earlier_rows = Window.partitionBy(*slice_key).orderBy("_position").rowsBetween(*_EARLIER)
         within = {name: total.aggregate(total.value).over(earlier_rows) for name, total in totals.items()}
-        combined = {name: total.combine(F.col(f"_carried.{name}"), F.col(name)) for name, total in totals.items()}
-        rows = self._sliced.withColumns(within).join(F.broadcast(carried), [*keys, "_slice"], "left")
-        return replace(self, _sliced=rows.withColumns(combined).drop("_carried"))
+        rows = self._rows.withColumns(within)
+        if self.is_sliced:
+            combined = {name: total.combine(F.col(f"_carried.{name}"), F.col(name)) for name, total in totals.items()}
+            rows = rows.join(F.broadcast(self._carried(totals)), [*self._keys, "_slice"], "left")
+            rows = rows.withColumns(combined).drop("_carried")
+        return replace(self, _rows=rows)
 
     def rows(self) -> DataFrame:
         """The rows with the totals added so far."""
-        return self._sliced.drop("_position", "_is_cut", "_slice")
+        return self._rows.drop("_position", "_is_cut", "_slice")
+
+    def _carried(self, totals: Mapping[str, Total]) -> DataFrame:
+        """For each slice the totals of the slices before it. There are fewer than two slices per cut."""
+        earlier_slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*_EARLIER)
+        return (
+            self._rows.where("_is_cut")
+            .groupBy(*self._keys, "_slice")
+            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+            .withColumns({name: total.aggregate(name).over(earlier_slices) for name, total in totals.items()})
+            .select(*self._keys, "_slice", F.struct(*totals).alias("_carried"))
+        )
 
 
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_rows: int = SLICE_ROWS
 ) -> OrderedGroups:
-    """Prepare running totals per ``keys`` in ascending ``order`` (nulls first), which must leave no ties.
+    """Prepare running totals per non-null ``keys`` in ascending ``order`` (nulls first), which must leave no ties.
 
-    About one row in ``slice_rows``, picked by its hash, starts a new slice. The cuts thus follow the
-    data however it is bunched, come out the same when a task is rerun, and miss nearly all small groups.
-    Beyond ``MAX_CUTS`` cuts the slices grow instead, which bounds the broadcast.
+    About one row in ``slice_rows``, picked by its hash, starts a new slice, so the cuts follow the data
+    however it is bunched. Beyond ``MAX_CUTS`` cuts the slices grow instead, which bounds both broadcasts.
     """
     placed = rows.withColumn("_position", F.struct(*order))
-    fingerprint = F.xxhash64(*keys, "_position")
-    cuts = (
-        placed.select(*keys, "_position")
-        .where(fingerprint % slice_rows == 0)
-        .orderBy(fingerprint, *keys, "_position")
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
+    cuts = checkpoint(_pick_cuts(placed, keys, slice_rows))
+    most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
+    if most_cuts is None:
+        return OrderedGroups(placed, keys, is_sliced=False)
+
     sliced = placed.join(F.broadcast(cuts), list(keys), "left")
-    sliced = sliced.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+    sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _slice")
 
     # A row's slice is the number of cuts at or before it, found by binary search.
-    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         advance = f"if(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + {advance}"))
-    return OrderedGroups(sliced.drop("_cuts"), keys)
+    return OrderedGroups(sliced.drop("_cuts"), keys, is_sliced=True)
+
+
+def _pick_cuts(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """Per large group the sorted array ``_cuts``. The picked rows compete for ``MAX_CUTS`` seats by their hash."""
+    place = ", ".join([*keys, "_position"])
+    return (
+        placed.selectExpr(f"xxhash64({place}) AS fingerprint", f"struct({place}) AS cut")
+        .where(f"fingerprint % {slice_rows} = 0")
+        .groupBy(F.expr(f"pmod(fingerprint div {slice_rows}, {MAX_CUTS})"))
+        .agg(F.expr("min_by(cut, fingerprint) AS cut"))
+        .select("cut.*")
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
+        .where(f"size(_cuts) >= {_MIN_CUTS}")
+    )
 
 
 def number_rows(

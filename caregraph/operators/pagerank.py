@@ -1,33 +1,57 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+In each iteration a node's score is what arrives along edges, plus a part that all nodes have in common:
+whatever the arrivals leave of 1. Waiting for that one number would take a job, and a new shuffle of the
+edges, per iteration. But the iteration is linear. So a score of 1 on every node is pushed along the
+edges again and again, giving one *wave* per iteration, and the final scores are the waves weighted with
+the common parts, which follow from the waves' totals alone.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.operators.joins import lookup
+from caregraph.operators.reshape import union_all
 from caregraph.workspace import materialize
 
+_WAVES_PER_JOB = 4
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each ``node``'s ``score`` after a fixed number of iterations from equal scores. Scores add up to 1.
+    """Each ``node``'s ``score`` after exactly this many iterations from equal scores. Scores add up to 1.
 
     ``nodes`` has one column; ``edges`` has ``src``, ``dst`` and ``weight``. A node without outgoing edges
     spreads its score over all nodes.
-
-    A score is what ``arrives`` along edges plus a part that is the same for all nodes. That part is
-    whatever the arrivals leave of 1, so an iteration needs only the edges and the last arrivals.
     """
-    n_nodes = max(nodes.count(), 1)
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = materialize(lookup(edges, totals, "src").selectExpr("src", "dst", "weight / total AS share"), "shares")
-
-    arrivals = nodes.limit(0).toDF("node").withColumn("arrives", F.lit(0.0))
-    common_part = F.lit(1 / n_nodes)
-    for _ in range(iterations):
-        score = F.coalesce("arrives", F.lit(0.0)) + common_part
-        passed = lookup(shares, arrivals.toDF("src", "arrives"), "src", "left")
-        passed = passed.select(F.col("dst").alias("node"), (damping * score * F.col("share")).alias("arrives"))
-        arrivals = materialize(passed.groupBy("node").agg(F.sum("arrives").alias("arrives")), "arrivals")
-        common_part = arrivals.select((1 - F.coalesce(F.sum("arrives"), F.lit(0.0))) / n_nodes).scalar()
-
-    scored = nodes.toDF("node").join(arrivals, "node", "left")
-    return scored.select("node", (F.coalesce("arrives", F.lit(0.0)) + common_part).alias("score"))
+    shares = lookup(edges, totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total"))
+    waves = _waves(nodes, materialize(shares.toDF("node", "dst", "share"), "shares"), iterations)
+
+    one_total_per_wave = dict(waves.groupBy("wave").sum("amount").collect())
+    weights = _common_parts(one_total_per_wave, iterations)[::-1]
+    return waves.groupBy("node").agg(F.sum(F.lit(weights)[F.col("wave")] * F.col("amount")).alias("score"))
+
+
+def _waves(nodes: DataFrame, shares: DataFrame, count: int) -> DataFrame:
+    """The ``amount`` on each ``node`` in every ``wave`` from 0 to ``count``."""
+    wave = nodes.toDF("node").selectExpr("node", "1D AS amount", "0 AS wave")
+    stored, pending = [wave], []
+    for number in range(1, count + 1):
+        arrived = lookup(shares, wave, "node").groupBy("dst").agg(F.expr("sum(amount * share) AS amount"))
+        wave = arrived.selectExpr("dst AS node", "amount", f"{number} AS wave")
+        pending.append(wave)
+        if len(pending) == _WAVES_PER_JOB or number == count:
+            stored.append(materialize(union_all(pending), "waves"))
+            wave, pending = stored[-1].where(F.col("wave") == number), []
+    return union_all(stored)
+
+
+def _common_parts(wave_totals: Mapping[int, float], iterations: int) -> list[float]:
+    """What every node is given at the start and in each iteration. Wave 0 totals the number of nodes."""
+    parts: list[float] = []
+    for _ in range(iterations + 1):
+        arrived = sum(part * wave_totals.get(age, 0.0) for age, part in enumerate(reversed(parts), start=1))
+        parts.append((1 - arrived) / wave_totals.get(0, 1.0))
+    return parts

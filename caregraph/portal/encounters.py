@@ -38,7 +38,8 @@ def patient_encounter_list(spark: SparkSession, source_dir: str, patient_id: str
     """
     export = Export(spark, source_dir)
     patients = of_patient(export.ids("patients").toDF("patient"), patient_id)
-    encounters = distinct_encounters(of_patient(export["encounters"], patient_id), "start_time", "stop_time")
+    attributed = of_patient(export["encounters"], patient_id).where(F.col("patient").isNotNull())
+    encounters = distinct_encounters(attributed, "start_time", "stop_time")
     numbered = number_rows(encounters, ["patient"], [F.isnull("start_time"), "start_time", "encounter"], "seq")
     never_seen = patients.join(encounters.select("patient").distinct(), "patient", "left_anti")
     listed = union_all([keep_known(numbered, "patient", patients), never_seen.withColumn("seq", F.lit(0))])

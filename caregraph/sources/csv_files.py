@@ -1,6 +1,6 @@
 """Headered CSV files: quotes are doubled, nothing is trimmed, and an empty field is null."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caregraph.sources.schemas import Dataset, ddl
@@ -27,9 +27,19 @@ def write_csv(rows: DataFrame, path: str, dataset: Dataset) -> None:
     )
 
 
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    """A reader that returns quoted text exactly.
+
+    By default the parser drops NUL characters and rewrites line breaks inside quotes. Told that lines end
+    in CRLF, it leaves them alone, and still accepts lines that end in LF.
+    """
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.options(multiLine=True, lineSep="\r\n") if multiline else reader
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV file or folder under its own headings, with every column as text."""
-    return spark.read.options(**_DIALECT).csv(path, multiLine=multiline)
+    return _reader(spark, multiline).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = True) -> DataFrame:
@@ -48,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool =
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     in_file_order = ddl({name: columns.get(name, "string") for name in present})
-    rows = spark.read.options(**_DIALECT).csv(path, in_file_order, multiLine=multiline, mode="FAILFAST")
+    rows = _reader(spark, multiline).csv(path, in_file_order, mode="FAILFAST")
     if "line_no" in columns and "line_no" not in present:
         rows = number_lines(rows)
     return rows.select(*columns)

@@ -18,6 +18,7 @@ from caregraph.sources import files
 from caregraph.sources.schemas import ddl
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|changes)-(?P<tag>\w*)-\w+)/_SUCCESS")
+_CHANGE_COLUMNS = {"_version": "int", "_removed": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -94,28 +95,28 @@ class KeyedTable:
     compact_after: int = 50
 
     def read(self) -> DataFrame:
-        """The current rows; none if the table has never been written."""
-        stored = self.read_if_written()
-        return no_rows(self.spark, self.columns) if stored is None else stored
+        """The current rows; none if the table has never been written. Only the updates are shuffled."""
+        live = _live_versions(self.spark, self.path)
+        if len(live) < 2:
+            return self._scan(live, self.columns) if live else no_rows(self.spark, self.columns)
+        changes = self._scan(live[1:], {**self.columns, **_CHANGE_COLUMNS})
+        untouched = self._scan(live[:1], self.columns).join(changes, list(self.keys), "left_anti")
+        return self._latest(changes).unionByName(untouched)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame | None:
+        """The current rows that match ``wanted``, a frame of key columns; ``None`` before the first write.
 
-    def read_if_written(self) -> DataFrame | None:
-        """The current rows, or ``None`` before the first write."""
+        If few keys are wanted, Spark broadcasts them, and the rest of the table is never shuffled.
+        """
         live = _live_versions(self.spark, self.path)
         if not live:
             return None
-        base = self._scan(live[:1], self.columns)
-        if len(live) == 1:
-            return base
-        changes = self._scan(live[1:], {**self.columns, "_version": "int", "_removed": "boolean"})
-        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        if len(live) > 2:
-            changes = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
-        changed = changes.where(F.col("_removed").isNull())
-        return untouched.select(*self.columns).union(changed.select(*self.columns))
+        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS})
+        return self._latest(versions.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def upsert(self, *offers: Offer, newer_by: Sequence[str] = ()) -> None:
         """Merge ``offers`` into the table, as described at :func:`merge_offers`."""
-        self.put(merge_offers(offers, self.columns, self.keys, self.read_if_written(), newer_by))
+        self.put(merge_offers(offers, self.columns, self.keys, self.read_keys, newer_by))
 
     def put(self, rows: DataFrame, remove: DataFrame | None = None, tag: str = "") -> None:
         """In one step, store ``rows`` in place of those with their keys, and drop the keys in ``remove``.
@@ -124,7 +125,7 @@ class KeyedTable:
         """
         live = _live_versions(self.spark, self.path)
         number = _next_number(live)
-        rows = rows.select(*self.columns)
+        rows = rows.selectExpr(*self.columns)
         if not live:
             self._write(rows, number, "full", tag)
             return
@@ -145,11 +146,24 @@ class KeyedTable:
         if len(live) > 1:
             self._write(self.read(), _next_number(live), "full", live[-1].tag)
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        latest = F.expr(f"max_by(struct({', '.join([*values, '_removed'])}), coalesce(_version, 0)) AS _row")
+        return (
+            versions.groupBy(*self.keys)
+            .agg(latest)
+            .where("_row._removed IS NULL")
+            .selectExpr(*(name if name in self.keys else f"_row.{name}" for name in self.columns))
+        )
+
     def _scan(self, versions: Sequence[_Version], columns: Mapping[str, str]) -> DataFrame:
         paths = [version.path for version in versions]
         return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
-        # Not every text is a valid folder name, so the column itself stays in the files.
-        folders = {f"by_{self.folder_by}": F.left(F.url_encode(self.folder_by), F.lit(64))} if self.folder_by else {}
-        _write_version(rows.withColumns(folders), self.path, number, kind, list(folders), tag)
+        partition_by = []
+        if self.folder_by:
+            # Not every text is a valid folder name, so the column itself stays in the files.
+            partition_by = [f"by_{self.folder_by}"]
+            rows = rows.withColumn(partition_by[0], F.left(F.url_encode(self.folder_by), F.lit(64)))
+        _write_version(rows, self.path, number, kind, partition_by, tag)

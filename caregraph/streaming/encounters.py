@@ -21,6 +21,7 @@ class EncounterDeliveries(StreamJob):
     """
 
     inputs = ("export_lines",)
+    lookups = ("providers",)
 
     def __init__(self, spark: SparkSession, folder: str, providers: DataFrame):
         super().__init__(spark, folder)

@@ -27,6 +27,9 @@ class StreamJob(ABC):
     # The datasets whose streams the job takes, in order.
     inputs: ClassVar[tuple[str, ...]]
 
+    # The datasets that it takes whole, as further arguments of its constructor.
+    lookups: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -43,6 +43,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A lighter :func:`materialize` for rows whose size does not matter to the plan."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one independent Spark action per item side by side, so small ones leave no cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
