@@ -103,5 +103,6 @@ def organization_top_diagnoses(spark: SparkSession, source_dir: str, listed: int
     total_first = [F.col("code").isNotNull(), F.desc("n_claims"), "code"]
     ranked = top_k(counts, ["organization"], total_first, listed + 1)
     share = F.col("n_claims") / F.max("n_claims").over(Window.partitionBy("organization"))
-    top = ranked.select("organization", (F.col("place") - 1).alias("place"), "code", "n_claims", share.alias("claim_share"))
-    return keep_known(top.where("place > 0"), "organization", export.ids("organizations"))
+    top = ranked.withColumns({"place": F.col("place") - 1, "claim_share": share}).where("place > 0")
+    known = keep_known(top, "organization", export.ids("organizations"))
+    return known.select("organization", "place", "code", "n_claims", "claim_share")

@@ -63,7 +63,9 @@ def payer_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*levels, "patient")
         .agg(F.count("*").alias("n_encounters"), *_sums("billed_cents", "covered_cents"))
     )
-    figures = [*_sums("n_encounters"), F.count_distinct("patient").alias("n_patients"), *_sums("billed_cents", "covered_cents")]
+    figures = [
+        *_sums("n_encounters"), F.count_distinct("patient").alias("n_patients"), *_sums("billed_cents", "covered_cents")
+    ]
     subtotals = per_patient.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(*figures)
     totals = union_all([subtotals, per_patient.agg(*figures)])
     depth = sum(F.col(level).isNotNull().cast("int") for level in levels)

@@ -39,7 +39,11 @@ def coverage_at_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("mismatch")
     )
     return covered.select(
-        "encounter", "billed_payer", F.col("period.payer").alias("covering_payer"), "period.memberid", verdict.alias("verdict")
+        "encounter",
+        "billed_payer",
+        F.col("period.payer").alias("covering_payer"),
+        "period.memberid",
+        verdict.alias("verdict"),
     )
 
 

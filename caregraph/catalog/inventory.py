@@ -41,7 +41,10 @@ def all_links(graph: Graph) -> DataFrame:
     return union_all(
         graph.links(link)
         .selectExpr(
-            f"'{link.rel_type}'", *_label_and_id(link.source, "src"), *_label_and_id(link.target, "dst"), _properties(link)
+            f"'{link.rel_type}'",
+            *_label_and_id(link.source, "src"),
+            *_label_and_id(link.target, "dst"),
+            _properties(link),
         )
         .toDF("rel_type", "src_label", "src", "dst_label", "dst", "properties")
         for link in Link

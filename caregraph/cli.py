@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caregraph.catalog.inventory import all_links, all_nodes, count_links, count_nodes
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import DELIVERED_FILES
-from caregraph.graph.store import Graph, StoredGraph
+from caregraph.graph.store import Graph, StoredGraph, WithoutFillerCodes
 from caregraph.history.encounters import records_of_encounter
 from caregraph.history.patients import records_of_patient
 from caregraph.jobs import JOBS
@@ -90,6 +90,8 @@ def _dump(spark: SparkSession, args: Namespace) -> Results:
     graph: Graph = StoredGraph(spark, args.graph)
     if args.patient is not None:
         graph = PatientGraph(graph, args.patient)
+    if args.no_filler_codes:
+        graph = WithoutFillerCodes(graph)
     return {"nodes": all_nodes(graph), "links": all_links(graph)}
 
 
@@ -135,10 +137,11 @@ def _encounter_history(spark: SparkSession, args: Namespace) -> Results:
 
 def _land_deliveries(spark: SparkSession, args: Namespace) -> Results:
     """Turn the CSV files in the inbox's delivery=<n> folders into typed tables."""
-    return {
-        file.dataset: land_lines(read_delivery_folders(spark, args.inbox, file.name), file, f"{args.tables}/{file.dataset}")
-        for file in DELIVERED_FILES
-    }
+    landed = {}
+    for file in DELIVERED_FILES:
+        lines = read_delivery_folders(spark, args.inbox, file.name)
+        landed[file.dataset] = land_lines(lines, file, f"{args.tables}/{file.dataset}")
+    return landed
 
 
 def _land_observations(spark: SparkSession, args: Namespace) -> Results:
@@ -181,7 +184,9 @@ def build_parser() -> ArgumentParser:
     add("load", _load, ["source", "graph"], ["file"]).add_argument("dataset", choices=PLANS)
     add("run", _run, ["source"], ["tables"]).add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     add("inventory", _inventory, ["graph"])
-    add("dump", _dump, ["graph"], ["patient"])
+    add("dump", _dump, ["graph"], ["patient"]).add_argument(
+        "--no-filler-codes", action="store_true", help="leave out the codes that stand for a missing one"
+    )
     add("compact", _compact, ["graph"])
     add("view", _view, ["graph"], ["patient"])
     add("find-patient", _find_patient, ["source", "first", "last"])

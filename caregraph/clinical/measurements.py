@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.cleaning import clean_text
-from caregraph.functions.numbers import parse_measurement
+from caregraph.functions.numbers import is_measurement
 from caregraph.functions.text import upper_columns
 from caregraph.operators.ranking import top_k
 from caregraph.sources.export import Export
@@ -17,16 +17,12 @@ QUANTILE_ACCURACY = 1000
 
 def measurements(observations: DataFrame) -> DataFrame:
     """The coded observations whose value is a plain number, as ``value``. Units are not converted."""
-    return (
-        observations.where(F.col("code").isNotNull())
-        .select(
-            *upper_columns("patient", "code"),
-            clean_text("units").alias("units"),
-            "obs_time",
-            "line_no",
-            parse_measurement(F.col("obs_value")).alias("value"),
-        )
-        .where(F.col("value").isNotNull())
+    return observations.where(F.col("code").isNotNull() & is_measurement(F.col("obs_value"))).select(
+        *upper_columns("patient", "code"),
+        clean_text("units").alias("units"),
+        "obs_time",
+        "line_no",
+        F.col("obs_value").try_cast("double").alias("value"),
     )
 
 
@@ -37,7 +33,7 @@ def trends(measured: DataFrame) -> DataFrame:
     """
     series = ["patient", "code", "units"]
     readings = (
-        measured.where("patient IS NOT NULL AND obs_time IS NOT NULL")
+        measured.where("patient IS NOT NULL AND code IS NOT NULL AND obs_time IS NOT NULL")
         .groupBy(*series, "obs_time")
         .agg(F.max_by("value", "line_no").alias("value"))
     )

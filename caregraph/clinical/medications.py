@@ -37,7 +37,11 @@ def allergy_alerts(medications: DataFrame, allergies: DataFrame) -> DataFrame:
         *upper_columns("patient"), "code", F.unix_seconds("start_time").alias("at")
     )
     checked = with_covering(
-        prescriptions, drug_allergies, ["patient", "code"], allergy_since=min_of("start_time"), severe=max_of("is_severe")
+        prescriptions,
+        drug_allergies,
+        ["patient", "code"],
+        allergy_since=min_of("start_time"),
+        severe=max_of("is_severe"),
     )
     return checked.where(F.col("allergy_since").isNotNull()).select(
         "patient", "code", F.timestamp_seconds("at").alias("prescribed_at"), "allergy_since", "severe"

@@ -26,7 +26,9 @@ def read_delivery_folders(spark: SparkSession, folder: str, file_name: str, numb
     lines = spark.read.text(paths, lineSep="\n" if numbered else None, recursiveFileLookup=True).withColumns(origin)
     if numbered:
         number_and_text = F.split("value", "\t", 2)
-        lines = lines.withColumns({"line_no": number_and_text[0].try_cast("bigint"), "value": F.get(number_and_text, 1)})
+        lines = lines.withColumns(
+            {"line_no": number_and_text[0].try_cast("bigint"), "value": F.get(number_and_text, 1)}
+        )
     else:
         lines = number_lines(lines)
     return lines.withColumnRenamed("value", "line_text").select(*LINE_COLUMNS)

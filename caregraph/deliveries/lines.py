@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caregraph.functions.numbers import DECIMAL_FORM, INTEGER_FORM
 from caregraph.functions.text import all_matches
 from caregraph.functions.times import CLOCK_FORM, DAY_FORM
+from caregraph.operators.reshape import computed_once
 from caregraph.sources.schemas import DATASETS, typed_columns
 
 LINE_COLUMNS = tuple(DATASETS["export_lines"].columns)
@@ -63,16 +64,18 @@ def read_as(field: Column, kind: str) -> Column:
 def split_fields(lines: DataFrame, file: DeliveredFile) -> DataFrame:
     """The lines of one file with ``fields``: an array of text, or null for a header or a badly shaped line."""
     line = F.col("line_text")
-    is_well_shaped = (line != ",".join(file.headings)) & line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(file.columns) - 1}}}\z")
+    raw_fields = (
+        F.when(line == ",".join(file.headings), None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), all_matches(F.concat(line, F.lit(",")), f"({_FIELD}),", 1))
+    )
 
     def unquoted(raw: Column) -> Column:
         inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
 
-    fields = F.when(is_well_shaped, F.transform(all_matches(F.concat(line, F.lit(",")), f"({_FIELD}),", 1), unquoted))
-
-    # Exploding a one-element array keeps the optimizer from copying the split into each use of a field.
-    return lines.where(F.col("file_name") == file.name).select(*LINE_COLUMNS, F.explode_outer(F.array(fields)).alias("fields"))
+    split = computed_once(lines.where(F.col("file_name") == file.name), "fields", F.transform(raw_fields, unquoted))
+    return split.withColumn("fields", F.when(F.size("fields") == len(file.columns), F.col("fields")))
 
 
 def parse_lines(lines: DataFrame, file: DeliveredFile) -> DataFrame:
@@ -82,7 +85,9 @@ def parse_lines(lines: DataFrame, file: DeliveredFile) -> DataFrame:
     columns are complete only for the last two.
     """
     fields = {name: F.col("fields")[place] for place, name in enumerate(file.columns)}
-    typed = split_fields(lines, file).withColumns({name: read_as(fields[name], kind) for name, kind in file.columns.items()})
+    typed = split_fields(lines, file).withColumns(
+        {name: read_as(fields[name], kind) for name, kind in file.columns.items()}
+    )
     unreadable = [fields[name].isNotNull() & F.isnull(name) for name, kind in file.columns.items() if kind != "string"]
     verdict = (
         F.when(is_empty_line(), "empty")

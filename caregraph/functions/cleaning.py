@@ -59,7 +59,8 @@ def fill_timestamps(rows: DataFrame) -> DataFrame:
 
 def upper_strings(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Upper-case the text columns."""
-    return rows.withColumns({name: F.upper(name) for name in _columns_of(rows, StringType, exclude)})
+    texts = _columns_of(rows, StringType, exclude)
+    return rows.selectExpr(*(f"upper(`{name}`) AS `{name}`" if name in texts else f"`{name}`" for name in rows.columns))
 
 
 def clean(rows: DataFrame, amounts: Collection[str] = (), keep_null: Collection[str] = ()) -> DataFrame:

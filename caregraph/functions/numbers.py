@@ -19,9 +19,14 @@ def parse_int64(text: Column) -> Column:
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))
 
 
+def is_measurement(text: Column) -> Column:
+    """Whether a value is wholly a plain decimal number, unlike '<0.5', '1,200', ' 7.2', 'NaN' and words."""
+    return text.rlike(rf"\A{DECIMAL_FORM}\z")
+
+
 def parse_measurement(text: Column) -> Column:
-    """A value that is wholly a plain decimal number; null for '<0.5', '1,200', ' 7.2', 'NaN' and words."""
-    return F.when(text.rlike(rf"\A{DECIMAL_FORM}\z"), text.try_cast("double"))
+    """The number, if the text :func:`is_measurement`; otherwise null."""
+    return F.when(is_measurement(text), text.try_cast("double"))
 
 
 def band(value: Column, limits: Sequence[int]) -> Column:

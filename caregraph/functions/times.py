@@ -27,9 +27,9 @@ def utc_year(instant: Column | str) -> Column:
     return F.year(utc_date(instant))
 
 
-def utc_midnight(day: date) -> Column:
+def utc_midnight(day: date | Column) -> Column:
     """The instant at which ``day`` begins in UTC."""
-    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+    return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("bigint") * SECONDS_PER_DAY)
 
 
 def parse_utc(text: Column) -> Column:

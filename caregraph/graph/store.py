@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregraph.functions.phrases import known
 from caregraph.graph.model import NODE_TABLES, Link, Node, Table
 from caregraph.sources.schemas import typed_columns
 from caregraph.sources.tables import KeyedTable
@@ -64,3 +65,18 @@ class StoredGraph(Graph):
     def compact(self) -> None:
         """Fold the updates of every table into one version."""
         run_together(self.spark, KeyedTable.compact, [*map(self.table, (*NODE_TABLES, *Link)), self.rejects])
+
+
+class WithoutFillerCodes(Graph):
+    """A graph without the codes that stand for a missing one, and without the many links that lead to them."""
+
+    def __init__(self, graph: Graph):
+        self._graph = graph
+
+    def rows(self, table: Table) -> DataFrame:
+        rows = self._graph.rows(table)
+        if table is Node.CODE:
+            return rows.where(known("code").isNotNull())
+        if isinstance(table, Link) and table.target.table is Node.CODE:
+            return rows.where(known("dst" if table.target.is_dictionary else "dst.code").isNotNull())
+        return rows

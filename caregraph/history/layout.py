@@ -20,4 +20,5 @@ _READING_ORDER = {"encounters": ["id"], "claims": ["id"], "claims_transactions":
 def by_source_file(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """One history as a DataFrame for each of the 18 files, in reading order."""
     files = {**tables, **{name: clinical_file(tables["clinical_records"], name) for name in CLINICAL_DATASETS}}
-    return {name: files[name].orderBy(_READING_ORDER[name]) if name in _READING_ORDER else files[name] for name in PLANS}
+    files |= {name: files[name].orderBy(order) for name, order in _READING_ORDER.items()}
+    return {name: files[name] for name in PLANS}

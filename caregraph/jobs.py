@@ -8,7 +8,7 @@ from caregraph.billing import claims as billing_claims
 from caregraph.billing import costs, coverage, transfers
 from caregraph.catalog import dictionaries, inventory, places
 from caregraph.clinical import conditions, measurements, medications, reach, stays, timeline
-from caregraph.deliveries import upserts, validation
+from caregraph.deliveries import graph_updates, upserts, validation
 from caregraph.history import encounters as encounter_histories
 from caregraph.history import file_coverage
 from caregraph.history import patients as patient_histories
@@ -16,7 +16,7 @@ from caregraph.loading import clinical, parties, pipeline, visits
 from caregraph.models import costs as cost_model
 from caregraph.models import intent, next_conditions, readmission, segments
 from caregraph.networks import referrals
-from caregraph.portal import access, chat, claims, context, encounters, graph_view, login, summaries
+from caregraph.portal import access, chat, claims, context, encounters, graph_view, login, summaries, welcome
 from caregraph.quality import hubs, identity, losses, profile, references
 
 type Job = Callable[[SparkSession, str], DataFrame]
@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
         file_coverage.encounters_in_all_files,
         file_coverage.encounter_file_coverage,
         login.patient_login_lookup,
+        welcome.welcome_messages,
         encounters.latest_encounters,
         encounters.patient_encounter_list,
         claims.patient_claims,
@@ -71,9 +72,11 @@ JOBS: dict[str, Job] = {
         upserts.upsert_encounter_nodes,
         upserts.upsert_condition_codes,
         upserts.upsert_condition_links,
+        graph_updates.load_deliveries,
         references.dangling_references,
         references.record_owner_conflicts,
         losses.merged_observation_losses,
+        losses.merged_link_losses,
         profile.missing_value_profile,
         hubs.graph_hub_nodes,
         identity.duplicate_patient_candidates,

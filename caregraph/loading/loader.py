@@ -12,8 +12,9 @@ from caregraph.graph.model import Link, Node, Table
 from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph
 from caregraph.operators.joins import keep_known
 from caregraph.operators.merge import Offer, StoredRows, merge_offers
+from caregraph.operators.reshape import union_all
 from caregraph.plans import PLANS
-from caregraph.plans.writes import LoadPlan, Write
+from caregraph.plans.writes import LAST_LINE, LoadPlan, Write
 from caregraph.sources.export import Export
 from caregraph.workspace import new_folder, run_all, run_together
 
@@ -68,27 +69,21 @@ class Load:
             export, lambda plan, write: plan.dataset == dataset or (plan.dataset in earlier and write.table in needed)
         )
 
-    def offers(self, table: Table, graph: Graph) -> list[Offer]:
-        """What the load offers to one table of ``graph``, in load order."""
-        offers = []
-        for plan, write in self._writes[table]:
-            rows = self._cleaned[plan.dataset]
-            if write.reshape:
-                rows = write.reshape(rows)
-            if write.complete:
-                rows = write.complete(rows, graph)
-            offers.append(Offer(rows, write.values, write.order, write.overwrites))
-        return offers
-
     def changes(self, table: Table, graph: Graph, read_stored: StoredRows | None = None) -> DataFrame:
         """The rows that the load adds to a table or changes in it. Links need both ends in ``graph``."""
-        offers = self.offers(table, graph)
+        offers = self._offers(table, graph)
         changes = merge_offers(offers, table.columns, list(table.key), read_stored, repetitive=table is Node.CODE)
-        if isinstance(table, Link):
-            for end, node in table.ends.items():
-                if any(end in plan.foreign_ends(table) for plan, _ in self._writes[table]):
-                    changes = keep_known(changes, end, graph.node_keys(node))
-        return changes.selectExpr(*table.columns)
+        return self._with_both_ends(changes, table, graph) if isinstance(table, Link) else changes
+
+    def unmerged(self, table: Table, graph: Graph) -> DataFrame:
+        """Every different version of each node or link that the load offers, where the graph keeps one."""
+        versions = union_all(
+            offer.rows.selectExpr(
+                *(f"CAST({offer.values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.columns.items())
+            )
+            for offer in self._offers(table, graph)
+        ).distinct()
+        return self._with_both_ends(versions, table, graph) if isinstance(table, Link) else versions
 
     def write_nodes(self, graph: StoredGraph) -> None:
         """Upsert the nodes, and set aside the rows for which a key stays null."""
@@ -108,6 +103,25 @@ class Load:
         self.write_links(graph)
         return graph
 
+    def _offers(self, table: Table, graph: Graph) -> list[Offer]:
+        """What the load offers to one table of ``graph``, in load order. Numbered records count by line."""
+        offers = []
+        for plan, write in self._writes[table]:
+            rows = self._cleaned[plan.dataset]
+            if write.reshape:
+                rows = write.reshape(rows)
+            if write.complete:
+                rows = write.complete(rows, graph)
+            order = write.order or (LAST_LINE if table is plan.main and "line_no" in rows.columns else ())
+            offers.append(Offer(rows, write.values, order, write.overwrites))
+        return offers
+
+    def _with_both_ends(self, links: DataFrame, link: Link, graph: Graph) -> DataFrame:
+        for end, node in link.ends.items():
+            if any(end in plan.foreign_ends(link) for plan, _ in self._writes[link]):
+                links = keep_known(links, end, graph.node_keys(node))
+        return links.selectExpr(*link.columns)
+
     def _write(self, graph: StoredGraph, table: Table) -> None:
         stored = graph.table(table)
         changes = self.changes(table, graph, stored.read_keys)

@@ -41,13 +41,20 @@ def fit_cost_model(visits: DataFrame) -> DataFrame:
 
 def estimate_costs(model: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``estimated_cost``, which is never null or negative."""
-    estimated = visits.withColumn("estimated_cost", F.lit(None).cast("double"))
+    estimated, choices = visits, []
     for level in _LEVELS:
-        medians = model.where(F.col("depth") == len(level)).select(*level, "typical_cost")
+        choices.append(f"cost_by_{'_'.join(level)}")
+        medians = model.where(F.col("depth") == len(level)).select(*level, F.col("typical_cost").alias(choices[-1]))
         estimated = lookup(estimated, medians, level, "left")
-        estimated = estimated.withColumn("estimated_cost", F.coalesce("estimated_cost", "typical_cost")).drop("typical_cost")
     overall = model.where(F.col("depth") == 0).select(F.max("typical_cost")).scalar()
-    return estimated.withColumn("estimated_cost", F.greatest(F.coalesce("estimated_cost", overall), F.lit(0.0)))
+    estimate = F.greatest(F.coalesce(*choices, overall), F.lit(0.0))
+    return estimated.select(*visits.columns, estimate.alias("estimated_cost"))
+
+
+def _visits(encounters: DataFrame) -> DataFrame:
+    return encounters.selectExpr(
+        "upper(id) AS encounter", "upper(encounterclass) AS encounterclass", "code", "total_claim_cost AS actual_cost"
+    ).distinct()
 
 
 def encounter_cost_estimate(
@@ -55,8 +62,7 @@ def encounter_cost_estimate(
 ) -> DataFrame:
     """Learn from the encounters before ``estimated_from``, save the model, and estimate all later ones with it."""
     encounters = Export(spark, source_dir)["encounters"]
-    columns = ["upper(id) AS encounter", "upper(encounterclass) AS encounterclass", "code", "total_claim_cost AS actual_cost"]
     is_earlier = F.col("start_time") < utc_midnight(estimated_from)
-    earlier, later = (encounters.where(period).selectExpr(*columns).distinct() for period in (is_earlier, ~is_earlier))
+    earlier, later = _visits(encounters.where(is_earlier)), _visits(encounters.where(~is_earlier))
     model = publish(fit_cost_model(earlier), model_dir or new_folder(spark, "cost-model"))
     return estimate_costs(model, later).select("encounter", "actual_cost", "estimated_cost")

@@ -21,9 +21,10 @@ _HASHED_TERMS = 2**14
 
 def _with_terms(questions: DataFrame) -> DataFrame:
     """The words of the whole message and its pairs of neighbouring words."""
-    words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat_ws(" ", word, following))
-    return questions.withColumn("words", all_matches(F.lower("message"), r"\p{L}+")).withColumn("terms", F.concat(words, pairs))
+    worded = questions.withColumn("words", all_matches(F.lower("message"), r"\p{L}+"))
+    followers = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", followers, lambda word, follower: F.concat_ws(" ", word, follower))
+    return worded.withColumn("terms", F.concat("words", pairs))
 
 
 def fit_intent_model(questions: DataFrame) -> PipelineModel:
@@ -38,7 +39,8 @@ def fit_intent_model(questions: DataFrame) -> PipelineModel:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
         LogisticRegression(regParam=0.05, standardization=False, maxIter=20),
     ]
-    return Pipeline(stages=stages).fit(materialize(_with_terms(examples).select("terms", label.alias("label")), "examples"))
+    labelled = materialize(_with_terms(examples).select("terms", label.alias("label")), "examples")
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def predict_intents(model: PipelineModel, questions: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def question_intent(
     messages = Export(spark, source_dir)["chat_messages"].where("sender = 'user' AND message <> ''")
     is_earlier = F.col("sent_at") < utc_midnight(predicted_from)
     earlier, later = (
-        messages.where(period).select("message_id", "message", "intent").distinct() for period in (is_earlier, ~is_earlier)
+        messages.where(period).select("message_id", "message", "intent").distinct()
+        for period in (is_earlier, ~is_earlier)
     )
     model_dir = model_dir or new_folder(spark, "intent-model")
     fit_intent_model(earlier).save(model_dir)

@@ -57,7 +57,9 @@ def suggest(known: DataFrame, rules: DataFrame, count: int = SUGGESTIONS) -> Dat
     return top_k(candidates, ["patient"], likeliest_first, count).select("patient", "place", "code")
 
 
-def next_condition_suggestions(spark: SparkSession, source_dir: str, suggested_from: date = SUGGESTED_FROM) -> DataFrame:
+def next_condition_suggestions(
+    spark: SparkSession, source_dir: str, suggested_from: date = SUGGESTED_FROM
+) -> DataFrame:
     """Ten suggestions for each patient, learned only from the conditions that began before ``suggested_from``."""
     conditions = Export(spark, source_dir)["conditions"].where(F.col("start_time") < utc_midnight(suggested_from))
     known = materialize(patient_conditions(conditions), "known-conditions")

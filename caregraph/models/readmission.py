@@ -30,7 +30,8 @@ def stay_features(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     days = (F.unix_seconds("stop_time") - F.unix_seconds("start_time")) / SECONDS_PER_DAY
     age = F.coalesce(completed_years(F.col("birthdate"), utc_date("start_time")), F.lit(_TYPICAL_AGE))
     features = (F.log1p(days), (age - _TYPICAL_AGE) / 10, F.log("stay_number"), F.log("stay_number") ** 2)
-    return stays.select("encounter", "stop_time", "readmitted", *features).toDF("encounter", "stop_time", "readmitted", *_FEATURES)
+    named = (feature.alias(name) for feature, name in zip(features, _FEATURES, strict=True))
+    return stays.select("encounter", "stop_time", "readmitted", *named)
 
 
 def _with_vector(stays: DataFrame) -> DataFrame:
@@ -43,7 +44,9 @@ def fit_risk_model(stays: DataFrame) -> LogisticRegressionModel:
     A faint prior example of each outcome keeps the fit defined when the stays show only one, or none.
     """
     examples = stays.selectExpr("CAST(readmitted AS double) AS label", "1D AS weight", *_FEATURES)
-    prior = stays.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS double)", "0.01D", *("0D" for _ in _FEATURES))
+    prior = stays.sparkSession.range(2, numPartitions=1).selectExpr(
+        "CAST(id AS double)", "0.01D", *("0D" for _ in _FEATURES)
+    )
     return LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(_with_vector(examples.union(prior)))
 
 

@@ -1,7 +1,6 @@
 """Following parent pointers to their root."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caregraph.operators.joins import lookup
 from caregraph.operators.reshape import union_all

@@ -66,13 +66,12 @@ def _placements(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _with_signatures(texts: DataFrame, max_edits: int, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
-    def signature(shorter: int, number: int, shift: int) -> str:
-        length = f"(length(text) - {shorter})"
-        begin, end = (f"({length} * {boundary} div {max_edits + 1})" for boundary in (number, number + 1))
-        return f"xxhash64({length}, {number}, substr(text, {begin} + {shift + 1}, {end} - {begin}))"
-
-    signatures = ", ".join(signature(*placement) for placement in placements)
-    return texts.selectExpr("*", f"explode(array({signatures})) AS signature")
+    listed = ", ".join(f"struct{placement}" for placement in placements)
+    length = "(length(text) - shorter)"
+    begin, end = (f"({length} * {boundary} div {max_edits + 1})" for boundary in ("number", "(number + 1)"))
+    segment = f"substr(text, {begin} + shift + 1, {end} - {begin})"
+    placed = texts.selectExpr("*", f"inline(array({listed})) AS (shorter, number, shift)")
+    return placed.selectExpr(*texts.columns, f"xxhash64({length}, number, {segment}) AS signature")
 
 
 def _remainders(texts: DataFrame, max_edits: int) -> DataFrame:

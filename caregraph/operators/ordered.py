@@ -85,12 +85,14 @@ class OrderedGroups:
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_rows: int = SLICE_ROWS
 ) -> OrderedGroups:
-    """Prepare running totals per non-null ``keys`` in ascending ``order`` (nulls first), which must leave no ties.
+    """Prepare running totals per ``keys`` in ascending ``order`` (nulls first), which must leave no ties.
+
+    Rows with a null key belong to no group and are left out.
 
     About one row in ``slice_rows``, picked by its hash, starts a new slice, so the cuts follow the data
     however it is bunched. Beyond ``MAX_CUTS`` cuts the slices grow instead, which bounds both broadcasts.
     """
-    placed = rows.withColumn("_position", F.struct(*order))
+    placed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumn("_position", F.struct(*order))
     cuts = checkpoint(_pick_cuts(placed, keys, slice_rows))
     most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
     if most_cuts is None:

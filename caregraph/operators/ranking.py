@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place") -> DataFrame:
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place"
+) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``name``.
 
     Spark applies a limit on the row number in every task before the shuffle, so even a huge group

@@ -23,7 +23,9 @@ def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
-def unpivot_values(rows: DataFrame, keep: Sequence[Column | str], values: Sequence[Column | str], name: str) -> DataFrame:
+def unpivot_values(
+    rows: DataFrame, keep: Sequence[Column | str], values: Sequence[Column | str], name: str
+) -> DataFrame:
     """One row per non-null value among ``values``, in a column called ``name``."""
     return rows.select(*keep, F.explode(F.array(*values)).alias(name)).where(F.col(name).isNotNull())
 
@@ -34,3 +36,8 @@ def unpivot_groups(
     """One row per group of parallel columns, in a single pass. ``names`` names the members of a group."""
     members = [member for group in groups for member in group]
     return rows.select(*keep, F.stack(F.lit(len(members) // len(names)), *members).alias(*names))
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value. The optimizer would copy a plain column's formula into each filter on it."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -2,12 +2,12 @@
 
 With a fixed vocabulary, the number of sets that share an item grows with the data, so joining on items
 is quadratic. Here the items of each set are ordered rarest first, and a *bucket* holds the sets that
-contain one particular sequence of items. Every member of a bucket is compared only with the bucket's
-few smallest sets, its *leaders*. A bucket with more members than leaders is split by one more item.
+contain one particular sequence of items. In a small bucket, the members are compared with each other.
+In a large one, they are compared only with its few smallest sets, and it is split by one more item.
 
-Nothing is lost. Follow two similar sets along the items they share. Either they reach a bucket in which
-all members are leaders, and are compared. Or their shared items run out in a larger bucket. Its leaders
-have all those items too and are no larger, so they are at least as similar and fill the list instead.
+Nothing is lost. Follow a set and one of its best neighbours along the items they share. Either they
+reach a small bucket, or their shared items run out in a large one. There the neighbour must be among
+the smallest sets: these have all the shared items too, and would otherwise be the better neighbours.
 """
 
 from itertools import count
@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from caregraph.operators.joins import lookup
 from caregraph.operators.ranking import top_k
-from caregraph.operators.reshape import union_all, unpivot_groups
+from caregraph.operators.reshape import computed_once, union_all, unpivot_groups
 from caregraph.workspace import materialize
 
-LEADERS = 24
+SMALL_BUCKET = 24
 
 
-def nearest_sets(members: DataFrame, k: int, threshold: float, min_size: int = 1, leaders: int = LEADERS) -> DataFrame:
+def nearest_sets(
+    members: DataFrame, k: int, threshold: float, min_size: int = 1, small_bucket: int = SMALL_BUCKET
+) -> DataFrame:
     """For each ``owner`` the ``k`` most similar other owners, as ``neighbour``, ``place`` and ``similarity``.
 
     ``members`` has distinct rows of ``owner`` and ``item``. Only owners with at least ``min_size`` items
-    take part, and a neighbour must reach ``threshold``. Ties go to the lesser neighbour. ``leaders`` trades
-    comparisons against splits and does not change the result.
+    take part, and a neighbour must reach ``threshold``. Ties go to the lesser neighbour. ``small_bucket``
+    trades comparisons against splits and does not change the result.
     """
     owners = materialize(_ordered_sets(members).where(F.size("items") >= min_size), "sets")
 
@@ -37,11 +39,12 @@ def nearest_sets(members: DataFrame, k: int, threshold: float, min_size: int = 1
     sets = materialize(spokesmen.withColumn("set", F.array_min("owners")), "distinct-sets")
 
     least_shared = next(shared for shared in count(1) if shared >= threshold * (2 * min_size - shared))
-    candidates = _candidates(sets.select("set", "items"), threshold, least_shared, max(leaders, k + 1))
+    candidates = _candidates(sets.select("set", "items"), k, threshold, least_shared, max(small_bucket, k + 1))
     similar = _verified(candidates, sets, threshold).union(sets.select("set", "owners", F.lit(1.0)))
 
     best_first = [F.desc("similarity"), "neighbour"]
-    best = top_k(similar.select("set", F.explode("owners").alias("neighbour"), "similarity"), ["set"], best_first, k + 1)
+    neighbours = similar.select("set", F.explode("owners").alias("neighbour"), "similarity")
+    best = top_k(neighbours, ["set"], best_first, k + 1)
     lists = best.join(sets, "set").select("items", "neighbour", "similarity")
     offered = lookup(owners, lists, "items").where("owner <> neighbour").drop("items")
     return top_k(offered, ["owner"], best_first, k).select("owner", "neighbour", "place", "similarity")
@@ -71,7 +74,7 @@ def _split(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: float, least_shared: int, leaders: int) -> DataFrame:
+def _candidates(sets: DataFrame, k: int, threshold: float, least_shared: int, small_bucket: int) -> DataFrame:
     """Distinct pairs of ``set`` and ``other`` among which all the best pairs are."""
     entries = sets.selectExpr("*", "slice(items, 1, 0) AS bucket", "size(items) AS size", "size(items) AS n_later")
     for _ in range(least_shared):
@@ -79,32 +82,42 @@ def _candidates(sets: DataFrame, threshold: float, least_shared: int, leaders: i
 
     pairs = []
     while True:
-        entries = materialize(entries.drop("items"), "buckets")
-        heads = materialize(
-            top_k(entries, ["bucket"], ["size", "set"], leaders + 1)
+        entries = materialize(entries.drop("items").hint("rebalance"), "bucket-entries")
+        buckets = (
+            top_k(entries, ["bucket"], ["size", "set"], small_bucket + 1)
             .groupBy("bucket")
-            .agg(F.collect_list(F.struct("set", "size", "n_later")).alias("leaders"))
-            .where(F.size("leaders") > 1),
-            "leaders",
+            .agg(F.sort_array(F.collect_list(F.struct("size", "set", "n_later"))).alias("partners"))
+            .where("size(partners) > 1")
+            .withColumn("is_large", F.size("partners") > small_bucket)
+            .withColumn("partners", F.expr(f"if(is_large, slice(partners, 1, {k + 1}), partners)"))
         )
-        most_shared = F.size("bucket") + F.least("n_later", "leader.n_later")
-        pairs.append(
-            lookup(entries, heads, "bucket")
-            .withColumn("leader", F.explode("leaders"))
-            .where(F.col("set") != F.col("leader.set"))
-            .where(_jaccard(most_shared, F.col("size"), F.col("leader.size")) >= threshold)
-            .select(F.least("set", "leader.set").alias("set"), F.greatest("set", "leader.set").alias("other"))
-        )
-        overfull = heads.where(F.size("leaders") > leaders).select("bucket")
-        if overfull.isEmpty():
+        buckets = materialize(buckets, "buckets")
+        pairs.append(_promising_pairs(lookup(entries, buckets, "bucket"), threshold))
+        large = buckets.where("is_large").select("bucket")
+        if large.isEmpty():
             return union_all(pairs).distinct()
-        entries = _split(lookup(lookup(entries, overfull, "bucket", "left_semi"), sets, "set"), threshold)
+        entries = _split(lookup(lookup(entries, large, "bucket", "left_semi"), sets, "set"), threshold)
+
+
+def _promising_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each entry with those of its bucket's ``partners`` that may reach the threshold.
+
+    Later items do not count in a large bucket, because sets that share one meet again after the split.
+    """
+    most_shared = F.expr("size(bucket) + if(is_large, 0, least(n_later, other_later))")
+    return (
+        entries.select("*", F.inline("partners").alias("other_size", "other", "other_later"))
+        .where("set <> other")
+        .where(_jaccard(most_shared, F.col("size"), F.col("other_size")) >= threshold)
+        .select(F.least("set", "other").alias("set"), F.greatest("set", "other").alias("other"))
+    )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """For both sides of each similar pair: its ``set``, the other side's ``owners``, and their ``similarity``."""
     others = sets.selectExpr("set AS other", "items AS other_items", "owners AS other_owners")
-    similarity = _jaccard(F.size(F.array_intersect("items", "other_items")), F.size("items"), F.size("other_items"))
-    compared = lookup(lookup(candidates, sets, "set"), others, "other").withColumn("similarity", similarity)
+    pairs = lookup(lookup(candidates, sets, "set"), others, "other")
+    compared = computed_once(pairs, "shared", F.size(F.array_intersect("items", "other_items")))
+    compared = compared.withColumn("similarity", _jaccard(F.col("shared"), F.size("items"), F.size("other_items")))
     sides = [("set", "other_owners", "similarity"), ("other", "owners", "similarity")]
     return unpivot_groups(compared.where(F.col("similarity") >= threshold), [], sides, ["set", "owners", "similarity"])

@@ -36,21 +36,25 @@ def _headquarters_state() -> Column:
     return F.when(code == MISSING_TEXT, code).otherwise(state_name(code))
 
 
+def _clean_party(rows: DataFrame, **recoded: Column) -> DataFrame:
+    """Recoded columns are not filled: a state without a name stays null, and so makes no node or link."""
+    return clean(rows.withColumns(recoded).withColumnsRenamed(_PLACE_COLUMNS), keep_null=recoded)
+
+
 def _clean_patients(rows: DataFrame) -> DataFrame:
-    return clean(rows.withColumn("gender", patient_gender()).withColumnsRenamed(_PLACE_COLUMNS))
+    return _clean_party(rows, gender=patient_gender())
 
 
 def _clean_organizations(rows: DataFrame) -> DataFrame:
-    return clean(rows.withColumn("state", state_name("state")).withColumnsRenamed(_PLACE_COLUMNS), keep_null=["state"])
+    return _clean_party(rows, state=state_name("state"))
 
 
 def _clean_providers(rows: DataFrame) -> DataFrame:
-    recoded = {"state": state_name("state"), "gender": recode("gender", GENDERS, F.lit(OTHER_PROVIDER_GENDER))}
-    return clean(rows.withColumns(recoded).withColumnsRenamed(_PLACE_COLUMNS), keep_null=["state"])
+    return _clean_party(rows, state=state_name("state"), gender=recode("gender", GENDERS, F.lit(OTHER_PROVIDER_GENDER)))
 
 
 def _clean_payers(rows: DataFrame) -> DataFrame:
-    return clean(rows.withColumn("state", _headquarters_state()).withColumnsRenamed(_PLACE_COLUMNS), keep_null=["state"])
+    return _clean_party(rows, state=_headquarters_state())
 
 
 def _clean_payer_transitions(rows: DataFrame) -> DataFrame:

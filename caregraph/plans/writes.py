@@ -74,7 +74,9 @@ def nodes(node: Node, order: Sequence[str] = (), **sources: str) -> Write:
 
 def links(link: Link, src: str = "", dst: str = "", order: Sequence[str] = (), **properties: str) -> Write:
     """Merge links, setting the given ``properties``. An end not given is read from its label's key columns."""
-    return Write(link, {"src": src or link.source.key_from(), "dst": dst or link.target.key_from(), **properties}, order)
+    return Write(
+        link, {"src": src or link.source.key_from(), "dst": dst or link.target.key_from(), **properties}, order
+    )
 
 
 def is_described(description: str) -> str:

@@ -58,7 +58,8 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
     }
     shared = tagged_union(dict(map(away_from_encounter, _TO_SHARED_NODES)), "node_label")
     shared = beyond(encounters, shared.where(F.col("node_id") != MISSING_TEXT))
-    return union_all([tagged_union(reached, "node_label"), shared]).select("patient", "node_label", "node_id").distinct()
+    scope = union_all([tagged_union(reached, "node_label"), shared])
+    return scope.select("patient", "node_label", "node_id").distinct()
 
 
 class PatientGraph(Graph):

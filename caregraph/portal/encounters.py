@@ -26,8 +26,9 @@ def latest_encounters(spark: SparkSession, source_dir: str, patient_id: str | No
         of_patient(export["encounters"], patient_id), "start_time", *upper_columns("organization", "provider")
     )
     latest = most_recent(encounters).join(export.ids("patients").toDF("patient"), "patient", "left_semi")
-    latest = lookup(latest, party_names(export, "organizations").toDF("organization", "org_name"), "organization", "left")
-    latest = lookup(latest, party_names(export, "providers").toDF("provider", "provider_name"), "provider", "left")
+    organizations = party_names(export, "organizations").toDF("organization", "org_name")
+    providers = party_names(export, "providers").toDF("provider", "provider_name")
+    latest = lookup(lookup(latest, organizations, "organization", "left"), providers, "provider", "left")
     return latest.select("patient", "recency", "encounter", "start_time", "org_name", "provider_name")
 
 
@@ -38,8 +39,7 @@ def patient_encounter_list(spark: SparkSession, source_dir: str, patient_id: str
     """
     export = Export(spark, source_dir)
     patients = of_patient(export.ids("patients").toDF("patient"), patient_id)
-    attributed = of_patient(export["encounters"], patient_id).where(F.col("patient").isNotNull())
-    encounters = distinct_encounters(attributed, "start_time", "stop_time")
+    encounters = distinct_encounters(of_patient(export["encounters"], patient_id), "start_time", "stop_time")
     numbered = number_rows(encounters, ["patient"], [F.isnull("start_time"), "start_time", "encounter"], "seq")
     never_seen = patients.join(encounters.select("patient").distinct(), "patient", "left_anti")
     listed = union_all([keep_known(numbered, "patient", patients), never_seen.withColumn("seq", F.lit(0))])

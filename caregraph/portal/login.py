@@ -33,8 +33,9 @@ def resolve_logins(attempts: DataFrame, patients: DataFrame) -> DataFrame:
         .when(n_matches == 1, "matched")
         .otherwise("ambiguous")
     )
+    typed = attempts.select("message_id", first, last, *name).distinct()
     return (
-        lookup(attempts.select("message_id", first, last).distinct().select("*", *name), bearers, ["first", "last"], "left")
+        lookup(typed, bearers, ["first", "last"], "left")
         .withColumn("n_matches", F.coalesce(F.when(is_valid, n_matches), F.lit(0)))
         .select(
             "message_id",

@@ -36,7 +36,9 @@ def _code_lists(events: DataFrame) -> DataFrame:
 
 def _summaries(encounters: DataFrame, events: DataFrame, claims: DataFrame) -> DataFrame:
     events = upper_strings(events.where(F.col("encounter").isNotNull()).drop("line_no", "patient"), exclude=["dataset"])
-    claim_counts = claims.groupBy(*upper_columns(encounter="appointmentid")).agg(F.count_distinct("id").alias("n_claims"))
+    claim_counts = claims.groupBy(*upper_columns(encounter="appointmentid")).agg(
+        F.count_distinct("id").alias("n_claims")
+    )
     overview = (
         encounters.join(_code_lists(events), "encounter", "left")
         .join(claim_counts, "encounter", "left")
@@ -70,5 +72,7 @@ def summary_for(export: Export, patient_id: str, encounter_id: str) -> DataFrame
 
 def encounter_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the nested summary of every encounter, and return its code lists and number of claims."""
-    written = publish(summary_records(Export(spark, source_dir)), output_dir or new_folder(spark, "encounter-summaries"))
+    written = publish(
+        summary_records(Export(spark, source_dir)), output_dir or new_folder(spark, "encounter-summaries")
+    )
     return written.where(F.col("page") == 1).drop("page", "n_pages", "records")

@@ -52,7 +52,9 @@ def persons(patients: DataFrame) -> DataFrame:
     kinds = [(F.lit(column), F.upper(column)) for column in PAPER_COLUMNS]
     papers = unpivot_groups(patients, upper_columns(patient="id"), kinds, ["kind", "paper"])
     papers = papers.where(F.col("paper").rlike("[1-9]"))
-    shared = papers.groupBy("kind", "paper").agg(F.min("patient").alias("first_holder"), F.count("*").alias("n_holders"))
+    shared = papers.groupBy("kind", "paper").agg(
+        F.min("patient").alias("first_holder"), F.count("*").alias("n_holders")
+    )
     ties = lookup(papers, shared.where("n_holders > 1"), ["kind", "paper"]).select("patient", "first_holder")
 
     grouped = connected_components(patients.select(F.upper("id")), ties).toDF("patient", "person")

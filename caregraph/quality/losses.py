@@ -1,10 +1,12 @@
-"""Measurements that the graph loses by keeping one link per encounter and code."""
+"""What the graph loses by keeping only one link of a type between two nodes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.loading.loader import cleaned_rows
+from caregraph.graph.model import Link
+from caregraph.loading.loader import DerivedGraph, Load, cleaned_rows
 from caregraph.operators.joins import keep_known
+from caregraph.operators.reshape import tagged_union
 from caregraph.sources.export import Export
 from caregraph.sources.tables import publish
 from caregraph.workspace import new_folder
@@ -35,3 +37,26 @@ def merged_observation_losses(spark: SparkSession, source_dir: str, output_dir:
         )
         .where(F.col("n_lost") > 0)
     )
+
+
+def merged_link_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per relationship type that has properties, how much merging hides: earlier insurance periods, second roles.
+
+    ``n_merged`` counts the links that were offered with different properties, and ``n_lost`` the versions
+    beyond one that they had.
+    """
+    export = Export(spark, source_dir)
+    links = [link for link in Link if link.properties]
+    load, graph = Load.of_tables(export, links), DerivedGraph(export)
+    versions = {
+        link.rel_type: load.unmerged(link, graph).groupBy("src", "dst").count().select("count") for link in links
+    }
+    return (
+        tagged_union(versions, "rel_type")
+        .groupBy("rel_type")
+        .agg(
+            F.count("*").alias("n_links"),
+            F.count_if(F.col("count") > 1).alias("n_merged"),
+            F.sum(F.col("count") - 1).alias("n_lost"),
+        )
+    )

@@ -68,7 +68,9 @@ def dangling_references(spark: SparkSession, source_dir: str, output_dir: str |
 
     missing = tally.where(F.col("id").isNotNull()).select("target", "id")
     dangling = lookup(references, missing, ["target", "id"], "left_semi")
-    publish(dangling.select("dataset", "column_name", "value", "record_id"), output_dir or new_folder(spark, "dangling"))
+    publish(
+        dangling.select("dataset", "column_name", "value", "record_id"), output_dir or new_folder(spark, "dangling")
+    )
 
     def rows_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
@@ -90,7 +92,9 @@ def record_owner_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         *upper_columns(record_id="id", encounter="appointmentid", stated_patient="patientid"),
     )
     events = clinical_events(export).select(
-        "dataset", F.col("line_no").cast("string").alias("record_id"), *upper_columns("encounter", stated_patient="patient")
+        "dataset",
+        F.col("line_no").cast("string").alias("record_id"),
+        *upper_columns("encounter", stated_patient="patient"),
     )
     conflicts = lookup(claims.union(events), owners, "encounter").where("stated_patient <> encounter_patient")
     return conflicts.select(*claims.columns, "encounter_patient").distinct()

@@ -1,5 +1,7 @@
 """Headered CSV files: quotes are doubled, nothing is trimmed, and an empty field is null."""
 
+import csv
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +29,25 @@ def write_csv(rows: DataFrame, path: str, dataset: Dataset) -> None:
     )
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    """A reader that returns quoted text exactly.
+def _first_line(spark: SparkSession, path: str) -> str:
+    line = spark.read.text(path, lineSep="\n").first()
+    if line is None:
+        raise ValueError(f"{path} has no header")
+    return line.value
+
 
-    By default the parser drops NUL characters and rewrites line breaks inside quotes. Told that lines end
-    in CRLF, it leaves them alone, and still accepts lines that end in LF.
+def _reader(spark: SparkSession, header: str, multiline: bool) -> DataFrameReader:
+    """A reader that returns quoted text exactly, for files whose lines end as ``header`` does.
+
+    Left to its defaults, the parser drops NUL characters and rewrites the line breaks inside quotes.
     """
     reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.options(multiLine=True, lineSep="\r\n") if multiline else reader
+    return reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n") if multiline else reader
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV file or folder under its own headings, with every column as text."""
-    return _reader(spark, multiline).csv(path)
+    return _reader(spark, _first_line(spark, path), multiline).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = True) -> DataFrame:
@@ -52,13 +60,17 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool =
     ``multiline`` allows line breaks inside quoted values, at the price of one task per file. Turn it
     off for a very large file that has none, and Spark splits the file.
     """
-    present = [dataset.column_for(heading) for heading in read_csv_text(spark, path, multiline=False).columns]
+    header = _first_line(spark, path)
+    headings = next(csv.reader([header]))
+    present = [dataset.column_for(heading) for heading in headings]
     columns = dataset.columns_with_extras(present)
     missing = [dataset.heading(name) for name in columns if name not in present and name != "line_no"]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    in_file_order = ddl({name: columns.get(name, "string") for name in present})
-    rows = _reader(spark, multiline).csv(path, in_file_order, mode="FAILFAST")
+
+    # With the headings as column names, Spark checks that every file of a folder has the same header.
+    schema = ddl({heading: columns.get(name, "string") for heading, name in zip(headings, present, strict=True)})
+    rows = _reader(spark, header, multiline).csv(path, schema, mode="FAILFAST", enforceSchema=False).toDF(*present)
     if "line_no" in columns and "line_no" not in present:
         rows = number_lines(rows)
     return rows.select(*columns)

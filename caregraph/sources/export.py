@@ -1,6 +1,7 @@
 """One health-record export, as Parquet tables or as headered CSV files."""
 
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ class Export:
             self._opened[name] = self._open(DATASETS[name])
         return self._opened[name]
 
+    def replacing(self, **datasets: DataFrame) -> "Export":
+        """The same export with the given rows in place of some of its datasets."""
+        other = copy(self)
+        other._opened = self._opened | datasets
+        return other
+
     def ids(self, name: str) -> DataFrame:
         """A dataset's distinct ids in upper case, to check references against."""
         return self[name].select(F.upper("id").alias("id")).distinct()

@@ -1,5 +1,9 @@
 """The few file-system calls that DataFrames do not offer. They work on any storage Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,3 +29,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     storage, location = _locate(spark, path)
     storage.createNewFile(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new, random name in ``parent``, and remove just that folder after the block."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    try:
+        yield path
+    finally:
+        storage.delete(location, True)

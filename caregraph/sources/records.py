@@ -45,7 +45,13 @@ def clinical_events(export: Export) -> DataFrame:
     """
     shared = ["line_no", "patient", "encounter"]
     observations = export["observations"].selectExpr(
-        "'observations' AS dataset", *shared, "obs_time AS event_time", "code", "description", "obs_value AS value", "units"
+        "'observations' AS dataset",
+        *shared,
+        "obs_time AS event_time",
+        "code",
+        "description",
+        "obs_value AS value",
+        "units",
     )
     is_imaging = F.col("dataset") == "imaging_studies"
     imaging_description = F.concat_ws(" of ", "modality_description", "bodysite_description")

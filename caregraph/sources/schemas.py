@@ -61,7 +61,9 @@ _DATED = {"start_time": "DATE"}
 
 
 def _clinical(name: str, columns: str, csv_names: Mapping[str, str]) -> Dataset:
-    return Dataset(name, typed_columns(f"line_no bigint, patient, encounter, start_time timestamp, {columns}"), csv_names)
+    return Dataset(
+        name, typed_columns(f"line_no bigint, patient, encounter, start_time timestamp, {columns}"), csv_names
+    )
 
 
 # The nine files that may also come as one table, clinical_records, told apart by its dataset column.

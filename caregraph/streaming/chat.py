@@ -7,7 +7,7 @@ from caregraph.functions.text import upper_columns
 from caregraph.operators.intervals import merge_intervals
 from caregraph.operators.joins import keep_known
 from caregraph.streaming.job import StreamJob
-from caregraph.workspace import materialize
+from caregraph.workspace import materialized
 
 MAX_PAUSE_SECONDS = 30 * 60
 
@@ -41,23 +41,25 @@ class ChatVisits(StreamJob):
         return self.visits.read()
 
     def _merge(self, questions: DataFrame, tag: str) -> None:
+        with (
+            materialized(self._pieces(questions)) as pieces,
+            materialized(self._as_visits(merge_intervals(pieces, ["patient"], MAX_PAUSE_SECONDS))) as after,
+        ):
+            before = self._as_visits(pieces.where("is_stored"))
+            changed = after.join(before, after.columns, "left_anti")
+            absorbed = before.join(after, list(self.visits.keys), "left_anti")
+            self.visits.put(changed, remove=absorbed, tag=tag)
+
+    def _pieces(self, questions: DataFrame) -> DataFrame:
+        """The new questions and their patients' stored visits as intervals, weighted by their messages."""
         held = keep_known(self.visits.read(), "patient", questions.select("patient").distinct())
-        pieces = (
+        return (
             held.selectExpr(*self.visits.columns, "true AS is_stored")
             .union(questions.selectExpr("patient", "sent_at", "sent_at", "1L", "false"))
             .groupBy("patient", F.unix_seconds("first_at").alias("start"), F.unix_seconds("last_at").alias("stop"))
             .agg(F.sum("n_messages").alias("weight"), F.bool_or("is_stored").alias("is_stored"))
         )
-        pieces = materialize(pieces, "visit-pieces")
-
-        def as_visits(intervals: DataFrame) -> DataFrame:
-            times = (F.timestamp_seconds("start"), F.timestamp_seconds("stop"))
-            return intervals.select("patient", *times, "weight").toDF(*self.visits.columns)
-
-        before = as_visits(pieces.where("is_stored"))
-        after = materialize(as_visits(merge_intervals(pieces, ["patient"], MAX_PAUSE_SECONDS)), "visits")
-        self.visits.put(
-            after.join(before, after.columns, "left_anti"),
-            remove=before.join(after, list(self.visits.keys), "left_anti"),
-            tag=tag,
-        )
+
+    def _as_visits(self, intervals: DataFrame) -> DataFrame:
+        times = (F.timestamp_seconds("start"), F.timestamp_seconds("stop"))
+        return intervals.select("patient", *times, "weight").toDF(*self.visits.columns)

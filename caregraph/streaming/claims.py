@@ -10,7 +10,7 @@ from caregraph.functions.text import upper_columns
 from caregraph.operators.joins import lookup
 from caregraph.operators.reshape import union_all
 from caregraph.streaming.job import StreamJob
-from caregraph.workspace import materialize
+from caregraph.workspace import materialized
 
 
 class ClaimLinking(StreamJob):
@@ -29,12 +29,9 @@ class ClaimLinking(StreamJob):
         self.unlinked = self._table("unlinked_claims", "claim", "encounter")
 
     def transform(self, claims: DataFrame, encounters: DataFrame) -> DataFrame:
-        return union_all(
-            [
-                claims.select(*upper_columns(claim="id", encounter="appointmentid")),
-                encounters.select(*upper_columns("patient", encounter="id"), F.col("start_time").alias("encounter_start")),
-            ]
-        )
+        claims = claims.selectExpr("upper(id) AS claim", "upper(appointmentid) AS encounter")
+        encounters = encounters.select(*upper_columns("patient", encounter="id"), "start_time")
+        return union_all([claims, encounters.withColumnRenamed("start_time", "encounter_start")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.encounters.put(batch.where(F.isnull("claim")).distinct())
@@ -43,11 +40,13 @@ class ClaimLinking(StreamJob):
         waiting = self.unlinked.read().where(F.col("encounter").isNotNull()).withColumn("was_waiting", F.lit(True))
         claims = waiting.union(arrived).groupBy("claim", "encounter").agg(F.bool_or("was_waiting").alias("was_waiting"))
         encounters = self.encounters.read().withColumn("is_linked", F.lit(True))
-        claims = materialize(lookup(claims, encounters, "encounter", "left").fillna({"is_linked": False}), "claims")
+        matched = lookup(claims, encounters, "encounter", "left").fillna({"is_linked": False})
 
         # A claim stops waiting only after its link is stored, so a failure in between loses nothing.
-        self.has_claim.put(claims.where("is_linked"))
-        self.unlinked.put(claims.where("NOT is_linked AND NOT was_waiting"), remove=claims.where("is_linked AND was_waiting"))
+        with materialized(matched) as claims:
+            linked, unlinked = claims.where("is_linked"), claims.where("NOT is_linked")
+            self.has_claim.put(linked)
+            self.unlinked.put(unlinked.where("NOT was_waiting"), remove=linked.where("was_waiting"))
 
     def result(self) -> DataFrame:
         linked = self.has_claim.read().withColumn("link_state", F.lit("linked"))

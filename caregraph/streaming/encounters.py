@@ -80,7 +80,9 @@ class LatestEncounters(StreamJob):
 
     def transform(self, encounters: DataFrame) -> DataFrame:
         return encounters.where("patient IS NOT NULL AND start_time IS NOT NULL").select(
-            *upper_columns("patient", encounter="id"), "start_time", clean_text("encounterclass").alias("encounterclass")
+            *upper_columns("patient", encounter="id"),
+            "start_time",
+            clean_text("encounterclass").alias("encounterclass"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,12 +6,15 @@ so losing an executor never loses them.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from caregraph.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -38,7 +41,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and tells Spark the true size
     of the rows, so that it broadcasts them in a join only if they are small.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a job that never ends leaves nothing behind."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/caregraph") as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

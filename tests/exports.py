@@ -106,7 +106,9 @@ _BY_NAME = {
         "a - outer b - inner? d - other? A - upper? c - unfinished",
         "",
     ],
-    "sent_at": [utc("2024-11-30 22:00") + timedelta(seconds=pause) for pause in (0, 1800, 3601, 5400, 7200, 9001, 20000)],
+    "sent_at": [
+        utc("2024-11-30 22:00") + timedelta(seconds=pause) for pause in (0, 1800, 3601, 5400, 7200, 9001, 20000)
+    ],
 }
 _REFERRING = {
     "patients": ["patient", "patientid"],

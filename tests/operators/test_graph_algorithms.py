@@ -26,7 +26,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
 
-    found = connected_components(frame(spark, "n bigint", [(node,) for node in nodes]), frame(spark, "a bigint, b bigint", edges))
+    found = connected_components(
+        frame(spark, "n bigint", [(node,) for node in nodes]), frame(spark, "a bigint, b bigint", edges)
+    )
     assert bag(found) == bag([(node, min(group)) for node, group in groups.items()])
 
 
@@ -71,5 +73,7 @@ def test_referral_rank_equals_plain_iteration(spark, request, export):
     edges = [(row["src"], row["dst"], 1) for row in run_sql(read_sql("referrals"), folder).to_pylist()]
 
     ranks = rows_of(referral_rank(spark, folder))
-    assert {provider: score for provider, _, score in ranks} == pytest.approx(iterate_scores(providers, edges, 20), rel=1e-12)
+    assert {provider: score for provider, _, score in ranks} == pytest.approx(
+        iterate_scores(providers, edges, 20), rel=1e-12
+    )
     assert all(n_received == sum(dst == provider for _, dst, _ in edges) for provider, n_received, _ in ranks)

@@ -41,7 +41,9 @@ def test_covering_equals_checking_every_interval(spark, direct_join_intervals):
     expected = []
     for key, at in set(points):
         is_usable = key is not None and at is not None
-        covering = [value for owner, start, stop, value in intervals if is_usable and owner == key and start <= at < stop]
+        covering = [
+            value for owner, start, stop, value in intervals if is_usable and owner == key and start <= at < stop
+        ]
         expected.append((key, at, min(covering, default=None), max(covering, default=None)))
 
     covered = with_covering(

@@ -20,7 +20,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, h
     rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 = 0, id % 1000, 0) AS key", "id AS value")
     with settings(spark, AS_IF_LARGE):
         sizes = rows.groupBy("key").count().where("count > 1")
-        totals = lookup(rows, sizes, "key", how).groupBy("key").agg(F.sum("value").alias("total"), F.expr("max(hash(*))"))
+        totals = lookup(rows, sizes, "key", how).groupBy("key").agg(
+            F.sum("value").alias("total"), F.expr("max(hash(*))")
+        )
         assert sum(row.total for row in totals.collect()) == sum(range(100_000))
         totals.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -37,7 +39,9 @@ def test_fan_out_gives_every_match_once(spark):
     left = [(key, number) for number in range(50) for key in ("hot", f"own{number}", None)]
     right = [*(("hot", number) for number in range(7)), ("own3", 0), (None, 0)]
     joined = fan_out(frame(spark, "key, one bigint", left), frame(spark, "key, other bigint", right), ["key"])
-    assert bag(joined) == bag([(key, one, other) for key, one in left for match, other in right if key and key == match])
+    assert bag(joined) == bag(
+        [(key, one, other) for key, one in left for match, other in right if key and key == match]
+    )
 
 
 def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):

@@ -27,7 +27,9 @@ def test_one_merge_equals_applying_the_writes_in_turn(spark, seed):
     stored = {key: {"a": pick(values), "b": pick(values)} for key in range(0, 60, 2)}
 
     def random_row(line: int) -> dict:
-        return {"key": pick([None, *range(60)]), "a": pick(values), "b": pick(values), "line": line, "force": pick([0, 1])}
+        return {
+            "key": pick([None, *range(60)]), "a": pick(values), "b": pick(values), "line": line, "force": pick([0, 1])
+        }
 
     writes = [([random_row(line) for line in range(40)], pick(["a", "b", "ab"])) for _ in range(4)]
     offers = [

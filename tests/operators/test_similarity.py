@@ -23,9 +23,13 @@ def edit_distance(one: str, other: str) -> int:
 @pytest.mark.parametrize(("max_edits", "texts_per_segment"), [(2, 10**6), (2, 4), (2, 0), (1, 4), (3, 4)])
 def test_close_texts_misses_no_pair(spark, max_edits, texts_per_segment):
     chance = random.Random(8)
-    texts = sorted({(chance.choice("xxy"), "".join(chance.choices("abé🙂 ", k=chance.randrange(10)))) for _ in range(350)})
+    texts = sorted(
+        {(chance.choice("xxy"), "".join(chance.choices("abé🙂 ", k=chance.randrange(10)))) for _ in range(350)}
+    )
     compared = [
-        (key, one, other, edit_distance(one, other)) for (key, one), (match, other) in combinations(texts, 2) if key == match
+        (key, one, other, edit_distance(one, other))
+        for (key, one), (match, other) in combinations(texts, 2)
+        if key == match
     ]
     found = close_texts(frame(spark, "key, text", texts), ["key"], max_edits, texts_per_segment)
     assert bag(found) == bag([pair for pair in compared if pair[3] <= max_edits])
@@ -36,7 +40,9 @@ def sets() -> dict[str, set[int]]:
     """Skewed items, many equal sets, and one owner who has everything."""
     chance = random.Random(9)
     weights = [1 / (item + 1) for item in range(40)]
-    random_sets = {f"p{owner}": set(chance.choices(range(40), weights, k=chance.randint(1, 10))) for owner in range(300)}
+    random_sets = {
+        f"p{owner}": set(chance.choices(range(40), weights, k=chance.randint(1, 10))) for owner in range(300)
+    }
     return random_sets | {f"twin{owner}": {0, 1, 2} for owner in range(12)} | {"all": set(range(100))}
 
 
@@ -48,14 +54,18 @@ def best_neighbours(sets: dict[str, set[int]], k: int, threshold: float, min_siz
     sets = {owner: items for owner, items in sets.items() if len(items) >= min_size}
     expected = []
     for owner, own in sets.items():
-        ranked = sorted((-len(own & items) / len(own | items), other) for other, items in sets.items() if other != owner)
+        ranked = sorted(
+            (-len(own & items) / len(own | items), other) for other, items in sets.items() if other != owner
+        )
         expected += [(owner, other, place, -score) for place, (score, other) in enumerate(ranked[:k], start=1)]
     return [row for row in expected if row[3] >= threshold]
 
 
-@pytest.mark.parametrize(("k", "threshold", "min_size", "leaders"), [(5, 0.3, 3, 6), (5, 0.3, 3, 500), (2, 0.5, 1, 12)])
-def test_nearest_sets_equal_comparing_all_pairs(spark, sets, k, threshold, min_size, leaders):
-    found = nearest_sets(members(spark, sets), k, threshold, min_size, leaders)
+@pytest.mark.parametrize(
+    ("k", "threshold", "min_size", "small_bucket"), [(5, 0.3, 3, 6), (5, 0.3, 3, 500), (2, 0.5, 1, 12)]
+)
+def test_nearest_sets_equal_comparing_all_pairs(spark, sets, k, threshold, min_size, small_bucket):
+    found = nearest_sets(members(spark, sets), k, threshold, min_size, small_bucket)
     assert bag(found) == bag(best_neighbours(sets, k, threshold, min_size))
 
 

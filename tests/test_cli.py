@@ -27,7 +27,9 @@ def test_a_configured_load_writes_its_report(spark, source, tmp_path):
     config = tmp_path / "load.toml"
     config.write_text(f'source_dir = "{source}"\ngraph_dir = "{tmp_path}/graph"\ndatasets = ["encounters", "payers"]\n')
     main(["load-all", str(config), "--output", str(tmp_path)])
-    assert sorted(rows_of(read_published(spark, f"{tmp_path}/report"))) == [("encounters", 5, 2, 1), ("payers", 4, 1, 1)]
+    assert sorted(rows_of(read_published(spark, f"{tmp_path}/report"))) == [
+        ("encounters", 5, 2, 1), ("payers", 4, 1, 1)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,9 @@ def test_every_line_gets_its_verdict_and_sound_ones_their_values(spark):
 def test_faulty_lines_are_quarantined_with_their_text(spark, make_export, tmp_path):
     lines = [{"file_name": CONDITION_FILE.name, "line_text": text} for text in VERDICTS]
     lines.append({"file_name": "notes.csv", "line_text": "unexpected"})
-    export = make_export(export_lines=[{"line_no": line_no, "delivery": 1, **line} for line_no, line in enumerate(lines)])
+    export = make_export(
+        export_lines=[{"line_no": line_no, "delivery": 1, **line} for line_no, line in enumerate(lines)]
+    )
 
     report = validate_deliveries(spark, export.folder, str(tmp_path))
     assert sum(row.n_lines for row in report.collect()) == len(lines)
@@ -68,7 +70,8 @@ def test_delivery_folders_are_landed_and_a_broken_line_harms_no_other(spark, tmp
 
 def test_observations_are_landed_by_year_and_a_rerun_replaces_them(spark, tmp_path):
     (tmp_path / "observations.csv").write_text(
-        'DATE,PATIENT,ENCOUNTER,CATEGORY,CODE,DESCRIPTION,VALUE,UNITS,TYPE\n2024-01-01T00:00:00Z,,,,,,"a\nb",,\n,,,,,,12.,,\n'
+        "DATE,PATIENT,ENCOUNTER,CATEGORY,CODE,DESCRIPTION,VALUE,UNITS,TYPE\n"
+        '2024-01-01T00:00:00Z,,,,,,"a\nb",,\n,,,,,,12.,,\n'
     )
     for _ in range(2):
         land_observations(spark, f"{tmp_path}/observations.csv", f"{tmp_path}/landed")

@@ -41,7 +41,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, request, export):
     folder = request.getfixturevalue(export)
     statement = """
         SELECT * FROM estimated
-        FULL JOIN (SELECT code, units, list(measured) AS exact FROM {{measurements}} GROUP BY 1, 2) USING (code, units)"""
+        FULL JOIN (SELECT code, units, list(measured) AS exact FROM {{measurements}} GROUP BY 1, 2)
+        USING (code, units)"""
     estimated = approx_observation_ranges(spark, folder).toArrow()
     for row in run_sql(expand_includes(statement), folder, estimated=estimated).to_pylist():
         values = row["exact"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caregraph.catalog.inventory import all_links, all_nodes
 from caregraph.graph.model import Link, Node
-from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph
+from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph, WithoutFillerCodes
 from caregraph.loading.clinical import load_conditions
 from caregraph.loading.loader import DerivedGraph, Load, load_file
 from caregraph.loading.parties import load_payers
@@ -84,9 +84,20 @@ def test_customer_links_mirror_payer_links(messy_graph):
     assert bag(messy_graph.links(Link.HAS_CUSTOMER, "payer", "patient").select(*covers.columns)) == bag(covers)
 
 
+def test_filler_codes_can_be_left_out(messy_graph):
+    reasons = rows_of(messy_graph.links(Link.ENCOUNTER_DIAGNOSIS))
+    real_reasons = [link for link in reasons if link[1] != "-999"]
+    without = WithoutFillerCodes(messy_graph)
+    assert real_reasons != reasons
+    assert bag(without.links(Link.ENCOUNTER_DIAGNOSIS)) == bag(real_reasons)
+    assert without.links(Link.HAS_ALLERGY_CODE).where("dst.code = '-999'").isEmpty()
+    assert without.nodes(Node.LOINC).where("code = 'UNKNOWN'").isEmpty()
+
+
 def test_rows_whose_key_stays_null_are_set_aside(messy_dir, messy_graph):
     expected = run_sql(
-        f"""SELECT dataset, 'unmapped_state' AS reason, lower(id) AS row FROM ({read_sql("party_places")}) WHERE state IS NULL
+        f"""SELECT dataset, 'unmapped_state' AS reason, lower(id) AS row
+        FROM ({read_sql("party_places")}) WHERE state IS NULL
         UNION ALL SELECT dataset, 'missing_time', line_no::VARCHAR FROM clinical_records
                   WHERE dataset = 'procedures' AND (start_time IS NULL OR stop_time IS NULL)
         UNION ALL SELECT dataset, 'missing_start', line_no::VARCHAR FROM clinical_records
@@ -142,7 +153,9 @@ def test_an_export_of_18_csv_files_loads_like_the_tables(spark, data_dir, tmp_pa
     assert_same_as_sql(covers.toArrow(), read_sql("load_payer_transitions"), tables.folder)
 
 
-def test_a_run_that_crashed_among_its_links_is_finished_by_a_restart(spark, messy_dir, messy_graph, tmp_path, monkeypatch):
+def test_a_run_that_crashed_among_its_links_is_finished_by_a_restart(
+    spark, messy_dir, messy_graph, tmp_path, monkeypatch
+):
     config = LoadConfig(messy_dir, str(tmp_path), datasets=["payers", "encounters"])
     real_put, written = KeyedTable.put, []
 

@@ -80,7 +80,10 @@ def test_a_reading_sent_again_much_later_counts_once(feed):
     late = [reading | {"patient": "P", "units": "unknown"}, reading | {"obs_value": "4"}, reading | {"obs_value": None}]
     job = feed(DailyObservations, observations=late, crash_after="days")
     assert bag(job.result()) == bag(
-        [(date(2019, 1, 1), "C", "UNKNOWN", 3, 2, 1.0, 4.0, 2.5), (date(2024, 6, 1), "C", "UNKNOWN", 1, 0, None, None, None)]
+        [
+            (date(2019, 1, 1), "C", "UNKNOWN", 3, 2, 1.0, 4.0, 2.5),
+            (date(2024, 6, 1), "C", "UNKNOWN", 1, 0, None, None, None),
+        ]
     )
 
 
@@ -94,7 +97,9 @@ def test_a_claim_waits_for_its_encounter(feed):
     job = feed(ClaimLinking, claims=claims, encounters=[{"id": "e1"}])
     assert states(job) == {"EARLY": "waiting", "LOST": "waiting", "BLANK": "no_reference"}
 
-    arrivals = {"claims": [{"id": "late", "appointmentid": "e1"}, claims[1]], "encounters": [{"id": "e2", "patient": "p"}] * 2}
+    arrivals = {
+        "claims": [{"id": "late", "appointmentid": "e1"}, claims[1]], "encounters": [{"id": "e2", "patient": "p"}] * 2
+    }
     job = feed(ClaimLinking, **arrivals, crash_after="has_claim")
     assert states(job) == {"EARLY": "linked", "LATE": "linked", "LOST": "waiting", "BLANK": "no_reference"}
     assert bag(job.has_claim.read()) == bag([("EARLY", "E2", "P", None), ("LATE", "E1", None, None)])
