@@ -124,7 +124,7 @@ class Load:
 
     def _write(self, graph: StoredGraph, table: Table) -> None:
         stored = graph.table(table)
-        changes = self.changes(table, graph, stored.read_keys)
+        changes = self.changes(table, graph, stored.read_keys if stored.exists() else None)
         stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)))
 
     def _write_rejects(self, graph: StoredGraph) -> None:

@@ -17,8 +17,8 @@ from caregraph.operators.reshape import union_all
 ALWAYS = "true"
 IF_ABSENT = "false"
 
-# Gives a table's rows for a frame of keys, or None if the table does not exist yet.
-type StoredRows = Callable[[DataFrame], DataFrame | None]
+# Gives a table's rows for a frame of keys.
+type StoredRows = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)

@@ -8,19 +8,23 @@ In a large one, they are compared only with its few smallest sets, and it is spl
 Nothing is lost. Follow a set and one of its best neighbours along the items they share. Either they
 reach a small bucket, or their shared items run out in a large one. There the neighbour must be among
 the smallest sets: these have all the shared items too, and would otherwise be the better neighbours.
+
+A huge set, such as that of a catch-all record, would be in too many buckets. It can only be similar to
+other large sets, which are rare, so it is joined to those on single items.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.operators.joins import lookup
+from caregraph.operators.joins import fan_out, lookup
 from caregraph.operators.ranking import top_k
 from caregraph.operators.reshape import computed_once, union_all, unpivot_groups
 from caregraph.workspace import materialize
 
 SMALL_BUCKET = 24
+HUGE_SET = 40
 
 
 def nearest_sets(
@@ -38,8 +42,16 @@ def nearest_sets(
     spokesmen = top_k(owners, ["items"], ["owner"], k + 1).groupBy("items").agg(F.collect_list("owner").alias("owners"))
     sets = materialize(spokesmen.withColumn("set", F.array_min("owners")), "distinct-sets")
 
-    least_shared = next(shared for shared in count(1) if shared >= threshold * (2 * min_size - shared))
-    candidates = _candidates(sets.select("set", "items"), k, threshold, least_shared, max(small_bucket, k + 1))
+    entries = sets.selectExpr(
+        "set", "items", "slice(items, 1, 0) AS bucket", "size(items) AS size", "size(items) AS n_later"
+    )
+    entries = _split(entries, threshold)
+    ordinary = entries.where(F.col("size") <= HUGE_SET)
+    if 1 / (2 * min_size - 1) < threshold:
+        # No two sets are similar through a single shared item.
+        ordinary = _split(ordinary, threshold)
+    by_bucket = _pairs_in_buckets(ordinary, sets.select("set", "items"), k, threshold, max(small_bucket, k + 1))
+    candidates = union_all([*by_bucket, _pairs_with_huge_sets(entries, threshold)]).distinct()
     similar = _verified(candidates, sets, threshold).union(sets.select("set", "owners", F.lit(1.0)))
 
     best_first = [F.desc("similarity"), "neighbour"]
@@ -74,13 +86,10 @@ def _split(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, k: int, threshold: float, least_shared: int, small_bucket: int) -> DataFrame:
-    """Distinct pairs of ``set`` and ``other`` among which all the best pairs are."""
-    entries = sets.selectExpr("*", "slice(items, 1, 0) AS bucket", "size(items) AS size", "size(items) AS n_later")
-    for _ in range(least_shared):
-        entries = _split(entries, threshold)
-
-    pairs = []
+def _pairs_in_buckets(
+    entries: DataFrame, sets: DataFrame, k: int, threshold: float, small_bucket: int
+) -> Iterator[DataFrame]:
+    """The pairs to compare, one frame per level of splitting."""
     while True:
         entries = materialize(entries.drop("items").hint("rebalance"), "bucket-entries")
         buckets = (
@@ -92,22 +101,31 @@ def _candidates(sets: DataFrame, k: int, threshold: float, least_shared: int, sm
             .withColumn("partners", F.expr(f"if(is_large, slice(partners, 1, {k + 1}), partners)"))
         )
         buckets = materialize(buckets, "buckets")
-        pairs.append(_promising_pairs(lookup(entries, buckets, "bucket"), threshold))
+        pairs = lookup(entries, buckets, "bucket").selectExpr(
+            "*", "inline(partners) AS (other_size, other, other_later)"
+        )
+
+        # Later items do not count in a large bucket, because sets that share one meet again after the split.
+        yield _promising(pairs.withColumn("n_later", F.expr("if(is_large, 0, n_later)")), threshold)
+
         large = buckets.where("is_large").select("bucket")
         if large.isEmpty():
-            return union_all(pairs).distinct()
+            return
         entries = _split(lookup(lookup(entries, large, "bucket", "left_semi"), sets, "set"), threshold)
 
 
-def _promising_pairs(entries: DataFrame, threshold: float) -> DataFrame:
-    """Each entry with those of its bucket's ``partners`` that may reach the threshold.
+def _pairs_with_huge_sets(entries: DataFrame, threshold: float) -> DataFrame:
+    huge = entries.where(F.col("size") > HUGE_SET).drop("items")
+    large_enough = entries.where(F.col("size") >= threshold * HUGE_SET)
+    partners = large_enough.selectExpr("bucket", "size AS other_size", "set AS other", "n_later AS other_later")
+    return _promising(fan_out(huge, partners, ["bucket"]), threshold)
 
-    Later items do not count in a large bucket, because sets that share one meet again after the split.
-    """
-    most_shared = F.expr("size(bucket) + if(is_large, 0, least(n_later, other_later))")
+
+def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``set`` and ``other`` of those pairs of entries that have enough items left to reach the threshold."""
+    most_shared = F.expr("size(bucket) + least(n_later, other_later)")
     return (
-        entries.select("*", F.inline("partners").alias("other_size", "other", "other_later"))
-        .where("set <> other")
+        pairs.where("set <> other")
         .where(_jaccard(most_shared, F.col("size"), F.col("other_size")) >= threshold)
         .select(F.least("set", "other").alias("set"), F.greatest("set", "other").alias("other"))
     )

@@ -94,6 +94,10 @@ class KeyedTable:
     folder_by: str | None = None
     compact_after: int = 50
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return bool(_finished_versions(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written. Only the updates are shuffled."""
         live = _live_versions(self.spark, self.path)
@@ -103,20 +107,20 @@ class KeyedTable:
         untouched = self._scan(live[:1], self.columns).join(changes, list(self.keys), "left_anti")
         return self._latest(changes).unionByName(untouched)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows that match ``wanted``, a frame of key columns; ``None`` before the first write.
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``, a frame of some or all of the key columns.
 
         If few keys are wanted, Spark broadcasts them, and the rest of the table is never shuffled.
         """
         live = _live_versions(self.spark, self.path)
         if not live:
-            return None
+            return no_rows(self.spark, self.columns)
         versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS})
         return self._latest(versions.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def upsert(self, *offers: Offer, newer_by: Sequence[str] = ()) -> None:
         """Merge ``offers`` into the table, as described at :func:`merge_offers`."""
-        self.put(merge_offers(offers, self.columns, self.keys, self.read_keys, newer_by))
+        self.put(merge_offers(offers, self.columns, self.keys, self.read_keys if self.exists() else None, newer_by))
 
     def put(self, rows: DataFrame, remove: DataFrame | None = None, tag: str = "") -> None:
         """In one step, store ``rows`` in place of those with their keys, and drop the keys in ``remove``.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from caregraph.functions.text import upper_columns
 from caregraph.operators.intervals import merge_intervals
-from caregraph.operators.joins import keep_known
 from caregraph.streaming.job import StreamJob
 from caregraph.workspace import materialized
 
@@ -34,15 +33,15 @@ class ChatVisits(StreamJob):
         # Counts add up, so the tag keeps a batch from being merged twice if the job fails between the writes.
         tag = f"batch{batch_id}"
         if self.visits.last_tag() != tag:
-            self._merge(batch.distinct().join(self.counted.read(), "message_id", "left_anti"), tag)
+            self._merge(batch, tag)
         self.counted.put(batch.select("message_id").distinct())
 
     def result(self) -> DataFrame:
         return self.visits.read()
 
-    def _merge(self, questions: DataFrame, tag: str) -> None:
+    def _merge(self, batch: DataFrame, tag: str) -> None:
         with (
-            materialized(self._pieces(questions)) as pieces,
+            materialized(self._pieces(batch)) as pieces,
             materialized(self._as_visits(merge_intervals(pieces, ["patient"], MAX_PAUSE_SECONDS))) as after,
         ):
             before = self._as_visits(pieces.where("is_stored"))
@@ -50,9 +49,11 @@ class ChatVisits(StreamJob):
             absorbed = before.join(after, list(self.visits.keys), "left_anti")
             self.visits.put(changed, remove=absorbed, tag=tag)
 
-    def _pieces(self, questions: DataFrame) -> DataFrame:
+    def _pieces(self, batch: DataFrame) -> DataFrame:
         """The new questions and their patients' stored visits as intervals, weighted by their messages."""
-        held = keep_known(self.visits.read(), "patient", questions.select("patient").distinct())
+        repeats = self.counted.read_keys(batch.select("message_id"))
+        questions = batch.distinct().join(repeats, "message_id", "left_anti")
+        held = self.visits.read_keys(batch.select("patient"))
         return (
             held.selectExpr(*self.visits.columns, "true AS is_stored")
             .union(questions.selectExpr("patient", "sent_at", "sent_at", "1L", "false"))

@@ -38,8 +38,9 @@ class ClaimLinking(StreamJob):
 
         arrived = batch.where(F.col("claim").isNotNull()).selectExpr("claim", "encounter", "false AS was_waiting")
         waiting = self.unlinked.read().where(F.col("encounter").isNotNull()).withColumn("was_waiting", F.lit(True))
-        claims = waiting.union(arrived).groupBy("claim", "encounter").agg(F.bool_or("was_waiting").alias("was_waiting"))
-        encounters = self.encounters.read().withColumn("is_linked", F.lit(True))
+        pending = waiting.union(arrived)
+        claims = pending.groupBy("claim", "encounter").agg(F.bool_or("was_waiting").alias("was_waiting"))
+        encounters = self.encounters.read_keys(pending.select("encounter")).withColumn("is_linked", F.lit(True))
         matched = lookup(claims, encounters, "encounter", "left").fillna({"is_linked": False})
 
         # A claim stops waiting only after its link is stored, so a failure in between loses nothing.

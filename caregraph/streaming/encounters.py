@@ -86,7 +86,7 @@ class LatestEncounters(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.latest.read().join(batch.select("patient").distinct(), "patient", "left_semi")
+        held = self.latest.read_keys(batch.select("patient"))
         self.latest.put(most_recent(held.select(*batch.columns).union(batch).distinct()))
 
     def result(self) -> DataFrame:

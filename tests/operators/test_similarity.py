@@ -37,13 +37,14 @@ def test_close_texts_misses_no_pair(spark, max_edits, texts_per_segment):
 
 @pytest.fixture(scope="module")
 def sets() -> dict[str, set[int]]:
-    """Skewed items, many equal sets, and one owner who has everything."""
+    """Skewed items, many equal sets, and some owners who have very many items."""
     chance = random.Random(9)
     weights = [1 / (item + 1) for item in range(40)]
     random_sets = {
         f"p{owner}": set(chance.choices(range(40), weights, k=chance.randint(1, 10))) for owner in range(300)
     }
-    return random_sets | {f"twin{owner}": {0, 1, 2} for owner in range(12)} | {"all": set(range(100))}
+    large_sets = {f"large{size}": set(chance.sample(range(100), size)) for size in range(20, 100, 2)}
+    return random_sets | large_sets | {f"twin{owner}": {0, 1, 2} for owner in range(12)}
 
 
 def members(spark, sets: dict[str, set[int]]):

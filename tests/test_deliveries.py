@@ -1,9 +1,12 @@
 from datetime import date
 
+from caregraph.deliveries.graph_updates import apply_to_graph
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import CONDITION_FILE, DELIVERED_FILES, parse_lines
 from caregraph.deliveries.upserts import Deliveries, DeliveryTables
 from caregraph.deliveries.validation import validate_deliveries
+from caregraph.graph.model import Link, Node
+from caregraph.graph.store import StoredGraph
 from caregraph.sources.export import Export
 from caregraph.sources.tables import read_published
 from tests.exports import frame
@@ -96,3 +99,19 @@ def test_applying_deliveries_again_changes_nothing(spark, messy_dir, tmp_path):
     known = {row.id for row in deliveries.encounters(1).select("id").collect()}
     early = [(row.line_no,) for row in deliveries.conditions(1).collect() if row.encounter not in known]
     assert bag(read_published(spark, f"{tmp_path}/unlinked_conditions/1").select("line_no")) == bag(early)
+
+
+def test_the_last_line_of_the_last_delivery_wins_in_the_graph(spark, make_export, tmp_path):
+    delivered = [
+        (2, "encounters.csv", "e,,,,,,,,,,,30,,,"),
+        (2, "encounters.csv", "E,,,,,,,,,,,20,,,"),
+        (1, "encounters.csv", "e,,,,,,,,,,,40,,,"),
+        (2, "conditions.csv", "2024-03-09,,,e,7,Cough"),
+        (1, "conditions.csv", "2024-01-01,2024-01-02,,e,7,"),
+    ]
+    columns = ("line_no", "delivery", "file_name", "line_text")
+    lines = [dict(zip(columns, (line_no, *line), strict=True)) for line_no, line in enumerate(delivered)]
+    graph = StoredGraph(spark, str(tmp_path))
+    apply_to_graph(graph, make_export(export_lines=lines))
+    assert rows_of(graph.nodes(Node.ENCOUNTER).select("id", "total_claim_cost")) == [("E", 20.0)]
+    assert rows_of(graph.links(Link.RECORDED_CONDITION)) == [("E", "7", date(2024, 3, 9), None)]

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from caregraph.workspace import SHARED_FOLDER_SETTING, materialize, run_together, shared_folder
+from caregraph.sources import files
+from caregraph.workspace import SHARED_FOLDER_SETTING, materialize, materialized, run_together, shared_folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -29,3 +30,11 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
     assert run_together(spark, lambda number: 6 // number, [1, 2, 3]) == [6, 3, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda number: 6 // number, [1, 0, 3])
+
+
+def test_a_temporary_table_removes_its_own_folder_and_no_other(spark):
+    lasting = materialize(spark.range(3), "test")
+    with materialized(lasting) as temporary:
+        assert temporary.count() == 3
+    assert not any(files.exists(spark, path) for path in temporary.inputFiles())
+    assert lasting.count() == 3
