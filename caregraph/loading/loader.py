@@ -124,7 +124,9 @@ class Load:
 
     def _write(self, graph: StoredGraph, table: Table) -> None:
         stored = graph.table(table)
-        changes = self.changes(table, graph, stored.read_keys if stored.exists() else None)
+        # The dictionaries are small, so it does not pay to work out first which of their keys are offered.
+        read_stored = (lambda _: stored.read()) if table is Node.CODE else stored.read_keys
+        changes = self.changes(table, graph, read_stored if stored.exists() else None)
         stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)))
 
     def _write_rejects(self, graph: StoredGraph) -> None:

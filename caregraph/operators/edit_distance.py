@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.operators.joins import lookup
+from caregraph.operators.joins import lookup, spread
 from caregraph.workspace import materialize
 
 TEXTS_PER_SEGMENT = 64
@@ -35,8 +35,8 @@ def close_texts(
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
         return lookup(left, right.withColumnRenamed("text", "other"), bucket).select(*keys, "text", "other")
 
-    in_crowds = lookup(probes, crowded, bucket, "left_semi").select(*keys, "text").distinct()
-    remainders = _remainders(in_crowds, max_edits)
+    in_crowds = lookup(probes, crowded, bucket, "left_semi").select(*keys, "text")
+    remainders = _remainders(spread(in_crowds, *keys, "text").distinct(), max_edits)
     candidates = meet(probes, lookup(segments, crowded, bucket, "left_anti")).union(meet(remainders, remainders))
     return (
         candidates.where("text <> other")

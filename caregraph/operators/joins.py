@@ -16,6 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Joining on a hash of the key as well gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {keys} need the same types on both sides, or equal values would hash differently")
     key_hash = F.hash(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
@@ -41,4 +44,9 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(FAN_OUT_SALTS)))
     copies = lookup(table, salted.select(*keys, "_salt").distinct(), keys)
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return spread(salted, *keys, "_salt").join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would go by their present size and merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

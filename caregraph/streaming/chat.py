@@ -44,7 +44,7 @@ class ChatVisits(StreamJob):
             materialized(self._pieces(batch)) as pieces,
             materialized(self._as_visits(merge_intervals(pieces, ["patient"], MAX_PAUSE_SECONDS))) as after,
         ):
-            before = self._as_visits(pieces.where("is_stored"))
+            before = self._as_visits(pieces.where("n_stored > 0").withColumn("weight", F.col("n_stored")))
             changed = after.join(before, after.columns, "left_anti")
             absorbed = before.join(after, list(self.visits.keys), "left_anti")
             self.visits.put(changed, remove=absorbed, tag=tag)
@@ -55,10 +55,10 @@ class ChatVisits(StreamJob):
         questions = batch.distinct().join(repeats, "message_id", "left_anti")
         held = self.visits.read_keys(batch.select("patient"))
         return (
-            held.selectExpr(*self.visits.columns, "true AS is_stored")
-            .union(questions.selectExpr("patient", "sent_at", "sent_at", "1L", "false"))
+            held.selectExpr(*self.visits.columns, "n_messages AS n_stored")
+            .union(questions.selectExpr("patient", "sent_at", "sent_at", "1L", "0L"))
             .groupBy("patient", F.unix_seconds("first_at").alias("start"), F.unix_seconds("last_at").alias("stop"))
-            .agg(F.sum("n_messages").alias("weight"), F.bool_or("is_stored").alias("is_stored"))
+            .agg(F.sum("n_messages").alias("weight"), F.sum("n_stored").alias("n_stored"))
         )
 
     def _as_visits(self, intervals: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, h
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_known_and_unknown_divide_the_rows(spark):
     rows = frame(spark, "ref", [("a",), ("a",), ("b",), (None,)])
     known = frame(spark, "id", [("a",), ("a",), (None,)])

@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from caregraph.deliveries.graph_updates import apply_to_graph
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import CONDITION_FILE, DELIVERED_FILES, parse_lines
@@ -83,6 +85,7 @@ def test_observations_are_landed_by_year_and_a_rerun_replaces_them(spark, tmp_pa
     assert list(tmp_path.glob("landed/*/obs_year=2024"))
 
 
+@pytest.mark.slow
 def test_applying_deliveries_again_changes_nothing(spark, messy_dir, tmp_path):
     tables = DeliveryTables(spark, str(tmp_path))
     deliveries = Deliveries(Export(spark, messy_dir)["export_lines"], DELIVERED_FILES, f"{tmp_path}/quarantine")

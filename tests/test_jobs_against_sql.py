@@ -9,7 +9,7 @@ from caregraph.jobs import JOBS
 from caregraph.sqltext import read_sql, sql_files
 from tests.comparison import assert_same_as_sql
 
-EXPORTS = ("sample_dir", "messy_dir", "empty_dir")
+EMPTY = pytest.param("empty_dir", marks=pytest.mark.slow)
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
 
 
@@ -27,13 +27,13 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", EXPORTS)
+@pytest.mark.parametrize("export", ["sample_dir", "messy_dir", EMPTY])
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_gives_what_its_sql_states(request, results, job, export):
     assert_same_as_sql(results[job, export].result(), read_sql(job), request.getfixturevalue(export))
 
 
-@pytest.mark.parametrize("export", ["empty_dir"])
+@pytest.mark.parametrize("export", [EMPTY])
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in STATED_JOBS])
 def test_other_jobs_give_nothing_for_nothing(results, job, export):
     assert results[job, export].result().num_rows == 0

@@ -56,6 +56,7 @@ def test_keys_are_unique_and_every_link_has_both_ends(messy_content):
     assert len({link[0] for link in links}) == 45
 
 
+@pytest.mark.slow
 def test_loading_file_by_file_and_then_all_again_equals_one_pass(spark, messy_dir, messy_content, tmp_path):
     for dataset in PLANS:
         graph, export = load_file(spark, dataset, messy_dir, graph_dir=str(tmp_path))
@@ -138,6 +139,7 @@ def test_claims_may_have_more_diagnosis_columns(spark, make_export, file_name):
     assert rows_of(load_claims(spark, export.folder, file_name).select("diagnosis_codes")) == [("9,10",)]
 
 
+@pytest.mark.slow
 def test_an_export_of_18_csv_files_loads_like_the_tables(spark, data_dir, tmp_path):
     tables = Export(spark, str(data_dir / "sf0.001"))
 

@@ -121,3 +121,10 @@ def test_a_late_question_joins_two_visits(feed):
     assert job.result().count() == 3
     job = feed(ChatVisits, chat_messages=questions(1800, 1800, 3600), crash_after="visits")
     assert bag(job.result()) == bag([("P", at(0), at(3600), 3), ("P", at(5401), at(5401), 1)])
+
+
+def test_a_second_question_at_the_same_instant_is_counted(feed):
+    question = {"sender": "user", "patient": "p", "sent_at": NOON}
+    feed(ChatVisits, chat_messages=[question | {"message_id": 1}])
+    job = feed(ChatVisits, chat_messages=[question | {"message_id": 2}])
+    assert rows_of(job.result()) == [("P", NOON, NOON, 2)]
