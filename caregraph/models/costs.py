@@ -29,7 +29,7 @@ def fit_cost_model(visits: DataFrame) -> DataFrame:
         visits.where(F.col("actual_cost").isNotNull())
         .groupingSets([*_LEVELS, []], *finest)
         .agg(
-            F.percentile_approx("actual_cost", 0.5).alias("typical_cost"),
+            F.percentile_approx("actual_cost", 0.5, accuracy=1000).alias("typical_cost"),
             F.count("*").alias("n_examples"),
             n_distinguished.alias("depth"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caregraph.clinical.conditions import patient_conditions
 from caregraph.functions.times import utc_midnight
 from caregraph.operators.cooccurrence import count_pairs
-from caregraph.operators.joins import lookup
+from caregraph.operators.joins import lookup, spread
 from caregraph.operators.ranking import top_k
 from caregraph.operators.reshape import union_all, unpivot_groups
 from caregraph.sources.export import Export
@@ -20,7 +20,9 @@ SUGGESTIONS = 10
 # Confidence is computed as if this many more patients had the first condition only, which discounts
 # rules that rest on a handful of patients.
 _SHRINKAGE = 10
-MIN_CONFIDENCE = 0.02
+
+# Weaker rules are mostly chance. They multiply the work of scoring without predicting any better.
+MIN_CONFIDENCE = 0.08
 
 
 def fit_rules(known: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def suggest(known: DataFrame, rules: DataFrame, count: int = SUGGESTIONS) -> Dat
     fillers = lookup(known.groupBy("owner").count().select("owner", ranks_needed.alias("rank")), ranked, "rank")
 
     # Decimals add up to the same score in any order, so ties do not depend on the partitioning.
-    implied = lookup(known, rules, "item").select("owner", "code", F.col("confidence").cast("decimal(8,7)"))
+    implied = lookup(spread(known, "owner"), rules, "item").select(
+        "owner", "code", F.col("confidence").cast("decimal(8,7)")
+    )
     already = known.selectExpr("owner", "item AS code", "true AS is_known")
     candidates = (
         union_all([implied, fillers, already])

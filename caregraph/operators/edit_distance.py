@@ -27,6 +27,7 @@ def close_texts(
     ``texts`` has distinct rows of ``keys`` and ``text``. ``texts_per_segment`` only chooses between the filters.
     """
     bucket = [*keys, "signature"]
+    texts = spread(texts, *keys, "text")
     segments = _with_signatures(texts, max_edits, [(0, number, 0) for number in range(max_edits + 1)])
     probes = _with_signatures(texts, max_edits, _placements(max_edits))
     sizes = segments.groupBy(*bucket).count()

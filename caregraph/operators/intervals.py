@@ -53,7 +53,7 @@ def with_covering(
     broken into aligned blocks of time and totalled per block, and a point looks up the one block of
     each size that it lies in.
     """
-    keys = list(keys)
+    keys, points = list(keys), points.distinct()
     aggregates = [total.aggregate(name).alias(name) for name, total in totals.items()]
     spans = (
         intervals.where(F.col("start") < F.col("stop"))
