@@ -11,7 +11,9 @@ beginnings AS (
 )
 SELECT periods.patient, periods.payer, spell_start, nullif(max(ends), 'infinity') AS spell_end, count(*) AS n_periods,
        (epoch(spell_start)
-        - epoch(lag(max(ends)) OVER (PARTITION BY periods.patient, periods.payer ORDER BY spell_start)))::BIGINT AS gap_seconds
+        - epoch(lag(max(ends)) OVER (PARTITION BY periods.patient, periods.payer ORDER BY spell_start)))::BIGINT
+            AS gap_seconds
 FROM periods
-ASOF JOIN beginnings ON periods.patient = beginnings.patient AND periods.payer = beginnings.payer AND start_date >= spell_start
+ASOF JOIN beginnings ON periods.patient = beginnings.patient AND periods.payer = beginnings.payer
+    AND start_date >= spell_start
 GROUP BY periods.patient, periods.payer, spell_start

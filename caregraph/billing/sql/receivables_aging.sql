@@ -1,6 +1,7 @@
 WITH shares(id, party, payer, status, amount, billed_at, servicedate) AS (
     SELECT id, 'PRIMARY', primarypatientinsuranceid, status1, outstanding1, lastbilleddate1, servicedate FROM claims
-    UNION SELECT id, 'SECONDARY', secondarypatientinsuranceid, status2, outstanding2, lastbilleddate2, servicedate FROM claims
+    UNION SELECT id, 'SECONDARY', secondarypatientinsuranceid, status2, outstanding2, lastbilleddate2, servicedate
+        FROM claims
     UNION SELECT id, 'PATIENT', NULL, statusp, outstandingp, lastbilleddatep, servicedate FROM claims
 ),
 aged AS (SELECT *, DATE '2025-01-01' - (coalesce(billed_at, servicedate) AT TIME ZONE 'UTC')::DATE AS age FROM shares)

@@ -17,7 +17,8 @@ counts(link, n_links) AS (
     UNION ALL SELECT 'Payer IS_HEADQUARTERED_IN_STATE State', count(state) FROM {{load_payers}}
     UNION ALL SELECT 'Organization IS_LOCATED_IN_CITY City', count(*) FROM organizations
     UNION ALL SELECT 'Organization HAS_ADDRESS Address', count(*) FROM {{load_organizations}}
-    UNION ALL SELECT concat_ws(' ', src_label, if(src_label = 'Address', 'IS_LOCATED_IN_CITY', 'IS_PART_OF'), dst_label),
+    UNION ALL SELECT concat_ws(' ', src_label, if(src_label = 'Address', 'IS_LOCATED_IN_CITY', 'IS_PART_OF'),
+        dst_label),
                      count(*) FROM {{place_hierarchy}} GROUP BY 1
     UNION ALL SELECT unnest(['Patient HAS_PAYER Payer', 'Payer HAS_CUSTOMER Patient']), count(*) FROM covers
     UNION ALL SELECT 'Encounter ' || unnest(['HAS_ENCOUNTER_CLASS EncounterClass', 'HAS_ENCOUNTER_CODE SNOMEDCT',
@@ -25,7 +26,8 @@ counts(link, n_links) AS (
     UNION ALL SELECT link, count(*)
               FROM core JOIN unnest([
                   'Provider BELONGS_TO Organization', 'Patient HAD_ENCOUNTER Encounter', 'Encounter BILLED_TO Payer',
-                  'Provider WAS_PROVIDER_FOR_ENCOUNTER Encounter', 'Organization WAS_ORGANIZATION_FOR_ENCOUNTER Encounter',
+                  'Provider WAS_PROVIDER_FOR_ENCOUNTER Encounter',
+                      'Organization WAS_ORGANIZATION_FOR_ENCOUNTER Encounter',
                   'Encounter HAS_CLAIM Claim', 'Payer IS_PAYER_FOR Claim', 'Provider WAS_PROVIDER_FOR Claim'
               ]) AS named(link) ON rel_type = split_part(link, ' ', 2) GROUP BY link
     UNION ALL SELECT 'Claim HAS_DIAGNOSIS_CODE SNOMEDCT', count(*) FROM {{claim_diagnoses}} WHERE code <> -999
@@ -41,7 +43,8 @@ counts(link, n_links) AS (
     UNION ALL SELECT 'Device HAS_DEVICE_CODE SNOMEDCT', count(*) FROM devices
     UNION ALL SELECT 'Encounter PRESCRIBED_MEDICINE Medication', count(*) FROM medications WHERE linked
     UNION ALL SELECT 'Medication HAS_MEDICATION_CODE RXNORM', count(*) FROM medications
-    UNION ALL SELECT 'Medication IS_REASON_FOR_PRESCRIPTION SNOMEDCT', sum(len(split(reason_codes, ','))) FROM medications
+    UNION ALL SELECT 'Medication IS_REASON_FOR_PRESCRIPTION SNOMEDCT', sum(len(split(reason_codes, ',')))
+        FROM medications
     UNION ALL SELECT 'Medication COVERED_BY_PAYER Payer', count(payer_coverage) FROM medications
     UNION ALL SELECT 'Encounter RECORDED_ALLERGY Allergy', count(*) FROM allergies WHERE linked
     UNION ALL SELECT 'Allergy HAS_ALLERGY_CODE ' || code_system, count(*) FROM allergies GROUP BY 1
@@ -59,7 +62,8 @@ counts(link, n_links) AS (
                      count(DISTINCT (id, coalesce(upper(modality_code), 'UNKNOWN'))) FROM studies
     UNION ALL SELECT 'ImagingStudy HAS_SOP_CODE DICOMSOP', count(DISTINCT (id, coalesce(upper(sop_code), 'UNKNOWN')))
               FROM studies
-    UNION ALL SELECT 'Encounter IMPLEMENTED_CAREPLAN Careplan', count(DISTINCT (id, encounter)) FROM careplans WHERE linked
+    UNION ALL SELECT 'Encounter IMPLEMENTED_CAREPLAN Careplan', count(DISTINCT (id, encounter)) FROM careplans
+        WHERE linked
     UNION ALL SELECT 'Careplan HAS_CAREPLAN_CODE SNOMEDCT', count(DISTINCT (id, code)) FROM careplans
     UNION ALL SELECT 'Careplan IS_REASON_FOR_CAREPLAN SNOMEDCT', count(DISTINCT (id, reasoncode)) FROM careplans
 )

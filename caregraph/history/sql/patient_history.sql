@@ -8,7 +8,8 @@ gathered(patient, dataset) AS (
     UNION ALL SELECT owner, 'payer_transitions' FROM owners JOIN payer_transitions ON patient = lower(owner)
     UNION ALL SELECT owner, 'organizations'
               FROM (SELECT DISTINCT owner, organization AS id FROM visits) JOIN organizations USING (id)
-    UNION ALL SELECT owner, 'providers' FROM (SELECT DISTINCT owner, provider AS id FROM visits) JOIN providers USING (id)
+    UNION ALL SELECT owner, 'providers' FROM (SELECT DISTINCT owner, provider AS id
+        FROM visits) JOIN providers USING (id)
     UNION ALL SELECT owner, 'payers' FROM (SELECT DISTINCT owner, payer AS id FROM visits) JOIN payers USING (id)
     UNION ALL SELECT owner, dataset
               FROM (SELECT DISTINCT owner, id AS encounter FROM visits) JOIN {{clinical_events}} USING (encounter)

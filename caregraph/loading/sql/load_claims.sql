@@ -1,7 +1,8 @@
 WITH bills AS (SELECT DISTINCT * REPLACE (upper(id) AS id) FROM claims),
 offered AS (
     SELECT id AS claim, unnest(['payer', 'payer', 'provider', 'provider', 'provider']) AS kind,
-           unnest(['PRIMARY', 'SECONDARY', 'PRIMARY', 'REFERRING', 'SUPERVISING']) AS role, unnest([1, 2, 1, 2, 3]) AS turn,
+           unnest(['PRIMARY', 'SECONDARY', 'PRIMARY', 'REFERRING', 'SUPERVISING']) AS role,
+               unnest([1, 2, 1, 2, 3]) AS turn,
            upper(unnest([primarypatientinsuranceid, secondarypatientinsuranceid,
                          providerid, referringproviderid, supervisingproviderid])) AS party
     FROM bills
@@ -19,7 +20,8 @@ role_lists AS (
     FROM roles GROUP BY claim
 ),
 code_lists AS (
-    SELECT claim AS id, string_agg(code, ',' ORDER BY code) AS codes FROM {{claim_diagnoses}} WHERE code <> -999 GROUP BY claim
+    SELECT claim AS id, string_agg(code, ',' ORDER BY code) AS codes FROM {{claim_diagnoses}} WHERE code <> -999
+           GROUP BY claim
 )
 SELECT id, coalesce(COLUMNS('departmentid'), -999), currentillnessdate, servicedate,
        coalesce(upper(COLUMNS('^status')), 'UNKNOWN'), coalesce(COLUMNS('^outstanding'), 0), COLUMNS('^lastbilleddate'),

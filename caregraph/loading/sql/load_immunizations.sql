@@ -1,4 +1,5 @@
-SELECT encounter, code, coalesce(max(nullif(description, 'UNKNOWN')) OVER (PARTITION BY code), 'UNKNOWN') AS description,
+SELECT encounter, code, coalesce(max(nullif(description, 'UNKNOWN')) OVER (PARTITION BY code), 'UNKNOWN')
+       AS description,
        filled_start AS administered_at, coalesce(base_cost, 0) AS base_cost
 FROM {{cleaned_records}}
 WHERE dataset = 'immunizations'

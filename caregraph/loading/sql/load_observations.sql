@@ -3,7 +3,8 @@ WITH cleaned AS (
            coalesce(upper(COLUMNS(['category', 'code', 'description', 'obs_value', 'units'])), 'UNKNOWN')
     FROM observations
 ),
-dictionary AS (SELECT code, coalesce(max(nullif(description, 'UNKNOWN')), 'UNKNOWN') AS entry FROM cleaned GROUP BY code)
+dictionary AS (SELECT code, coalesce(max(nullif(description, 'UNKNOWN')), 'UNKNOWN') AS entry FROM cleaned
+    GROUP BY code)
 SELECT encounter, code, entry AS description, category, obs_value, units, obs_time AS observed_at
 FROM cleaned JOIN dictionary USING (code)
 WHERE encounter IN (SELECT upper(id) FROM encounters)

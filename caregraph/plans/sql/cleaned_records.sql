@@ -4,7 +4,8 @@ SELECT * REPLACE (
            coalesce(code, -999) AS code, coalesce(reasoncode, -999) AS reasoncode,
            coalesce(upper(description), 'UNKNOWN') AS description,
            coalesce(upper(payer), 'UNKNOWN') AS payer, coalesce(upper(udi), 'UNKNOWN') AS udi,
-           CASE WHEN code_system = 'Unknown' THEN 'SNOMEDCT' ELSE coalesce(upper(code_system), 'UNKNOWN') END AS code_system
+           CASE WHEN code_system = 'Unknown' THEN 'SNOMEDCT' ELSE coalesce(upper(code_system), 'UNKNOWN') END
+               AS code_system
        ),
        (start_time AT TIME ZONE 'UTC')::DATE AS started_on,
        (stop_time AT TIME ZONE 'UTC')::DATE AS stopped_on,

@@ -8,7 +8,8 @@ UNION SELECT visits.patient, if(dataset = 'careplans', 'Careplan', 'ImagingStudy
       FROM visits JOIN clinical_records records ON upper(records.encounter) = visits.encounter
       WHERE dataset IN ('careplans', 'imaging_studies') AND id IS NOT NULL
 UNION SELECT patient, 'Provider', provider FROM visits WHERE provider IN (SELECT upper(id) FROM providers)
-UNION SELECT patient, 'Organization', organization FROM visits WHERE organization IN (SELECT upper(id) FROM organizations)
+UNION SELECT patient, 'Organization', organization FROM visits
+    WHERE organization IN (SELECT upper(id) FROM organizations)
 UNION SELECT patient, 'Payer', payer FROM visits WHERE payer IN (SELECT upper(id) FROM payers)
 UNION SELECT upper(patient), 'Payer', upper(insurer)
       FROM payer_transitions, unnest([payer, secondary_payer]) AS named(insurer)

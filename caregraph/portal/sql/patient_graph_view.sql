@@ -7,7 +7,8 @@ by_county AS (
 ),
 by_city AS (SELECT city, string_agg(DISTINCT state, '|' ORDER BY state) AS states FROM places GROUP BY city),
 practices AS (SELECT upper(id) AS id, coalesce(upper(org_name), 'UNKNOWN') AS org_name FROM organizations)
-SELECT e.id AS encounter, e.patient, encounterclass, encounter_code AS code, diagnosis_code AS reasoncode, race, ethnicity,
+SELECT e.id AS encounter, e.patient, encounterclass, encounter_code AS code, diagnosis_code AS reasoncode, race,
+       ethnicity,
        person.address AS patient_address, person.city AS patient_city,
        by_county.counties AS patient_counties, by_county.states AS patient_states,
        provider_name, clinician.city AS provider_city, coalesce(clinician_city.states, '') AS provider_states,

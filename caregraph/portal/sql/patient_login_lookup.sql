@@ -14,5 +14,6 @@ SELECT message_id,
        coalesce(fault, CASE n_matches WHEN 0 THEN 'no_match' WHEN 1 THEN 'matched' ELSE 'ambiguous' END) AS outcome,
        n_matches, CASE WHEN n_matches = 1 THEN found END AS patient,
        CASE WHEN n_matches = 1
-            THEN upper(given[1]) || lower(given[2:]) || ' ' || upper(surname[1]) || lower(surname[2:]) END AS display_name
+            THEN upper(given[1]) || lower(given[2:]) || ' ' || upper(surname[1]) || lower(surname[2:]) END
+                AS display_name
 FROM counted

@@ -1,6 +1,7 @@
 WITH records AS {{cleaned_records}},
 roles AS (
-    SELECT id, unnest(['IS_PAYER_FOR', 'IS_PAYER_FOR', 'WAS_PROVIDER_FOR', 'WAS_PROVIDER_FOR', 'WAS_PROVIDER_FOR']) AS kind,
+    SELECT id, unnest(['IS_PAYER_FOR', 'IS_PAYER_FOR', 'WAS_PROVIDER_FOR', 'WAS_PROVIDER_FOR', 'WAS_PROVIDER_FOR'])
+           AS kind,
            unnest([1, 2, 1, 2, 3]) AS role,
            upper(unnest([primarypatientinsuranceid, secondarypatientinsuranceid,
                          providerid, referringproviderid, supervisingproviderid])) AS party
@@ -8,7 +9,8 @@ roles AS (
 ),
 covers AS (
     SELECT upper(patient) AS member, upper(unnest([payer, secondary_payer])) AS insurer,
-           unnest([[coalesce(upper(text), 'UNKNOWN') FOR text IN [memberid, plan_ownership, owner_name]], []]) AS membership,
+           unnest([[coalesce(upper(text), 'UNKNOWN') FOR text IN [memberid, plan_ownership, owner_name]], []])
+               AS membership,
            coalesce(COLUMNS(['start_date', 'end_date']), TIMESTAMPTZ '1900-01-01 00:00:00+00')
     FROM payer_transitions
 ),
@@ -16,7 +18,8 @@ offered(rel_type, link, version) AS (
     SELECT kind, json_array(id, party), json_array(role) FROM roles
     WHERE if(kind = 'IS_PAYER_FOR', party IN (SELECT upper(id) FROM payers), party IN (SELECT upper(id) FROM providers))
     UNION
-    SELECT unnest(['HAS_PAYER', 'HAS_CUSTOMER']), json_array(member, insurer), json_array(membership, start_date, end_date)
+    SELECT unnest(['HAS_PAYER', 'HAS_CUSTOMER']), json_array(member, insurer),
+           json_array(membership, start_date, end_date)
     FROM covers WHERE member IN (SELECT upper(id) FROM patients) AND insurer IN (SELECT upper(id) FROM payers)
     UNION
     SELECT 'RECORDED_OBSERVATION', json_array(upper(encounter), coalesce(upper(code), 'UNKNOWN')),

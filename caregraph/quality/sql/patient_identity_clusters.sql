@@ -1,5 +1,6 @@
 WITH RECURSIVE papers AS (
-    SELECT upper(id) AS patient, unnest([1, 2, 3]) AS kind, upper(unnest([ssn, drivers, passport])) AS paper FROM patients
+    SELECT upper(id) AS patient, unnest([1, 2, 3]) AS kind, upper(unnest([ssn, drivers, passport])) AS paper
+           FROM patients
 ),
 ties AS (
     SELECT DISTINCT a.patient AS one, b.patient AS other

@@ -6,9 +6,18 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caregraph.session import changed_settings
 from caregraph.sources.schemas import DATASETS, ddl, typed_columns
 from caregraph.sources.tables import KeyedTable
 
+# A job may remember every row that it has counted, which must not have to fit in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, dataset: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with the dataset's declared schema."""
@@ -46,11 +55,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables hold by now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often ("1 minute"), or by default work off what has arrived and stop."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch ``every`` so often ("1 minute"), or by default work off what has arrived and stop.
+
+        ``partitions`` replaces the session's number of shuffle partitions. The first start fixes it for the
+        job's state, and each partition costs a file per batch. State is kept in RocksDB unless the session
+        names another store.
+        """
+        settings = {name: self.spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+
+        # A query takes a copy of the session's settings as it starts.
+        with changed_settings(self.spark, settings):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def _table(self, name: str, key: str, properties: str = "") -> KeyedTable:
         keys = typed_columns(key)

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup
 from caregraph.operators.nesting import nest
 from caregraph.operators.ranking import top_k
+from caregraph.session import changed_settings
 from tests.exports import frame
-from tests.helpers import bag, rows_of, settings
+from tests.helpers import bag, rows_of
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -18,7 +19,7 @@ AS_IF_LARGE = {
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, how):
     rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 = 0, id % 1000, 0) AS key", "id AS value")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         sizes = rows.groupBy("key").count().where("count > 1")
         totals = lookup(rows, sizes, "key", how).groupBy("key").agg(
             F.sum("value").alias("total"), F.expr("max(hash(*))")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from caregraph.operators import ordered
 from caregraph.operators.ordered import max_of, min_of, number_rows, ordered_groups, sum_of
+from caregraph.session import changed_settings
 from tests.exports import frame
-from tests.helpers import bag, rows_of, settings
+from tests.helpers import bag, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def test_totals_do_not_depend_on_the_slicing(spark, monkeypatch, events, slice_r
 
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(200_000).withColumn("owner", F.lit("hot"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, ["owner"], ["id"], "seq").withColumn("task", F.spark_partition_id())
         per_task = rows_of(numbered.groupBy("task").agg(F.count("*"), F.bool_and(F.col("seq") == F.col("id") + 1)))
     assert all(is_right and n_rows < 50_000 for _, n_rows, is_right in per_task)

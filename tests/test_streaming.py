@@ -11,7 +11,7 @@ from caregraph.sources.tables import KeyedTable
 from caregraph.streaming.chat import ChatVisits
 from caregraph.streaming.claims import ClaimLinking, PatientBalances
 from caregraph.streaming.encounters import EncounterDeliveries, LatestEncounters
-from caregraph.streaming.job import StreamJob, read_arrivals
+from caregraph.streaming.job import STATE_SETTINGS, StreamJob, read_arrivals
 from caregraph.streaming.observations import DailyObservations
 from tests.exports import frame, utc, write_table
 from tests.helpers import bag, rows_of
@@ -105,12 +105,14 @@ def test_a_claim_waits_for_its_encounter(feed):
     assert bag(job.has_claim.read()) == bag([("EARLY", "E2", "P", None), ("LATE", "E1", None, None)])
 
 
-def test_a_transaction_is_booked_exactly_once(feed):
+def test_a_transaction_is_booked_exactly_once(spark, feed, tmp_path):
     charge = {"id": "t1", "patientid": "p", "tx_type": "charge", "amount": 10.0, "fromdate": NOON}
     feed(PatientBalances, claims_transactions=[charge, charge])
     later = [charge, {"id": "t2", "patientid": "P", "payments": 2.5, "adjustments": -0.5}, {"id": "t3", "amount": 1.0}]
     job = feed(PatientBalances, claims_transactions=later, crash_after="accounts")
     assert bag(job.result()) == bag([("P", 2, 1000, 250, -50, 800, NOON), ("UNKNOWN", 1, 0, 0, 0, 0, None)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/progress/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_a_late_question_joins_two_visits(feed):
