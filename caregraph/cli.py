@@ -150,12 +150,12 @@ def _land_observations(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> Results:
-    """Run a streaming job over the Parquet files that arrive in <inbox>/<dataset>."""
+    """Run a streaming job over the Parquet files that arrive in <inbox>/<dataset>; --source holds its look-ups."""
     kind = STREAMS[args.job]
     lookups = [Export(spark, args.source or args.inbox)[dataset] for dataset in kind.lookups]
     job = kind(spark, args.tables, *lookups)
     streams = [read_arrivals(spark, f"{args.inbox}/{dataset}", dataset) for dataset in job.inputs]
-    job.start(*streams, every=args.every).awaitTermination()
+    job.start(*streams, every=args.every, partitions=args.partitions).awaitTermination()
     return {args.job: job.result()}
 
 
@@ -196,7 +196,9 @@ def build_parser() -> ArgumentParser:
     add("encounter-history", _encounter_history, ["source", "encounter"], ["claim"])
     add("land-deliveries", _land_deliveries, ["inbox", "tables"])
     add("land-observations", _land_observations, ["source", "tables"], ["file"])
-    add("stream", _stream, ["inbox", "tables"], ["source", "every"]).add_argument("job", choices=STREAMS)
+    stream = add("stream", _stream, ["inbox", "tables"], ["source", "every"])
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--partitions", type=int, help="partitions of the job's state; fixed by its first start")
     return parser
 
 

@@ -79,6 +79,7 @@ _BY_TYPE = {
     "timestamp": _TIMES,
 }
 _STATES = ["OH", "OH", "TX", "oh", "TX ", "DC", "Ohio", "UNKNOWN", "unknown"]
+# Made-up identity papers.
 _PAPERS = ["000-00-0000", "n/a", "x1", "X1", *(f"9{number}" for number in range(60))]
 _DIAGNOSES = [None, None, None, "9", "10", " 10 ", "+11", "011", "-999", "-5", "1.0", "\t9", "n/a", "9" * 20, "777"]
 _BY_NAME = {
@@ -99,6 +100,7 @@ _BY_NAME = {
     "code_system": ["RxNorm", "RxNorm", "RXNORM", "Unknown", "unknown", "SnomedCT", "loinc", "", "a/b=c é"],
     "stop_text": ["2024-01-31 00:00:00", "2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-01-31", "resolved"],
     "intent": ["history", "general", "admin", "History"],
+    # Made-up replies of the assistant.
     "follow_up": [
         "a - One?\nb - Two?\r\nc - Two?",
         "spa - no? éb - no? 𝒜a - no? _c - no? 1a - no? 🙂a - yes?",
@@ -127,6 +129,7 @@ _ID_COUNTS = {
     "claims": 70,
     "claims_transactions": 250,
 }
+# Deliberately corrupted CSV fields.
 _BAD_FIELDS = ["1.", "+1", "1e3", " 1", "9" * 19, "2024-02-30", "2024-1-01", "2024-01-01T24:00:00Z", '"open', 'a"b']
 
 
@@ -179,6 +182,7 @@ class _MessyExport:
         return record | {"id": self.random.choice([None, *self.stray_ids])} if "id" in record else record
 
     def chat_message(self, message_id: int) -> dict:
+        """A made-up chat turn."""
         request = f"Encounter Summary = '{self.refer_to('encounters')}'"
         texts = [None, "", "what is a fever?", request, request.lower(), f"Encounter Summary = 'x' or\n{request} 🙂"]
         sender = self.random.choice(["login", "user", "user", "assistant"])

@@ -9,7 +9,6 @@ from caregraph.jobs import JOBS
 from caregraph.sqltext import read_sql, sql_files
 from tests.comparison import assert_same_as_sql
 
-EMPTY = pytest.param("empty_dir", marks=pytest.mark.slow)
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
 
 
@@ -18,7 +17,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, started a few at a time: on small data a job mostly waits."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     folders = {export: request.getfixturevalue(export) for export in {case["export"] for case in selected}}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
 
     def start(job: str, export: str) -> Future:
         return pool.submit(lambda: JOBS[job](spark, folders[export]).toArrow())
@@ -27,13 +26,22 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", ["sample_dir", "messy_dir", EMPTY])
-@pytest.mark.parametrize("job", STATED_JOBS)
+def cases() -> Iterator:
+    """Jobs that write many tables take long, so the quick run gives them only the messy export."""
+    for job in STATED_JOBS:
+        writes_many_tables = JOBS[job].__module__.split(".")[1] in ("loading", "catalog", "deliveries")
+        yield pytest.param(job, "messy_dir")
+        yield pytest.param(job, "sample_dir", marks=[pytest.mark.slow] if writes_many_tables else [])
+        yield pytest.param(job, "empty_dir", marks=pytest.mark.slow)
+
+
+@pytest.mark.parametrize(("job", "export"), list(cases()))
 def test_job_gives_what_its_sql_states(request, results, job, export):
     assert_same_as_sql(results[job, export].result(), read_sql(job), request.getfixturevalue(export))
 
 
-@pytest.mark.parametrize("export", [EMPTY])
+@pytest.mark.slow
+@pytest.mark.parametrize("export", ["empty_dir"])
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in STATED_JOBS])
 def test_other_jobs_give_nothing_for_nothing(results, job, export):
     assert results[job, export].result().num_rows == 0
