@@ -13,6 +13,7 @@ from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.reshape import tagged_union, union_all, unpivot_groups
 from caregraph.sources.export import Export
 from caregraph.sources.records import clinical_events
+from caregraph.workspace import materialize
 
 
 def records_of_encounter(export: Export, encounter_id: str, claim_id: str | None = None) -> dict[str, DataFrame]:
@@ -20,8 +21,9 @@ def records_of_encounter(export: Export, encounter_id: str, claim_id: str | None
 
     Both ids may be typed in any case.
     """
-    encounter = export["encounters"].where(is_id("id", encounter_id))
-    claims = export["claims"].where(is_id("appointmentid", encounter_id))
+    # Once written, these are known to be tiny, so the other tables are filtered without being shuffled.
+    encounter = materialize(export["encounters"].where(is_id("id", encounter_id)), "encounter")
+    claims = materialize(export["claims"].where(is_id("appointmentid", encounter_id)), "claims")
     chosen_claims = claims if claim_id is None else claims.where(is_id("id", claim_id))
 
     def matching(table: str, column: Column, wanted: DataFrame) -> DataFrame:

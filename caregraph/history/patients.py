@@ -14,7 +14,7 @@ from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.reshape import union_all
 from caregraph.sources.export import Export
 from caregraph.sources.tables import publish
-from caregraph.workspace import new_folder, run_together
+from caregraph.workspace import materialize, new_folder, run_together
 
 OWNER = "history_of"
 
@@ -34,11 +34,12 @@ def gather_records(export: Export, patients: DataFrame) -> dict[str, DataFrame]:
         "claims_transactions": owned(export["claims_transactions"], "patientid"),
         "payer_transitions": owned(export["payer_transitions"].where("patient = lower(patient)"), "patient"),
     }
+    visits = encounters.select(OWNER, F.col("id").alias("encounter"), *PARTY_COLUMNS.values())
+    visits = materialize(visits.distinct(), "visits")
     for table, column in PARTY_COLUMNS.items():
-        gathered[table] = lookup(encounters.select(OWNER, F.col(column).alias("id")).distinct(), export[table], "id")
-    visits = encounters.select(OWNER, F.col("id").alias("encounter")).distinct()
+        gathered[table] = lookup(visits.select(OWNER, F.col(column).alias("id")).distinct(), export[table], "id")
     for table in ENCOUNTER_TABLES:
-        gathered[table] = lookup(export[table], visits, "encounter")
+        gathered[table] = lookup(export[table], visits.select(OWNER, "encounter"), "encounter")
     return {table: rows.select(OWNER, *export[table].columns) for table, rows in gathered.items()}
 
 
