@@ -57,10 +57,18 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
 
 
 def learn_rules(
-    features: Features, is_positive: np.ndarray, min_precision: float = 0.9, min_support: int = 2, max_rules: int = 32
+    features: Features,
+    is_positive: np.ndarray,
+    margin: float = 0.0,
+    min_precision: float = 0.9,
+    min_support: int = 2,
+    max_rules: int = 32,
 ) -> list[Rule]:
     """Rules for the positive rows, in order. The rows should come in random order.
 
+    Thresholds keep clear of the negative rows by ``margin`` times the standard deviation among those. That
+    favours features that separate by a wide gap over one that covers more but only just.
+
     Learning ends at the first rule that covers fewer than ``min_support`` positives, is less precise than
     ``min_precision``, or is mostly wrong on the rows that it was not grown on. Without both kinds of rows
     there are no rules.
@@ -70,7 +78,7 @@ def learn_rules(
         is_growing[kind] = np.arange(kind.sum()) % 3 < 2
 
     rules, is_left = [], np.ones(len(is_positive), bool)
-    while len(rules) < max_rules and (grown := _grow(features, is_positive, is_left & is_growing)):
+    while len(rules) < max_rules and (grown := _grow(features, is_positive, is_left & is_growing, margin)):
         rule = _prune(grown, features, is_positive, is_left & ~is_growing)
         is_covered = is_left & rule.holds(features)
         outcomes, unseen_outcomes = is_positive[is_covered], is_positive[is_covered & ~is_growing]
@@ -82,16 +90,15 @@ def learn_rules(
     return rules
 
 
-def _grow(features: Features, is_positive: np.ndarray, is_covered: np.ndarray) -> list[Condition]:
+def _grow(features: Features, is_positive: np.ndarray, is_covered: np.ndarray, margin: float) -> list[Condition]:
     conditions = []
     while is_positive[is_covered].any() and not is_positive[is_covered].all():
         splits = [
-            _best_split(name, is_above, values[is_covered], is_positive[is_covered])
+            _best_split(name, is_above, values[is_covered], is_positive[is_covered], margin)
             for name, values in features.items()
-            if np.ptp(values[is_covered])
             for is_above in (True, False)
         ]
-        gain, _, condition = max(splits, key=lambda split: split[:2], default=(0, 0, None))
+        gain, _, condition = max(splits, key=lambda split: split[:2])
         if gain <= 0:
             break
         conditions.append(condition)
@@ -100,10 +107,13 @@ def _grow(features: Features, is_positive: np.ndarray, is_covered: np.ndarray) -
 
 
 def _best_split(
-    name: str, is_above: bool, values: np.ndarray, is_positive: np.ndarray
-) -> tuple[float, float, Condition]:
+    name: str, is_above: bool, values: np.ndarray, is_positive: np.ndarray, margin: float
+) -> tuple[float, float, Condition | None]:
     """The threshold with the greatest FOIL gain, after that gain and the relative width of the gap it lies in."""
+    values = values + ~is_positive * values[~is_positive].std() * (margin if is_above else -margin)
     levels, places = np.unique(values, return_inverse=True)
+    if len(levels) < 2:
+        return 0.0, 0.0, None
     n_rows, n_positive = np.bincount(places).cumsum()[:-1], np.bincount(places, is_positive).cumsum()[:-1]
     if is_above:
         n_rows, n_positive = len(values) - n_rows, is_positive.sum() - n_positive

@@ -16,6 +16,9 @@ from caregraph.llm.words import Words, keep_items, raw_bytes, running_offsets, s
 
 MAX_TRAINING_ROWS = 30_000
 
+# Losing a good document is the worse mistake, so thresholds stay this many standard deviations away from them.
+_MARGIN = 2.0
+
 COUNTS = (
     "n_words",
     "word_chars",
@@ -76,7 +79,7 @@ class QualityFilter:
         features = _features(F.col("counts"))
         rows = counted.withColumns({**features, "fails": self._fails_base(F.col("counts"))}).drop("counts").toArrow()
         rows = rows.filter(pc.invert(rows["fails"])).sort_by("order")
-        rules = learn_rules({name: rows[name].to_numpy() for name in features}, ~rows["label"].to_numpy())
+        rules = learn_rules({name: rows[name].to_numpy() for name in features}, ~rows["label"].to_numpy(), _MARGIN)
         return QualityFilter(rules, self.min_words, self.max_repeat_percent)
 
     def judge(self, docs: DataFrame) -> DataFrame:
