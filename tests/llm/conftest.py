@@ -1,6 +1,7 @@
 """The vocabularies, and their own libraries as the standard to compare with."""
 
 import base64
+import os
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
@@ -14,18 +15,23 @@ from caregraph.llm.tokenizing import tokenizer_path
 
 
 @pytest.fixture(scope="session")
-def byte_level_file() -> str:
-    return tokenizer_path("byte_bpe_50k.json")
+def tokenizer_dir() -> str:
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
 @pytest.fixture(scope="session")
-def word_level_file() -> str:
-    return tokenizer_path("word_bpe_49k.json")
+def byte_level_file(tokenizer_dir: str) -> str:
+    return tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
 
 
 @pytest.fixture(scope="session")
-def ranks_file() -> str:
-    return tokenizer_path("byte_bpe_multi_50k.tiktoken")
+def word_level_file(tokenizer_dir: str) -> str:
+    return tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+
+
+@pytest.fixture(scope="session")
+def ranks_file(tokenizer_dir: str) -> str:
+    return tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
 
 
 @pytest.fixture(scope="session", params=["byte_level_file", "word_level_file"])

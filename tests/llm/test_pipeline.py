@@ -4,12 +4,15 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from caregraph.workspace import materialize
 from tests.helpers import bag
 from tests.llm.corpora import documents, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def write_corpus(folder, rows):
     """Write (doc_id, text, quality, toxic) as the two tables that the pipeline reads."""
