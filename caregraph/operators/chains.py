@@ -1,10 +1,12 @@
 """Following parent pointers to their root."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from caregraph.operators.joins import lookup
 from caregraph.operators.reshape import union_all
-from caregraph.workspace import materialize
+from caregraph.workspace import materialize, materialized
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -18,12 +20,14 @@ def find_roots(parents: DataFrame) -> DataFrame:
     first_step = lookup(parents.selectExpr("node", "parent AS root", "1L AS hops"), has_parent, "root", "left")
     walkers = first_step.fillna({"arrived": True})
     finished = []
-    while True:
-        walkers = materialize(walkers, "chains")
-        finished.append(walkers.where("arrived"))
-        still_open = walkers.where("NOT arrived")
-        if not walkers.selectExpr("bool_or(arrived) AND bool_or(NOT arrived)").first()[0]:
-            return union_all([*finished, still_open.select("node")]).select("node", "root", "hops")
-        onward = union_all([*finished, still_open]).selectExpr("node AS via", "root", "hops AS further", "arrived")
-        jumped = lookup(still_open.selectExpr("node", "root AS via", "hops"), onward, "via")
-        walkers = jumped.selectExpr("node", "root", "hops + further AS hops", "arrived")
+    with ExitStack() as passes:
+        while True:
+            walkers = passes.enter_context(materialized(walkers))
+            finished.append(walkers.where("arrived"))
+            still_open = walkers.where("NOT arrived")
+            if not walkers.selectExpr("bool_or(arrived) AND bool_or(NOT arrived)").first()[0]:
+                roots = union_all([*finished, still_open.select("node")])
+                return materialize(roots.select("node", "root", "hops"), "roots")
+            onward = union_all([*finished, still_open]).selectExpr("node AS via", "root", "hops AS further", "arrived")
+            jumped = lookup(still_open.selectExpr("node", "root AS via", "hops"), onward, "via")
+            walkers = jumped.selectExpr("node", "root", "hops + further AS hops", "arrived")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caregraph.operators.joins import lookup
 from caregraph.operators.reshape import unpivot_groups
-from caregraph.workspace import materialize
+from caregraph.workspace import iterate
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,10 +19,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other")
     links = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-    links = materialize(links.where("high <> low").distinct(), "components")
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
-    labelled = nodes.toDF("node").join(links.selectExpr("high AS node", "low"), "node", "left")
+    links = links.where("high <> low").distinct()
+    stars = iterate(links, lambda earlier: _small_star(_large_star(earlier)), _forms_stars, "components")
+    labelled = nodes.toDF("node").join(stars.selectExpr("high AS node", "low"), "node", "left")
     return labelled.select("node", F.coalesce("low", "node").alias("component"))
 
 

@@ -31,13 +31,30 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+class OwnFolder:
+    """A folder of a new, random name in ``parent``. Only folders made this way are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what has been written to it."""
+        self._storage.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder of a new, random name in ``parent``, and remove just that folder after the block."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
-    storage, location = _locate(spark, path)
-    storage.mkdirs(location)
+    """The path of an :class:`OwnFolder` that is removed after the block."""
+    folder = OwnFolder(spark, parent, "temporary")
     try:
-        yield path
+        yield folder.path
     finally:
-        storage.delete(location, True)
+        folder.remove()

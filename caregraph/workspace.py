@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _work_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/caregraph"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that no other run uses."""
-    return f"{shared_folder(spark)}/caregraph/{purpose}-{uuid.uuid4().hex}"
+    return f"{_work_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder on shared storage for the length of a block."""
+    return files.temporary_folder(spark, _work_folder(spark))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -47,11 +56,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a job that never ends leaves nothing behind."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, f"{shared_folder(spark)}/caregraph") as folder:
+    with temporary_folder(rows.sparkSession) as folder:
         yield _write_and_read(rows, f"{folder}/rows")
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool], purpose: str
+) -> DataFrame:
+    """Apply ``step`` until the rows are final. Each pass is materialized, and removed once the next one is."""
+    spark, earlier = rows.sparkSession, None
+    while True:
+        folder = files.OwnFolder(spark, _work_folder(spark), purpose)
+        rows = _write_and_read(rows, f"{folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        if is_final(rows):
+            return rows
+        rows, earlier = step(rows), folder
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

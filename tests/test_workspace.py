@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from caregraph.sources import files
-from caregraph.workspace import SHARED_FOLDER_SETTING, materialize, materialized, run_together, shared_folder
+from caregraph.workspace import SHARED_FOLDER_SETTING, iterate, materialize, materialized, run_together, shared_folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -38,3 +38,14 @@ def test_a_temporary_table_removes_its_own_folder_and_no_other(spark):
         assert temporary.count() == 3
     assert not any(files.exists(spark, path) for path in temporary.inputFiles())
     assert lasting.count() == 3
+
+
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    passes = []
+
+    def is_final(rows) -> bool:
+        passes.append(rows.inputFiles()[0])
+        return rows.first().id == 2
+
+    assert iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), is_final, "test").first().id == 2
+    assert [files.exists(spark, path) for path in passes] == [False, False, True]
