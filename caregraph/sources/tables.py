@@ -7,48 +7,77 @@ table it is writing. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from caregraph.operators.merge import Offer, merge_offers
 from caregraph.sources import files
 from caregraph.sources.schemas import ddl
 
-_VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|changes)-(?P<tag>\w*)-\w+)/_SUCCESS")
+_VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|folded|changes)-(?P<tag>\w*)-\w+)/_SUCCESS")
 _CHANGE_COLUMNS = {"_version": "int", "_removed": "boolean"}
 
+# Up to this many wanted keys become a filter of the scan, which then reads about one page for each.
+MAX_PUSHED_KEYS = 1_000
+PAGE_ROWS = 2_000
+
+# Parquet compares a longer list with a page's bounds only by the list's least and greatest value.
+_KEYS_PER_LIST = 10
+
 
 @dataclass(frozen=True)
 class _Version:
     path: str
     number: int
-    is_full: bool
+    kind: str
     tag: str
 
 
 def _finished_versions(spark: SparkSession, path: str) -> list[_Version]:
     found = filter(None, map(_VERSION_FOLDER.fullmatch, files.glob(spark, f"{path}/*/_SUCCESS")))
-    return [_Version(name["path"], int(name["number"]), name["kind"] == "full", name["tag"]) for name in found]
+    return [_Version(name["path"], int(name["number"]), name["kind"], name["tag"]) for name in found]
 
 
 def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
-    """The last full version and the changes made since."""
-    versions = _finished_versions(spark, path)
-    return versions[max((place for place, version in enumerate(versions) if version.is_full), default=0) :]
+    """The last full version and the changes made since. A folded version stands for all changes before it."""
+
+    def from_last(kind: str, versions: list[_Version]) -> list[_Version]:
+        return versions[max((place for place, version in enumerate(versions) if version.kind == kind), default=0) :]
+
+    since_full = from_last("full", _finished_versions(spark, path))
+    return since_full[:1] + from_last("folded", since_full[1:])
 
 
 def _next_number(live: Sequence[_Version]) -> int:
     return live[-1].number + 1 if live else 1
 
 
-def _write_version(rows: DataFrame, path: str, number: int, kind: str, partition_by: Sequence[str], tag: str) -> str:
-    folder = f"{path}/{number:010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(folder)
-    return folder
+def _version_folder(path: str, number: int, kind: str, tag: str = "") -> str:
+    return f"{path}/{number:010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_version(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": PAGE_ROWS}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+
+
+def _is_among(column: str, values: Sequence[str | int]) -> Column:
+    """``isin`` as a balanced tree of short lists, each of whose values Parquet looks up in its page index."""
+    if len(values) <= _KEYS_PER_LIST:
+        return F.col(column).isin(*values)
+    middle = len(values) // 2
+    return _is_among(column, values[:middle]) | _is_among(column, values[middle:])
+
+
+def folder_name(text: Column | str) -> Column:
+    """A valid folder name that no other text has. It can be read unless the text is long."""
+    encoded = F.url_encode(text)
+    return F.when(F.length(encoded) > 100, F.concat(F.lit("~"), F.sha2(text, 256))).otherwise(encoded)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -59,32 +88,48 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
     spark = rows.sparkSession
-    folder = _write_version(rows, path, _next_number(_live_versions(spark, path)), "full", partition_by, tag="")
+    folder = _version_folder(path, _next_number(_live_versions(spark, path)), "full")
+    _write_version(rows, folder, partition_by)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """:func:`publish` for files of any kind: gives a folder, which counts once the block has ended well."""
+    folder = _version_folder(path, _next_number(_live_versions(spark, path)), "full")
+    yield folder
+    files.touch(spark, f"{folder}/_SUCCESS")
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`publish` last stored at ``path``."""
+    return spark.read.parquet(published_folder(spark, path))
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The subfolder that was last published at ``path``."""
     live = _live_versions(spark, path)
     if not live:
         raise FileNotFoundError(f"no finished table at {path}")
     if len(live) > 1:
         raise ValueError(f"{path} has been updated by key; read it as a KeyedTable")
-    return spark.read.parquet(live[0].path)
+    return live[0].path
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The subfolders of a table that new readers no longer need, for a retention job to expire."""
-    live = _live_versions(spark, path)
-    return [version.path for version in _finished_versions(spark, path) if live and version.number < live[0].number]
+    finished, live = _finished_versions(spark, path), _live_versions(spark, path)
+    return [version.path for version in finished if version not in live]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, updated by writing only the rows that change.
 
-    ``columns`` maps names to types; key columns are never null. With ``folder_by``, each value of that
-    column gets a folder of its own. After ``compact_after`` updates the table is rewritten in one piece.
+    ``columns`` maps names to types; key columns are never null. Files are sorted by the first key, so
+    that a look-up skips most of them. With ``folder_by``, each value of that column gets a folder of its
+    own. Every ``compact_after`` updates are folded into one. The whole table is only rewritten once they
+    come to a quarter of its size, so that the cost of an update does not grow with the table.
     """
 
     spark: SparkSession
@@ -110,13 +155,15 @@ class KeyedTable:
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, a frame of some or all of the key columns.
 
-        If few keys are wanted, Spark broadcasts them, and the rest of the table is never shuffled.
+        If few keys are wanted, only the pages that can hold them are read. If more are but Spark can still
+        broadcast them, the table is scanned but not shuffled.
         """
         live = _live_versions(self.spark, self.path)
         if not live:
             return no_rows(self.spark, self.columns)
-        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS})
-        return self._latest(versions.join(wanted.distinct(), wanted.columns, "left_semi"))
+        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS}).where(self._may_match(wanted))
+        found = versions.join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._latest(found) if len(live) > 1 else found.select(*self.columns)
 
     def upsert(self, *offers: Offer, newer_by: Sequence[str] = ()) -> None:
         """Merge ``offers`` into the table, as described at :func:`merge_offers`."""
@@ -137,7 +184,7 @@ class KeyedTable:
             rows = rows.unionByName(remove.select(*self.keys, F.lit(True).alias("_removed")), allowMissingColumns=True)
         self._write(rows.withColumn("_version", F.lit(number)), number, "changes", tag)
         if len(live) >= self.compact_after:
-            self.compact()
+            self._fold()
 
     def last_tag(self) -> str | None:
         """The tag of the last finished write, by which a restarted writer sees what it has done."""
@@ -145,20 +192,37 @@ class KeyedTable:
         return live[-1].tag if live else None
 
     def compact(self) -> None:
-        """Fold the updates into one full version, so that reading is a plain scan again."""
+        """Merge the updates into one full version, whose files each hold a range of keys."""
         live = _live_versions(self.spark, self.path)
         if len(live) > 1:
-            self._write(self.read(), _next_number(live), "full", live[-1].tag)
+            self._write(self.read().repartitionByRange(*self.keys), _next_number(live), "full", live[-1].tag)
+
+    def _fold(self) -> None:
+        full, *updates = live = _live_versions(self.spark, self.path)
+        if 4 * sum(files.size(self.spark, update.path) for update in updates) > files.size(self.spark, full.path):
+            self.compact()
+        else:
+            changes = self._last_changes(self._scan(updates, {**self.columns, **_CHANGE_COLUMNS}))
+            self._write(changes, _next_number(live), "folded", live[-1].tag)
+
+    def _may_match(self, wanted: DataFrame) -> Column:
+        """A filter on the first key that the wanted rows pass. It lets all rows pass unless those are few."""
+        column = self.keys[0]
+        kind = wanted.schema[column].dataType if column in wanted.columns else None
+        if isinstance(kind, StructType):
+            column, kind = f"{column}.{kind[0].name}", kind[0].dataType
+        if not isinstance(kind, StringType | IntegralType):
+            return F.lit(True)
+        rows = wanted.select(column).dropna().take(MAX_PUSHED_KEYS + 1)
+        return _is_among(column, sorted({value for (value,) in rows})) if len(rows) <= MAX_PUSHED_KEYS else F.lit(True)
+
+    def _last_changes(self, versions: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in (*self.columns, *_CHANGE_COLUMNS) if name not in self.keys)
+        last = F.expr(f"max_by(struct({values}), coalesce(_version, 0)) AS _row")
+        return versions.groupBy(*self.keys).agg(last).select(*self.keys, "_row.*")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.keys]
-        latest = F.expr(f"max_by(struct({', '.join([*values, '_removed'])}), coalesce(_version, 0)) AS _row")
-        return (
-            versions.groupBy(*self.keys)
-            .agg(latest)
-            .where("_row._removed IS NULL")
-            .selectExpr(*(name if name in self.keys else f"_row.{name}" for name in self.columns))
-        )
+        return self._last_changes(versions).where("_removed IS NULL").select(*self.columns)
 
     def _scan(self, versions: Sequence[_Version], columns: Mapping[str, str]) -> DataFrame:
         paths = [version.path for version in versions]
@@ -169,5 +233,6 @@ class KeyedTable:
         if self.folder_by:
             # Not every text is a valid folder name, so the column itself stays in the files.
             partition_by = [f"by_{self.folder_by}"]
-            rows = rows.withColumn(partition_by[0], F.left(F.url_encode(self.folder_by), F.lit(64)))
-        _write_version(rows, self.path, number, kind, partition_by, tag)
+            rows = rows.withColumn(partition_by[0], folder_name(self.folder_by))
+        in_order = rows.sortWithinPartitions(*partition_by, self.keys[0])
+        _write_version(in_order, _version_folder(self.path, number, kind, tag), partition_by)

@@ -8,9 +8,9 @@ from caregraph.functions.cleaning import clean_text
 from caregraph.functions.numbers import cents
 from caregraph.functions.text import upper_columns
 from caregraph.operators.joins import lookup
-from caregraph.operators.reshape import union_all
+from caregraph.operators.reshape import tagged_union, union_all
 from caregraph.streaming.job import StreamJob
-from caregraph.workspace import materialized
+from caregraph.workspace import materialized, run_all
 
 
 class ClaimLinking(StreamJob):
@@ -26,7 +26,8 @@ class ClaimLinking(StreamJob):
         super().__init__(spark, folder)
         self.encounters = self._table("encounters", "encounter", "patient, encounter_start timestamp")
         self.has_claim = self._table("has_claim", "claim", "encounter, patient, encounter_start timestamp")
-        self.unlinked = self._table("unlinked_claims", "claim", "encounter")
+        self.waiting = self._table("waiting_claims", "encounter, claim")
+        self.unreferenced = self._table("unreferenced_claims", "claim")
 
     def transform(self, claims: DataFrame, encounters: DataFrame) -> DataFrame:
         claims = claims.selectExpr("upper(id) AS claim", "upper(appointmentid) AS encounter")
@@ -34,25 +35,30 @@ class ClaimLinking(StreamJob):
         return union_all([claims, encounters.withColumnRenamed("start_time", "encounter_start")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.encounters.put(batch.where(F.isnull("claim")).distinct())
+        new_encounters = batch.where(F.isnull("claim")).distinct()
+        new_claims = batch.where(F.col("claim").isNotNull()).select("claim", "encounter").distinct()
+        run_all(
+            self.spark,
+            lambda: self.encounters.put(new_encounters),
+            lambda: self.unreferenced.put(new_claims.where(F.isnull("encounter"))),
+        )
 
-        arrived = batch.where(F.col("claim").isNotNull()).selectExpr("claim", "encounter", "false AS was_waiting")
-        waiting = self.unlinked.read().where(F.col("encounter").isNotNull()).withColumn("was_waiting", F.lit(True))
-        pending = waiting.union(arrived)
+        # Only an encounter of this batch can end a wait, so the other waiting claims are left alone.
+        released = self.waiting.read_keys(new_encounters.select("encounter")).withColumn("was_waiting", F.lit(True))
+        pending = union_all([released, new_claims.dropna().withColumn("was_waiting", F.lit(False))])
         claims = pending.groupBy("claim", "encounter").agg(F.bool_or("was_waiting").alias("was_waiting"))
-        encounters = self.encounters.read_keys(pending.select("encounter")).withColumn("is_linked", F.lit(True))
+        encounters = self.encounters.read_keys(batch.select("encounter")).withColumn("is_linked", F.lit(True))
         matched = lookup(claims, encounters, "encounter", "left").fillna({"is_linked": False})
 
         # A claim stops waiting only after its link is stored, so a failure in between loses nothing.
         with materialized(matched) as claims:
             linked, unlinked = claims.where("is_linked"), claims.where("NOT is_linked")
             self.has_claim.put(linked)
-            self.unlinked.put(unlinked.where("NOT was_waiting"), remove=linked.where("was_waiting"))
+            self.waiting.put(unlinked, remove=linked.where("was_waiting"))
 
     def result(self) -> DataFrame:
-        linked = self.has_claim.read().withColumn("link_state", F.lit("linked"))
-        reason = F.when(F.isnull("encounter"), "no_reference").otherwise("waiting")
-        claims = union_all([linked, self.unlinked.read().withColumn("link_state", reason)])
+        tables = {"linked": self.has_claim, "waiting": self.waiting, "no_reference": self.unreferenced}
+        claims = tagged_union({state: table.read() for state, table in tables.items()}, "link_state")
         return claims.select("claim", "encounter", "link_state", "patient", "encounter_start")
 
 

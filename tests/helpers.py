@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -10,6 +11,23 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in rows.toArrow().to_pylist()]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the query, and count the rows that its file scans gave."""
+
+    def count(plan: JavaObject) -> int:
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(plan.plan())
+        return sum(count(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows in a form that compares equal in any order, but not with rows missing or doubled."""
     return Counter(rows if isinstance(rows, list) else rows_of(rows))

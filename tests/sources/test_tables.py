@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from caregraph.sources.tables import KeyedTable, publish, read_published, superseded_folders
+from caregraph.sources.tables import MAX_PUSHED_KEYS, PAGE_ROWS, KeyedTable, publish, read_published, superseded_folders
 from tests.exports import frame
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, rows_of, rows_scanned
 
 DECLARATION = "key bigint, value"
 
@@ -56,12 +56,33 @@ def test_files_without_their_marker_are_not_read(spark, table, tmp_path):
     assert bag(table.read()) == bag([(1, "kept"), (2, "new")])
 
 
-def test_any_value_can_have_a_folder(spark, tmp_path):
-    rows = list(enumerate(["LOINC", "", "a/b=c é", "007", "x" * 400, None]))
+def test_any_value_has_a_folder_of_its_own(spark, tmp_path):
+    alike = ["Классификатор A", "Классификатор B", "x" * 400, "x" * 401]
+    rows = list(enumerate(["LOINC", "", "a/b=c é", "007", "a b", "a+b", "Я" * 16, *alike]))
     table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"], folder_by="value")
     table.put(frame(spark, DECLARATION, rows))
     assert bag(table.read()) == bag(rows)
     assert list(tmp_path.glob("*/by_value=LOINC"))
+    assert len(list(tmp_path.glob("*/by_value=*"))) == len(rows)
+
+
+def test_small_updates_of_a_large_table_neither_read_nor_rewrite_it(spark, tmp_path):
+    def rows(start: int, stop: int, value: str):
+        return spark.range(start, stop, numPartitions=1).selectExpr("md5(string(id)) AS key", f"'{value}' AS value")
+
+    large = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "string"}, ["key"], compact_after=2)
+    large.put(rows(0, 400_000, "old"))
+    large.put(rows(0, 4, "first"), remove=rows(10, 13, ""))
+    large.put(rows(2, 6, "second"))
+    large.put(rows(12, 13, "back"))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(superseded_folders(spark, large.path)) == 4
+
+    found = large.read_keys(rows(0, 15, "").select("key"))
+    assert rows_scanned(found) < 16 * PAGE_ROWS
+    assert bag(found.select("value")) == {("first",): 2, ("second",): 4, ("back",): 1, ("old",): 6}
+    assert large.read().count() == 400_000 - 2
+    assert large.read_keys(rows(0, MAX_PUSHED_KEYS + 9, "").select("key")).count() == MAX_PUSHED_KEYS + 7
 
 
 def test_publishing_again_replaces_the_content(spark, tmp_path):

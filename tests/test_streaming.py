@@ -13,8 +13,9 @@ from caregraph.streaming.claims import ClaimLinking, PatientBalances
 from caregraph.streaming.encounters import EncounterDeliveries, LatestEncounters
 from caregraph.streaming.job import STATE_SETTINGS, StreamJob, read_arrivals
 from caregraph.streaming.observations import DailyObservations
+from caregraph.workspace import materialized
 from tests.exports import frame, utc, write_table
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, rows_of, rows_scanned
 
 NOON = utc("2024-06-01 12:00")
 
@@ -105,6 +106,23 @@ def test_a_claim_waits_for_its_encounter(feed):
     assert bag(job.has_claim.read()) == bag([("EARLY", "E2", "P", None), ("LATE", "E1", None, None)])
 
 
+def test_a_small_batch_leaves_the_other_waiting_claims_unread(spark, tmp_path, monkeypatch):
+    job, scanned = ClaimLinking(spark, str(tmp_path)), []
+    backlog = spark.range(0, 300_000, 1, 2).selectExpr("'E' || id AS encounter", "'C' || id AS claim")
+    job.waiting.put(backlog)
+    job.encounters.put(backlog.selectExpr("'SEEN' || claim", "claim", "now()").toDF(*job.encounters.columns))
+
+    def measured(rows):
+        scanned.append(rows_scanned(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr("caregraph.streaming.claims.materialized", measured)
+    claims = frame(spark, "id, appointmentid", [("new", "seenc5")])
+    job.store(job.transform(claims, frame(spark, "id, patient, start_time timestamp", [("e77", "p", NOON)])), 0)
+    assert bag(job.has_claim.read().select("claim", "patient")) == bag([("C77", "P"), ("NEW", "C5")])
+    assert sum(scanned) < 20_000
+
+
 def test_a_transaction_is_booked_exactly_once(spark, feed, tmp_path):
     charge = {"id": "t1", "patientid": "p", "tx_type": "charge", "amount": 10.0, "fromdate": NOON}
     feed(PatientBalances, claims_transactions=[charge, charge])
