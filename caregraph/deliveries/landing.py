@@ -6,32 +6,26 @@ from pyspark.sql import functions as F
 from caregraph.deliveries.lines import LINE_COLUMNS, SOUND_VERDICTS, DeliveredFile, parse_lines, refused_lines
 from caregraph.functions.times import utc_year
 from caregraph.sources import files
-from caregraph.sources.csv_files import number_lines, read_csv
+from caregraph.sources.csv_files import number_lines, read_csv, without_carriage_return
 from caregraph.sources.schemas import DATASETS
 from caregraph.sources.tables import no_rows, publish
 from caregraph.workspace import materialize
 
 
-def read_delivery_folders(spark: SparkSession, folder: str, file_name: str, numbered: bool = False) -> DataFrame:
+def read_delivery_folders(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """The raw lines of ``<folder>/delivery=<n>/<file_name>`` for every delivery; each may be a file or a folder.
 
-    Lines are numbered by their position, unless the sender has ``numbered`` them by putting each line's
-    number and a tab in front of it.
+    Lines end with a line feed, with or without a carriage return, and are numbered by their position.
     """
     paths = files.glob(spark, f"{folder}/delivery=*/{file_name}")
     if not paths:
         return no_rows(spark, DATASETS["export_lines"].columns)
-    delivery = F.regexp_extract("_metadata.file_path", r".*/delivery=(-?\d+)/", 1).cast("bigint")
-    origin = {"delivery": delivery, "file_name": F.lit(file_name)}
-    lines = spark.read.text(paths, lineSep="\n" if numbered else None, recursiveFileLookup=True).withColumns(origin)
-    if numbered:
-        number_and_text = F.split("value", "\t", 2)
-        lines = lines.withColumns(
-            {"line_no": number_and_text[0].try_cast("bigint"), "value": F.get(number_and_text, 1)}
-        )
-    else:
-        lines = number_lines(lines)
-    return lines.withColumnRenamed("value", "line_text").select(*LINE_COLUMNS)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", r".*/delivery=(-?\d+)/", 1).cast("bigint").alias("delivery"),
+        F.lit(file_name).alias("file_name"),
+        without_carriage_return(F.col("value")).alias("line_text"),
+    )
+    return number_lines(lines).select(*LINE_COLUMNS)
 
 
 def land_lines(lines: DataFrame, file: DeliveredFile, output_dir: str) -> DataFrame:

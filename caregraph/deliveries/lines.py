@@ -15,6 +15,7 @@ from caregraph.functions.numbers import DECIMAL_FORM, INTEGER_FORM
 from caregraph.functions.text import all_matches
 from caregraph.functions.times import CLOCK_FORM, DAY_FORM
 from caregraph.operators.reshape import computed_once
+from caregraph.sources.csv_files import FIELD_FORM, RECORD_FORM
 from caregraph.sources.schemas import DATASETS, typed_columns
 
 LINE_COLUMNS = tuple(DATASETS["export_lines"].columns)
@@ -24,9 +25,6 @@ FORMS = {"bigint": INTEGER_FORM, "double": DECIMAL_FORM, "date": DAY_FORM, "time
 
 SOUND_VERDICTS = ("no_key", "ok")
 
-# Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-
 
 @dataclass(frozen=True)
 class DeliveredFile:
@@ -67,7 +65,7 @@ def split_fields(lines: DataFrame, file: DeliveredFile) -> DataFrame:
     raw_fields = (
         F.when(line == ",".join(file.headings), None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), all_matches(F.concat(line, F.lit(",")), f"({_FIELD}),", 1))
+        .when(line.rlike(RECORD_FORM), all_matches(F.concat(line, F.lit(",")), f"({FIELD_FORM}),", 1))
     )
 
     def unquoted(raw: Column) -> Column:

@@ -1,32 +1,35 @@
 """Headered CSV files: quotes are doubled, nothing is trimmed, and an empty field is null."""
 
 import csv
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caregraph.sources.schemas import Dataset, ddl
 from caregraph.workspace import materialize
 
-_DIALECT = {
+# Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
+FIELD_FORM = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+RECORD_FORM = rf"\A{FIELD_FORM}(?:,{FIELD_FORM})*+\z"
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timeZone": "UTC"}
+
+# Most readers cannot split a file with line breaks inside values, so files are kept small.
+WRITING = {
+    **_DIALECT,
     "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
+    "maxRecordsPerFile": 1_000_000,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# A file with line breaks inside values cannot be split, so exports are written as many small files.
-ROWS_PER_FILE = 1_000_000
+# Left to its defaults, the parser drops NUL characters.
+READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str, dataset: Dataset) -> None:
     """Write ``rows`` as a new folder of CSV files that :func:`read_csv` reads back without loss."""
-    (
-        rows.toDF(*map(dataset.heading, rows.columns))
-        .write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        .csv(path, quoteAll=True, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    )
+    rows.toDF(*map(dataset.heading, rows.columns)).write.options(**WRITING).csv(path, quoteAll=True)
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
@@ -36,18 +39,10 @@ def _first_line(spark: SparkSession, path: str) -> str:
     return line.value
 
 
-def _reader(spark: SparkSession, header: str, multiline: bool) -> DataFrameReader:
-    """A reader that returns quoted text exactly, for files whose lines end as ``header`` does.
-
-    Left to its defaults, the parser drops NUL characters and rewrites the line breaks inside quotes.
-    """
-    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n") if multiline else reader
-
-
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV file or folder under its own headings, with every column as text."""
-    return _reader(spark, _first_line(spark, path), multiline).csv(path)
+    header = _first_line(spark, path)
+    return _read(spark, path, header, dict.fromkeys(next(csv.reader([header])), "string"), multiline, numbered=False)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = True) -> DataFrame:
@@ -57,8 +52,8 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool =
     or a value that does not fit its type fails the read. ``line_no`` is worked out from the position
     in the files if they do not carry it.
 
-    ``multiline`` allows line breaks inside quoted values, at the price of one task per file. Turn it
-    off for a very large file that has none, and Spark splits the file.
+    A large file is read by many tasks, even if quoted values hold line breaks. Turning ``multiline`` off
+    for files that have none saves the pass that looks for them, and tolerates quotes within plain values.
     """
     header = _first_line(spark, path)
     headings = next(csv.reader([header]))
@@ -68,12 +63,64 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool =
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
+    types = {heading: columns.get(name, "string") for heading, name in zip(headings, present, strict=True)}
+    numbered = "line_no" in columns and "line_no" not in present
+    rows = _read(spark, path, header, types, multiline, numbered)
+    return rows.toDF(*present, *rows.columns[len(present) :]).select(*columns)
+
+
+def _read(
+    spark: SparkSession, path: str, header: str, types: Mapping[str, str], multiline: bool, numbered: bool
+) -> DataFrame:
+    """The records under their headings, followed by ``line_no`` if they are to be ``numbered``."""
+    lines = spark.read.text(path, lineSep="\n")
+    lines = lines.withColumn("n_quotes", F.expr("octet_length(value) - octet_length(replace(value, '\"'))"))
+    if multiline and not lines.where("n_quotes % 2 = 1").isEmpty():
+        fields = F.from_csv("record", F.lit(ddl(types)), {**READING, "lineSep": "\n"}).alias("fields")
+        records = _whole_records(lines, header).select(fields, "line_no")
+        return records.select("fields.*", "line_no") if numbered else records.select("fields.*")
+
     # With the headings as column names, Spark checks that every file of a folder has the same header.
-    schema = ddl({heading: columns.get(name, "string") for heading, name in zip(headings, present, strict=True)})
-    rows = _reader(spark, header, multiline).csv(path, schema, mode="FAILFAST", enforceSchema=False).toDF(*present)
-    if "line_no" in columns and "line_no" not in present:
-        rows = number_lines(rows)
-    return rows.select(*columns)
+    reader = spark.read.options(**READING, lineSep="\r\n" if header.endswith("\r") else "\n")
+    rows = reader.csv(path, ddl(types), header=True, enforceSchema=False)
+    return number_lines(rows) if numbered else rows
+
+
+def _whole_records(lines: DataFrame, header: str) -> DataFrame:
+    """The text of each ``record`` after the headers, and its ``line_no``, from a scan of ``value`` and ``n_quotes``.
+
+    A line begins a record if an even number of quotes came before it. Only the records that span lines
+    are put together again. A stray quote would make one record of many, so those have to be well quoted.
+    """
+
+    def spelling(line: Column) -> Column:
+        return F.lower(F.translate(line, '"\r', ""))
+
+    value = F.col("value")
+    lines = _with_places(lines.withColumn("is_blank", value.rlike(r"\A\s*+\z")))
+    lines = _with_running_sum(lines, "n_quotes", "quotes_so_far")
+    is_header = (F.col("_block.file_block_start") == 0) & (F.row_number().over(_in_block()) == 1)
+    lines = lines.withColumns({"is_header": is_header, "begins": F.expr("(quotes_so_far - n_quotes) % 2 = 0")})
+    lines = lines.withColumn("counts", F.expr("int(begins AND NOT is_header AND NOT is_blank)"))
+    lines = _with_running_sum(lines, "counts", "line_no")
+
+    other_header = F.col("is_header") & (spelling(value) != spelling(F.lit(header)))
+    is_data = F.when(other_header, F.raise_error(F.concat(F.lit("a file has another header: "), value)))
+    lines = lines.where(is_data.otherwise(F.expr("counts = 1 OR NOT begins")))
+
+    is_whole = F.expr("begins AND n_quotes % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_row", value)))
+    joined = lines.where(~is_whole).groupBy("line_no").agg(F.array_join(in_order["value"], "\n").alias("value"))
+    checked = F.when(without_carriage_return(value).rlike(RECORD_FORM), value).otherwise(
+        F.raise_error(F.concat(F.lit("stray or unclosed quote in record "), "line_no"))
+    )
+    records = lines.where(is_whole).select("line_no", value).union(joined.select("line_no", checked))
+    return records.select("line_no", without_carriage_return(value).alias("record"))
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line that was split off at a line feed, without the rest of its line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -81,8 +128,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
     Each task numbers the file blocks it reads. Only one row per block is put in global order.
     """
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = materialize(scan.withColumns({"_block": block, "_row": F.monotonically_increasing_id()}), "scanned")
+    rows = _with_places(scan)
     blocks = rows.groupBy("_block").agg(F.count("*").alias("n_rows"), F.max("_row").alias("last_row"))
     last_line = F.sum("n_rows").over(Window.orderBy("_block"))
     shifts = blocks.select("_block", (last_line - F.col("last_row")).alias("_shift"))
@@ -91,3 +137,21 @@ def number_lines(scan: DataFrame) -> DataFrame:
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .drop("_block", "_row", "_shift")
     )
+
+
+def _with_places(scan: DataFrame) -> DataFrame:
+    """Add each row's file ``_block``, and a ``_row`` number that counts up within the block."""
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return materialize(scan.withColumns({"_block": block, "_row": F.monotonically_increasing_id()}), "scanned")
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _with_running_sum(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sum of a column up to each row: within its block, plus the totals of the blocks before."""
+    totals = rows.groupBy("_block").agg(F.sum(column).alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("_block")) - F.col("total")
+    carried = rows.join(materialize(totals.select("_block", earlier.alias("_earlier")), "blocks"), "_block")
+    return carried.withColumn(name, F.col("_earlier") + F.sum(column).over(_in_block())).drop("_earlier")
