@@ -1,58 +1,48 @@
-"""Each set's most similar sets by Jaccard similarity, found exactly without comparing all pairs.
+"""Each set's most similar sets by Jaccard similarity, found by banded MinHash and verified exactly.
 
-With a fixed vocabulary, the number of sets that share an item grows with the data, so joining on items
-is quadratic. Here the items of each set are ordered rarest first, and a *bucket* holds the sets that
-contain one particular sequence of items. In a small bucket, the members are compared with each other.
-In a large one, they are compared only with its few smallest sets, and it is split by one more item.
-
-Nothing is lost. Follow a set and one of its best neighbours along the items they share. Either they
-reach a small bucket, or their shared items run out in a large one. There the neighbour must be among
-the smallest sets: these have all the shared items too, and would otherwise be the better neighbours.
-
-A huge set, such as that of a catch-all record, would be in too many buckets. It can only be similar to
-other large sets, which are rare, so it is joined to those on single items.
+In each band, the sets with the same MinHash form a bucket, which two sets share with a probability equal
+to their similarity. With a fixed vocabulary those buckets grow with the data. So a crowded one is ordered
+by further MinHashes, which puts the sets that agree longest side by side, and is divided into cells of a
+fixed size. No set is left out of any band, and each is compared with the others of its cells. The work
+per set therefore depends neither on the number of sets nor on how many items they share.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregraph.operators.joins import fan_out, lookup
+from caregraph.operators.joins import lookup, spread
+from caregraph.operators.ordered import number_rows
 from caregraph.operators.ranking import top_k
-from caregraph.operators.reshape import computed_once, union_all, unpivot_groups
+from caregraph.operators.reshape import computed_once, unpivot_groups
 from caregraph.workspace import materialize
 
-SMALL_BUCKET = 24
-HUGE_SET = 40
+BANDS = 32
+HASHES_PER_BAND = 8
+CELL_SETS = 24
 
 
 def nearest_sets(
-    members: DataFrame, k: int, threshold: float, min_size: int = 1, small_bucket: int = SMALL_BUCKET
+    members: DataFrame, k: int, threshold: float, min_size: int = 1, bands: int = BANDS, cell_sets: int = CELL_SETS
 ) -> DataFrame:
-    """For each ``owner`` the ``k`` most similar other owners, as ``neighbour``, ``place`` and ``similarity``.
+    """For each ``owner`` up to ``k`` similar other owners, as ``neighbour``, ``place`` and exact ``similarity``.
 
-    ``members`` has distinct rows of ``owner`` and ``item``. Only owners with at least ``min_size`` items
-    take part, and a neighbour must reach ``threshold``. Ties go to the lesser neighbour. ``small_bucket``
-    trades comparisons against splits and does not change the result.
+    ``members`` has rows of ``owner`` and ``item``. Only owners with at least ``min_size`` items take part,
+    and a neighbour must reach ``threshold``. Ties go to the lesser neighbour. Owners of equal sets always
+    find each other. Others may be missed, less often with more ``bands`` or larger cells.
     """
-    owners = materialize(_ordered_sets(members).where(F.size("items") >= min_size), "sets")
+    owners = members.groupBy("owner").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    owners = materialize(owners.where(F.size("items") >= min_size), "sets")
 
     # Owners of equal sets are searched once, under the name of the first; k + 1 of them fill any list.
     spokesmen = top_k(owners, ["items"], ["owner"], k + 1).groupBy("items").agg(F.collect_list("owner").alias("owners"))
     sets = materialize(spokesmen.withColumn("set", F.array_min("owners")), "distinct-sets")
 
-    entries = sets.selectExpr(
-        "set", "items", "slice(items, 1, 0) AS bucket", "size(items) AS size", "size(items) AS n_later"
-    )
-    entries = _split(entries, threshold)
-    ordinary = entries.where(F.col("size") <= HUGE_SET)
-    if 1 / (2 * min_size - 1) < threshold:
-        # No two sets are similar through a single shared item.
-        ordinary = _split(ordinary, threshold)
-    by_bucket = _pairs_in_buckets(ordinary, sets.select("set", "items"), k, threshold, max(small_bucket, k + 1))
-    candidates = union_all([*by_bucket, _pairs_with_huge_sets(entries, threshold)]).distinct()
-    similar = _verified(candidates, sets, threshold).union(sets.select("set", "owners", F.lit(1.0)))
+    # A pair is found in several bands. A dense rank sees through that, and still cuts lists before the shuffle.
+    place = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("similarity"), "other"))
+    pairs = _verified(candidate_pairs(sets, bands, cell_sets), threshold)
+    pairs = pairs.withColumn("place", place).where(F.col("place") <= k).drop("place").distinct()
+    similar = lookup(pairs, sets.selectExpr("set AS other", "owners"), "other").select("set", "owners", "similarity")
+    similar = similar.union(sets.select("set", "owners", F.lit(1.0)))
 
     best_first = [F.desc("similarity"), "neighbour"]
     neighbours = similar.select("set", F.explode("owners").alias("neighbour"), "similarity")
@@ -62,80 +52,25 @@ def nearest_sets(
     return top_k(offered, ["owner"], best_first, k).select("owner", "neighbour", "place", "similarity")
 
 
-def _ordered_sets(members: DataFrame) -> DataFrame:
-    frequencies = members.groupBy("item").count()
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    return lookup(members, frequencies, "item").groupBy("owner").agg(rarest_first.alias("items"))
-
-
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
-
-
-def _split(entries: DataFrame, threshold: float) -> DataFrame:
-    """Put each entry in one bucket per later item, as long as enough items remain to reach the threshold.
-
-    An entry is a ``set`` of some ``size`` in a ``bucket``, with ``n_later`` items after the bucket's last.
-    """
-    later = F.slice("items", F.col("size") - F.col("n_later") + 1, "n_later")
-    return (
-        entries.select("*", F.posexplode(later).alias("skipped", "item"))
-        .withColumns({"bucket": F.array_append("bucket", F.col("item")), "n_later": F.expr("n_later - skipped - 1")})
-        .where((F.size("bucket") + F.col("n_later")) / F.col("size") >= threshold)
-        .select(*entries.columns)
-    )
-
-
-def _pairs_in_buckets(
-    entries: DataFrame, sets: DataFrame, k: int, threshold: float, small_bucket: int
-) -> Iterator[DataFrame]:
-    """The pairs to compare, one frame per level of splitting."""
-    while True:
-        entries = materialize(entries.drop("items").hint("rebalance"), "bucket-entries")
-        buckets = (
-            top_k(entries, ["bucket"], ["size", "set"], small_bucket + 1)
-            .groupBy("bucket")
-            .agg(F.sort_array(F.collect_list(F.struct("size", "set", "n_later"))).alias("partners"))
-            .where("size(partners) > 1")
-            .withColumn("is_large", F.size("partners") > small_bucket)
-            .withColumn("partners", F.expr(f"if(is_large, slice(partners, 1, {k + 1}), partners)"))
-        )
-        buckets = materialize(buckets, "buckets")
-        pairs = lookup(entries, buckets, "bucket").selectExpr(
-            "*", "inline(partners) AS (other_size, other, other_later)"
-        )
-
-        # Later items do not count in a large bucket, because sets that share one meet again after the split.
-        yield _promising(pairs.withColumn("n_later", F.expr("if(is_large, 0, n_later)")), threshold)
-
-        large = buckets.where("is_large").select("bucket")
-        if large.isEmpty():
-            return
-        entries = _split(lookup(lookup(entries, large, "bucket", "left_semi"), sets, "set"), threshold)
-
-
-def _pairs_with_huge_sets(entries: DataFrame, threshold: float) -> DataFrame:
-    huge = entries.where(F.col("size") > HUGE_SET).drop("items")
-    large_enough = entries.where(F.col("size") >= threshold * HUGE_SET)
-    partners = large_enough.selectExpr("bucket", "size AS other_size", "set AS other", "n_later AS other_later")
-    return _promising(fan_out(huge, partners, ["bucket"]), threshold)
-
-
-def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The ``set`` and ``other`` of those pairs of entries that have enough items left to reach the threshold."""
-    most_shared = F.expr("size(bucket) + least(n_later, other_later)")
-    return (
-        pairs.where("set <> other")
-        .where(_jaccard(most_shared, F.col("size"), F.col("other_size")) >= threshold)
-        .select(F.least("set", "other").alias("set"), F.greatest("set", "other").alias("other"))
-    )
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """For both sides of each similar pair: its ``set``, the other side's ``owners``, and their ``similarity``."""
-    others = sets.selectExpr("set AS other", "items AS other_items", "owners AS other_owners")
-    pairs = lookup(lookup(candidates, sets, "set"), others, "other")
-    compared = computed_once(pairs, "shared", F.size(F.array_intersect("items", "other_items")))
-    compared = compared.withColumn("similarity", _jaccard(F.col("shared"), F.size("items"), F.size("other_items")))
-    sides = [("set", "other_owners", "similarity"), ("other", "owners", "similarity")]
-    return unpivot_groups(compared.where(F.col("similarity") >= threshold), [], sides, ["set", "owners", "similarity"])
+def candidate_pairs(sets: DataFrame, bands: int = BANDS, cell_sets: int = CELL_SETS) -> DataFrame:
+    """The sets that share a cell, as structs ``one`` and ``other``: under ``bands * cell_sets / 2`` pairs per set."""
+    hashes = [f"array_min(transform(items, item -> hash(item, band, {seed})))" for seed in range(HASHES_PER_BAND)]
+    banded = spread(sets, "set").selectExpr("set", "items", f"explode(sequence(1, {bands})) AS band")
+    entries = banded.selectExpr("*", f"{hashes[0]} AS bucket", f"array({', '.join(hashes[1:])}) AS further")
+
+    # Of sets that agree in all hashes, the small ones are the most similar to any other.
+    order = ["further", F.size("items"), F.hash("set", "band"), "set"]
+    numbered = number_rows(materialize(entries, "bucket-entries"), ["band", "bucket"], order, "number")
+    placed = numbered.withColumn("cell", F.expr(f"xxhash64(band, bucket, (number - 1) div {cell_sets})"))
+    cells = spread(placed, "cell").groupBy("cell").agg(F.collect_list(F.struct("set", "items")).alias("sets"))
+    ones = cells.select("sets", F.posexplode("sets").alias("index", "one"))
+    pairs = ones.selectExpr("sets", "one", "explode(sequence(0, index)) AS earlier", "index").where("earlier < index")
+    return pairs.selectExpr("one", "sets[earlier] AS other")
+
+
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    """For both sides of each similar pair: its ``set``, the ``other``, and their ``similarity``."""
+    compared = computed_once(pairs, "shared", F.size(F.array_intersect("one.items", "other.items")))
+    compared = compared.withColumn("similarity", F.expr("shared / (size(one.items) + size(other.items) - shared)"))
+    sides = [("one.set", "other.set", "similarity"), ("other.set", "one.set", "similarity")]
+    return unpivot_groups(compared.where(F.col("similarity") >= threshold), [], sides, ["set", "other", "similarity"])

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from caregraph.clinical.conditions import similar_patients
 from caregraph.clinical.measurements import approx_observation_ranges
 from caregraph.clinical.reach import approx_patients_per_code, code_reach
-from caregraph.sqltext import expand_includes
+from caregraph.sqltext import expand_includes, read_sql
 from tests.comparison import run_sql
 from tests.helpers import rows_of
 
@@ -52,3 +53,12 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, request, export):
             assert row[name] in values
             assert sum(value < row[name] for value in values) / len(values) <= share + 0.01
             assert sum(value <= row[name] for value in values) / len(values) >= share - 0.01
+
+
+@pytest.mark.parametrize("export", ["messy_dir", "large_dir"])
+def test_similar_patients_are_nearly_always_among_the_most_similar(spark, request, export):
+    folder = request.getfixturevalue(export)
+    true_rows = run_sql(read_sql("most_similar_patients"), folder).sort_by("place").to_pylist()
+    lowest = {row["patient"]: row["similarity"] for row in true_rows}
+    hits = sum(row.similarity >= lowest[row.patient] for row in similar_patients(spark, folder).collect())
+    assert len(true_rows) >= hits >= 0.98 * len(true_rows) > 0
