@@ -10,7 +10,7 @@ from caregraph.functions.times import utc_midnight
 from caregraph.operators.cooccurrence import count_pairs
 from caregraph.operators.joins import lookup, spread
 from caregraph.operators.ranking import top_k
-from caregraph.operators.reshape import union_all, unpivot_groups
+from caregraph.operators.reshape import unpivot_groups
 from caregraph.sources.export import Export
 from caregraph.workspace import materialize
 
@@ -21,8 +21,8 @@ SUGGESTIONS = 10
 # rules that rest on a handful of patients.
 _SHRINKAGE = 10
 
-# Weaker rules are mostly chance. They multiply the work of scoring without predicting any better.
-MIN_CONFIDENCE = 0.08
+# What a rule that always holds adds to a score.
+_POINTS = 10**12
 
 
 def fit_rules(known: DataFrame) -> DataFrame:
@@ -30,35 +30,38 @@ def fit_rules(known: DataFrame) -> DataFrame:
     both_ways = [("item_a", "item_b"), ("item_b", "item_a")]
     pairs = unpivot_groups(count_pairs(known), ["n_both"], both_ways, ["item", "code"])
     confidence = F.col("n_both") / (F.col("count") + _SHRINKAGE)
-    rules = lookup(pairs, known.groupBy("item").count(), "item").select("item", "code", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return lookup(pairs, known.groupBy("item").count(), "item").select("item", "code", confidence.alias("confidence"))
 
 
 def suggest(known: DataFrame, rules: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each patient the ``count`` codes it lacks that have the greatest summed confidence, by ``place``.
+    """For each patient the ``count`` codes it lacks that have the greatest confidence over all rules, by ``place``.
+
+    Each distinct set of known codes is scored once. Its rules are summed and cut to the best ``count`` in
+    the task that looks them up, so the many weak ones are never shuffled.
 
     Where the rules give too few, the most common conditions fill the list. A patient with n codes is sure
     to lack ``count`` of the n + ``count`` most common ones, so no others need to be considered.
     """
+    patients = known.groupBy("owner").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    sets = patients.select("items").distinct().withColumn("set", F.monotonically_increasing_id())
+    sets = materialize(sets, "condition-sets")
+    is_new = ~F.array_contains("items", F.col("code"))
+
+    # Whole numbers add up to the same score in any order, so ties do not depend on the partitioning.
+    points = rules.select("item", "code", F.ceil(F.col("confidence") * _POINTS).alias("points"))
+    implied = lookup(spread(sets, "set").withColumn("item", F.explode("items")), points, "item").where(is_new)
+    scored = implied.groupBy("set", "code").agg(F.sum("points").alias("score"))
+    by_rules = top_k(scored, ["set"], [F.desc("score"), "code"], count, "rank").drop("score")
+
     # This orders the dictionary of conditions, which does not grow with the number of patients.
-    commonness = F.row_number().over(Window.orderBy(F.desc("count"), "item"))
+    commonness = count + F.row_number().over(Window.orderBy(F.desc("count"), "item"))
     ranked = known.groupBy("item").count().select(F.col("item").alias("code"), commonness.alias("rank"))
-    ranks_needed = F.explode(F.sequence(F.lit(1), (F.col("count") + count).cast("int")))
-    fillers = lookup(known.groupBy("owner").count().select("owner", ranks_needed.alias("rank")), ranked, "rank")
-
-    # Decimals add up to the same score in any order, so ties do not depend on the partitioning.
-    implied = lookup(spread(known, "owner"), rules, "item").select(
-        "owner", "code", F.col("confidence").cast("decimal(8,7)")
-    )
-    already = known.selectExpr("owner", "item AS code", "true AS is_known")
-    candidates = (
-        union_all([implied, fillers, already])
-        .groupBy(F.col("owner").alias("patient"), "code")
-        .agg(F.sum("confidence").alias("score"), F.min("rank").alias("rank"), F.max("is_known").alias("is_known"))
-        .where(F.isnull("is_known"))
-    )
-    likeliest_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "code"]
-    return top_k(candidates, ["patient"], likeliest_first, count).select("patient", "place", "code")
+    ranks_needed = F.explode(F.sequence(F.lit(count + 1), F.size("items") + 2 * count))
+    fillers = lookup(sets.withColumn("rank", ranks_needed), ranked, "rank").where(is_new).drop("items")
+
+    candidates = by_rules.unionByName(fillers).groupBy("set", "code").agg(F.min("rank").alias("rank"))
+    lists = top_k(candidates, ["set"], ["rank"], count).join(sets, "set")
+    return lookup(patients, lists, "items").selectExpr("owner AS patient", "place", "code")
 
 
 def next_condition_suggestions(
