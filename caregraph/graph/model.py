@@ -3,6 +3,10 @@
 Each label is a table that is unique on its key. Each combination of source label, type and target label
 is a table with the columns ``src`` and ``dst``, unique on the pair. An end holds the node's key: a plain
 value, or a struct where the key has several columns.
+
+Links are never replaced, so a corrected encounter is linked to its old patient and to its new one. For
+each type of which a record names just one, its node remembers the other end that it named last. That
+tells the *current* link from the earlier ones.
 """
 
 from collections.abc import Sequence
@@ -122,6 +126,7 @@ class Node(Enum):
 
 
 _MEMBERSHIP = "start_date timestamp, end_date timestamp, memberid, plan_ownership, owner_name"
+_SERVING = (Node.ORGANIZATION, Node.PROVIDER, Node.PAYER)
 
 
 @unique
@@ -215,7 +220,51 @@ class Link(Enum):
         self.columns = self.key | self.properties
         self.folder = f"links/{rel_type}/{source.label}-{target.label}"
 
+        # Coming from a patient, a link is entered at its near end. Its files are sorted by that end.
+        is_inward = source in _SERVING and target in (Node.PATIENT, Node.ENCOUNTER, Node.CLAIM)
+        self.near_end, self.far_end = ("dst", "src") if is_inward else ("src", "dst")
+
+    @property
+    def naming_end(self) -> str | None:
+        """The end whose record names just one other end; ``None`` if a node may have several current links."""
+        return "src" if self in _NAMED_BY_SOURCE else "dst" if self in _NAMED_BY_TARGET else None
+
+    @property
+    def named_end(self) -> str:
+        """The other end than :attr:`naming_end`."""
+        return "dst" if self.naming_end == "src" else "src"
+
+    @property
+    def owner(self) -> Node | None:
+        """The label at :attr:`naming_end`."""
+        return self.ends.get(self.naming_end)
+
+    @property
+    def pointer(self) -> str:
+        """The column in which the :attr:`owner` remembers the end that it named last."""
+        return f"current_{self.name.lower()}"
+
+
+_NAMED_BY_SOURCE = {
+    *(Link.HAS_RACE, Link.HAS_ETHNICITY, Link.PATIENT_GENDER, Link.PATIENT_ADDRESS, Link.PATIENT_CITY),
+    *(Link.PROVIDER_GENDER, Link.PROVIDER_ADDRESS, Link.PROVIDER_CITY, Link.BELONGS_TO, Link.ORGANIZATION_CITY),
+    *(Link.PAYER_ADDRESS, Link.PAYER_CITY, Link.IS_HEADQUARTERED_IN_STATE),
+    *(Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS, Link.HAS_ENCOUNTER_CODE, Link.ENCOUNTER_DIAGNOSIS),
+}
+_NAMED_BY_TARGET = {
+    *(Link.HAD_ENCOUNTER, Link.WAS_PROVIDER_FOR_ENCOUNTER, Link.WAS_ORGANIZATION_FOR_ENCOUNTER),
+    *(Link.HAS_CLAIM, Link.HAS_TRANSACTION),
+}
 
 type Table = Node | Link
 
 NODE_TABLES = tuple(node for node in Node if not node.is_dictionary)
+
+# The delivery that created an encounter; null for one of the export.
+FIRST_DELIVERY = "first_delivery"
+
+
+def record_columns(table: Table) -> dict[str, str]:
+    """A table's own columns, followed by those that loads keep beside them."""
+    pointers = {link.pointer: link.key[link.named_end] for link in Link if link.owner is table}
+    return table.columns | pointers | ({FIRST_DELIVERY: "bigint"} if table is Node.ENCOUNTER else {})

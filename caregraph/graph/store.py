@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.phrases import known
-from caregraph.graph.model import NODE_TABLES, Link, Node, Table
+from caregraph.graph.model import NODE_TABLES, Link, Node, Table, record_columns
+from caregraph.operators.joins import keep_known
 from caregraph.sources.schemas import typed_columns
 from caregraph.sources.tables import KeyedTable
 from caregraph.workspace import run_together
@@ -19,8 +20,18 @@ class Graph(ABC):
     """A property graph as one DataFrame per label and link type."""
 
     @abstractmethod
+    def records(self, table: Table) -> DataFrame:
+        """One table with all its :func:`record_columns`."""
+
+    def records_at(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The :meth:`records` of the nodes with these ``keys``, or of the links whose near end has one."""
+        key = table.near_end if isinstance(table, Link) else table.key_from()
+        keyed = self.records(table).withColumn("_key", F.expr(key))
+        return keep_known(keyed, "_key", keys).select(*record_columns(table))
+
     def rows(self, table: Table) -> DataFrame:
         """The key columns and properties of one table."""
+        return self.records(table).select(*table.columns)
 
     def nodes(self, node: Node) -> DataFrame:
         """The nodes of one label."""
@@ -34,7 +45,19 @@ class Graph(ABC):
 
     def links(self, link: Link, src: str = "src", dst: str = "dst") -> DataFrame:
         """The links of one type, with their ends called ``src`` and ``dst`` unless named otherwise."""
-        return self.rows(link).toDF(src, dst, *link.properties)
+        return self.records(link).toDF(src, dst, *link.properties)
+
+    def current_links(self, link: Link, src: str = "src", dst: str = "dst") -> DataFrame:
+        """:meth:`links` without those that a later version of their record has replaced."""
+        if link.owner is None:
+            return self.links(link, src, dst)
+        return keep_current(self.links(link), link, self.records(link.owner)).toDF(src, dst, *link.properties)
+
+
+def keep_current(links: DataFrame, link: Link, owners: DataFrame) -> DataFrame:
+    """Those of ``links`` that the records in ``owners`` point to."""
+    named = owners.select(F.col("id").alias(link.naming_end), F.col(link.pointer).alias(link.named_end))
+    return links.join(named, list(link.key), "left_semi")
 
 
 class StoredGraph(Graph):
@@ -49,14 +72,21 @@ class StoredGraph(Graph):
         return KeyedTable(
             self.spark,
             f"{self.folder}/{table.folder}",
-            {**table.columns, LOAD_TIME: "timestamp"},
-            list(table.key),
+            {**record_columns(table), LOAD_TIME: "timestamp"},
+            [table.near_end, table.far_end] if isinstance(table, Link) else list(table.key),
             folder_by="code_system" if table is Node.CODE else None,
         )
 
-    def rows(self, table: Table) -> DataFrame:
+    def records(self, table: Table) -> DataFrame:
         return self.table(table).read().drop(LOAD_TIME)
 
+    def records_at(self, table: Table, keys: DataFrame) -> DataFrame:
+        if isinstance(table, Link):
+            wanted = keys.toDF(table.near_end)
+        else:
+            wanted = keys.toDF("key").select("key.*") if len(table.key) > 1 else keys.toDF(*table.key)
+        return self.table(table).read_keys(wanted).drop(LOAD_TIME)
+
     @property
     def rejects(self) -> KeyedTable:
         """Source rows, as JSON, that could not make one of their nodes because its key stayed null."""
@@ -73,8 +103,8 @@ class WithoutFillerCodes(Graph):
     def __init__(self, graph: Graph):
         self._graph = graph
 
-    def rows(self, table: Table) -> DataFrame:
-        rows = self._graph.rows(table)
+    def records(self, table: Table) -> DataFrame:
+        rows = self._graph.records(table)
         if table is Node.CODE:
             return rows.where(known("code").isNotNull())
         if isinstance(table, Link) and table.target.table is Node.CODE:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caregraph.graph.model import Link, Node
 from caregraph.graph.store import Graph
 from caregraph.operators.joins import lookup
+from caregraph.operators.reshape import union_all
 
 
 def expand(
@@ -37,21 +38,24 @@ def path(source: Column, link: Link, target: Column) -> Column:
     return F.when(target.isNotNull(), hop)
 
 
-def neighbourhood(graph: Graph, node: Node, only: DataFrame | None = None, **hops: Link) -> DataFrame:
-    """Each node of a label as ``key`` and whole ``node``, with one column per optional hop from it.
+def neighbourhood(graph: Graph, node: Node, **hops: Link) -> DataFrame:
+    """Each node of a label as ``key`` and whole ``node``, with the end of its current link for each hop.
 
-    A hop follows its link away from the label, whichever way the link points. All joins are on the
-    node's own key and share one shuffle. ``only``, a frame of keys, narrows every table before the joins.
+    The label must be the hops' owner, so there is one row per node however often it has been corrected.
+    An end is null if the record names none, or one that it could not be linked to. The links of all hops
+    are shuffled together, once.
     """
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if only is None else rows.join(only.toDF("key"), "key", "left_semi")
-
-    rows = narrowed(whole_nodes(graph, node, "key", "node"))
-    for name, link in hops.items():
-        ends = ("key", name) if link.source is node else (name, "key")
-        rows = rows.join(narrowed(graph.links(link, *ends).select(*ends)), "key", "left")
-    return rows
+    if any(link.owner is not node for link in hops.values()):
+        raise ValueError(f"a {node.label} may have several current links of these types; use expand")
+    links = union_all(
+        graph.links(link).selectExpr(f"{link.naming_end} AS key", f"{link.named_end} AS {name}")
+        for name, link in hops.items()
+    )
+    linked = links.groupBy("key").agg(*(F.expr(f"collect_list({name}) AS {name}") for name in hops))
+    whole = f"struct({', '.join(node.columns)}) AS node"
+    records = graph.records(node).selectExpr("id AS key", whole, *(link.pointer for link in hops.values()))
+    ends = (f"if(array_contains({name}, {hop.pointer}), {hop.pointer}, NULL) AS {name}" for name, hop in hops.items())
+    return records.join(linked, "key", "left").selectExpr("key", "node", *ends)
 
 
 def reachable(graph: Graph, first: Link, *further: Link, start: str, name: str) -> DataFrame:

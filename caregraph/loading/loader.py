@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.graph.model import Link, Node, Table
+from caregraph.graph.model import FIRST_DELIVERY, Link, Node, Table, record_columns
 from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph
 from caregraph.operators.joins import keep_known
-from caregraph.operators.merge import Offer, StoredRows, merge_offers
+from caregraph.operators.merge import IF_ABSENT, Offer, StoredRows, merge_copies, merge_offers, offered_rows
 from caregraph.operators.reshape import union_all
 from caregraph.plans import PLANS
 from caregraph.plans.writes import LAST_LINE, LoadPlan, Write
@@ -56,8 +56,9 @@ class Load:
 
     @classmethod
     def of_tables(cls, export: Export, tables: Collection[Table]) -> "Load":
-        """Everything that any dataset writes to ``tables``, and the nodes needed to match their links."""
-        wanted = set(tables).union(*(_nodes_needed(plan, tables) for plan in PLANS.values()))
+        """Everything that any dataset writes to ``tables``, and the nodes needed to match and read their links."""
+        owners = {table.owner for table in tables if isinstance(table, Link)}
+        wanted = owners.union(tables, *(_nodes_needed(plan, tables) for plan in PLANS.values()))
         return cls(export, lambda _, write: write.table in wanted)
 
     @classmethod
@@ -71,29 +72,33 @@ class Load:
 
     def changes(self, table: Table, graph: Graph, read_stored: StoredRows | None = None) -> DataFrame:
         """The rows that the load adds to a table or changes in it. Links need both ends in ``graph``."""
-        offers = self._offers(table, graph)
-        changes = merge_offers(offers, table.columns, list(table.key), read_stored, repetitive=table is Node.CODE)
+        offers, columns = self._offers(table, graph), record_columns(table)
+        plan, _ = self._writes[table][0]
+        if table is plan.main and plan.repeats_are_copies and not offers[0].order:
+            return merge_copies(offers[0], columns, list(table.key), read_stored)
+        changes = merge_offers(offers, columns, list(table.key), read_stored, repetitive=table is Node.CODE)
         return self._with_both_ends(changes, table, graph) if isinstance(table, Link) else changes
 
     def unmerged(self, table: Table, graph: Graph) -> DataFrame:
         """Every different version of each node or link that the load offers, where the graph keeps one."""
-        versions = union_all(
-            offer.rows.selectExpr(
-                *(f"CAST({offer.values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.columns.items())
-            )
-            for offer in self._offers(table, graph)
-        ).distinct()
+        versions = union_all(offered_rows(offer, table.columns) for offer in self._offers(table, graph)).distinct()
         return self._with_both_ends(versions, table, graph) if isinstance(table, Link) else versions
 
-    def write_nodes(self, graph: StoredGraph) -> None:
-        """Upsert the nodes, and set aside the rows for which a key stays null."""
-        steps = [partial(self._write, graph, table) for table in self._writes if isinstance(table, Node)]
-        run_all(graph.spark, *steps, partial(self._write_rejects, graph))
+    def offered_keys(self, table: Table, graph: Graph) -> DataFrame:
+        """The key of every node or link that the load offers, repeats included, whether or not it can be made."""
+        return union_all(offered_rows(offer, table.key) for offer in self._offers(table, graph))
+
+    def write_nodes(self, graph: StoredGraph, tag: str = "") -> None:
+        """Upsert the nodes, and set aside the rows for which a key stays null.
+
+        With a ``tag``, tables whose last write has that tag are taken as done.
+        """
+        steps = [partial(self._write, graph, tag, table) for table in self._slowest_first(Node)]
+        run_all(graph.spark, partial(self._write_rejects, graph), *steps)
 
-    def write_links(self, graph: StoredGraph) -> None:
-        """Merge the links whose ends both exist."""
-        tables = [table for table in self._writes if isinstance(table, Link)]
-        run_together(graph.spark, partial(self._write, graph), tables)
+    def write_links(self, graph: StoredGraph, tag: str = "") -> None:
+        """Merge the links whose ends both exist. ``tag`` is as for the nodes."""
+        run_together(graph.spark, partial(self._write, graph, tag), self._slowest_first(Link))
 
     def write(self, graph_dir: str | None = None) -> StoredGraph:
         """Write nodes and links to the graph in ``graph_dir``, or else to a new one."""
@@ -103,8 +108,15 @@ class Load:
         self.write_links(graph)
         return graph
 
+    def _slowest_first(self, kind: type[Node | Link]) -> list[Table]:
+        tables = [table for table in self._writes if isinstance(table, kind)]
+        return sorted(tables, key=lambda table: (len(self._writes[table]), len(table.columns)), reverse=True)
+
     def _offers(self, table: Table, graph: Graph) -> list[Offer]:
-        """What the load offers to one table of ``graph``, in load order. Numbered records count by line."""
+        """What the load offers to one table of ``graph``, in load order.
+
+        Numbered records count by line, and delivered ones by their delivery before anything else.
+        """
         offers = []
         for plan, write in self._writes[table]:
             rows = self._cleaned[plan.dataset]
@@ -113,7 +125,11 @@ class Load:
             if write.complete:
                 rows = write.complete(rows, graph)
             order = write.order or (LAST_LINE if table is plan.main and "line_no" in rows.columns else ())
-            offers.append(Offer(rows, write.values, order, write.overwrites))
+            if "delivery" in rows.columns:
+                order = ("delivery", *order)
+                if table is Node.ENCOUNTER:
+                    offers.append(Offer(rows, {"id": "id", FIRST_DELIVERY: "delivery"}, ["-delivery"], IF_ABSENT))
+            offers.append(Offer(rows, {**write.values, **plan.pointers(table)}, order, write.overwrites))
         return offers
 
     def _with_both_ends(self, links: DataFrame, link: Link, graph: Graph) -> DataFrame:
@@ -122,12 +138,15 @@ class Load:
                 links = keep_known(links, end, graph.node_keys(node))
         return links.selectExpr(*link.columns)
 
-    def _write(self, graph: StoredGraph, table: Table) -> None:
+    def _write(self, graph: StoredGraph, tag: str, table: Table) -> None:
         stored = graph.table(table)
+        last_tag = stored.last_tag()
+        if tag and tag == last_tag:
+            return
         # The dictionaries are small, so it does not pay to work out first which of their keys are offered.
         read_stored = (lambda _: stored.read()) if table is Node.CODE else stored.read_keys
-        changes = self.changes(table, graph, read_stored if stored.exists() else None)
-        stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)))
+        changes = self.changes(table, graph, None if last_tag is None else read_stored)
+        stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)), tag=tag)
 
     def _write_rejects(self, graph: StoredGraph) -> None:
         offers = [
@@ -153,7 +172,7 @@ class DerivedGraph(Graph):
         self._export = export
         self._derived: dict[Table, DataFrame] = {}
 
-    def rows(self, table: Table) -> DataFrame:
+    def records(self, table: Table) -> DataFrame:
         if table not in self._derived:
             self._derived[table] = Load(self._export, lambda _, write: write.table is table).changes(table, self)
         return self._derived[table]

@@ -1,48 +1,48 @@
 """Loads of patients, organizations, providers, payers and insurance periods.
 
 Each takes a source folder, a file name and a graph folder as :func:`load_file` does, and returns the
-records as read back from the graph.
+records as read back from the graph. Links that a changed record has left behind stay in the graph, but
+are not reported.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.graph.model import Link, Node
-from caregraph.graph.store import Graph
+from caregraph.graph.traversal import neighbourhood
 from caregraph.loading.loader import cleaned_rows, load_file
 
 
-def _addresses(graph: Graph, link: Link) -> DataFrame:
-    return graph.links(link, "id").select("id", "dst.address", "dst.zipcode")
-
-
 def load_patients(
     spark: SparkSession, source_dir: str, file_name: str | None = None, graph_dir: str | None = None
 ) -> DataFrame:
     """Load Patient nodes with their demographic and place nodes. One row per patient."""
     graph, _ = load_file(spark, "patients", source_dir, file_name, graph_dir)
-    return (
-        graph.nodes(Node.PATIENT)
-        .join(graph.links(Link.HAS_RACE, "id", "race"), "id")
-        .join(graph.links(Link.HAS_ETHNICITY, "id", "ethnicity"), "id")
-        .join(graph.links(Link.PATIENT_GENDER, "id", "gender"), "id")
-        .join(_addresses(graph, Link.PATIENT_ADDRESS).drop("zipcode"), "id")
-        .join(graph.links(Link.PATIENT_CITY, "id", "city"), "id")
-    )
+    return neighbourhood(
+        graph,
+        Node.PATIENT,
+        race=Link.HAS_RACE,
+        ethnicity=Link.HAS_ETHNICITY,
+        gender=Link.PATIENT_GENDER,
+        address=Link.PATIENT_ADDRESS,
+        city=Link.PATIENT_CITY,
+    ).select("node.*", "race", "ethnicity", "gender", "address.address", "city")
 
 
 def load_organizations(
     spark: SparkSession, source_dir: str, file_name: str | None = None, graph_dir: str | None = None
 ) -> DataFrame:
-    """Load Organization nodes with their places. One row per organization and linked address.
+    """Load Organization nodes with their places. One row per organization and address on its street.
 
     ``state`` comes from the file, because the graph knows states only by city.
     """
     graph, export = load_file(spark, "organizations", source_dir, file_name, graph_dir)
+    in_file = cleaned_rows(export, "organizations").selectExpr("id AS key", "address AS street", "state").distinct()
     return (
-        graph.nodes(Node.ORGANIZATION)
-        .join(graph.links(Link.ORGANIZATION_CITY, "id", "city"), "id")
-        .join(cleaned_rows(export, "organizations").select("id", "state").distinct(), "id", "left")
-        .join(_addresses(graph, Link.ORGANIZATION_ADDRESS), "id")
+        neighbourhood(graph, Node.ORGANIZATION, city=Link.ORGANIZATION_CITY)
+        .join(in_file, "key", "left")
+        .join(graph.links(Link.ORGANIZATION_ADDRESS, "key"), "key")
+        .where("street IS NULL OR street = dst.address")
+        .selectExpr("node.*", "dst.*", "city", "state")
         .select("id", "zipcode", "address", *Node.ORGANIZATION.properties, "city", "state")
     )
 
@@ -55,14 +55,17 @@ def load_providers(
     ``state`` comes from the file, because the graph knows states only by city.
     """
     graph, export = load_file(spark, "providers", source_dir, file_name, graph_dir)
-    return (
-        graph.nodes(Node.PROVIDER)
-        .join(graph.links(Link.PROVIDER_GENDER, "id", "gender"), "id")
-        .join(_addresses(graph, Link.PROVIDER_ADDRESS), "id")
-        .join(graph.links(Link.PROVIDER_CITY, "id", "city"), "id")
-        .join(cleaned_rows(export, "providers").select("id", "state").distinct(), "id", "left")
-        .join(graph.links(Link.BELONGS_TO, "id", "organization"), "id", "left")
+    providers = neighbourhood(
+        graph,
+        Node.PROVIDER,
+        gender=Link.PROVIDER_GENDER,
+        address=Link.PROVIDER_ADDRESS,
+        city=Link.PROVIDER_CITY,
+        organization=Link.BELONGS_TO,
     )
+    states = cleaned_rows(export, "providers").selectExpr("id AS key", "state").distinct()
+    described = providers.join(states, "key", "left")
+    return described.select("node.*", "gender", "address.*", "city", "state", "organization")
 
 
 def load_payers(
@@ -70,12 +73,8 @@ def load_payers(
 ) -> DataFrame:
     """Load Payer nodes with address, city and headquarters state. One row per payer."""
     graph, _ = load_file(spark, "payers", source_dir, file_name, graph_dir)
-    return (
-        graph.nodes(Node.PAYER)
-        .join(_addresses(graph, Link.PAYER_ADDRESS), "id")
-        .join(graph.links(Link.PAYER_CITY, "id", "city"), "id")
-        .join(graph.links(Link.IS_HEADQUARTERED_IN_STATE, "id", "state"), "id", "left")
-    )
+    hops = {"address": Link.PAYER_ADDRESS, "city": Link.PAYER_CITY, "state": Link.IS_HEADQUARTERED_IN_STATE}
+    return neighbourhood(graph, Node.PAYER, **hops).select("node.*", "address.*", "city", "state")
 
 
 def load_payer_transitions(

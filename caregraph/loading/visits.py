@@ -1,15 +1,28 @@
 """Loads of encounters, claims and claim transactions.
 
 Each takes a source folder, a file name and a graph folder as :func:`load_file` does, and returns the
-records as read back from the graph.
+records as read back from the graph. Links that a changed record has left behind stay in the graph, but
+are not reported.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.graph.model import Link, Node
-from caregraph.loading.loader import load_file
-from caregraph.loading.records import is_linked, keyed_nodes, targets, with_lists
+from caregraph.graph.traversal import neighbourhood
+from caregraph.loading.loader import Load, load_file
+from caregraph.loading.records import with_lists
+from caregraph.operators.joins import keep_unknown
+
+_ENCOUNTER_HOPS = {
+    "encounterclass": Link.HAS_ENCOUNTER_CLASS,
+    "encounter_code": Link.HAS_ENCOUNTER_CODE,
+    "diagnosis_code": Link.ENCOUNTER_DIAGNOSIS,
+    "patient": Link.HAD_ENCOUNTER,
+    "provider": Link.WAS_PROVIDER_FOR_ENCOUNTER,
+    "organization": Link.WAS_ORGANIZATION_FOR_ENCOUNTER,
+    "payer": Link.BILLED_TO,
+}
 
 
 def load_encounters(
@@ -17,32 +30,30 @@ def load_encounters(
 ) -> DataFrame:
     """Load Encounter nodes, linked to class, codes and those parties that exist. One row per encounter."""
     graph, _ = load_file(spark, "encounters", source_dir, file_name, graph_dir)
-    return (
-        graph.nodes(Node.ENCOUNTER)
-        .join(graph.links(Link.HAS_ENCOUNTER_CLASS, "id", "encounterclass"), "id", "left")
-        .join(graph.links(Link.HAS_ENCOUNTER_CODE, "id", "encounter_code"), "id", "left")
-        .join(graph.links(Link.ENCOUNTER_DIAGNOSIS, "id", "diagnosis_code"), "id", "left")
-        .join(graph.links(Link.HAD_ENCOUNTER, "patient", "id"), "id", "left")
-        .join(graph.links(Link.WAS_PROVIDER_FOR_ENCOUNTER, "provider", "id"), "id", "left")
-        .join(graph.links(Link.WAS_ORGANIZATION_FOR_ENCOUNTER, "organization", "id"), "id", "left")
-        .join(graph.links(Link.BILLED_TO, "id", "payer"), "id", "left")
-        .withColumns({name: F.col(name).cast("bigint") for name in ("encounter_code", "diagnosis_code")})
-    )
+    encounters = neighbourhood(graph, Node.ENCOUNTER, **_ENCOUNTER_HOPS).select("node.*", *_ENCOUNTER_HOPS)
+    return encounters.withColumns({name: F.col(name).cast("bigint") for name in ("encounter_code", "diagnosis_code")})
 
 
 def load_claims(
     spark: SparkSession, source_dir: str, file_name: str | None = None, graph_dir: str | None = None
 ) -> DataFrame:
     """Load Claim nodes, linked to encounter, diagnoses, and payers and providers by role. One row per claim."""
-    graph, _ = load_file(spark, "claims", source_dir, file_name, graph_dir)
+    graph, export = load_file(spark, "claims", source_dir, file_name, graph_dir)
+    load, in_file = Load.of_datasets(export, ["claims"]), export.ids("claims")
+
+    def reported(link: Link) -> DataFrame:
+        """The stored links, without those of the file's claims that the file no longer offers."""
+        stored = graph.links(link)
+        offered = stored.join(load.offered_keys(link, graph), list(link.key), "left_semi")
+        return offered.unionByName(keep_unknown(stored, link.near_end, in_file))
 
     def roles(link: Link) -> DataFrame:
-        return graph.links(link).selectExpr("dst AS key", "src AS place", "concat(src, ':', role) AS item")
+        return reported(link).selectExpr("dst AS key", "src AS place", "concat(src, ':', role) AS item")
 
-    claims = keyed_nodes(graph, Node.CLAIM).join(graph.links(Link.HAS_CLAIM, "encounter", "key"), "key", "left")
+    diagnoses = reported(Link.CLAIM_DIAGNOSIS).selectExpr("src AS key", "CAST(dst AS bigint) AS place", "dst AS item")
     return with_lists(
-        claims,
-        diagnosis_codes=targets(graph, Link.CLAIM_DIAGNOSIS, "bigint"),
+        neighbourhood(graph, Node.CLAIM, encounter=Link.HAS_CLAIM).select("key", "node.*", "encounter"),
+        diagnosis_codes=diagnoses,
         payer_roles=roles(Link.IS_PAYER_FOR),
         provider_roles=roles(Link.WAS_PROVIDER_FOR),
     ).drop("key")
@@ -53,4 +64,5 @@ def load_claim_transactions(
 ) -> DataFrame:
     """Load ClaimTransaction nodes, which keep their nulls, and link them to their claims. One row each."""
     graph, _ = load_file(spark, "claims_transactions", source_dir, file_name, graph_dir)
-    return is_linked(keyed_nodes(graph, Node.CLAIM_TRANSACTION), graph, Link.HAS_TRANSACTION).drop("key")
+    transactions = neighbourhood(graph, Node.CLAIM_TRANSACTION, claim=Link.HAS_TRANSACTION)
+    return transactions.selectExpr("node.*", "claim IS NOT NULL AS linked")

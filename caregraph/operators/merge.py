@@ -87,6 +87,24 @@ def merge_offers(
     return after.where(f"_stored IS NULL OR {_replaces(properties, newer_by)}").drop("_stored")
 
 
+def merge_copies(
+    offer: Offer, columns: Mapping[str, str], keys: Sequence[str], read_stored: StoredRows | None = None
+) -> DataFrame:
+    """:func:`merge_offers` for one offer whose rows are equal wherever their keys are.
+
+    Into an empty table that is a plain ``distinct``, which spares wide rows the sorts of a ranking.
+    """
+    if read_stored:
+        return merge_offers([offer], columns, keys, read_stored)
+    return offered_rows(offer, columns).dropna(subset=list(keys)).distinct()
+
+
+def offered_rows(offer: Offer, columns: Mapping[str, str]) -> DataFrame:
+    """The offer's rows in the table's ``columns``, with null for those that it does not carry."""
+    typed = (f"CAST({offer.values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items())
+    return offer.rows.selectExpr(*typed)
+
+
 def _bundles(offers: Sequence[Offer], properties: Sequence[str]) -> dict[str, list[str]]:
     """Group the properties that the same offers carry: they always come from one row together."""
     by_carriers = defaultdict(list)

@@ -1,8 +1,7 @@
-"""Unions and unpivots."""
+"""Unions, unpivots and nesting."""
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,12 @@ def columns_like(rows: DataFrame, pattern: str) -> list[str]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    first, *others = frames = list(frames)
+    if not others:
+        return first
+    # Spark analyses the plan anew after each union, which for a balanced tree is far less work than for a chain.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
 def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
@@ -38,6 +42,16 @@ def unpivot_groups(
     return rows.select(*keep, F.stack(F.lit(len(members) // len(names)), *members).alias(*names))
 
 
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+    """Give each parent its distinct children, sorted by their columns, in an array called ``name``.
+
+    Copies of a child are dropped before the shuffle, so they cost nothing however many there are.
+    """
+    child = F.struct(*(column for column in children.columns if column != key))
+    nested = children.groupBy(key).agg(F.sort_array(F.collect_set(child)).alias(name))
+    return parents.join(nested, key, "left").select(*parents.columns, F.coalesce(name, F.array()).alias(name))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value. The optimizer would copy a plain column's formula into each filter on it."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -53,6 +53,7 @@ ENCOUNTERS = LoadPlan(
         links(Link.WAS_ORGANIZATION_FOR_ENCOUNTER, src="organization"),
         links(Link.BILLED_TO, dst="payer"),
     ),
+    repeats_are_copies=True,
 )
 
 CLAIMS = LoadPlan(
@@ -67,6 +68,7 @@ CLAIMS = LoadPlan(
         *(links(Link.WAS_PROVIDER_FOR, src=column, role=f"'{role}'") for role, column in PROVIDER_ROLES.items()),
         links(Link.CLAIM_DIAGNOSIS).over(real_diagnoses),
     ),
+    repeats_are_copies=True,
 )
 
 # In a booking, null means "does not apply", so nothing is filled in.
@@ -75,4 +77,5 @@ CLAIM_TRANSACTIONS = LoadPlan(
     upper_strings,
     main=Node.CLAIM_TRANSACTION,
     writes=(nodes(Node.CLAIM_TRANSACTION), links(Link.HAS_TRANSACTION, src="claimid")),
+    repeats_are_copies=True,
 )

@@ -49,19 +49,28 @@ class Rejection:
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """How one dataset is cleaned and what it writes. ``main`` is the table that holds its records."""
+    """How one dataset is cleaned and what it writes. ``main`` is the table that holds its records.
+
+    ``repeats_are_copies`` says that the export repeats an id only in exact copies of a row.
+    """
 
     dataset: str
     clean: Callable[[DataFrame], DataFrame]
     main: Table
     writes: Sequence[Write]
     rejection: Rejection | None = None
+    repeats_are_copies: bool = False
 
     @property
     def tables(self) -> list[Table]:
         """The tables that the plan writes."""
         return list(dict.fromkeys(write.table for write in self.writes))
 
+    def pointers(self, table: Table) -> dict[str, str]:
+        """What the nodes of a table remember of the links that the same rows make."""
+        owned = (write for write in self.writes if isinstance(write.table, Link) and write.table.owner is table)
+        return {write.table.pointer: write.values[write.table.named_end] for write in owned}
+
     def foreign_ends(self, link: Link) -> dict[str, Node]:
         """The ends of ``link`` that may not exist. The others are made from the same row as the link."""
         return {end: node for end, node in link.ends.items() if node.table not in self.tables}

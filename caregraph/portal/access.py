@@ -1,15 +1,19 @@
 """What each patient may see of the graph.
 
 The scope follows fixed paths outwards from the patient. It never continues from a provider, an
-organization or a payer, because those lead on to other patients.
+organization or a payer, because those lead on to other patients. It follows only current links, so a
+corrected record leaves the scope of its former patient.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.cleaning import MISSING_TEXT
 from caregraph.graph.model import Link, Node, Table
 from caregraph.graph.store import Graph
+from caregraph.graph.surroundings import Surroundings, around
 from caregraph.loading.loader import Load
 from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.reshape import tagged_union, union_all
@@ -27,6 +31,12 @@ _TO_SHARED_NODES = (
 _TO_CLINICAL_NODES = (Link.PERFORMED_PROCEDURE, Link.USED_DEVICE, Link.PRESCRIBED_MEDICINE, Link.RECORDED_ALLERGY)
 SCOPE_LINKS = (Link.HAD_ENCOUNTER, Link.HAS_CLAIM, Link.HAS_TRANSACTION, Link.HAS_PAYER, *_TO_SHARED_NODES)
 
+_PARTIES = (Node.PROVIDER, Node.ORGANIZATION, Node.PAYER)
+_VISIBLE_LABELS = {
+    *(node for link in (*SCOPE_LINKS, *_TO_CLINICAL_NODES, Link.HAS_ENCOUNTER_CLASS) for node in link.ends.values()),
+    *(node for node in Node if node.table is Node.CODE),
+}
+
 
 def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
     """One row per patient and node in scope, as ``node_label`` and ``node_id``, for all patients or for one.
@@ -35,26 +45,23 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
     records of many patients. It is in nobody's scope.
     """
 
-    def own(rows: DataFrame) -> DataFrame:
-        rows = rows.select("patient", "node_id")
-        return rows if patient_id is None else rows.where(F.col("patient") == F.upper(F.lit(patient_id)))
-
     def beyond(reached: DataFrame, hops: DataFrame) -> DataFrame:
         return lookup(hops, reached.withColumnRenamed("node_id", "via"), "via").drop("via")
 
     def away_from_encounter(link: Link) -> tuple[str, DataFrame]:
         if link.source is Node.ENCOUNTER:
-            return link.target.label, graph.links(link, "via", "node_id")
-        return link.source.label, graph.links(link, "node_id", "via")
+            return link.target.label, graph.current_links(link, "via", "node_id")
+        return link.source.label, graph.current_links(link, "node_id", "via")
 
-    encounters = own(graph.links(Link.HAD_ENCOUNTER, "patient", "node_id"))
-    claims = beyond(encounters, graph.links(Link.HAS_CLAIM, "via", "node_id"))
+    graph = around(graph, patient_id)
+    encounters = graph.current_links(Link.HAD_ENCOUNTER, "patient", "node_id")
+    claims = beyond(encounters, graph.current_links(Link.HAS_CLAIM, "via", "node_id"))
     reached = {
-        Node.PATIENT.label: own(graph.nodes(Node.PATIENT).selectExpr("id AS patient", "id AS node_id")),
+        Node.PATIENT.label: graph.nodes(Node.PATIENT).selectExpr("id AS patient", "id AS node_id"),
         Node.ENCOUNTER.label: encounters,
         Node.CLAIM.label: claims,
-        Node.CLAIM_TRANSACTION.label: beyond(claims, graph.links(Link.HAS_TRANSACTION, "via", "node_id")),
-        Node.PAYER.label: own(graph.links(Link.HAS_PAYER, "patient", "node_id")),
+        Node.CLAIM_TRANSACTION.label: beyond(claims, graph.current_links(Link.HAS_TRANSACTION, "via", "node_id")),
+        Node.PAYER.label: graph.links(Link.HAS_PAYER, "patient", "node_id").select("patient", "node_id"),
     }
     shared = tagged_union(dict(map(away_from_encounter, _TO_SHARED_NODES)), "node_label")
     shared = beyond(encounters, shared.where(F.col("node_id") != MISSING_TEXT))
@@ -69,40 +76,35 @@ class PatientGraph(Graph):
     """
 
     def __init__(self, graph: Graph, patient_id: str):
-        if patient_id is None:
-            raise ValueError("a patient id is required")
-        self._graph = graph
-        scope = materialize(access_scope(graph, patient_id), "scope")
-        self._visible = {
-            node: scope.where(F.col("node_label") == node.label).select("node_id")
-            for link in SCOPE_LINKS
-            for node in link.ends.values()
-        }
-        for link in (*_TO_CLINICAL_NODES, Link.HAS_ENCOUNTER_CLASS):
-            self._visible[link.target] = self._leaving(link).select("dst")
-
-        codes = materialize(union_all(self._codes(link) for link in Link if link.target.table is Node.CODE), "codes")
-        self._visible[Node.CODE] = codes.selectExpr(Node.CODE.key_from())
-        for node in Node:
-            if node.is_dictionary:
-                self._visible[node] = codes.where(F.col("code_system") == node.label).select("code")
-
-    def rows(self, table: Table) -> DataFrame:
-        nodes = table.ends.values() if isinstance(table, Link) else [table]
-        if not all(node in self._visible for node in nodes):
-            return self._graph.rows(table).limit(0)
-        if isinstance(table, Link):
-            return keep_known(self._leaving(table), "dst", self._visible[table.target]).select(*table.columns)
-        keyed = self._graph.rows(table).withColumn("_key", F.expr(table.key_from()))
-        return keep_known(keyed, "_key", self._visible[table]).select(*table.columns)
-
-    def _leaving(self, link: Link) -> DataFrame:
-        return keep_known(self._graph.links(link), "src", self._visible[link.source])
-
-    def _codes(self, link: Link) -> DataFrame:
-        if link.target is Node.CODE:
-            return self._leaving(link).select("dst.*").distinct()
-        return self._leaving(link).selectExpr(f"'{link.target.label}' AS code_system", "dst AS code").distinct()
+        self._around = Surroundings(graph, patient_id)
+
+    def records(self, table: Table) -> DataFrame:
+        rows = self._around.records(table)
+        ends = table.ends if isinstance(table, Link) else {table.key_from(): table}
+        if not all(node in _VISIBLE_LABELS for node in ends.values()):
+            return rows.limit(0)
+        if table is Node.CODE:
+            return rows.join(self._codes, list(table.key), "left_semi")
+
+        # The surroundings also have the parties that only a claim or a provider names.
+        for key, node in ends.items():
+            if node in _PARTIES:
+                in_scope = self._scope.where(F.col("node_label") == node.label).select("node_id")
+                rows = keep_known(rows, key, in_scope).select(*rows.columns)
+        return rows
+
+    @cached_property
+    def _scope(self) -> DataFrame:
+        return materialize(access_scope(self._around), "scope")
+
+    @cached_property
+    def _codes(self) -> DataFrame:
+        def named_by(link: Link) -> DataFrame:
+            code = ("dst.*",) if link.target is Node.CODE else (f"'{link.target.label}' AS code_system", "dst AS code")
+            return self._around.links(link).selectExpr(*code)
+
+        named = union_all(named_by(link) for link in Link if link.target.table is Node.CODE)
+        return materialize(named.distinct(), "codes")
 
 
 def patient_access_scope(spark: SparkSession, source_dir: str) -> DataFrame:

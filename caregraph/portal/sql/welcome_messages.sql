@@ -4,7 +4,9 @@ WITH listed AS (
     FROM {{latest_encounters}}
 )
 SELECT message_id, patient, display_name, coalesce(string_agg(line, chr(10) ORDER BY recency), '') AS latest_encounters,
-       'Encounter Summary = ''' || arg_min(encounter, recency) || '''' AS suggested_question
+       concat_ws(chr(10), 'List my claims with their all details?',
+                 'Encounter Summary = ''' || arg_min(encounter, recency) || '''',
+                 'List my encounters with ids, start and end dates?') AS starter_questions
 FROM {{patient_login_lookup}} LEFT JOIN listed USING (patient)
 WHERE outcome = 'matched'
 GROUP BY message_id, patient, display_name

@@ -1,11 +1,11 @@
 """Encounter summaries: everything that was recorded during an encounter, in one record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.cleaning import clean_text, upper_strings
 from caregraph.functions.text import is_id, sorted_list, upper_columns
-from caregraph.operators.nesting import nest
+from caregraph.operators.reshape import nest
 from caregraph.sources.export import Export
 from caregraph.sources.records import clinical_events, registered_encounters
 from caregraph.sources.tables import publish
@@ -25,26 +25,21 @@ CODE_LISTS = {
 }
 
 
-def _code_lists(events: DataFrame) -> DataFrame:
-    """Each encounter's distinct codes per file. The lists cannot outgrow the dictionaries."""
-    lists = []
-    for name, dataset in CODE_LISTS.items():
-        code = F.col("code") if dataset == "observations" else F.col("code").try_cast("bigint")
-        lists.append(sorted_list(F.collect_set(F.when(F.col("dataset") == dataset, code))).alias(name))
-    return events.groupBy("encounter").agg(*lists)
+def _code_list(dataset: str) -> Column:
+    """The distinct codes among an encounter's records of one file."""
+    codes = F.expr(f"filter(records, record -> record.dataset = '{dataset}').code")
+    return sorted_list(F.array_distinct(codes if dataset == "observations" else codes.cast("array<bigint>")))
 
 
 def _summaries(encounters: DataFrame, events: DataFrame, claims: DataFrame) -> DataFrame:
     events = upper_strings(events.where(F.col("encounter").isNotNull()).drop("line_no", "patient"), exclude=["dataset"])
-    claim_counts = claims.groupBy(*upper_columns(encounter="appointmentid")).agg(
-        F.count_distinct("id").alias("n_claims")
+    n_claims = claims.groupBy(*upper_columns(encounter="appointmentid")).agg(F.count_distinct("id").alias("n_claims"))
+    return nest(encounters.join(n_claims, "encounter", "left"), events, "encounter", "records").select(
+        *encounters.columns,
+        *(_code_list(dataset).alias(name) for name, dataset in CODE_LISTS.items()),
+        F.coalesce("n_claims", F.lit(0)).alias("n_claims"),
+        "records",
     )
-    overview = (
-        encounters.join(_code_lists(events), "encounter", "left")
-        .join(claim_counts, "encounter", "left")
-        .fillna({"n_claims": 0, **dict.fromkeys(CODE_LISTS, "")})
-    )
-    return nest(overview, events, "encounter", "records")
 
 
 def _headers(export: Export, patient_id: str | None = None) -> DataFrame:
@@ -53,7 +48,7 @@ def _headers(export: Export, patient_id: str | None = None) -> DataFrame:
 
 
 def summary_records(export: Export) -> DataFrame:
-    """One nested record per encounter of a registered patient, paged as :func:`nest` describes.
+    """One nested record per encounter of a registered patient.
 
     It holds the codes per clinical file, the number of claims, and ``records``: the description, value
     and times of every clinical row that names the encounter.
@@ -75,4 +70,4 @@ def encounter_summary(spark: SparkSession, source_dir: str, output_dir: str | No
     written = publish(
         summary_records(Export(spark, source_dir)), output_dir or new_folder(spark, "encounter-summaries")
     )
-    return written.where(F.col("page") == 1).drop("page", "n_pages", "records")
+    return written.drop("records")

@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from caregraph.functions.phrases import known, listing, phrase
 from caregraph.functions.times import utc_date
 from caregraph.operators.joins import lookup
-from caregraph.portal.chat import summary_request
+from caregraph.portal.chat import starter_questions
 from caregraph.portal.encounters import latest_encounters
 from caregraph.portal.login import patient_login_lookup
 
 
 def welcome_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each successful login the patient's latest encounters, one per line, and a question to begin with.
-
-    ``suggested_question`` asks for the summary of the latest encounter; it is null if there is none.
-    """
+    """For each successful login the patient's latest encounters and the starter questions, one per line."""
     line = listing(
         phrase("Encounter ", F.col("encounter")),
         phrase("on ", utc_date("start_time")),
@@ -34,5 +31,5 @@ def welcome_messages(spark: SparkSession, source_dir: str) -> DataFrame:
         "patient",
         "display_name",
         F.concat_ws("\n", "lines").alias("latest_encounters"),
-        summary_request(F.col("latest")).alias("suggested_question"),
+        F.concat_ws("\n", starter_questions(F.col("latest"))).alias("starter_questions"),
     )

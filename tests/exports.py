@@ -50,6 +50,16 @@ def write_export(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def numbered(*rows: dict) -> list[dict]:
+    """The rows as lines of a file, in this order."""
+    return [{"line_no": line_no, **row} for line_no, row in enumerate(rows, start=1)]
+
+
+def delivered(*lines: tuple[int, str, str]) -> list[dict]:
+    """Rows of ``export_lines`` from delivery, dataset and text."""
+    return numbered(*({"delivery": at, "file_name": f"{name}.csv", "line_text": text} for at, name, text in lines))
+
+
 # Few values per column, so that repeats, ties and boundary cases come up all the time.
 _TIMES = [
     utc(text)
@@ -112,6 +122,8 @@ _BY_NAME = {
         utc("2024-11-30 22:00") + timedelta(seconds=pause) for pause in (0, 1800, 3601, 5400, 7200, 9001, 20000)
     ],
 }
+# Made-up questions of patients.
+_QUESTIONS = ["what is a fever?", "ALPHA, beta or zoë?", "is a-b c unknown? alphabet", "Please Close my account."]
 _REFERRING = {
     "patients": ["patient", "patientid"],
     "organizations": ["organization", "placeofservice"],
@@ -184,7 +196,8 @@ class _MessyExport:
     def chat_message(self, message_id: int) -> dict:
         """A made-up chat turn."""
         request = f"Encounter Summary = '{self.refer_to('encounters')}'"
-        texts = [None, "", "what is a fever?", request, request.lower(), f"Encounter Summary = 'x' or\n{request} 🙂"]
+        question = _QUESTIONS[message_id % len(_QUESTIONS)]
+        texts = [None, "", question, request, request.lower(), f"Encounter Summary = 'x' or\n{request} 🙂"]
         sender = self.random.choice(["login", "user", "user", "assistant"])
         message = self.random.choice(texts)
         return self.row("chat_messages", message_id=message_id, session_id=1, sender=sender, message=message)

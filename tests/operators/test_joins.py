@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup
-from caregraph.operators.nesting import nest
 from caregraph.operators.ranking import top_k
+from caregraph.operators.reshape import nest
 from caregraph.session import changed_settings
 from tests.exports import frame
 from tests.helpers import bag, rows_of
@@ -57,15 +57,8 @@ def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
     assert "2, Partial" in capsys.readouterr().out
 
 
-def test_nesting_pages_a_large_parent_and_loses_nothing(spark):
+def test_nesting_gives_one_record_per_parent_however_large(spark):
     parents = frame(spark, "key", [("large",), ("small",), ("childless",)])
-    children = [*(("large", number) for number in range(200)), ("large", 0), ("small", 2), ("small", 1), ("stray", 1)]
-    records = rows_of(nest(parents, frame(spark, "key, n bigint", children), "key", "items", page_items=20))
-
-    assert ("small", 1, 1, [{"n": 1}, {"n": 2}]) in records
-    assert ("childless", 1, 1, []) in records
-    pages = {page: [item["n"] for item in items] for key, page, _, items in records if key == "large"}
-    assert sorted(pages) == list(range(1, 12))
-    assert len(records) == 13
-    assert sorted(number for items in pages.values() for number in items) == list(range(200))
-    assert max(map(len, pages.values())) < 40
+    children = [*(("large", -number) for number in range(6_000)), ("large", 0), ("small", 2), ("small", 1), ("x", 1)]
+    records = rows_of(nest(parents, frame(spark, "key, n bigint", children), "key", "items").select("key", "items.n"))
+    assert sorted(records) == [("childless", []), ("large", list(range(-5_999, 1))), ("small", [1, 2])]

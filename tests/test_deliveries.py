@@ -1,5 +1,6 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from caregraph.deliveries.graph_updates import apply_to_graph
@@ -9,9 +10,12 @@ from caregraph.deliveries.upserts import Deliveries, DeliveryTables
 from caregraph.deliveries.validation import validate_deliveries
 from caregraph.graph.model import Link, Node
 from caregraph.graph.store import StoredGraph
+from caregraph.loading.loader import Load
 from caregraph.sources.export import Export
 from caregraph.sources.tables import read_published
-from tests.exports import frame
+from caregraph.sqltext import read_sql
+from tests.comparison import assert_same_as_sql, run_sql
+from tests.exports import delivered, frame
 from tests.helpers import bag, rows_of
 
 HEADER = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
@@ -104,17 +108,56 @@ def test_applying_deliveries_again_changes_nothing(spark, messy_dir, tmp_path):
     assert bag(read_published(spark, f"{tmp_path}/unlinked_conditions/1").select("line_no")) == bag(early)
 
 
-def test_the_last_line_of_the_last_delivery_wins_in_the_graph(spark, make_export, tmp_path):
-    delivered = [
-        (2, "encounters.csv", "e,,,,,,,,,,,30,,,"),
-        (2, "encounters.csv", "E,,,,,,,,,,,20,,,"),
-        (1, "encounters.csv", "e,,,,,,,,,,,40,,,"),
-        (2, "conditions.csv", "2024-03-09,,,e,7,Cough"),
-        (1, "conditions.csv", "2024-01-01,2024-01-02,,e,7,"),
-    ]
-    columns = ("line_no", "delivery", "file_name", "line_text")
-    lines = [dict(zip(columns, (line_no, *line), strict=True)) for line_no, line in enumerate(delivered)]
+@pytest.fixture
+def corrections(make_export) -> Export:
+    """Two deliveries whose lines are numbered against their order. One condition comes before its encounter."""
+    lines = delivered(
+        (2, "encounters", "e,,,,,,,,,,,30,,,"),
+        (2, "encounters", "E,,,,,,,,,,,20,,,"),
+        (1, "encounters", "e,,,,,,,,,,,40,,,"),
+        (2, "encounters", "late,,,,,,,,,,,10,,,"),
+        (2, "conditions", "2024-03-09,,,e,7,Cough"),
+        (1, "conditions", "2024-01-01,2024-01-02,,e,7,Whooping"),
+        (1, "conditions", ",,,late,8,Rash"),
+        (2, "conditions", ",,,,8,"),
+    )
+    return make_export(export_lines=lines)
+
+
+def test_applying_the_latest_delivery_again_changes_nothing(spark, corrections, tmp_path):
+    tables = DeliveryTables(spark, str(tmp_path))
+    deliveries = Deliveries(corrections["export_lines"], DELIVERED_FILES, f"{tmp_path}/quarantine")
+
+    def apply() -> list:
+        tables.apply_encounters(deliveries.encounters(1), 1)
+        tables.apply_condition_codes(deliveries.conditions(1), 1)
+        tables.apply_condition_links(deliveries.conditions(1), 1)
+        return [bag(tables.encounter_changes()), bag(tables.condition_codes.read()), bag(tables.condition_links.read())]
+
+    assert all(once := apply())
+    assert apply() == once
+
+
+def test_the_last_delivery_wins_in_the_graph_and_a_rerun_changes_no_row(spark, corrections, tmp_path):
     graph = StoredGraph(spark, str(tmp_path))
-    apply_to_graph(graph, make_export(export_lines=lines))
-    assert rows_of(graph.nodes(Node.ENCOUNTER).select("id", "total_claim_cost")) == [("E", 20.0)]
+    for _ in range(2):
+        apply_to_graph(graph, corrections)
+    assert bag(graph.nodes(Node.ENCOUNTER).select("id", "total_claim_cost")) == bag([("E", 20.0), ("LATE", 10.0)])
     assert rows_of(graph.links(Link.RECORDED_CONDITION)) == [("E", "7", date(2024, 3, 9), None)]
+    assert bag(graph.nodes(Node.SNOMEDCT)) == bag([("7", "COUGH"), ("8", "RASH"), ("-999", "UNKNOWN")])
+
+    second_run = list(tmp_path.glob("**/*-changes-*/**/*.parquet"))
+    assert second_run and not any(pq.read_metadata(path).num_rows for path in second_run)
+
+
+@pytest.mark.slow
+def test_the_graph_gets_the_same_conditions_as_the_delivery_tables(spark, messy_dir):
+    export = Export(spark, messy_dir)
+    graph = Load.of_datasets(export, ["encounters", "conditions"]).write()
+    apply_to_graph(graph, export)
+    links = graph.links(Link.RECORDED_CONDITION, "encounter", "code").toArrow()
+    columns = "encounter, code::VARCHAR AS code, started_on, stopped_on"
+    assert_same_as_sql(links, f"SELECT {columns} FROM ({read_sql('upsert_condition_links')})", messy_dir)
+
+    codes = run_sql(f"FROM ({read_sql('upsert_condition_codes')}) WHERE described_delivery > 0", messy_dir).to_pylist()
+    assert {(str(row["code"]), row["description"]) for row in codes} <= set(rows_of(graph.nodes(Node.SNOMEDCT)))

@@ -9,9 +9,9 @@ from caregraph.graph.model import Link, Node
 from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph, WithoutFillerCodes
 from caregraph.loading.clinical import load_conditions
 from caregraph.loading.loader import DerivedGraph, Load, load_file
-from caregraph.loading.parties import load_payers
-from caregraph.loading.pipeline import STAGES, LoadConfig, Pipeline
-from caregraph.loading.visits import load_claims
+from caregraph.loading.parties import load_organizations, load_patients, load_payers, load_providers
+from caregraph.loading.pipeline import LoadConfig, Pipeline
+from caregraph.loading.visits import load_claims, load_encounters
 from caregraph.plans import PLANS
 from caregraph.sources.csv_files import write_csv
 from caregraph.sources.export import Export
@@ -43,10 +43,6 @@ def test_the_plans_write_27_labels_and_45_relationship_types():
     assert len({link.rel_type for link in Link}) == 45
 
 
-def test_the_stages_keep_the_load_order():
-    assert [dataset for stage in STAGES for dataset in stage] == list(PLANS)
-
-
 def test_keys_are_unique_and_every_link_has_both_ends(messy_content):
     nodes, links = (list(rows.elements()) for rows in messy_content)
     keys = {(label, node_id) for label, node_id, _ in nodes}
@@ -65,6 +61,46 @@ def test_loading_file_by_file_and_then_all_again_equals_one_pass(spark, messy_di
     assert content(graph) == messy_content
 
 
+def test_two_csv_files_loaded_one_by_one_equal_one_pass_over_the_tables(spark, data_dir, tmp_path):
+    tables, datasets = Export(spark, str(data_dir / "sf0.001")), ["encounters", "observations"]
+    for name in datasets:
+        in_file_order = tables[name].coalesce(1).sortWithinPartitions(DATASETS[name].row_id)
+        write_csv(in_file_order.drop("line_no"), f"{tmp_path}/{name}.csv", DATASETS[name])
+        graph, _ = load_file(spark, name, str(tmp_path), graph_dir=f"{tmp_path}/graph")
+
+    # CSV cannot tell an empty text from a missing one.
+    as_in_csv = tables.replacing(**{name: tables[name].replace("", None) for name in datasets})
+    assert content(graph) == content(Load.of_datasets(as_in_csv, datasets).write())
+
+
+def test_after_a_changed_file_each_load_reports_what_a_first_load_of_it_would(spark, make_export):
+    def version(name: str, zipcode: int, state: str | None) -> Export:
+        place, others = {"address": name, "city": name, "zip": zipcode}, [{"id": "a"}, {"id": "b"}]
+        parties = dict.fromkeys(["patient", "provider", "organization", "payer"], name)
+        billed = {"appointmentid": name, "providerid": name, "primarypatientinsuranceid": name}
+        return make_export(
+            patients=[{"id": "x", "race": name, **place}, *others],
+            organizations=[{"id": "x", **place}, *others],
+            providers=[{"id": "x", "organization": name, **place}, *others],
+            payers=[{"id": "x", "state_headquartered": state, **place}, *others],
+            encounters=[{"id": "x", "encounterclass": name, "code": zipcode, **parties}, *others],
+            claims=[{"id": "x", "diagnosis1": str(zipcode), **billed}],
+        )
+
+    earlier, later = version("a", 1, "OH"), version("b", 2, None)
+
+    def check(load) -> None:
+        dataset = load.__name__.removeprefix("load_")
+        graph = Load.with_prerequisites(earlier, dataset).write()
+        reported = load(spark, later.folder, graph_dir=graph.folder).toArrow()
+        assert_same_as_sql(reported, read_sql(load.__name__), later.folder)
+        if dataset == "patients":
+            assert bag(graph.links(Link.PATIENT_CITY).where("src = 'X'")) == bag([("X", "A"), ("X", "B")])
+
+    loads = [load_patients, load_organizations, load_providers, load_payers, load_encounters, load_claims]
+    run_together(spark, check, loads)
+
+
 def test_a_rerun_does_not_even_change_load_times(spark, messy_dir, tmp_path):
     def load() -> list:
         graph, _ = load_file(spark, "procedures", messy_dir, "clinical_records.parquet", str(tmp_path))
@@ -161,28 +197,28 @@ def test_a_run_that_crashed_among_its_links_is_finished_by_a_restart(
     config = LoadConfig(messy_dir, str(tmp_path), datasets=["payers", "encounters"])
     real_put, written = KeyedTable.put, []
 
-    def crashing_put(table: KeyedTable, rows) -> None:
+    def crashing_put(table: KeyedTable, rows, **options) -> None:
         if table.path.endswith(Link.BILLED_TO.folder):
             raise OSError("storage went away")
-        real_put(table, rows)
+        real_put(table, rows, **options)
 
-    def recording_put(table: KeyedTable, rows) -> None:
+    def recording_put(table: KeyedTable, rows, **options) -> None:
         written.append(Path(table.path).relative_to(tmp_path))
-        real_put(table, rows)
+        real_put(table, rows, **options)
 
     monkeypatch.setattr(KeyedTable, "put", crashing_put)
     with pytest.raises(OSError, match="storage went away"):
         Pipeline(spark, config).run()
 
     restarted = Pipeline(spark, config)
-    assert restarted.is_finished("payers")
+    assert restarted.is_finished("payers", "nodes")
     assert restarted.is_finished("encounters", "nodes")
     assert not restarted.is_finished("encounters")
 
     monkeypatch.setattr(KeyedTable, "put", recording_put)
     restarted.run()
     assert restarted.is_finished("encounters")
-    assert all(path.parts[0] == "links" and "Encounter" in path.name for path in written)
+    assert written == [Path(Link.BILLED_TO.folder)]
     for link in (Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS):
         assert bag(restarted.graph.links(link)) == bag(messy_graph.links(link))
 
