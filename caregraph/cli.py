@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caregraph.catalog.inventory import all_links, all_nodes, count_links, count_nodes
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import DELIVERED_FILES
+from caregraph.graph.bulk_files import export_graph
+from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import Graph, StoredGraph, WithoutFillerCodes
 from caregraph.history.encounters import records_of_encounter
 from caregraph.history.patients import records_of_patient
@@ -18,11 +20,10 @@ from caregraph.loading.loader import load_file
 from caregraph.loading.pipeline import LoadConfig, Pipeline
 from caregraph.plans import PLANS
 from caregraph.portal.access import PatientGraph
-from caregraph.portal.claims import claim_records
-from caregraph.portal.encounters import latest_encounters, patient_encounter_list
 from caregraph.portal.graph_view import graph_view
 from caregraph.portal.login import find_patients
-from caregraph.portal.summaries import summary_for
+from caregraph.portal.retrieval import records_for_question
+from caregraph.portal.serving import PatientPortal
 from caregraph.session import build_session
 from caregraph.sources.export import Export
 from caregraph.sources.tables import publish
@@ -49,6 +50,9 @@ _OPTIONS = {
     "graph": "folder of the graph",
     "file": "name of the file in the source folder, if it is not named after the dataset",
     "patient": "patient id, in any case",
+    "patients": "text file with one patient id per line",
+    "target": "folder to write to",
+    "question": "text of the question",
     "encounter": "encounter id, in any case",
     "claim": "show only the transactions of this claim",
     "first": "first name",
@@ -101,6 +105,16 @@ def _compact(spark: SparkSession, args: Namespace) -> Results:
     return {}
 
 
+def _export(spark: SparkSession, args: Namespace) -> Results:
+    """Export a graph as CSV files for bulk import."""
+    return {"nodes": export_graph(spark, args.graph, args.target)}
+
+
+def _remove_patients(spark: SparkSession, args: Namespace) -> Results:
+    """Write a graph anew, without some patients and their records."""
+    return {"removed": remove_patients(spark, args.graph, spark.read.text(args.patients), args.target)}
+
+
 def _view(spark: SparkSession, args: Namespace) -> Results:
     """Show encounters with everything around them in the graph."""
     return {"view": graph_view(StoredGraph(spark, args.graph), args.patient)}
@@ -112,17 +126,29 @@ def _find_patient(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _portal(spark: SparkSession, args: Namespace) -> Results:
-    """Show a patient's latest encounters, all encounters and claims."""
+    """Show a patient's latest encounters, starter questions, all encounters and claims."""
+    portal = PatientPortal(StoredGraph(spark, args.graph), args.patient)
     return {
-        "latest_encounters": latest_encounters(spark, args.source, args.patient).orderBy("recency"),
-        "encounters": patient_encounter_list(spark, args.source, args.patient).orderBy("seq"),
-        "claims": claim_records(Export(spark, args.source), args.patient),
+        "latest_encounters": portal.latest_encounters(),
+        "starter_questions": portal.starter_questions(),
+        "encounters": portal.encounters(),
+        "claims": portal.claims(),
     }
 
 
 def _summary(spark: SparkSession, args: Namespace) -> Results:
     """Summarize one encounter, if it is the patient's own."""
-    return {"summary": summary_for(Export(spark, args.source), args.patient, args.encounter)}
+    return {"summary": PatientPortal(StoredGraph(spark, args.graph), args.patient).summary(args.encounter)}
+
+
+def _context(spark: SparkSession, args: Namespace) -> Results:
+    """Word a patient's records as the documents that the chat answers from."""
+    return {"context": PatientPortal(StoredGraph(spark, args.graph), args.patient).context()}
+
+
+def _ask(spark: SparkSession, args: Namespace) -> Results:
+    """Fetch a patient's records of the conditions and drugs that a question names."""
+    return {"records": records_for_question(Export(spark, args.source), args.patient, args.question)}
 
 
 def _patient_history(spark: SparkSession, args: Namespace) -> Results:
@@ -188,10 +214,14 @@ def build_parser() -> ArgumentParser:
         "--no-filler-codes", action="store_true", help="leave out the codes that stand for a missing one"
     )
     add("compact", _compact, ["graph"])
+    add("export", _export, ["graph", "target"])
+    add("remove-patients", _remove_patients, ["graph", "patients", "target"])
     add("view", _view, ["graph"], ["patient"])
     add("find-patient", _find_patient, ["source", "first", "last"])
-    add("portal", _portal, ["source", "patient"])
-    add("summary", _summary, ["source", "patient", "encounter"])
+    add("portal", _portal, ["graph", "patient"])
+    add("summary", _summary, ["graph", "patient", "encounter"])
+    add("context", _context, ["graph", "patient"])
+    add("ask", _ask, ["source", "patient", "question"])
     add("patient-history", _patient_history, ["source", "patient"])
     add("encounter-history", _encounter_history, ["source", "encounter"], ["claim"])
     add("land-deliveries", _land_deliveries, ["inbox", "tables"])

@@ -9,6 +9,7 @@ from caregraph.billing import costs, coverage, transfers
 from caregraph.catalog import dictionaries, inventory, places
 from caregraph.clinical import conditions, measurements, medications, reach, stays, timeline
 from caregraph.deliveries import graph_updates, upserts, validation
+from caregraph.graph import bulk_files, removal
 from caregraph.history import encounters as encounter_histories
 from caregraph.history import file_coverage
 from caregraph.history import patients as patient_histories
@@ -16,7 +17,20 @@ from caregraph.loading import clinical, parties, pipeline, visits
 from caregraph.models import costs as cost_model
 from caregraph.models import intent, next_conditions, readmission, segments
 from caregraph.networks import referrals
-from caregraph.portal import access, chat, claims, context, encounters, graph_view, login, summaries, welcome
+from caregraph.portal import (
+    access,
+    chat,
+    claims,
+    context,
+    encounters,
+    graph_view,
+    login,
+    nearby,
+    retrieval,
+    serving,
+    summaries,
+    welcome,
+)
 from caregraph.quality import hubs, identity, losses, profile, references
 
 type Job = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +58,8 @@ JOBS: dict[str, Job] = {
         visits.load_claim_transactions,
         pipeline.load_full_graph,
         pipeline.resume_stopped_load,
+        bulk_files.export_graph_files,
+        removal.remove_closed_accounts,
         inventory.node_inventory,
         inventory.relationship_inventory,
         dictionaries.snomed_dictionary,
@@ -67,6 +83,9 @@ JOBS: dict[str, Job] = {
         chat.route_chat_messages,
         chat.authorize_summary_requests,
         chat.follow_up_questions,
+        retrieval.retrieve_question_records,
+        serving.serve_portal_from_graph,
+        nearby.nearest_organizations,
         validation.validate_deliveries,
         validation.infer_csv_schema,
         upserts.upsert_encounter_nodes,

@@ -1,6 +1,9 @@
 import pytest
 
 from caregraph.cli import main
+from caregraph.graph.model import Link
+from caregraph.loading.loader import Load
+from caregraph.sources.export import Export
 from caregraph.sources.tables import read_published
 from tests.exports import utc, write_table
 from tests.helpers import rows_of
@@ -36,7 +39,7 @@ def test_a_configured_load_writes_its_report(spark, source, tmp_path):
     ("arguments", "printed"),
     [
         ("find-patient --first ann --last LEE", "patients: 1 rows"),
-        ("summary --patient someone-else --encounter e", "summary: 0 rows"),
+        ("ask --patient p --question why", "records: 0 rows"),
         ("load supplies --graph {folder}", "supplies: 0 rows"),
         ("run encounter_summary --tables {folder}", "encounter_summary: 1 rows"),
     ],
@@ -47,6 +50,13 @@ def test_commands_print_their_results(spark, source, tmp_path, capsys, arguments
     assert any(tmp_path.iterdir()) == ("{folder}" in arguments)
 
 
+def test_a_summary_is_served_from_the_graph_to_its_own_patient(spark, source, capsys):
+    graph = Load.of_tables(Export(spark, source), [Link.HAD_ENCOUNTER]).write()
+    for patient, printed in {"P": "summary: 1 rows", "someone-else": "summary: 0 rows"}.items():
+        main(["summary", "--graph", graph.folder, "--patient", patient, "--encounter", "e"])
+        assert printed in capsys.readouterr().out
+
+
 def test_a_stream_works_off_its_inbox(spark, tmp_path, capsys):
     write_table(tmp_path / "encounters" / "first.parquet", "encounters", [ENCOUNTER])
     main(["stream", "latest_encounters", "--inbox", str(tmp_path), "--tables", f"{tmp_path}/tables"])
