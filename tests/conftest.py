@@ -35,8 +35,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample exports."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    """The folder that holds the sample exports. Tests that need it are skipped if none is named."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -16,13 +17,16 @@ STATED_JOBS = [name for name in JOBS if name in sql_files()]
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, started a few at a time: on small data a job mostly waits."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {export: request.getfixturevalue(export) for export in {case["export"] for case in selected}}
+    folders = {}
+    for export in {case["export"] for case in selected}:
+        with suppress(pytest.skip.Exception):
+            folders[export] = request.getfixturevalue(export)
     pool = ThreadPoolExecutor(5)
 
     def start(job: str, export: str) -> Future:
         return pool.submit(lambda: JOBS[job](spark, folders[export]).toArrow())
 
-    yield {(case["job"], case["export"]): start(**case) for case in selected}
+    yield {(case["job"], case["export"]): start(**case) for case in selected if case["export"] in folders}
     pool.shutdown(cancel_futures=True)
 
 
@@ -37,7 +41,8 @@ def cases() -> Iterator:
 
 @pytest.mark.parametrize(("job", "export"), list(cases()))
 def test_job_gives_what_its_sql_states(request, results, job, export):
-    assert_same_as_sql(results[job, export].result(), read_sql(job), request.getfixturevalue(export))
+    folder = request.getfixturevalue(export)
+    assert_same_as_sql(results[job, export].result(), read_sql(job), folder)
 
 
 @pytest.mark.slow
