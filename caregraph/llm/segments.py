@@ -19,7 +19,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Each slice is compared with the whole memo once, so slices are larger here than for other work.
-TOKENIZING_SLICE_BYTES = 6 * 2**20
+TOKENIZING_SLICE_BYTES = 8 * 2**20
 MEMO_BYTES = 48 * 2**20
 _SEGMENTS_PER_CALL = 2**13
 
@@ -29,7 +29,8 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 _SPACE = _byte_set(string.whitespace.encode())
-_SPACE_OR_STOP = _SPACE | _byte_set(b",.;:!?")
+# Brackets, bars and underscores are left out, because added tokens are written with them.
+_SPACE_OR_MARK = _SPACE | _byte_set(b'!"#$%&()*+,-./:;=?@')
 _LETTER = _byte_set(string.ascii_letters.encode())
 _VISIBLE = _byte_set(range(0x21, 0x7F))
 # The first bytes of U+00C0 to U+07FF, none of which is white space.
@@ -37,13 +38,18 @@ _VISIBLE_PAIR = _byte_set(range(0xC3, 0xE0))
 
 
 def cut_segments(texts: pa.StringArray) -> pa.ListArray:
-    """Cut texts where white space follows a visible character, and where a stop or comma follows a letter."""
+    """Cut texts where white space follows a visible character, and where a punctuation mark follows a letter.
+
+    A single line feed between visible characters is also cut from what follows it.
+    """
     content, offsets = raw_bytes(texts)
-    places = np.flatnonzero(_SPACE_OR_STOP[content])
+    places = np.flatnonzero(_SPACE_OR_MARK[content])
     last, second_last = content.take(places - 1, mode="clip"), content.take(places - 2, mode="clip")
-    is_safe = np.where(_SPACE[content[places]], _VISIBLE[last] | _VISIBLE_PAIR[second_last], _LETTER[last])
+    places = places[np.where(_SPACE[content[places]], _VISIBLE[last] | _VISIBLE_PAIR[second_last], _LETTER[last])]
+    line_starts = places[content[places] == ord("\n")] + 1
+    line_starts = line_starts[(_VISIBLE | _VISIBLE_PAIR)[content.take(line_starts, mode="clip")]]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[places[is_safe]] = is_cut[offsets] = True
+    is_cut[places] = is_cut[line_starts] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_lists(np.searchsorted(cuts, offsets), from_raw_bytes(content, cuts, pa.string()))
 

@@ -3,9 +3,10 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,10 @@ from tokenizers import Tokenizer
 
 from caregraph.llm.batches import arrow_column, share, text_column
 from caregraph.llm.segments import TOKENIZING_SLICE_BYTES, WORD_LEVEL_PATTERN, SegmentMemo, cut_segments
-from caregraph.llm.words import Words, as_lists, from_raw_bytes, list_offsets, running_offsets
+from caregraph.llm.words import Words, as_lists, from_raw_bytes, list_offsets
 
 # Stands for any added token among pre-tokens. A real pre-token is never empty.
 _ADDED_TOKEN = ""
-_SEGMENTS_PER_SEQUENCE = 256
 
 # Steps of a tokenizer file that treat both sides of a cut between segments independently.
 _LOCAL_NORMALIZERS = (
@@ -67,7 +67,8 @@ class BatchTokenizer:
     def __init__(self, definition: str):
         self._definition = definition
         settings = json.loads(definition)
-        self._added = [token["content"] for token in settings["added_tokens"]]
+        longest_first = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
+        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._has_plain_added_tokens = _has_plain_added_tokens(settings)
         self._may_cut = _may_cut(settings)
 
@@ -115,26 +116,53 @@ class BatchTokenizer:
         return SegmentMemo(self._split_segments, pa.string(), self._may_cut)
 
     def _encode_segments(self, segments: list[str]) -> pa.ListArray:
-        """The library handles each item of a pre-tokenized sequence like a text of its own, at less cost."""
-        ids, sizes = [], []
-        for sequence in batched(segments, _SEGMENTS_PER_SEQUENCE):
-            encoded = self._library.encode(sequence, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.fromiter(encoded.ids, np.int32))
-            sizes.append(np.bincount(np.fromiter(encoded.word_ids, np.int32), minlength=len(sequence)))
-        return as_lists(running_offsets(np.concatenate(sizes)), np.concatenate(ids))
+        library, tokenize = self._library, self._library.model.tokenize
+
+        def ids(segment: str) -> list[int]:
+            if word := self._as_word(segment):
+                return [piece.id for piece in tokenize(word)]
+            return library.encode(segment, add_special_tokens=False).ids
+
+        return pa.array(map(ids, segments), pa.list_(pa.int32()))
 
     def _split_segments(self, segments: list[str]) -> pa.ListArray:
-        added = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
+        found = ([word] if (word := self._as_word(segment)) else self._split(segment) for segment in segments)
+        return pa.array(found, pa.list_(pa.string()))
+
+    def _split(self, text: str) -> list[str]:
         normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        parts = self._added.split(text)
+        found = [_ADDED_TOKEN] * (len(parts) - 1)
+        for part in filter(None, map(normalizer.normalize_str, parts) if normalizer else parts):
+            found += [pretoken for pretoken, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
+        return found
+
+    def _as_word(self, segment: str) -> str | None:
+        """The one pre-token of a segment of letters. Splitting it would cost the library more than its pieces do."""
+        if self._may_cut and segment.removeprefix(" ").isalpha() and is_normalized("NFC", segment):
+            word = segment.translate(self._spellings)
+            if _Spellings.IRREGULAR not in word and not self._added.search(segment):
+                return word
+        return None
+
+    @cached_property
+    def _spellings(self) -> "_Spellings":
+        return _Spellings(self._split)
+
+
+class _Spellings(dict[int, str]):
+    """How each letter, and a leading space, is written in a pre-token. The library is asked once for each."""
+
+    IRREGULAR = "\n"
 
-        def split(segment: str) -> list[str]:
-            parts = added.split(segment)
-            found = [_ADDED_TOKEN] * (len(parts) - 1)
-            for part in filter(None, map(normalizer.normalize_str, parts) if normalizer else parts):
-                found += [pretoken for pretoken, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
-            return found
+    def __init__(self, split: Callable[[str], list[str]]):
+        self._split = split
 
-        return pa.array(map(split, segments), pa.list_(pa.string()))
+    def __missing__(self, code: int) -> str:
+        before = "" if chr(code) == " " else "a"
+        first, *others = self._split(f"{before}{chr(code)}a")
+        self[code] = self.IRREGULAR if others or first == _ADDED_TOKEN else first[len(before) : -1]
+        return self[code]
 
 
 def _has_plain_added_tokens(settings: dict) -> bool:
