@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 
 from caregraph.llm.words import raw_bytes
 
+BATCH_BYTES = 7 * 2**20
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 2**14
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IMPORT_ROOT = str(Path(__file__).parents[2])
 
 
-def make_importable() -> None:
-    """Let Python workers look for this package where this process found it, as well as in the usual places."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Make the session ready to run functions of this package.
+
+    Workers also look for the package where this process found it. Unless the session has a limit of its
+    own, Arrow batches are kept small: by default they would hold thousands of documents and all their ids.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
@@ -50,7 +59,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_
 
 def arrow_column(compute: Callable[..., pa.Array], kind: str, *columns: Column | str) -> Column:
     """A column of type ``kind`` that ``compute`` derives from one Arrow array per given column."""
-    make_importable()
+    prepare_workers()
 
     def over_batch(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
@@ -77,7 +86,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    make_importable()
+    prepare_workers()
     return rows.mapInArrow(compute, schema)
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.llm.batches import make_importable
+from caregraph.llm.batches import prepare_workers
 from caregraph.operators.joins import spread
 from caregraph.operators.ranking import top_k
 from caregraph.workspace import materialize
@@ -65,7 +65,7 @@ def top_k_search(
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("vec_id"), k + skip_own_id)
 
-    make_importable()
+    prepare_workers()
     blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
     shards = _dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
     found = blocks.cogroup(shards).applyInArrow(search_shard, "query_id long, vec_id long, score long")
