@@ -49,17 +49,19 @@ class ByteBpe:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = BYTE_LEVEL_PATTERN):
-        self._codec = share(_Codec(sentencepiece_model(ranks), pattern))
+        # Shared separately, so that a worker which only decodes does not hold on to the encoder's memo.
+        codec = _Codec(sentencepiece_model(ranks), pattern)
+        self._encoder, self._decoder = share(codec), share(codec)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, however long; none for an empty or null one."""
-        codec = self._codec
-        return text_column(lambda texts: codec.value.encode(texts), "array<int>", text, TOKENIZING_SLICE_BYTES)
+        encoder = self._encoder
+        return text_column(lambda texts: encoder.value.encode(texts), "array<int>", text, TOKENIZING_SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for, which need not be UTF-8. Nulls and unknown ids stand for no bytes."""
-        codec = self._codec
-        return arrow_column(lambda lists: codec.value.decode(lists), "binary", ids)
+        decoder = self._decoder
+        return arrow_column(lambda lists: decoder.value.decode(lists), "binary", ids)
 
 
 def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
