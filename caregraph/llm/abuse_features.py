@@ -31,13 +31,14 @@ SECOND_PERSON = (
 )
 
 MAX_TERMS = 50_000
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # The least weights of the learned lexicons: from terms that hint at abuse to those that all but prove it.
 TIERS = {"weak": 0.3, "fair": 0.5, "strong": 0.75}
 
 FEATURES = (
     *(f"{lexicon}_{measure}" for lexicon in ("insult", *TIERS) for measure in ("density", "variety")),
+    "evidence",
     "top_weight",
     "second_person_rate",
     "second_person_proximity",
@@ -48,6 +49,8 @@ FEATURES = (
 )
 
 _MIN_PRECISION = 0.7
+_MAX_VOTES = 3
+_INSULT_WEIGHT = 0.8
 _EDGE_MARKS = string.punctuation + "«»“”„‘’…¡¿"
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi", "*._-'’")
 _STRETCHED = "|".join(3 * letter for letter in string.ascii_lowercase)
@@ -71,17 +74,19 @@ class Lexicon:
 def learn_term_weights(sample: DataFrame, n_folds: int, max_terms: int = MAX_TERMS) -> list[dict[str, float]]:
     """Weights from all of the sample (``text``, ``label``, ``fold``) but each fold in turn, and last from all.
 
-    A term's weight is a lower confidence bound on the share of toxic texts among those that hold it. The
-    ``max_terms`` heaviest are returned.
+    A term's weight is a lower confidence bound on the share of toxic texts among those that hold it. A
+    text counts up to three times for a stem, if it has it in as many different words. The ``max_terms``
+    heaviest terms are returned.
     """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch["fold"].to_numpy() + n_folds * as_numpy(batch["label"])
             for texts in slices(batch["text"]):
-                held = _terms_by_text(texts)
+                held, n_words = _terms_by_text(texts)
                 cells = held.codes.astype(np.int64) * 2 * n_folds + groups[held.owners]
-                counts = np.bincount(cells, minlength=len(held.vocabulary) * 2 * n_folds).reshape(-1, 2 * n_folds)
+                votes = np.bincount(cells, np.minimum(n_words, _MAX_VOTES), len(held.vocabulary) * 2 * n_folds)
+                counts = votes.astype(np.int64).reshape(-1, 2 * n_folds)
                 yield pa.record_batch([held.vocabulary, *counts.T], names=["term", *clean, *toxic])
                 groups = groups[len(texts) :]
 
@@ -95,6 +100,7 @@ def learn_term_weights(sample: DataFrame, n_folds: int, max_terms: int = MAX_TER
     schema = ", ".join(["term string", *(f"{name} long" for name in clean + toxic)])
     heaviest = (
         map_batches(sample, count_texts, schema)
+        .where(F.col("term") != "")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in clean + toxic))
         .where(sum(map(F.col, toxic)) > 1)
@@ -118,23 +124,25 @@ def _plain_forms(words: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray
 
 
 def _terms(forms: pa.StringArray) -> list[pa.StringArray]:
-    """The forms themselves, and for each stem length their stems. A form that is too short stands for itself."""
+    """The forms themselves, and for each stem length their stems. That of a form that is too short is empty."""
     sizes = pc.utf8_length(forms)
 
     def stems(length: int) -> pa.StringArray:
         cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, length), "*", "")
-        return pc.if_else(pc.greater(sizes, length), cut, forms)
+        return pc.if_else(pc.greater(sizes, length), cut, "")
 
     return [forms, *map(stems, STEM_LENGTHS)]
 
 
-def _terms_by_text(texts: pa.StringArray) -> Words:
-    """The distinct terms of each text."""
-    words, _ = Words.of(split_words(texts)).frequencies()
-    variants = _terms(_plain_forms(words.vocabulary)[0])
-    coded = pa.concat_arrays(variants).dictionary_encode()
-    codes = coded.indices.to_numpy().reshape(len(variants), -1).T[words.codes].ravel()
-    return Words(coded.dictionary, codes, len(variants) * words.offsets).frequencies()[0]
+def _terms_by_text(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
+    """The distinct terms of each text, and in how many different words of the text each occurs."""
+    words = Words.of(split_words(texts))
+    coded_forms = _plain_forms(words.vocabulary)[0].dictionary_encode()
+    forms, _ = Words(coded_forms.dictionary, coded_forms.indices.to_numpy()[words.codes], words.offsets).frequencies()
+    variants = _terms(forms.vocabulary)
+    terms = pa.concat_arrays(variants).dictionary_encode()
+    codes = terms.indices.to_numpy().reshape(len(variants), -1).T[forms.codes].ravel()
+    return Words(terms.dictionary, codes, len(variants) * forms.offsets).frequencies()
 
 
 def _features(texts: pa.StringArray, terms: pa.StringArray, weights: pa.Array, insults: pa.StringArray) -> pa.ListArray:
@@ -145,17 +153,21 @@ def _features(texts: pa.StringArray, terms: pa.StringArray, weights: pa.Array, i
     weight = by_variant.reshape(len(variants), -1).max(axis=0)
     is_insult = as_numpy(pc.is_in(forms, value_set=insults))
     is_second_person = as_numpy(pc.is_in(forms, value_set=pa.array(SECOND_PERSON)))
+    strength = np.maximum(weight, _INSULT_WEIGHT * is_insult)
 
-    places = np.flatnonzero((is_insult | (weight > 0))[words.codes])
-    hits = Words(words.vocabulary, words.codes[places], np.searchsorted(places, words.offsets))
+    # All spellings of a listed word go by the code of the first.
+    listed, first_spelling = np.flatnonzero(strength), np.zeros(len(forms), np.int32)
+    first_spelling[listed] = listed[pc.index_in(forms.take(listed), value_set=forms.take(listed)).to_numpy()]
+    places = np.flatnonzero(strength[words.codes])
+    hits = Words(forms, first_spelling[words.codes[places]], np.searchsorted(places, words.offsets))
     distinct_hits, _ = hits.frequencies()
     n_words = np.maximum(words.sizes, 1)
     features = {
+        # Chance hits add up with the root of a text's length, and weak terms should count for little.
+        "evidence": distinct_hits.total(strength**3) / np.sqrt(n_words),
         "top_weight": _greatest(hits, weight[hits.codes]),
         "second_person_rate": words.total(is_second_person) / n_words,
-        "second_person_proximity": _greatest(
-            hits, np.maximum(weight, is_insult)[hits.codes] / _distances(words, places, is_second_person)
-        ),
+        "second_person_proximity": _greatest(hits, strength[hits.codes] / _distances(words, places, is_second_person)),
         "capitals_rate": words.total(pc.utf8_is_upper(words.vocabulary)) / n_words,
         "punctuation_rate": sum(words.total(pc.count_substring(words.vocabulary, mark)) for mark in "!?") / n_words,
         "obfuscation_rate": words.total(is_disguised) / n_words,

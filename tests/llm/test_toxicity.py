@@ -41,14 +41,15 @@ def model(spark):
 
 
 def test_features_of_known_texts(spark):
-    texts = ["You are a ST00PID, 1diot idiooot!?", "Zorgish zorg", "you", None, " "]
+    texts = ["You are a L0SER, 1diot idiooot!?", "Zorgish zorg", "you", None, " "]
     abusive, learned, addressed, *empty = features_of(spark, Lexicon({"zorg*": 0.6}), texts)
     assert abusive == pytest.approx(
         {
-            "insult_density": 2 / 6,
+            "insult_density": 3 / 6,
+            "evidence": 2 * 0.8**3 / 6**0.5,
             "insult_variety": 2,
             "second_person_rate": 1 / 6,
-            "second_person_proximity": 1 / 4,
+            "second_person_proximity": 0.8 / 3,
             "capitals_rate": 1 / 6,
             "punctuation_rate": 2 / 6,
             "obfuscation_rate": 3 / 6,
@@ -56,7 +57,8 @@ def test_features_of_known_texts(spark):
         }
     )
     in_tiers = {"weak_density": 0.5, "weak_variety": 1, "fair_density": 0.5, "fair_variety": 1}
-    assert learned == pytest.approx({**in_tiers, "top_weight": 0.6, "log_words": math.log(2)})
+    weighted = {"evidence": 0.6**3 / 2**0.5, "top_weight": 0.6}
+    assert learned == pytest.approx({**in_tiers, **weighted, "log_words": math.log(2)})
     assert addressed == {"second_person_rate": 1}
     assert empty == [{}, {}]
 
