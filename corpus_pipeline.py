@@ -3,6 +3,9 @@
 Toxic and poor documents are dropped, one document of each group of near-duplicates is kept, and the rest
 is packed. Each stage takes the session, the documents that the stage before it kept, and the corpus
 folder, whose labelled documents the two filters learn from.
+
+Stages read only ``doc_id`` and ``text``. The first three pass all columns on unchanged, whatever their names
+and nulls. Texts are read whole however long they are, a null one counts as empty, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +16,22 @@ from caregraph.workspace import materialize
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose toxicity is below the threshold."""
+    """The documents whose toxicity is below 0.7. Every row is judged by its text alone, repeated or not."""
     return corpus_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def without_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base limits and all learned quality rules."""
+    """The documents that pass the base limits, which empty ones do not, and all learned rules. Repeats stay."""
     return corpus_quality_filter(spark, sf_dir).apply(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each SimHash group."""
+    """One row of each SimHash group: that of the least id, null last, and of equal ids always the same text."""
     return drop_near_duplicates(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, each with its place in a sequence."""
+    """The pieces of every row, each with its place in a sequence. An empty text is one end-of-document id."""
     return pack_documents(docs)
 
 
