@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.llm.tokenizing import token_ids
+from caregraph.llm.tokenizing import id_bytes, token_ids
 from caregraph.operators.ordered import number_rows
 from caregraph.workspace import materialize
 
+_ID_BYTES = 4
 _RUN_COLUMNS = ("run_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -25,17 +26,19 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """Encode each document, append ``end_id``, and cut those over ``capacity`` ids into pieces of that length.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length`` and
-    ``ids``. A null or empty text gives one piece that holds ``end_id``. Every row gives pieces of its own,
-    also if it is repeated or has no id. Other columns are ignored.
+    ``ids``, as the little-endian 32-bit integers that training loaders read. A null or empty text gives one
+    piece that holds ``end_id``. Every row gives pieces of its own, also if it is repeated or has no id.
+    Other columns are ignored.
     """
-    encoded = docs.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids"))
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
+    encoded = docs.select("doc_id", id_bytes(token_ids("text", tokenizer_file, end_id)).alias("ids"))
+    n_ids = F.expr(f"octet_length(ids) div {_ID_BYTES}")
+    starts = F.sequence(F.lit(0), n_ids - 1, F.lit(capacity))
     return encoded.select("*", F.posexplode_outer(starts).alias("piece", "start")).select(
         "doc_id",
         "piece",
-        F.col("start").cast("long"),
-        F.least(F.size("ids") - F.col("start"), F.lit(capacity)).cast("long").alias("length"),
-        F.slice("ids", F.col("start") + 1, capacity).alias("ids"),
+        "start",
+        F.least(n_ids - F.col("start"), F.lit(capacity)).alias("length"),
+        F.substring("ids", (_ID_BYTES * F.col("start") + 1).cast("int"), _ID_BYTES * capacity).alias("ids"),
     )
 
 
@@ -76,12 +79,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
     A sequence holds at most ``capacity`` ids, which bounds every group.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
-    )
+    ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces")
+    sequences = packed.groupBy("sequence_id").agg(ids, in_order)
+    return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:

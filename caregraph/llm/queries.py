@@ -48,7 +48,7 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 word-level tokens. Id 1 ends a document."""
     pieces = document_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1)
-    return pack(pieces.withColumn("ids_crc32", F.crc32(id_bytes("ids"))).drop("ids"), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def bpe_round_trips(spark: SparkSession, corpus_dir: str) -> DataFrame:

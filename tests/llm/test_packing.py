@@ -10,7 +10,7 @@ import pytest
 
 from caregraph.llm.packing import assemble_sequences, document_pieces, pack, plan_bins
 from tests.helpers import bag
-from tests.llm.corpora import documents, frame, odd_documents
+from tests.llm.corpora import documents, frame, little_endian, odd_documents
 
 
 def pieces_of(spark, lengths):
@@ -58,9 +58,9 @@ def test_sequences_hold_every_id_of_odd_documents(spark, word_level_file, librar
     packed = pack(document_pieces(documents(spark, rows), word_level_file, capacity, end_id=1), capacity)
     pieces = packed.toArrow().to_pylist()
     encoded = [(key, [*library_ids(word_level_file, text), 1]) for key, text in rows]
-    assert bag([(row["doc_id"], row["piece"], row["start"], tuple(row["ids"])) for row in pieces]) == bag(
+    assert bag([(row["doc_id"], row["piece"], row["start"], row["ids"]) for row in pieces]) == bag(
         [
-            (key, start // capacity, start, tuple(ids[start : start + capacity]))
+            (key, start // capacity, start, little_endian(ids[start : start + capacity]))
             for key, ids in encoded
             for start in range(0, len(ids), capacity)
         ]
@@ -70,7 +70,7 @@ def test_sequences_hold_every_id_of_odd_documents(spark, word_level_file, librar
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for row in pieces:
         sequence = sequences[row["sequence_id"]]
-        assert sequence.ids[row["offset"] : row["offset"] + row["length"]] == row["ids"]
+        assert sequence.ids[4 * row["offset"] : 4 * (row["offset"] + row["length"])] == row["ids"]
         assert sequence.doc_ids[sequence.offsets.index(row["offset"])] == row["doc_id"]
 
 
