@@ -19,6 +19,7 @@ from caregraph.llm.token_files import write_token_files
 from caregraph.llm.tokenizing import id_bytes, tokenizer_path
 from caregraph.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from caregraph.llm.urls import ALLOW, BLOCK, UrlRules, judge_pages
+from caregraph.operators.reshape import computed_once
 from caregraph.workspace import new_folder
 
 SEQUENCE_TOKENS = 4096
@@ -54,7 +55,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document encoded with the multilingual byte-level vocabulary and decoded again, with digests of both."""
     bpe = ByteBpe(read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
-    encoded = read_table(spark, corpus_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    encoded = computed_once(read_table(spark, corpus_dir, "documents"), "ids", bpe.encode("text"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
