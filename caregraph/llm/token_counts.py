@@ -81,7 +81,7 @@ def _frequent_pretokens(docs: DataFrame, tokenizer: Broadcast[BatchTokenizer], m
         .groupBy("pretoken")
         .agg(F.sum("n_documents").alias("n_documents"))
         .where("n_documents > 1")
-        .orderBy(F.desc("n_documents"))
+        .orderBy(F.desc("n_documents"), "pretoken")
         .limit(max_frequent)
     )
 
