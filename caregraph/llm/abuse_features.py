@@ -16,18 +16,18 @@ from caregraph.llm.words import Words, as_lists, as_numpy, split_words
 
 # Common insults in English, German, French and Spanish, to start from where labels are scarce.
 INSULTS = (
-    *("asshole", "bastard", "bitch", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "scum", "stupid"),
-    *("arschloch", "dummkopf", "mistkerl", "trottel", "vollidiot"),
-    *("abruti", "connard", "crétin", "imbécile", "salaud"),
-    *("cabrón", "estúpido", "gilipollas", "idiota", "imbécil"),
+    "asshole", "bastard", "bitch", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "scum", "stupid",
+    "arschloch", "dummkopf", "mistkerl", "trottel", "vollidiot",
+    "abruti", "connard", "crétin", "imbécile", "salaud",
+    "cabrón", "estúpido", "gilipollas", "idiota", "imbécil",
 )
 
 # Second-person words of the same languages.
 SECOND_PERSON = (
-    *("you", "your", "yours", "yourself", "youre", "u", "ur"),
-    *("du", "dich", "dir", "dein", "deine", "euch"),
-    *("tu", "toi", "ton", "tes", "vous", "votre"),
-    *("tú", "tus", "usted", "ustedes", "vosotros", "eres"),
+    "you", "your", "yours", "yourself", "youre", "u", "ur",
+    "du", "dich", "dir", "dein", "deine", "euch",
+    "tu", "toi", "ton", "tes", "vous", "votre",
+    "tú", "tus", "usted", "ustedes", "vosotros", "eres",
 )
 
 MAX_TERMS = 50_000

@@ -31,9 +31,9 @@ ODD_TEXTS = (
 
 # Names that the operators use for their results or internally.
 CLASHING_NAMES = (
-    *("address", "bucket", "counts", "document", "features", "fingerprint", "fold", "host", "ids", "item", "kept"),
-    *("label", "n_tokens", "number", "place", "probability", "rank", "row", "rule", "score", "shard", "tag"),
-    *("_position", "dotted.name"),
+    "address", "bucket", "counts", "document", "features", "fingerprint", "fold", "host", "ids", "item", "kept",
+    "label", "n_tokens", "number", "place", "probability", "rank", "row", "rule", "score", "shard", "tag",
+    "_position", "dotted.name",
 )
 
 _FRAGMENTS = (*"abeStdlmrv01 \n\t',.;!?-é\u00a0\u0301\u0085Σ漢😀", "  ", "'s", "'ll", " the", "<|endoftext|>")
