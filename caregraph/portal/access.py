@@ -14,24 +14,23 @@ from caregraph.functions.cleaning import MISSING_TEXT
 from caregraph.graph.model import Link, Node, Table
 from caregraph.graph.store import Graph
 from caregraph.graph.surroundings import Surroundings, around
+from caregraph.graph.traversal import neighbourhood
 from caregraph.loading.loader import Load
 from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.reshape import tagged_union, union_all
 from caregraph.sources.export import Export
 from caregraph.workspace import materialize
 
-# Links between an encounter and a node that other encounters may have as well.
-_TO_SHARED_NODES = (
-    Link.WAS_PROVIDER_FOR_ENCOUNTER,
-    Link.WAS_ORGANIZATION_FOR_ENCOUNTER,
-    Link.BILLED_TO,
-    Link.IMPLEMENTED_CAREPLAN,
-    Link.PERFORMED_IMAGING_STUDY,
-)
+_PARTIES = {
+    Node.PROVIDER: Link.WAS_PROVIDER_FOR_ENCOUNTER,
+    Node.ORGANIZATION: Link.WAS_ORGANIZATION_FOR_ENCOUNTER,
+    Node.PAYER: Link.BILLED_TO,
+}
+_TO_RECORDS_WITH_IDS = (Link.IMPLEMENTED_CAREPLAN, Link.PERFORMED_IMAGING_STUDY)
 _TO_CLINICAL_NODES = (Link.PERFORMED_PROCEDURE, Link.USED_DEVICE, Link.PRESCRIBED_MEDICINE, Link.RECORDED_ALLERGY)
-SCOPE_LINKS = (Link.HAD_ENCOUNTER, Link.HAS_CLAIM, Link.HAS_TRANSACTION, Link.HAS_PAYER, *_TO_SHARED_NODES)
-
-_PARTIES = (Node.PROVIDER, Node.ORGANIZATION, Node.PAYER)
+SCOPE_LINKS = (
+    Link.HAD_ENCOUNTER, Link.HAS_CLAIM, Link.HAS_TRANSACTION, Link.HAS_PAYER, *_PARTIES.values(), *_TO_RECORDS_WITH_IDS
+)
 _VISIBLE_LABELS = {
     *(node for link in (*SCOPE_LINKS, *_TO_CLINICAL_NODES, Link.HAS_ENCOUNTER_CLASS) for node in link.ends.values()),
     *(node for node in Node if node.table is Node.CODE),
@@ -48,13 +47,11 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
     def beyond(reached: DataFrame, hops: DataFrame) -> DataFrame:
         return lookup(hops, reached.withColumnRenamed("node_id", "via"), "via").drop("via")
 
-    def away_from_encounter(link: Link) -> tuple[str, DataFrame]:
-        if link.source is Node.ENCOUNTER:
-            return link.target.label, graph.current_links(link, "via", "node_id")
-        return link.source.label, graph.current_links(link, "node_id", "via")
-
     graph = around(graph, patient_id)
-    encounters = graph.current_links(Link.HAD_ENCOUNTER, "patient", "node_id")
+    parties = {node.label: link for node, link in _PARTIES.items()}
+    visits = neighbourhood(graph, Node.ENCOUNTER, patient=Link.HAD_ENCOUNTER, **parties).drop("node")
+    visits = materialize(visits.where("patient IS NOT NULL"), "visits")
+    encounters = visits.selectExpr("patient", "key AS node_id")
     claims = beyond(encounters, graph.current_links(Link.HAS_CLAIM, "via", "node_id"))
     reached = {
         Node.PATIENT.label: graph.nodes(Node.PATIENT).selectExpr("id AS patient", "id AS node_id"),
@@ -63,9 +60,10 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
         Node.CLAIM_TRANSACTION.label: beyond(claims, graph.current_links(Link.HAS_TRANSACTION, "via", "node_id")),
         Node.PAYER.label: graph.links(Link.HAS_PAYER, "patient", "node_id").select("patient", "node_id"),
     }
-    shared = tagged_union(dict(map(away_from_encounter, _TO_SHARED_NODES)), "node_label")
-    shared = beyond(encounters, shared.where(F.col("node_id") != MISSING_TEXT))
-    scope = union_all([tagged_union(reached, "node_label"), shared])
+    named = visits.unpivot("patient", list(parties), "node_label", "node_id").dropna()
+    records = {link.target.label: graph.links(link, "via", "node_id") for link in _TO_RECORDS_WITH_IDS}
+    records = beyond(encounters, tagged_union(records, "node_label").where(F.col("node_id") != MISSING_TEXT))
+    scope = union_all([tagged_union(reached, "node_label"), named, records])
     return scope.select("patient", "node_label", "node_id").distinct()
 
 
