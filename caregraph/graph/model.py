@@ -246,14 +246,14 @@ class Link(Enum):
 
 
 _NAMED_BY_SOURCE = {
-    *(Link.HAS_RACE, Link.HAS_ETHNICITY, Link.PATIENT_GENDER, Link.PATIENT_ADDRESS, Link.PATIENT_CITY),
-    *(Link.PROVIDER_GENDER, Link.PROVIDER_ADDRESS, Link.PROVIDER_CITY, Link.BELONGS_TO, Link.ORGANIZATION_CITY),
-    *(Link.PAYER_ADDRESS, Link.PAYER_CITY, Link.IS_HEADQUARTERED_IN_STATE),
-    *(Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS, Link.HAS_ENCOUNTER_CODE, Link.ENCOUNTER_DIAGNOSIS),
+    Link.HAS_RACE, Link.HAS_ETHNICITY, Link.PATIENT_GENDER, Link.PATIENT_ADDRESS, Link.PATIENT_CITY,
+    Link.PROVIDER_GENDER, Link.PROVIDER_ADDRESS, Link.PROVIDER_CITY, Link.BELONGS_TO, Link.ORGANIZATION_CITY,
+    Link.PAYER_ADDRESS, Link.PAYER_CITY, Link.IS_HEADQUARTERED_IN_STATE,
+    Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS, Link.HAS_ENCOUNTER_CODE, Link.ENCOUNTER_DIAGNOSIS,
 }
 _NAMED_BY_TARGET = {
-    *(Link.HAD_ENCOUNTER, Link.WAS_PROVIDER_FOR_ENCOUNTER, Link.WAS_ORGANIZATION_FOR_ENCOUNTER),
-    *(Link.HAS_CLAIM, Link.HAS_TRANSACTION),
+    Link.HAD_ENCOUNTER, Link.WAS_PROVIDER_FOR_ENCOUNTER, Link.WAS_ORGANIZATION_FOR_ENCOUNTER,
+    Link.HAS_CLAIM, Link.HAS_TRANSACTION,
 }
 
 type Table = Node | Link

@@ -131,7 +131,7 @@ example(
     chat_messages=table("message_id first_name last_name", (1, "ann", "lee"), (2, "Bo", "Li"), (3,), sender="login"),
     gives=[
         (
-            *(1, "P", "Ann Lee", "Encounter E2; on 2025-01-01; at CLINIC\nEncounter E1"),
+            1, "P", "Ann Lee", "Encounter E2; on 2025-01-01; at CLINIC\nEncounter E1",
             f"{_FIRST}\n{asks_for('E2')}\n{_LAST}",
         ),
         (2, "Q", "Bo Li", "", f"{_FIRST}\n{_LAST}"),
