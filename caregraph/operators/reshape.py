@@ -14,9 +14,9 @@ def columns_like(rows: DataFrame, pattern: str) -> list[str]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    first, *others = frames = list(frames)
-    if not others:
-        return first
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
     # Spark analyses the plan anew after each union, which for a balanced tree is far less work than for a chain.
     middle = len(frames) // 2
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
