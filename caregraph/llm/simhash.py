@@ -51,9 +51,11 @@ def drop_near_duplicates(
     It is the one with the least id. Null ids come last, and equal ids are ordered by a hash of the text.
     Of rows that are equal in both id and text, any one stays.
     """
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("row = leader").select("row")
-    distinct = docs.select(_row_key().alias("row"), F.struct(F.col("*")).alias("document")).dropDuplicates(["row"])
-    return distinct.join(leaders.distinct(), "row", "left_semi").select("document.*")
+    leaders = _with_leaders(docs, shingle_words, max_distance).where("row = leader").selectExpr("string(row) AS key")
+
+    # With a plain key, the join can reuse the shuffle that drops the repeats, so texts are only moved once.
+    keyed = docs.select(_row_key().cast("string").alias("key"), F.struct(F.col("*")).alias("document"))
+    return keyed.dropDuplicates(["key"]).join(leaders.distinct(), "key", "left_semi").select("document.*")
 
 
 def _row_key() -> Column:
