@@ -25,6 +25,7 @@ _CHANGE_COLUMNS = {"_version": "int", "_removed": "boolean"}
 # Up to this many wanted keys become a filter of the scan, which then reads about one page for each.
 MAX_PUSHED_KEYS = 1_000
 PAGE_ROWS = 2_000
+_USUAL_PAGE_BYTES = 64 * 2**10
 
 # Parquet compares a longer list with a page's bounds only by the list's least and greatest value.
 _KEYS_PER_LIST = 10
@@ -161,7 +162,7 @@ class KeyedTable:
         live = _live_versions(self.spark, self.path)
         if not live:
             return no_rows(self.spark, self.columns)
-        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS}).where(self._may_match(wanted))
+        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS}).where(self._may_match(wanted, live))
         found = versions.join(wanted.distinct(), wanted.columns, "left_semi")
         return self._latest(found) if len(live) > 1 else found.select(*self.columns)
 
@@ -205,16 +206,18 @@ class KeyedTable:
             changes = self._last_changes(self._scan(updates, {**self.columns, **_CHANGE_COLUMNS}))
             self._write(changes, _next_number(live), "folded", live[-1].tag)
 
-    def _may_match(self, wanted: DataFrame) -> Column:
-        """A filter on the first key that the wanted rows pass. It lets all rows pass unless those are few."""
+    def _may_match(self, wanted: DataFrame, live: Sequence[_Version]) -> Column:
+        """A filter on the first key that the wanted rows pass. With more keys than pages it would skip nothing."""
         column = self.keys[0]
         kind = wanted.schema[column].dataType if column in wanted.columns else None
         if isinstance(kind, StructType):
             column, kind = f"{column}.{kind[0].name}", kind[0].dataType
         if not isinstance(kind, StringType | IntegralType):
             return F.lit(True)
-        rows = wanted.select(column).dropna().take(MAX_PUSHED_KEYS + 1)
-        return _is_among(column, sorted({value for (value,) in rows})) if len(rows) <= MAX_PUSHED_KEYS else F.lit(True)
+        n_pages = sum(files.size(self.spark, version.path) for version in live) // _USUAL_PAGE_BYTES
+        limit = min(max(n_pages, _KEYS_PER_LIST), MAX_PUSHED_KEYS)
+        rows = wanted.select(column).dropna().take(limit + 1)
+        return _is_among(column, sorted({value for (value,) in rows})) if len(rows) <= limit else F.lit(True)
 
     def _last_changes(self, versions: DataFrame) -> DataFrame:
         values = ", ".join(name for name in (*self.columns, *_CHANGE_COLUMNS) if name not in self.keys)
