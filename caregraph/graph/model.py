@@ -5,8 +5,8 @@ is a table with the columns ``src`` and ``dst``, unique on the pair. An end hold
 value, or a struct where the key has several columns.
 
 Links are never replaced, so a corrected encounter is linked to its old patient and to its new one. For
-each type of which a record names just one, its node remembers the other end that it named last. That
-tells the *current* link from the earlier ones.
+each type whose links all come from one record, its node remembers the other ends that it named last. That
+tells the *current* links from the earlier ones.
 """
 
 from collections.abc import Sequence
@@ -226,7 +226,7 @@ class Link(Enum):
 
     @property
     def naming_end(self) -> str | None:
-        """The end whose record names just one other end; ``None`` if a node may have several current links."""
+        """The end whose record names the other ends; ``None`` if links come from many records and all stay valid."""
         return "src" if self in _NAMED_BY_SOURCE else "dst" if self in _NAMED_BY_TARGET else None
 
     @property
@@ -239,21 +239,31 @@ class Link(Enum):
         """The label at :attr:`naming_end`."""
         return self.ends.get(self.naming_end)
 
+    @property
+    def names_several(self) -> bool:
+        """Whether one record of the :attr:`owner` can name more than one end."""
+        return self in (Link.IS_PAYER_FOR, Link.WAS_PROVIDER_FOR, Link.CLAIM_DIAGNOSIS)
+
     @property
     def pointer(self) -> str:
-        """The column in which the :attr:`owner` remembers the end that it named last."""
+        """The column in which the :attr:`owner` remembers what it named last."""
         return f"current_{self.name.lower()}"
 
+    @property
+    def pointer_type(self) -> str:
+        """The type of :attr:`pointer`: that of the named end, or an array of those."""
+        return f"array<{self.key[self.named_end]}>" if self.names_several else self.key[self.named_end]
+
 
 _NAMED_BY_SOURCE = {
     Link.HAS_RACE, Link.HAS_ETHNICITY, Link.PATIENT_GENDER, Link.PATIENT_ADDRESS, Link.PATIENT_CITY,
     Link.PROVIDER_GENDER, Link.PROVIDER_ADDRESS, Link.PROVIDER_CITY, Link.BELONGS_TO, Link.ORGANIZATION_CITY,
     Link.PAYER_ADDRESS, Link.PAYER_CITY, Link.IS_HEADQUARTERED_IN_STATE,
-    Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS, Link.HAS_ENCOUNTER_CODE, Link.ENCOUNTER_DIAGNOSIS,
+    Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS, Link.HAS_ENCOUNTER_CODE, Link.ENCOUNTER_DIAGNOSIS, Link.CLAIM_DIAGNOSIS,
 }
 _NAMED_BY_TARGET = {
     Link.HAD_ENCOUNTER, Link.WAS_PROVIDER_FOR_ENCOUNTER, Link.WAS_ORGANIZATION_FOR_ENCOUNTER,
-    Link.HAS_CLAIM, Link.HAS_TRANSACTION,
+    Link.HAS_CLAIM, Link.IS_PAYER_FOR, Link.WAS_PROVIDER_FOR, Link.HAS_TRANSACTION,
 }
 
 type Table = Node | Link
@@ -266,5 +276,5 @@ FIRST_DELIVERY = "first_delivery"
 
 def record_columns(table: Table) -> dict[str, str]:
     """A table's own columns, followed by those that loads keep beside them."""
-    pointers = {link.pointer: link.key[link.named_end] for link in Link if link.owner is table}
+    pointers = {link.pointer: link.pointer_type for link in Link if link.owner is table}
     return table.columns | pointers | ({FIRST_DELIVERY: "bigint"} if table is Node.ENCOUNTER else {})

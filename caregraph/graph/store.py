@@ -56,7 +56,8 @@ class Graph(ABC):
 
 def keep_current(links: DataFrame, link: Link, owners: DataFrame) -> DataFrame:
     """Those of ``links`` that the records in ``owners`` point to."""
-    named = owners.select(F.col("id").alias(link.naming_end), F.col(link.pointer).alias(link.named_end))
+    end = F.explode(link.pointer) if link.names_several else F.col(link.pointer)
+    named = owners.select(F.col("id").alias(link.naming_end), end.alias(link.named_end))
     return links.join(named, list(link.key), "left_semi")
 
 

@@ -45,7 +45,7 @@ def neighbourhood(graph: Graph, node: Node, **hops: Link) -> DataFrame:
     An end is null if the record names none, or one that it could not be linked to. The links of all hops
     are shuffled together, once.
     """
-    if any(link.owner is not node for link in hops.values()):
+    if any(link.owner is not node or link.names_several for link in hops.values()):
         raise ValueError(f"a {node.label} may have several current links of these types; use expand")
     links = union_all(
         graph.links(link).selectExpr(f"{link.naming_end} AS key", f"{link.named_end} AS {name}")

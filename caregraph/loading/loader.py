@@ -84,10 +84,6 @@ class Load:
         versions = union_all(offered_rows(offer, table.columns) for offer in self._offers(table, graph)).distinct()
         return self._with_both_ends(versions, table, graph) if isinstance(table, Link) else versions
 
-    def offered_keys(self, table: Table, graph: Graph) -> DataFrame:
-        """The key of every node or link that the load offers, repeats included, whether or not it can be made."""
-        return union_all(offered_rows(offer, table.key) for offer in self._offers(table, graph))
-
     def write_nodes(self, graph: StoredGraph, tag: str = "") -> None:
         """Upsert the nodes, and set aside the rows for which a key stays null.
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from caregraph.graph.model import Link, Node
 from caregraph.graph.traversal import neighbourhood
-from caregraph.loading.loader import Load, load_file
+from caregraph.loading.loader import load_file
 from caregraph.loading.records import with_lists
-from caregraph.operators.joins import keep_unknown
 
 _ENCOUNTER_HOPS = {
     "encounterclass": Link.HAS_ENCOUNTER_CLASS,
@@ -38,22 +37,15 @@ def load_claims(
     spark: SparkSession, source_dir: str, file_name: str | None = None, graph_dir: str | None = None
 ) -> DataFrame:
     """Load Claim nodes, linked to encounter, diagnoses, and payers and providers by role. One row per claim."""
-    graph, export = load_file(spark, "claims", source_dir, file_name, graph_dir)
-    load, in_file = Load.of_datasets(export, ["claims"]), export.ids("claims")
-
-    def reported(link: Link) -> DataFrame:
-        """The stored links, without those of the file's claims that the file no longer offers."""
-        stored = graph.links(link)
-        offered = stored.join(load.offered_keys(link, graph), list(link.key), "left_semi")
-        return offered.unionByName(keep_unknown(stored, link.near_end, in_file))
+    graph, _ = load_file(spark, "claims", source_dir, file_name, graph_dir)
 
     def roles(link: Link) -> DataFrame:
-        return reported(link).selectExpr("dst AS key", "src AS place", "concat(src, ':', role) AS item")
+        return graph.current_links(link).selectExpr("dst AS key", "src AS place", "concat(src, ':', role) AS item")
 
-    diagnoses = reported(Link.CLAIM_DIAGNOSIS).selectExpr("src AS key", "CAST(dst AS bigint) AS place", "dst AS item")
+    diagnoses = graph.current_links(Link.CLAIM_DIAGNOSIS)
     return with_lists(
         neighbourhood(graph, Node.CLAIM, encounter=Link.HAS_CLAIM).select("key", "node.*", "encounter"),
-        diagnosis_codes=diagnoses,
+        diagnosis_codes=diagnoses.selectExpr("src AS key", "CAST(dst AS bigint) AS place", "dst AS item"),
         payer_roles=roles(Link.IS_PAYER_FOR),
         provider_roles=roles(Link.WAS_PROVIDER_FOR),
     ).drop("key")

@@ -17,6 +17,12 @@ from caregraph.sources.schemas import DIAGNOSIS_COLUMN
 PAYER_ROLES = {"PRIMARY": "primarypatientinsuranceid", "SECONDARY": "secondarypatientinsuranceid"}
 PROVIDER_ROLES = {"PRIMARY": "providerid", "REFERRING": "referringproviderid", "SUPERVISING": "supervisingproviderid"}
 
+_NAMED_BY_CLAIM = {
+    Link.IS_PAYER_FOR.pointer: f"array({', '.join(PAYER_ROLES.values())})",
+    Link.WAS_PROVIDER_FOR.pointer: f"array({', '.join(PROVIDER_ROLES.values())})",
+    Link.CLAIM_DIAGNOSIS.pointer: "billed_codes",
+}
+
 
 def parse_diagnoses(claims: DataFrame) -> DataFrame:
     """Turn every diagnosis column from text into a code; words and overlong numbers become null."""
@@ -32,6 +38,11 @@ def real_diagnoses(claims: DataFrame, keep: Sequence[Column | str] = ("id",)) ->
     return _diagnoses(claims, keep).where(F.col("code") != MISSING_NUMBER)
 
 
+def _with_billed_codes(claims: DataFrame) -> DataFrame:
+    diagnoses = F.array(*columns_like(claims, DIAGNOSIS_COLUMN))
+    return claims.withColumn("billed_codes", F.array_remove(diagnoses, MISSING_NUMBER))
+
+
 def _clean_claims(rows: DataFrame) -> DataFrame:
     return clean(parse_diagnoses(rows), amounts=["outstanding1", "outstanding2", "outstandingp"])
 
@@ -61,7 +72,7 @@ CLAIMS = LoadPlan(
     _clean_claims,
     main=Node.CLAIM,
     writes=(
-        nodes(Node.CLAIM),
+        nodes(Node.CLAIM, **_NAMED_BY_CLAIM).over(_with_billed_codes),
         codes(Node.SNOMEDCT, "code", NO_DESCRIPTION, overwrites=IF_ABSENT).over(_diagnoses),
         links(Link.HAS_CLAIM, src="appointmentid"),
         *(links(Link.IS_PAYER_FOR, src=column, role=f"'{role}'") for role, column in PAYER_ROLES.items()),

@@ -67,9 +67,10 @@ class LoadPlan:
         return list(dict.fromkeys(write.table for write in self.writes))
 
     def pointers(self, table: Table) -> dict[str, str]:
-        """What the nodes of a table remember of the links that the same rows make."""
-        owned = (write for write in self.writes if isinstance(write.table, Link) and write.table.owner is table)
-        return {write.table.pointer: write.values[write.table.named_end] for write in owned}
+        """The single ends that the nodes of a table remember. Lists of ends are given by the nodes' own write."""
+        made = {write.table: write.values for write in self.writes if isinstance(write.table, Link)}
+        owned = (link for link in made if link.owner is table and not link.names_several)
+        return {link.pointer: made[link][link.named_end] for link in owned}
 
     def foreign_ends(self, link: Link) -> dict[str, Node]:
         """The ends of ``link`` that may not exist. The others are made from the same row as the link."""
