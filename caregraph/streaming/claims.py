@@ -9,6 +9,7 @@ from caregraph.functions.numbers import cents
 from caregraph.functions.text import upper_columns
 from caregraph.operators.joins import lookup
 from caregraph.operators.reshape import tagged_union, union_all
+from caregraph.streaming.copies import first_arrivals
 from caregraph.streaming.job import StreamJob
 from caregraph.workspace import materialized, run_all
 
@@ -86,10 +87,9 @@ class PatientBalances(StreamJob):
             "adjusted_cents": cents("adjustments"),
             "balance_cents": balance_cents(),
         }
+        bookings = transactions.withColumns({"patient": clean_text("patientid"), **amounts})
         return (
-            transactions.withColumns(amounts)
-            .select("id", clean_text("patientid").alias("patient"), "fromdate", *amounts)
-            .dropDuplicates(["id"])
+            first_arrivals(bookings.select("id", "patient", "fromdate", *amounts), "id")
             .groupBy("patient")
             .agg(
                 F.count("*").alias("n_transactions"),

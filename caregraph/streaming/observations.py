@@ -7,6 +7,7 @@ from caregraph.functions.cleaning import clean_text
 from caregraph.functions.numbers import parse_measurement
 from caregraph.functions.text import upper_columns
 from caregraph.functions.times import utc_date
+from caregraph.streaming.copies import first_arrivals
 from caregraph.streaming.job import StreamJob
 
 
@@ -41,9 +42,8 @@ class DailyObservations(StreamJob):
                 "units",
                 parse_measurement(F.col("obs_value")).alias("value"),
             )
-            .dropDuplicates(["digest"])
         )
-        return readings.groupBy(*self.days.keys).agg(
+        return first_arrivals(readings, "digest").groupBy(*self.days.keys).agg(
             F.count("*").alias("n_readings"),
             F.count("value").alias("n_numeric"),
             F.min("value").alias("min_value"),

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from caregraph.sources.tables import KeyedTable
 from caregraph.streaming.chat import ChatVisits
 from caregraph.streaming.claims import ClaimLinking, PatientBalances
+from caregraph.streaming.copies import thin_out_copies
 from caregraph.streaming.encounters import EncounterDeliveries, LatestEncounters
 from caregraph.streaming.job import STATE_SETTINGS, StreamJob, read_arrivals
 from caregraph.streaming.observations import DailyObservations
@@ -133,6 +134,31 @@ def test_a_transaction_is_booked_exactly_once(spark, feed, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(
+    ("kind", "row", "counter"),
+    [
+        (PatientBalances, {"id": "t", "patientid": "p", "fromdate": NOON}, "n_transactions"),
+        (DailyObservations, {"line_no": 1, "code": "1-1", "obs_time": NOON}, "n_readings"),
+    ],
+)
+def test_a_flood_of_copies_does_not_reach_the_task_that_remembers_the_row(spark, tmp_path, kind, row, counter):
+    [dataset] = kind.inputs
+    write_table(tmp_path / dataset / "flood.parquet", dataset, [row] * 25_000)
+    job = kind(spark, f"{tmp_path}/job")
+    query = job.start(read_arrivals(spark, f"{tmp_path}/{dataset}", dataset), partitions=2)
+    query.awaitTermination()
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    [shuffled_copies] = [op.customMetrics["numDroppedDuplicateRows"] for op in operators if op.operatorName == "dedupe"]
+    assert shuffled_copies < 10
+    assert rows_of(job.result().select(counter)) == [(1,)]
+
+
+def test_thinning_out_keeps_the_first_row_of_every_key(spark):
+    rows = frame(spark, "id, sent timestamp", [("b", at(1)), (None, at(2)), ("b", at(3)), ("a", None), (None, at(4))])
+    thinned = thin_out_copies(rows.coalesce(1), "id")
+    assert bag(thinned) == bag([("b", at(1)), (None, at(2)), ("a", None)])
+
+
 def test_a_late_question_joins_two_visits(feed):
     def questions(*seconds: int) -> list[dict]:
         return [{"message_id": second, "sender": "user", "patient": "p", "sent_at": at(second)} for second in seconds]
