@@ -24,7 +24,8 @@ from caregraph.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 
 # Comments and scripts are matched too, so that the tags within them are passed over.
-_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*))"
+_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:base|link|meta)\s[^>]*))"
+_BASE_TAG = r"""(?is)^base.*[\s"']href\s*="""
 _REFRESH_TARGET = r"""(?is)^\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
 
 
@@ -51,11 +52,11 @@ def url_address(url: Column | str) -> Column:
 
 
 class UrlRules:
-    """A table of ``host``, ``path`` and ``verdict`` (allow or block), of any size.
+    """A table of ``host``, ``path`` and ``verdict`` (allow or block), for any number of hosts.
 
     A rule fits its host and all subdomains, if the URL's path starts with its own. The longest fitting rule
     wins, and of equally long ones an allow rule. A rule without a path fits all paths, and one without a
-    host or with another verdict is ignored.
+    host or with another verdict is ignored. The rules of any one host must fit in a row.
     """
 
     def __init__(self, rules: DataFrame):
@@ -95,21 +96,22 @@ class UrlRules:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url`` and absolute ``target`` for each canonical link and each refresh redirect in a page's ``html``."""
+    """``url`` and absolute ``target`` for each canonical link and each refresh redirect in a page's ``html``.
 
-    def attribute(name: str) -> Column:
-        value = F.regexp_extract("tag", rf"""(?is)[\s"']{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
-        return F.regexp_replace(value, r"""^["']""", "")
-
-    is_canonical = F.col("tag").rlike("(?i)^link") & attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
-    is_refresh = F.col("tag").rlike("(?i)^meta") & (F.lower(attribute("http-equiv")) == "refresh")
-    reference = F.when(is_canonical, attribute("href"))
-    reference = reference.when(is_refresh, F.regexp_extract(attribute("content"), _REFRESH_TARGET, 1))
+    As in a browser, a relative link starts from the page's first ``<base href>``, or else from its URL.
+    """
+    tag = F.col("tag")
+    is_canonical = tag.rlike("(?i)^link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    is_refresh = tag.rlike("(?i)^meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+    reference = F.when(is_canonical, _attribute(tag, "href"))
+    reference = reference.when(is_refresh, F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1))
+    base = _attribute(F.get(F.filter("tags", lambda other: other.rlike(_BASE_TAG)), 0), "href")
 
-    tags = F.array_remove(F.regexp_extract_all("html", F.lit(_TAG), 1), "")
-    found = pages.select("url", F.explode(tags).alias("tag")).select("url", reference.alias("reference"))
-    target = arrow_column(_resolve, "string", whole_text("url"), "reference")
-    return found.where(F.col("reference") != "").select("url", target.alias("target"))
+    tagged = pages.select("url", F.array_remove(F.regexp_extract_all("html", F.lit(_TAG), 1), "").alias("tags"))
+    tags = tagged.select("url", base.alias("base"), "tags").select("url", "base", F.explode("tags").alias("tag"))
+    found = tags.select("url", "base", reference.alias("reference")).where(F.col("reference") != "")
+    target = arrow_column(_resolve, "string", *map(whole_text, ["url", "base", "reference"]))
+    return found.select("url", target.alias("target"))
 
 
 def judge_pages(pages: DataFrame, rules: UrlRules, redirects: DataFrame | None = None) -> DataFrame:
@@ -151,11 +153,19 @@ def _alias_rules(links: DataFrame, rules: UrlRules) -> DataFrame:
     return materialize(lookup(members, deciding, "component").select("address", "of_aliases"), "alias-rules")
 
 
-def _resolve(urls: pa.StringArray, references: pa.StringArray) -> pa.StringArray:
-    def absolute(url: str, reference: str) -> str | None:
+def _attribute(tag: Column, name: str) -> Column:
+    value = F.regexp_extract(tag, rf"""(?is)[\s"']{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
+    return F.regexp_replace(value, r"""^["']""", "")
+
+
+def _resolve(urls: pa.StringArray, bases: pa.StringArray, references: pa.StringArray) -> pa.StringArray:
+    def absolute(start: str, reference: str) -> str | None:
         try:
-            return urljoin(url, html.unescape(reference).strip())
+            return urljoin(start, html.unescape(reference).strip())
         except ValueError:
             return None
 
-    return pa.array(map(absolute, urls.to_pylist(), references.to_pylist()), pa.string())
+    def target(url: str, base: str, reference: str) -> str | None:
+        return absolute(absolute(url, base) or url, reference)
+
+    return pa.array(map(target, urls.to_pylist(), bases.to_pylist(), references.to_pylist()), pa.string())

@@ -1,5 +1,6 @@
 """URL rules and their reach over aliases. All addresses and pages are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -71,6 +72,39 @@ def test_links_are_found_in_any_spelling_but_not_in_comments_or_scripts(spark):
     assert Counter(row.target for row in links.collect() if row.target) == Counter(filter(None, cases.values()))
 
 
+def test_relative_links_start_from_the_first_usable_base(spark):
+    cases = {
+        '<base href="https://b.net/docs/">' + canonical("x"): "https://b.net/docs/x",
+        canonical("x") + '<base target="_top"><BASE HREF=/one/><base href="/two/">': "http://a.com/one/x",
+        '<base href="https://b.net/">' + canonical("http://c.com/x"): "http://c.com/x",
+        '<!-- <base href="https://b.net/"> -->' + canonical("x"): "http://a.com/dir/x",
+        '<base href="http://[broken">' + canonical("y"): "http://a.com/dir/y",
+    }
+    links = page_links(pages_of(spark, [(1, "http://a.com/dir/page", html) for html in cases]))
+    assert Counter(row.target for row in links.collect()) == Counter(cases.values())
+
+
+def test_verdicts_on_a_random_web_equal_those_from_merging_sets(spark, rules):
+    rng = random.Random(0)
+    own_verdicts = {"http://a.com/": None, "http://b.net/": "block", "http://c.org/fr/": "allow"}
+    sites = rng.choices(list(own_verdicts), weights=[90, 7, 3], k=400)
+    urls = [f"{site}{page}" for page, site in enumerate(sites)]
+    targets = {page: rng.randrange(len(urls)) for page in rng.sample(range(len(urls)), 280)}
+
+    aliases = {page: {page} for page in range(len(urls))}
+    for page, target in targets.items():
+        merged = aliases[page] | aliases[target]
+        aliases |= dict.fromkeys(merged, merged)
+
+    def verdict(page):
+        of_aliases = {own_verdicts[sites[alias]] for alias in aliases[page]} - {None}
+        return own_verdicts[sites[page]] or ("block" if of_aliases == {"block"} else "allow")
+
+    rows = [(page, url, canonical(urls[targets[page]]) if page in targets else "") for page, url in enumerate(urls)]
+    judged = judge_pages(pages_of(spark, rows), rules)
+    assert bag(judged.select("page_id", "verdict")) == bag([(page, verdict(page)) for page in aliases])
+
+
 def test_blocks_reach_all_aliases_unless_one_is_explicitly_allowed(spark, rules):
     chain = [(number, f"http://hop{number}.com/", canonical(f"https://hop{number + 1}.com#top")) for number in range(6)]
     crowd = [(number, f"http://mirror.com/{number}", canonical("http://hop3.com/")) for number in range(100, 400)]
