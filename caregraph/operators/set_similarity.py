@@ -1,13 +1,15 @@
-"""Each set's most similar sets by Jaccard similarity, found by banded MinHash and verified exactly.
+"""Each set's most similar sets by Jaccard similarity, found exactly in two passes.
 
-In each band, the sets with the same MinHash form a bucket, which two sets share with a probability equal
-to their similarity. With a fixed vocabulary those buckets grow with the data. So a crowded one is ordered
-by further MinHashes, which puts the sets that agree longest side by side, and is divided into cells of a
-fixed size. No set is left out of any band, and each is compared with the others of its cells. The work
-per set therefore depends neither on the number of sets nor on how many items they share.
+The first pass compares each set with a few likely neighbours, chosen by banded MinHash. The k-th best of
+them is a bound that all of the set's true neighbours reach. This pass decides the cost, never the result.
+
+The second finds every set that reaches the bound. Items are ordered rarest first, and two sets meet at the
+first item they share. So a set only searches under those items from which on it has enough left to reach
+its bound, and items that a whole crowd shares are seldom searched. The pairs under one item still grow with
+the square of its sets. They are dealt out in tiles, and most are ruled out without reading their items.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.operators.joins import lookup, spread
@@ -19,16 +21,17 @@ from caregraph.workspace import materialize
 BANDS = 32
 HASHES_PER_BAND = 8
 CELL_SETS = 24
+TILE_SETS = 512
 
 
 def nearest_sets(
     members: DataFrame, k: int, threshold: float, min_size: int = 1, bands: int = BANDS, cell_sets: int = CELL_SETS
 ) -> DataFrame:
-    """For each ``owner`` up to ``k`` similar other owners, as ``neighbour``, ``place`` and exact ``similarity``.
+    """For each ``owner`` the ``k`` most similar other owners, as ``neighbour``, ``place`` and ``similarity``.
 
     ``members`` has rows of ``owner`` and ``item``. Only owners with at least ``min_size`` items take part,
-    and a neighbour must reach ``threshold``. Ties go to the lesser neighbour. Owners of equal sets always
-    find each other. Others may be missed, less often with more ``bands`` or larger cells.
+    and a neighbour must share an item and reach ``threshold``. Ties go to the lesser neighbour. ``bands`` and
+    ``cell_sets`` trade the work of one pass against that of the other, and do not change the result.
     """
     owners = members.groupBy("owner").agg(F.sort_array(F.collect_set("item")).alias("items"))
     owners = materialize(owners.where(F.size("items") >= min_size), "sets")
@@ -37,10 +40,12 @@ def nearest_sets(
     spokesmen = top_k(owners, ["items"], ["owner"], k + 1).groupBy("items").agg(F.collect_list("owner").alias("owners"))
     sets = materialize(spokesmen.withColumn("set", F.array_min("owners")), "distinct-sets")
 
-    # A pair is found in several bands. A dense rank sees through that, and still cuts lists before the shuffle.
-    place = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("similarity"), "other"))
-    pairs = _verified(candidate_pairs(sets, bands, cell_sets), threshold)
-    pairs = pairs.withColumn("place", place).where(F.col("place") <= k).drop("place").distinct()
+    likely = _best(_both_ways(_compared(candidate_pairs(sets, bands, cell_sets)), threshold), k)
+    bounds = likely.where(F.col("place") == k).selectExpr("set", "similarity AS bound", "other AS last")
+    bounded = _rarest_first(sets).join(bounds, "set", "left").withColumn("bound", F.coalesce("bound", F.lit(threshold)))
+    compared = _compared(_promising_pairs(materialize(bounded, "bounded-sets"), threshold))
+    reaching = compared.where(_reaches_bound(F.col("similarity")))
+    pairs = _best(reaching.selectExpr("one.set AS set", "other.set AS other", "similarity"), k)
     similar = lookup(pairs, sets.selectExpr("set AS other", "owners"), "other").select("set", "owners", "similarity")
     similar = similar.union(sets.select("set", "owners", F.lit(1.0)))
 
@@ -53,7 +58,11 @@ def nearest_sets(
 
 
 def candidate_pairs(sets: DataFrame, bands: int = BANDS, cell_sets: int = CELL_SETS) -> DataFrame:
-    """The sets that share a cell, as structs ``one`` and ``other``: under ``bands * cell_sets / 2`` pairs per set."""
+    """Likely neighbours, as structs ``one`` and ``other``: under ``bands * cell_sets / 2`` pairs per set.
+
+    In each band, the sets with the same MinHash form a bucket. It is ordered by further MinHashes, which
+    puts the sets that agree longest side by side, and is divided into cells whose sets are paired.
+    """
     hashes = [f"array_min(transform(items, item -> hash(item, band, {seed})))" for seed in range(HASHES_PER_BAND)]
     banded = spread(sets, "set").selectExpr("set", "items", f"explode(sequence(1, {bands})) AS band")
     entries = banded.selectExpr("*", f"{hashes[0]} AS bucket", f"array({', '.join(hashes[1:])}) AS further")
@@ -62,15 +71,74 @@ def candidate_pairs(sets: DataFrame, bands: int = BANDS, cell_sets: int = CELL_S
     order = ["further", F.size("items"), F.hash("set", "band"), "set"]
     numbered = number_rows(materialize(entries, "bucket-entries"), ["band", "bucket"], order, "number")
     placed = numbered.withColumn("cell", F.expr(f"xxhash64(band, bucket, (number - 1) div {cell_sets})"))
-    cells = spread(placed, "cell").groupBy("cell").agg(F.collect_list(F.struct("set", "items")).alias("sets"))
+    member = F.struct("set", "items", F.size("items").alias("size"))
+    cells = spread(placed, "cell").groupBy("cell").agg(F.collect_list(member).alias("sets"))
     ones = cells.select("sets", F.posexplode("sets").alias("index", "one"))
     pairs = ones.selectExpr("sets", "one", "explode(sequence(0, index)) AS earlier", "index").where("earlier < index")
     return pairs.selectExpr("one", "sets[earlier] AS other")
 
 
-def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each ``set`` with its ``items`` from rare to common, and a ``signature`` in which each item flips one bit."""
+    members = sets.select("set", F.explode("items").alias("item"))
+    items = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    signature = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))")
+    counted = lookup(members, members.groupBy("item").count(), "item")
+    return counted.groupBy("set").agg(items.alias("items"), signature.alias("signature"))
+
+
+def _promising_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set, as the struct ``one``, at least once with every ``other`` that may reach its bound."""
+    entries = sets.select("*", F.size("items").alias("size"), F.posexplode("items").alias("index", "item"))
+    entries = entries.withColumn("n_left", F.expr("size - index"))
+    fields = ["set", "items", "size", "n_left", "signature"]
+    share_left = F.expr("n_left / size")
+    ones = entries.where(share_left >= F.col("bound")).select("item", F.struct(*fields, "bound", "last").alias("one"))
+    others = entries.where(share_left >= threshold).select("item", F.struct(*fields).alias("other"))
+
+    # Each bit in which the signatures differ takes an item that only one of the sets has.
+    by_signature = F.expr("(one.size + other.size - bit_count(one.signature ^ other.signature)) div 2")
+    most_shared = F.least("one.n_left", "other.n_left", by_signature)
+    return _tiled_pairs(ones, others).where(_reaches_bound(_jaccard(most_shared))).where("one.set <> other.set")
+
+
+def _tiled_pairs(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """All pairs of a ``one`` and an ``other`` of the same ``item``, in tiles of about ``TILE_SETS`` a side."""
+    n_tiles = F.ceil(F.count("*") / TILE_SETS)
+    heights = ones.groupBy("item").agg(n_tiles.alias("n_rows"))
+    grids = materialize(heights.join(others.groupBy("item").agg(n_tiles.alias("n_columns")), "item"), "grids")
+    rows = lookup(ones, grids, "item").selectExpr(
+        "item", "one", "pmod(hash(one.set), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
+    )
+    columns = lookup(others, grids, "item").selectExpr(
+        "item", "other", "pmod(hash(other.set), n_columns) AS column", "explode(sequence(0, n_rows - 1)) AS row"
+    )
+    tile = ["item", "row", "column"]
+    return spread(rows, *tile).join(spread(columns, *tile), tile).select("one", "other")
+
+
+def _reaches_bound(similarity: Column) -> Column:
+    """Whether ``other`` would rank no lower than the ``last`` entry of a full list, or else reach the threshold."""
+    bound = F.col("one.bound")
+    return (similarity >= bound) & ((similarity > bound) | F.expr("one.last IS NULL OR other.set <= one.last"))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("one.size") + F.col("other.size") - shared)
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    counted = computed_once(pairs, "shared", F.size(F.array_intersect("one.items", "other.items")))
+    return counted.withColumn("similarity", _jaccard(F.col("shared")))
+
+
+def _both_ways(compared: DataFrame, threshold: float) -> DataFrame:
     """For both sides of each similar pair: its ``set``, the ``other``, and their ``similarity``."""
-    compared = computed_once(pairs, "shared", F.size(F.array_intersect("one.items", "other.items")))
-    compared = compared.withColumn("similarity", F.expr("shared / (size(one.items) + size(other.items) - shared)"))
     sides = [("one.set", "other.set", "similarity"), ("other.set", "one.set", "similarity")]
     return unpivot_groups(compared.where(F.col("similarity") >= threshold), [], sides, ["set", "other", "similarity"])
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    # A pair may be found several times. A dense rank sees through that, and still cuts lists before the shuffle.
+    place = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("similarity"), "other"))
+    return pairs.withColumn("place", place).where(F.col("place") <= k).distinct()

@@ -6,7 +6,7 @@ import pytest
 
 from caregraph.operators.cooccurrence import count_pairs
 from caregraph.operators.edit_distance import close_texts
-from caregraph.operators.set_similarity import BANDS, CELL_SETS, candidate_pairs, nearest_sets
+from caregraph.operators.set_similarity import TILE_SETS, nearest_sets
 from tests.exports import frame
 from tests.helpers import bag, rows_of
 
@@ -62,33 +62,26 @@ def best_neighbours(sets: dict[str, set[int]], k: int, threshold: float, min_siz
     return [row for row in expected if row[3] >= threshold]
 
 
-def recall(found: list[tuple], sets: dict[str, set[int]], k: int, threshold: float, min_size: int) -> float:
-    """The share of the true lists' entries that are matched, once every found row has been checked to be exact."""
-    lists = {}
-    for owner, neighbour, place, similarity in sorted(found, key=lambda row: (-row[3], row[1])):
-        assert similarity == len(sets[owner] & sets[neighbour]) / len(sets[owner] | sets[neighbour]) >= threshold
-        lists.setdefault(owner, {owner}).add(neighbour)
-        assert place == len(lists[owner]) - 1 <= k
-    true_rows = best_neighbours(sets, k, threshold, min_size)
-    lowest = {owner: similarity for owner, _, _, similarity in true_rows}
-    return sum(similarity >= lowest[owner] for owner, _, _, similarity in found) / len(true_rows)
+@pytest.mark.parametrize(("k", "threshold", "min_size"), [(5, 0.3, 3), (2, 0.5, 1)])
+def test_nearest_sets_miss_nothing(spark, sets, k, threshold, min_size):
+    found = nearest_sets(members(spark, sets), k, threshold, min_size)
+    assert bag(found) == bag(best_neighbours(sets, k, threshold, min_size))
 
 
-@pytest.mark.parametrize(("k", "threshold", "min_size"), [(5, 0.3, 3), (2, 0.5, 1)])
-def test_nearest_sets_miss_next_to_nothing(spark, sets, k, threshold, min_size):
-    found = rows_of(nearest_sets(members(spark, sets), k, threshold, min_size))
-    assert recall(found, sets, k, threshold, min_size) > 0.99
+def test_nearest_sets_do_not_depend_on_which_sets_share_a_cell(spark, sets):
+    found = nearest_sets(members(spark, sets), 5, 0.3, bands=2, cell_sets=4)
+    assert bag(found) == bag(best_neighbours(sets, 5, 0.3, 1))
 
 
-def test_a_crowd_that_shares_thirty_items_takes_no_more_work_per_set(spark):
+def test_a_crowd_that_shares_thirty_items_gets_its_true_neighbours(spark):
     chance = random.Random(10)
     crowd = {f"p{owner}": {*range(30), *chance.sample(range(30, 300), chance.randint(1, 4))} for owner in range(1_000)}
-    assert recall(rows_of(nearest_sets(members(spark, crowd), 5, 0.3)), crowd, 5, 0.3, 1) >= 0.9
+    assert bag(nearest_sets(members(spark, crowd), 5, 0.3)) == bag(best_neighbours(crowd, 5, 0.3, 1))
+
 
-    sets = members(spark, crowd).groupBy("owner").agg({"item": "collect_list"}).toDF("set", "items")
-    pairs = candidate_pairs(sets).selectExpr("explode(array(one.set, other.set)) AS set")
-    fewest, most, n_sets = pairs.groupBy("set").count().selectExpr("min(count)", "max(count)", "count(*)").first()
-    assert n_sets == 1_000 and 0 < fewest <= most <= BANDS * (CELL_SETS - 1)
+def test_ties_at_the_threshold_go_to_the_least_neighbours_of_all_tiles(spark):
+    crowd = {f"p{owner}": {-1, -2, owner} for owner in range(2 * TILE_SETS + 1)}
+    assert bag(nearest_sets(members(spark, crowd), 5, 0.5)) == bag(best_neighbours(crowd, 5, 0.5, 1))
 
 
 def test_pairs_are_counted_once_per_owner(spark, sets):

@@ -8,7 +8,7 @@ from caregraph.clinical.measurements import approx_observation_ranges
 from caregraph.clinical.reach import approx_patients_per_code, code_reach
 from caregraph.sqltext import expand_includes, read_sql
 from tests.comparison import run_sql
-from tests.helpers import rows_of
+from tests.helpers import bag, rows_of
 
 
 @pytest.mark.parametrize("export", ["large_dir", "messy_dir"])
@@ -56,9 +56,7 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, request, export):
 
 
 @pytest.mark.parametrize("export", ["messy_dir", "large_dir"])
-def test_similar_patients_are_nearly_always_among_the_most_similar(spark, request, export):
+def test_similar_patients_are_the_most_similar(spark, request, export):
     folder = request.getfixturevalue(export)
-    true_rows = run_sql(read_sql("most_similar_patients"), folder).sort_by("place").to_pylist()
-    lowest = {row["patient"]: row["similarity"] for row in true_rows}
-    hits = sum(row.similarity >= lowest[row.patient] for row in similar_patients(spark, folder).collect())
-    assert len(true_rows) >= hits >= 0.98 * len(true_rows) > 0
+    true_rows = [tuple(row.values()) for row in run_sql(read_sql("most_similar_patients"), folder).to_pylist()]
+    assert true_rows and bag(similar_patients(spark, folder)) == bag(true_rows)
