@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from caregraph.llm.batches import arrow_column, whole_text
 from caregraph.operators.components import connected_components
 from caregraph.operators.joins import lookup
-from caregraph.operators.reshape import unpivot_values
+from caregraph.operators.reshape import computed_once, unpivot_values
 from caregraph.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 # Comments and scripts are matched too, so that the tags within them are passed over.
-_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*))"
+_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:base|link|meta)\s[^>]*))"
+_BASE_TAG = r"""(?is)^base.*[\s"']href\s*="""
 _REFRESH_TARGET = r"""(?is)^\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
 
 
@@ -97,22 +98,17 @@ class UrlRules:
 def page_links(pages: DataFrame) -> DataFrame:
     """``url`` and absolute ``target`` for each canonical link and each refresh redirect in a page's ``html``.
 
-    Relative links start from the page's URL; a ``<base>`` tag is not read.
+    As in a browser, a relative link starts from the page's first ``<base href>``, or else from its URL.
     """
-
-    def attribute(name: str) -> Column:
-        value = F.regexp_extract("tag", rf"""(?is)[\s"']{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
-        return F.regexp_replace(value, r"""^["']""", "")
-
-    is_canonical = F.col("tag").rlike("(?i)^link") & attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
-    is_refresh = F.col("tag").rlike("(?i)^meta") & (F.lower(attribute("http-equiv")) == "refresh")
-    reference = F.when(is_canonical, attribute("href"))
-    reference = reference.when(is_refresh, F.regexp_extract(attribute("content"), _REFRESH_TARGET, 1))
-
     tags = F.array_remove(F.regexp_extract_all("html", F.lit(_TAG), 1), "")
-    found = pages.select("url", F.explode(tags).alias("tag")).select("url", reference.alias("reference"))
-    target = arrow_column(_resolve, "string", whole_text("url"), "reference")
-    return found.where(F.col("reference") != "").select("url", target.alias("target"))
+    references = F.filter(F.transform("tags", _reference), lambda reference: reference != "")
+    tagged = computed_once(pages, "tags", tags).select("url", "tags")
+    linking = computed_once(tagged, "references", references).where(F.size("references") > 0)
+
+    base = _attribute(F.get(F.filter("tags", lambda tag: tag.rlike(_BASE_TAG)), 0), "href")
+    found = linking.withColumn("base", base).select("url", "base", F.explode("references").alias("reference"))
+    target = arrow_column(_resolve, "string", *map(whole_text, ["url", "base", "reference"]))
+    return found.select("url", target.alias("target"))
 
 
 def judge_pages(pages: DataFrame, rules: UrlRules, redirects: DataFrame | None = None) -> DataFrame:
@@ -154,11 +150,29 @@ def _alias_rules(links: DataFrame, rules: UrlRules) -> DataFrame:
     return materialize(lookup(members, deciding, "component").select("address", "of_aliases"), "alias-rules")
 
 
-def _resolve(urls: pa.StringArray, references: pa.StringArray) -> pa.StringArray:
-    def absolute(url: str, reference: str) -> str | None:
+def _attribute(tag: Column, name: str) -> Column:
+    value = F.regexp_extract(tag, rf"""(?is)[\s"']{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
+    return F.regexp_replace(value, r"""^["']""", "")
+
+
+def _reference(tag: Column) -> Column:
+    """Where a canonical link or a refresh redirect points, as written; null for any other tag."""
+    is_canonical = tag.rlike("(?i)^link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    is_refresh = tag.rlike("(?i)^meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+    reference = F.when(is_canonical, _attribute(tag, "href"))
+    return reference.when(is_refresh, F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1))
+
+
+def _resolve(urls: pa.StringArray, bases: pa.StringArray, references: pa.StringArray) -> pa.StringArray:
+    def absolute(start: str, reference: str) -> str | None:
         try:
-            return urljoin(url, html.unescape(reference).strip())
+            return urljoin(start, html.unescape(reference).strip())
         except ValueError:
             return None
 
-    return pa.array(map(absolute, urls.to_pylist(), references.to_pylist()), pa.string())
+    def target(url: str, base: str, reference: str) -> str | None:
+        start = absolute(url, base)
+        is_usable = start and not start.lower().startswith(("data:", "javascript:"))
+        return absolute(start if is_usable else url, reference)
+
+    return pa.array(map(target, urls.to_pylist(), bases.to_pylist(), references.to_pylist()), pa.string())
