@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from caregraph.llm.batches import share, slices, sum_over_batches, text_column, whole_text
 from caregraph.llm.samples import draw
 from caregraph.llm.words import as_numpy
+from caregraph.operators.joins import lookup
 from caregraph.operators.ranking import top_k
 from caregraph.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 MAX_TRAINING_ROWS = 12_000
 N_LANDMARKS = 256
 
@@ -76,18 +76,17 @@ def fit_language_model(
 
     The sample and the landmarks are shared out evenly among the languages, so a rare one is not drowned.
     Rows without a language or without a letter are left out, repeated ones count once, and other columns
-    are ignored. Without any rows the model knows no language.
+    are ignored. Without any rows the model knows no language. Only ``max_rows`` bounds the number of
+    languages, each of which takes 256 KiB of the model.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
-    sample = _balanced_sample(labelled, sizes, max_rows)
+    labelled = docs.select("lang", whole_text("text").alias("text"))
+    sample = _balanced_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")), max_rows)
+    n_languages = sample.where("place = 1").count()
 
     def packed_presence(texts: pa.StringArray) -> pa.BinaryArray:
         return pa.array(map(bytes, np.packbits(gram_presence(texts, max_gram), axis=1)), pa.binary())
 
-    per_language = max(n_landmarks // max(len(sizes), 1), _MIN_LANDMARKS_PER_LANGUAGE)
+    per_language = max(n_landmarks // max(n_languages, 1), _MIN_LANDMARKS_PER_LANGUAGE)
     grams = text_column(packed_presence, "binary", "text", max_rows=_TEXTS_AT_ONCE)
     chosen = sorted(sample.where(F.col("place") <= per_language).select("lang", grams.alias("grams")).collect())
     languages = sorted({row.lang for row in chosen})
@@ -119,15 +118,21 @@ def unit_rows(presence: np.ndarray) -> np.ndarray:
     return presence * (1 / np.sqrt(n_grams))[:, None]
 
 
-def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
-    """Each language's share of ``max_rows`` distinct texts, numbered in random order as ``place``."""
-    quota = max(max_rows // max(len(sizes), 1), 1)
-    size = F.when(F.lit(False), 0)
-    for language, n_rows in sizes.items():
-        size = size.when(F.col("lang") == language, n_rows)
-    thinned = labelled.where((draw("text") * size < 2 * quota + 100) & F.col("text").rlike(r"\p{L}"))
-    distinct = thinned.select("lang", whole_text("text").alias("text")).distinct()
-    return materialize(top_k(distinct, ["lang"], [draw("text")], quota), "language-sample")
+def _balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """Each language's share of ``max_rows`` distinct texts, numbered in random order as ``place``.
+
+    The choice is made among the texts' random lots, so copies count once and only chosen texts are shuffled.
+    """
+    labelled = labelled.withColumn("lot", draw("text"))
+    lots = materialize(labelled.select("lang", "lot").distinct(), "language-lots")
+    sizes = materialize(lots.groupBy("lang").agg(F.count("*").alias("n_texts")), "language-sizes")
+    quota = max(max_rows // max(sizes.count(), 1), 1)
+
+    # Thinning out first keeps each language's sort small.
+    thinned = lookup(lots, sizes, "lang").where(F.col("lot") * F.col("n_texts") < 2 * quota + 100)
+    chosen = top_k(thinned, ["lang"], ["lot"], quota).orderBy("place", F.desc("n_texts"), "lang").limit(max_rows)
+    texts = labelled.join(F.broadcast(chosen), ["lang", "lot"]).select("lang", "text", "place")
+    return materialize(texts.distinct(), "language-sample")
 
 
 def _normal_equations(sample: DataFrame, landmarks: np.ndarray, languages: list[str], max_gram: int) -> np.ndarray:
