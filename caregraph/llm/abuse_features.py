@@ -30,7 +30,6 @@ SECOND_PERSON = (
     "tú", "tus", "usted", "ustedes", "vosotros", "eres",
 )
 
-MAX_TERMS = 50_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # The least weights of the learned lexicons: from terms that hint at abuse to those that all but prove it.
@@ -71,12 +70,12 @@ class Lexicon:
         return text_column(lambda texts: _features(texts, *shared.value), "array<double>", text)
 
 
-def learn_term_weights(sample: DataFrame, n_folds: int, max_terms: int = MAX_TERMS) -> list[dict[str, float]]:
+def learn_term_weights(sample: DataFrame, n_folds: int) -> list[dict[str, float]]:
     """Weights from all of the sample (``text``, ``label``, ``fold``) but each fold in turn, and last from all.
 
     A term's weight is a lower confidence bound on the share of toxic texts among those that hold it. A
-    text counts up to three times for a stem, if it has it in as many different words. The ``max_terms``
-    heaviest terms are returned.
+    text counts up to three times for a stem, if it has it in as many different words. All terms that reach the
+    least of the ``TIERS`` are returned, so the toxic texts of the sample bound their number.
     """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +97,7 @@ def learn_term_weights(sample: DataFrame, n_folds: int, max_terms: int = MAX_TER
 
     clean, toxic = ([f"{kind}_{fold}" for fold in range(n_folds)] for kind in ("clean", "toxic"))
     schema = ", ".join(["term string", *(f"{name} long" for name in clean + toxic)])
-    heaviest = (
+    learned = (
         map_batches(sample, count_texts, schema)
         .where(F.col("term") != "")
         .groupBy("term")
@@ -106,11 +105,9 @@ def learn_term_weights(sample: DataFrame, n_folds: int, max_terms: int = MAX_TER
         .where(sum(map(F.col, toxic)) > 1)
         .select("term", F.array(*map(weight_without, range(n_folds + 1))).alias("weights"))
         .where(F.array_max("weights").isNotNull())
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
-    return [{term: weights[fold] for term, weights in heaviest if weights[fold]} for fold in range(n_folds + 1)]
+    return [{term: weights[fold] for term, weights in learned if weights[fold]} for fold in range(n_folds + 1)]
 
 
 def _plain_forms(words: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray]:

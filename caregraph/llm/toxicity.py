@@ -4,23 +4,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.llm.abuse_features import INSULTS, Lexicon, learn_term_weights
 from caregraph.llm.samples import labelled_texts
 from caregraph.operators.reshape import union_all
-from caregraph.workspace import materialize
+from caregraph.workspace import materialize, run_together
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 
 _N_FOLDS = 4
-_CALIBRATION_FOLD = 0
-_TRAINING_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ class ToxicityModel:
         """``doc_id`` and ``score``, the estimated chance that the whole text is toxic.
 
         A null text is scored like an empty one. Every row gives a row, also if it is repeated or has no
-        id. Other columns are ignored.
+        id. Other columns are ignored, and no rows give no rows.
         """
         return self._scored(docs.select("doc_id", "text")).select("document.doc_id", "score")
 
@@ -66,30 +64,33 @@ def fit_toxicity_model(
     nothing else they are 1.
 
     The lexicon is learned from the labels too. So that the trees do not overrate it, each training text
-    gets its features from a lexicon learned without its fold. One fold is then kept from the trees to
-    calibrate them, unless the labels are so few that either side would lack a class.
+    gets its features from a lexicon learned without its fold. Likewise, the calibration sees each text
+    only as scored by trees that were grown without it. The final trees are grown on all texts.
     """
     fold = F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS))
     sample = materialize(labelled_texts(docs, labels, max_rows).withColumn("fold", fold), "toxicity-sample")
-    is_calibrating = F.col("fold") == _CALIBRATION_FOLD
-    groups = sample.groupBy("label", is_calibrating).count().collect()
-    classes = {group.label for group in groups}
+    classes = {label for (label,) in sample.select("label").distinct().collect()}
     if len(classes) < 2:
         return ToxicityModel(Lexicon({}, insults), None, float(any(classes)))
 
     *without_fold, lexicon = (Lexicon(weights, insults) for weights in learn_term_weights(sample, _N_FOLDS))
     described = union_all(
-        sample.where(F.col("fold") == number).select("fold", "label", others.features("text").alias("features"))
+        sample.where(F.col("fold") == number).select("label", others.features("text").alias("features"))
         for number, others in enumerate(without_fold)
     )
 
-    # Boosting makes many short passes, so the rows are put into few tasks, in an order that reruns repeat.
-    n_tasks = 1 + sum(group["count"] for group in groups) // _TRAINING_ROWS_PER_TASK
-    rows = materialize(described, "toxicity-features").orderBy("features", "label", "fold").coalesce(n_tasks)
+    # Dealing the sample out class by class leaves no trees without rows, and gives an order that reruns repeat.
+    turn = F.row_number().over(Window.orderBy("label", F.xxhash64("features"), "features"))
+    rows = materialize(described.withColumn("fold", turn % _N_FOLDS), "toxicity-features")
     rows = rows.select("fold", F.col("label").cast("double"), array_to_vector(F.col("features")).alias("features"))
-    can_hold_out = len(groups) == 4
-    growing, calibrating = (rows.where(~is_calibrating), rows.where(is_calibrating)) if can_hold_out else (rows, rows)
 
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, maxBins=128, stepSize=0.3, seed=0).fit(growing)
+    def grown_without(number: int) -> GBTClassificationModel:
+        boosting = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, maxBins=128, stepSize=0.3, seed=0)
+        return boosting.fit(rows.where(F.col("fold") != number))
+
+    *partial_trees, trees = run_together(docs.sparkSession, grown_without, range(_N_FOLDS + 1))
+    out_of_fold = union_all(
+        others.transform(rows.where(F.col("fold") == number)) for number, others in enumerate(partial_trees)
+    )
     calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return ToxicityModel(lexicon, PipelineModel([trees, calibration.fit(trees.transform(calibrating))]))
+    return ToxicityModel(lexicon, PipelineModel([trees, calibration.fit(out_of_fold)]))

@@ -2,13 +2,16 @@
 
 import math
 import random
+from collections import Counter
+from itertools import islice, product
 
+import pyarrow as pa
 import pytest
 
-from caregraph.llm.abuse_features import FEATURES, Lexicon
+from caregraph.llm.abuse_features import FEATURES, Lexicon, learn_term_weights
 from caregraph.llm.toxicity import THRESHOLD, fit_toxicity_model
 from tests.helpers import bag, rows_of
-from tests.llm.corpora import documents, labels, odd_documents, prose
+from tests.llm.corpora import documents, frame, labels, odd_documents, prose
 
 INVENTED_SLURS = ("zorgling", "zorgface", "blarf")
 
@@ -67,6 +70,38 @@ def test_the_lexicon_learns_words_and_stems(model):
     assert {"blarf", "zorgling", "zorg*"} <= {term for term, weight in model.lexicon.weights.items() if weight > 0.75}
 
 
+def sample_of(spark, rows):
+    return frame(spark, rows, text=pa.string(), label=pa.bool_(), fold=pa.int64()).select("text", "label", "fold")
+
+
+def test_term_weights_equal_a_plain_count(spark):
+    def plain_weights(rows):
+        votes = {True: Counter(), False: Counter()}
+        for text, is_toxic, _ in rows:
+            words = set(text.split())
+            stems = Counter(f"{word[:size]}*" for word in words for size in (4, 5, 6, 7) if len(word) > size)
+            votes[is_toxic].update([*words, *(stem for stem, count in stems.items() for _ in range(min(count, 3)))])
+        counts = {term: (toxic, toxic + votes[False][term]) for term, toxic in votes[True].items()}
+        bounds = {term: (t + 2 - 2 * math.sqrt(t * (n - t) / n + 1)) / (n + 4) for term, (t, n) in counts.items()}
+        return {term: bounds[term] for term, (t, n) in counts.items() if t >= 0.7 * n and bounds[term] >= 0.3}
+
+    rows = [(text, number % 5 == 0, number % 3) for number, text in made_up_corpus(seed=5, n_texts=60)]
+    for left_out, weights in enumerate(learn_term_weights(sample_of(spark, rows), n_folds=3)):
+        assert weights and weights == pytest.approx(plain_weights([row for row in rows if row[2] != left_out]))
+
+
+def test_no_learned_term_is_cut(spark):
+    text = " ".join(map("".join, islice(product("abcdefghijklmnopq", "rstuvwxyzäöüéèêàâ", repeat=2), 60_000)))
+    weights = learn_term_weights(sample_of(spark, [(text, True, 0), (f"{text} ", True, 1)]), n_folds=2)[-1]
+    assert len(weights) == 60_000
+
+
+def test_a_lone_toxic_text_does_not_vouch_for_itself(spark):
+    docs = documents(spark, [(0, "IDIOT!"), *((number, f"kind words {number}") for number in range(1, 12))])
+    fitted = fit_toxicity_model(docs, labels(spark, [(number, int(number == 0)) for number in range(12)]), n_trees=2)
+    assert max(score for _, score in rows_of(fitted.score(docs))) < THRESHOLD
+
+
 def test_unseen_toxic_documents_go_and_clean_ones_stay(spark, model):
     rows = made_up_corpus(seed=1, n_texts=200)
     clean = [(number, text) for number, text in rows if number % 5]
