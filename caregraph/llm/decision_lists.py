@@ -62,7 +62,6 @@ def learn_rules(
     margin: float = 0.0,
     min_precision: float = 0.9,
     min_support: int = 2,
-    max_rules: int = 32,
 ) -> list[Rule]:
     """Rules for the positive rows, in order. The rows should come in random order.
 
@@ -78,7 +77,7 @@ def learn_rules(
         is_growing[kind] = np.arange(kind.sum()) % 3 < 2
 
     rules, is_left = [], np.ones(len(is_positive), bool)
-    while len(rules) < max_rules and (grown := _grow(features, is_positive, is_left & is_growing, margin)):
+    while grown := _grow(features, is_positive, is_left & is_growing, margin):
         rule = _prune(grown, features, is_positive, is_left & ~is_growing)
         is_covered = is_left & rule.holds(features)
         outcomes, unseen_outcomes = is_positive[is_covered], is_positive[is_covered & ~is_growing]

@@ -86,7 +86,7 @@ class QualityFilter:
         """``doc_id``, the ``COUNTS``, ``base_failed``, the first learned ``rule`` that holds, and ``kept``.
 
         A null or empty text has too few words. Every row gives a row, also if it is repeated or has no id.
-        Other columns are ignored.
+        Other columns are ignored, and no rows give no rows.
         """
         counts = F.col("counts")
         return docs.select("doc_id", text_statistics("text").alias("counts")).select(
