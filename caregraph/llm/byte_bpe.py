@@ -13,9 +13,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from caregraph.llm.batches import arrow_column, share, text_column
 from caregraph.llm.segments import BYTE_LEVEL_PATTERN, TOKENIZING_SLICE_BYTES, SegmentMemo
@@ -109,7 +110,7 @@ class _Codec:
 
     def __init__(self, model: bytes, pattern: str):
         self._model = model
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         return self._memo.apply(texts)
@@ -143,11 +144,16 @@ class _Codec:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(self._encode_segments, pa.int32(), may_cut=self._pattern.pattern == BYTE_LEVEL_PATTERN)
+        return SegmentMemo(self._encode_segments, pa.int32(), may_cut=self._pattern == BYTE_LEVEL_PATTERN)
+
+    @cached_property
+    def _splitter(self) -> Split:
+        """Engines differ in their Unicode version. This one takes the same characters for letters as tiktoken."""
+        return Split(Regex(self._pattern), "removed", invert=True)
 
     def _encode_segments(self, segments: list[str]) -> pa.ListArray:
-        matches = [[match[0] for match in self._pattern.finditer(segment)] for segment in segments]
-        pretokens = [_as_letters(match.encode()) for found in matches for match in found]
+        matches = list(map(self._splitter.pre_tokenize_str, segments))
+        pretokens = [_as_letters(match.encode()) for found in matches for match, _ in found]
         merged = self._processor.encode(pretokens, num_threads=1)
 
         # A pre-token that is a token stays whole, even if no chain of merges leads to it.
