@@ -37,7 +37,8 @@ def near_duplicate_groups(
 
     No link is missed. Copies are searched as one fingerprint, so a group may have any size. Texts without
     words form a group like others. Every row gives a row, also if it is repeated or has no id;
-    ``component_id`` is null only if no row of the group has one. Other columns are ignored.
+    ``component_id`` is null only if no row of the group has one. Other columns are ignored, and no rows
+    give no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.select("row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

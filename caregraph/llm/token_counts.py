@@ -35,7 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_frequent: int = MAX_F
     """``doc_id``, ``n_bytes`` (UTF-8) and the exact ``n_tokens`` of each whole text, without special tokens added.
 
     The string of an added token in a text counts as one. A null or empty text has no bytes and no tokens.
-    Every row gives a row, also if it is repeated or has no id. Other columns are ignored.
+    Every row gives a row, also if it is repeated or has no id. Other columns are ignored, and no rows
+    give no rows.
 
     Up to ``max_frequent`` pre-tokens are broadcast. Which ones changes the plan, but never a count.
     """

@@ -117,6 +117,7 @@ def judge_pages(pages: DataFrame, rules: UrlRules, redirects: DataFrame | None =
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. ``redirects`` may add the
     ``url`` and ``target`` of redirects that a crawler logged. Rules also count for addresses that links
     name but that were not fetched. ``alias_rule`` is only given for a page that has no rule of its own.
+    No pages give no rows.
 
     A page that nothing decides on is allowed. So is one whose URL is null or has no host, and it is nobody's
     alias. Null HTML has no links. Every row gives a row, also if it is repeated or has no id.
