@@ -1,10 +1,14 @@
 """The operators' definitions, written as plainly as possible."""
 
+import hashlib
+import math
 import re
 import string
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -57,3 +61,71 @@ def base_statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     fails = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), fails
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def k_means(rows: list[tuple[int, list[int]]], k: int, n_rounds: int, seed: int) -> list[tuple]:
+    """Each row's id, cluster and distance, the inertia of its cluster and of all, and its centroid's digest."""
+    centroids = [vector for _, vector in sorted((sha256(f"{seed}:{key}"), vector) for key, vector in rows)[:k]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        distances = (sum((x - y) ** 2 for x, y in zip(vector, centroid, strict=True)) for centroid in centroids)
+        return min((distance, number) for number, distance in enumerate(distances))
+
+    for _ in range(n_rounds):
+        members = [(nearest(vector)[1], vector) for _, vector in rows]
+        for number in {number for number, _ in members}:
+            own = [vector for cluster, vector in members if cluster == number]
+            centroids[number] = [sum(components) // len(own) for components in zip(*own, strict=True)]
+    found = [(key, *nearest(vector)) for key, vector in rows]
+    inertia = [sum(distance for _, distance, cluster in found if cluster == number) for number in range(k)]
+    digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
+    return [(key, number, distance, inertia[number], sum(inertia), digests[number]) for key, distance, number in found]
+
+
+def importance_sample(
+    rows: list[tuple], target: list, percent: int, min_words: int, seed: int, n_buckets: int = 10_000, max_gram: int = 1
+) -> list[tuple]:
+    """Each row's id, number of features, weight, score and rank."""
+
+    def words(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER))
+
+    def buckets(text: str | None) -> list[int]:
+        own = words(text)
+        runs = (own[at : at + size] for size in range(1, max_gram + 1) for at in range(len(own) - size + 1))
+        return [zlib.crc32(" ".join(run).encode()) % n_buckets for run in runs]
+
+    found = Counter(bucket for _, text in rows for bucket in buckets(text))
+    wanted = Counter(bucket for text in target for bucket in buckets(text))
+    n_found, n_wanted = found.total() + n_buckets, wanted.total() + n_buckets
+    ratios = ((wanted[bucket] + 1) * n_found / ((found[bucket] + 1) * n_wanted) for bucket in range(n_buckets))
+    gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
+
+    scored, eligible = [], []
+    for place, (key, text) in enumerate(rows):
+        own = buckets(text)
+        weight = sum(gains[bucket] for bucket in own) // max(len(own), 1)
+        uniform = (int(sha256(f"{seed}:{key}")[:8], 16) + 0.5) / 2**32
+        score = None if key is None else weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        scored.append((key, len(own), weight, score))
+        if key is not None and len(words(text)) >= min_words:
+            eligible.append((-score, key, place))
+    drawn = sorted(eligible)[: percent * len(eligible) // 100]
+    ranks = {place: rank for rank, (_, _, place) in enumerate(drawn, start=1)}
+    return [(*row, ranks.get(place)) for place, row in enumerate(scored)]
+
+
+def cosine_groups(rows: list[tuple[int, int, list[float]]], min_cosine: float) -> list[tuple[int, int, int, bool]]:
+    """Each row's id, number of links, least connected id, and whether that is its own."""
+    keys, labels, vectors = map(np.array, zip(*rows, strict=True))
+    norms = np.linalg.norm(vectors, axis=1)
+    is_near = (vectors @ vectors.T / np.outer(norms, norms) >= min_cosine) & (labels[:, None] == labels)
+    least = keys
+    while ((lower := np.where(is_near, least, keys.max()).min(axis=1)) < least).any():
+        least = lower
+    columns = (keys, is_near.sum(axis=1) - 1, least, keys == least)
+    return list(zip(*(column.tolist() for column in columns), strict=True))

@@ -33,7 +33,7 @@ ODD_TEXTS = (
 CLASHING_NAMES = (
     "address", "bucket", "counts", "document", "features", "fingerprint", "fold", "host", "ids", "item", "kept",
     "label", "n_tokens", "number", "place", "probability", "rank", "row", "rule", "score", "shard", "tag",
-    "_position", "dotted.name",
+    "_position", "dotted.name", "band", "bits", "cell", "cluster", "digest", "n_links", "upper", "weight",
 )
 
 _FRAGMENTS = (*"abeStdlmrv01 \n\t',.;!?-é\u00a0\u0301\u0085Σ漢😀", "  ", "'s", "'ll", " the", "<|endoftext|>")
