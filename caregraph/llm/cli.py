@@ -19,6 +19,9 @@ JOBS = {
         queries.document_languages,
         queries.url_verdicts,
         queries.toxicity_scores,
+        queries.embedding_clusters,
+        queries.benchmark_like_documents,
+        queries.embedding_groups,
     )
 }
 

@@ -1,24 +1,28 @@
 """The corpus jobs: each applies one operator, with its production settings, to a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html). Lists of ids are reported as digests of their
-little-endian 32-bit form, so that the results of two runs are cheap to compare.
+(vec_id, embedding, label), ``pages`` (page_id, url, html) and ``benchmark`` (text). Lists of ids are reported
+as digests of their little-endian 32-bit form, so that the results of two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.llm.byte_bpe import ByteBpe, read_ranks
+from caregraph.llm.clustering import cluster_vectors
+from caregraph.llm.embedding_dedup import EmbeddingDedup
+from caregraph.llm.importance import fit_importance_model, resample
 from caregraph.llm.language import fit_language_model
 from caregraph.llm.packing import document_pieces, pack
 from caregraph.llm.quality import QualityFilter
-from caregraph.llm.search import quantize, top_k_search
+from caregraph.llm.search import top_k_search
 from caregraph.llm.simhash import near_duplicate_groups
 from caregraph.llm.token_counts import count_tokens
 from caregraph.llm.token_files import write_token_files
 from caregraph.llm.tokenizing import id_bytes, tokenizer_path
 from caregraph.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from caregraph.llm.urls import ALLOW, BLOCK, UrlRules, judge_pages
+from caregraph.llm.vectors import quantize
 from caregraph.operators.reshape import computed_once
 from caregraph.workspace import new_folder
 
@@ -27,6 +31,7 @@ TOKEN_LIMIT = 512
 VECTOR_SCALE = 1024
 N_NEIGHBOURS = 10
 QUERY_EVERY = 100
+DUPLICATE_COSINE = 0.93
 
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -130,6 +135,24 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scores.select("doc_id", _is_toxicity_test().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def embedding_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding, in steps of 1/256, in one of 40 clusters after five rounds of k-means."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return cluster_vectors(vectors, dimensions=64, k=40, n_rounds=5, seed=2).described()
+
+
+def benchmark_like_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's wording. A tenth of those with 20 words or more are drawn."""
+    docs = read_table(spark, corpus_dir, "documents")
+    model = fit_importance_model(docs, target=read_table(spark, corpus_dir, "benchmark"))
+    return resample(model.weigh(docs), percent=10, min_words=20, seed=2024).drop("n_words")
+
+
+def embedding_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each embedding's links to near-duplicates of its label, and whether it is the one that its group keeps."""
+    return EmbeddingDedup(DUPLICATE_COSINE).groups(read_table(spark, corpus_dir, "embeddings"))
+
+
 def _is_toxicity_test() -> Column:
     return _is_in_fold(1, n_folds=3)
 

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.llm.batches import prepare_workers
+from caregraph.llm.vectors import as_matrix, exact, lengths, magnitude
 from caregraph.operators.joins import spread
 from caregraph.operators.ranking import top_k
 from caregraph.workspace import materialize
@@ -27,16 +27,7 @@ SHARD_ROWS = 2**13
 BLOCK_ROWS = 2**14
 
 _QUERIES_AT_ONCE = 128
-
-
-def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, as a long; null where it is null, not finite or beyond 64 bits."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, whole)
+_FOUND = pa.schema({**dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()), "excess": pa.list_(pa.int32())})
 
 
 def top_k_search(
@@ -54,7 +45,7 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part. Rows that share an id count once, with their
     least vector. A short or empty vector is filled up with zeros. If either frame is empty, so is the
-    result. Scores are exact, and one that does not fit 64 bits fails the job instead of wrapping around.
+    result. Ranks are exact however large the components are, but a score beyond 64 bits is reported as null.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -68,15 +59,17 @@ def top_k_search(
     prepare_workers()
     blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
     shards = _dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    found = blocks.cogroup(shards).applyInArrow(search_shard, "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long, excess array<int>"
+    found = blocks.cogroup(shards).applyInArrow(search_shard, schema)
     if skip_own_id:
         found = found.where("vec_id <> query_id")
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    excess = F.coalesce("excess", F.lit(_sortable(0)))
+    ranked = top_k(found, ["query_id"], [F.desc("score"), excess.desc(), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", F.when(F.isnull("excess"), F.col("score")).alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    typed = rows.select(F.col("vec_id").cast("long"), "vector")
     complete = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     return materialize(complete.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
 
@@ -88,30 +81,41 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> D
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    schema = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
     if not block.num_rows or not shard.num_rows:
-        return schema.empty_table()
+        return _FOUND.empty_table()
     queries, vectors = _exact_matrices(block["vector"], shard["vector"])
     lists = SortedLists(vectors)
     query_ids, vec_ids, found = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy(), []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         rows = slice(first, first + _QUERIES_AT_ONCE)
         winners, _ = lists.search(queries[rows], k)
-        scores = (queries[rows, None, :] * vectors[winners]).sum(axis=2).astype(np.int64)
-        columns = [query_ids[rows].repeat(winners.shape[1]), vec_ids[winners].ravel(), scores.ravel()]
-        found.append(pa.record_batch(columns, schema=schema))
+        scores = _as_longs((queries[rows, None, :] * vectors[winners]).sum(axis=2).ravel())
+        columns = [query_ids[rows].repeat(winners.shape[1]), vec_ids[winners].ravel(), *scores]
+        found.append(pa.record_batch(columns, schema=_FOUND))
     return pa.Table.from_batches(found)
 
 
-def _exact_matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Both as rows of one width: in doubles if those hold every bound exactly, and else in Python's integers."""
-    both = pa.chunked_array([*queries.chunks, *vectors.chunks])
-    sizes = pc.list_value_length(both).to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = pc.list_flatten(both).to_numpy()
-    largest = np.abs(matrix.astype(float)).max(axis=0)
-    matrix = matrix.astype(float if (largest @ largest + 1) * len(vectors) < 2.0**52 else object)
-    return matrix[: len(queries)], matrix[len(queries) :]
+def _exact_matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[np.ndarray]:
+    """Both as rows of one width, in a type that holds every bound exactly."""
+    width = int(max(lengths(queries).max(), lengths(vectors).max()))
+    matrices = [as_matrix(queries, width), as_matrix(vectors, width)]
+    largest_score = width * math.prod(magnitude(matrix) + 1 for matrix in matrices)
+    return [exact(matrix, 2 * (largest_score + 1) * len(vectors)) for matrix in matrices]
+
+
+def _as_longs(scores: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The nearest 64-bit numbers, and for the scores that lie beyond them by how much."""
+    kind = _FOUND.field("excess").type
+    if scores.dtype == float:
+        return scores.astype(np.int64), pa.nulls(len(scores), kind)
+    nearest = scores.clip(-(2**63), 2**63 - 1)
+    return nearest.astype(np.int64), pa.array([_sortable(rest) if rest else None for rest in scores - nearest], kind)
+
+
+def _sortable(number: int) -> list[int]:
+    """A number of any size as a list that sorts as the number does: its length, then its digits, all signed."""
+    digits = str(abs(number))
+    return [(-1 if number < 0 else 1) * int(part) for part in (len(digits), *digits)]
 
 
 class SortedLists:

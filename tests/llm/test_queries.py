@@ -98,3 +98,34 @@ def test_toxicity_scores(spark, large_dir):
     n_caught = sum(row.toxic and row.predicted for row in rows)
     assert n_caught > 0.95 * sum(row.predicted for row in rows)
     assert n_caught > 0.85 * sum(row.toxic for row in rows)
+
+
+def test_embedding_clusters(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
+    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]
+    assert bag(queries.embedding_clusters(spark, sample_dir)) == bag(brute_force.k_means(rows, 40, 5, seed=2))
+
+
+def test_benchmark_like_documents(spark, sample_dir, texts):
+    target = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
+    expected = brute_force.importance_sample(texts, target, percent=10, min_words=20, seed=2024)
+    assert bag(queries.benchmark_like_documents(spark, sample_dir)) == bag(expected)
+
+
+def test_embedding_groups(spark, large_dir):
+    assert_same_as_sql(queries.embedding_groups(spark, large_dir).toArrow(), read_sql("embedding_groups"), large_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "other_value"),
+    [(queries.document_languages, "documents", "lang", "'xx'"), (queries.toxicity_scores, "labels", "toxic", "1 - toxic")],
+)
+def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path, job, table, column, other_value):
+    before = job(spark, sample_dir).toArrow()
+    is_held_out = F.col("doc_id").isin(before.filter(before["held_out"])["doc_id"].to_pylist())
+    for name in ("documents", "labels"):
+        rows = queries.read_table(spark, sample_dir, name)
+        if name == table:
+            rows = rows.withColumn(column, F.when(is_held_out, F.expr(other_value)).otherwise(F.col(column)))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).toArrow().sort_by("doc_id") == before.sort_by("doc_id")

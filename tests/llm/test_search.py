@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caregraph.llm.search import SortedLists, quantize, top_k_search
+from caregraph.llm.search import SortedLists, top_k_search
+from caregraph.llm.vectors import quantize
 from tests.helpers import bag, rows_of
 from tests.llm.corpora import frame
 
@@ -51,6 +52,17 @@ def test_reading_stops_once_no_outsider_can_qualify():
 
 
 def test_quantizing_rounds_down_and_marks_what_has_no_value(spark):
-    components = [0.5, -0.0001, 0.9999, None, float("nan"), float("inf"), -3e38]
+    components = [0.5, -0.0001, 0.9999, None, float("nan"), float("inf"), -(2.0**127)]
     rows = frame(spark, [(components,), (None,)], embedding=pa.list_(pa.float32()))
-    assert rows_of(rows.select(quantize("embedding", 1024))) == [([512, -1, 1023, None, None, None, None],), (None,)]
+    expected = [512, -1, 1023, None, None, None, -(2**137)]
+    assert rows_of(rows.select(quantize("embedding", 1024))) == [(expected,), (None,)]
+
+
+def test_huge_components_are_ranked_exactly_and_only_scores_beyond_64_bits_are_null(spark):
+    embeddings = [[0, 1], [2.0**57, 5], [0, 2], [2.0**57, 6], [-(2.0**100), 0], [-(2.0**99), 0], [1, 1]]
+    rows = frame(spark, enumerate(embeddings), vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    vectors = rows.select("vec_id", quantize("embedding", 1024).alias("vector"))
+    whole = [(key, [int(1024 * x) for x in embedding]) for key, embedding in enumerate(embeddings)]
+    expected = [(*row[:3], row[3] if abs(row[3]) < 2**63 else None) for row in brute_force(whole, whole, 5)]
+    assert (0, 2, 1, 5_242_880) in expected and (6, 1, 3, None) in expected
+    assert bag(top_k_search(vectors, vectors, 5, shard_rows=2)) == bag(expected)
