@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,6 +31,20 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, overwrite)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below ``path``."""
     storage, location = _locate(spark, path)

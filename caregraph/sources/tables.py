@@ -7,29 +7,24 @@ table it is writing. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
 
 from caregraph.operators.merge import Offer, merge_offers
+from caregraph.operators.reshape import union_all
 from caregraph.sources import files
+from caregraph.sources.buckets import MARK_WHEN_DONE, Buckets, bucket_count, bucket_of
 from caregraph.sources.schemas import ddl
 
-_VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|folded|changes)-(?P<tag>\w*)-\w+)/_SUCCESS")
+_VERSION_FOLDER = re.compile(
+    r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|folded|changes)-(?P<tag>\w*)-\w+(?:-in(?P<n_buckets>\d+))?)/_SUCCESS"
+)
 _CHANGE_COLUMNS = {"_version": "int", "_removed": "boolean"}
 
-# Up to this many wanted keys become a filter of the scan, which then reads about one page for each.
-MAX_PUSHED_KEYS = 1_000
-PAGE_ROWS = 2_000
-_USUAL_PAGE_BYTES = 64 * 2**10
-
-# Parquet compares a longer list with a page's bounds only by the list's least and greatest value.
-_KEYS_PER_LIST = 10
-
 
 @dataclass(frozen=True)
 class _Version:
@@ -37,11 +32,20 @@ class _Version:
     number: int
     kind: str
     tag: str
+    n_buckets: int
 
 
 def _finished_versions(spark: SparkSession, path: str) -> list[_Version]:
     found = filter(None, map(_VERSION_FOLDER.fullmatch, files.glob(spark, f"{path}/*/_SUCCESS")))
-    return [_Version(name["path"], int(name["number"]), name["kind"], name["tag"]) for name in found]
+    return [
+        _Version(name["path"], int(name["number"]), name["kind"], name["tag"], int(name["n_buckets"] or 1))
+        for name in found
+    ]
+
+
+def last_versions(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """For the path of each table that matches ``pattern``, the number of its last write."""
+    return {version.path.rpartition("/")[0]: version.number for version in _finished_versions(spark, pattern)}
 
 
 def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
@@ -58,21 +62,12 @@ def _next_number(live: Sequence[_Version]) -> int:
     return live[-1].number + 1 if live else 1
 
 
-def _version_folder(path: str, number: int, kind: str, tag: str = "") -> str:
-    return f"{path}/{number:010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-
-
-def _write_version(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": PAGE_ROWS}
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+def _version_name(number: int, kind: str, tag: str = "") -> str:
+    return f"{number:010d}-{kind}-{tag}"
 
 
-def _is_among(column: str, values: Sequence[str | int]) -> Column:
-    """``isin`` as a balanced tree of short lists, each of whose values Parquet looks up in its page index."""
-    if len(values) <= _KEYS_PER_LIST:
-        return F.col(column).isin(*values)
-    middle = len(values) // 2
-    return _is_among(column, values[:middle]) | _is_among(column, values[middle:])
+def _version_folder(path: str, number: int, kind: str) -> str:
+    return f"{path}/{_version_name(number, kind)}-{uuid.uuid4().hex[:8]}"
 
 
 def folder_name(text: Column | str) -> Column:
@@ -90,7 +85,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
     spark = rows.sparkSession
     folder = _version_folder(path, _next_number(_live_versions(spark, path)), "full")
-    _write_version(rows, folder, partition_by)
+    rows.write.option(MARK_WHEN_DONE, True).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -102,6 +97,11 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     files.touch(spark, f"{folder}/_SUCCESS")
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been published at ``path``."""
+    return bool(_finished_versions(spark, path))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`publish` last stored at ``path``."""
     return spark.read.parquet(published_folder(spark, path))
@@ -127,10 +127,11 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 class KeyedTable:
     """A table with one row per key, updated by writing only the rows that change.
 
-    ``columns`` maps names to types; key columns are never null. Files are sorted by the first key, so
-    that a look-up skips most of them. With ``folder_by``, each value of that column gets a folder of its
-    own. Every ``compact_after`` updates are folded into one. The whole table is only rewritten once they
-    come to a quarter of its size, so that the cost of an update does not grow with the table.
+    ``columns`` maps names to types; key columns are never null. A version that outgrows one bucket is stored
+    in :class:`Buckets` by the first key, and a full one always in at least ``min_buckets``. With
+    ``folder_by``, each value of that column gets a folder instead. Every ``compact_after`` updates are folded
+    into one. The whole table is only rewritten once they come to a quarter of its size, so that the cost of
+    an update does not grow with the table.
     """
 
     spark: SparkSession
@@ -139,33 +140,72 @@ class KeyedTable:
     keys: Sequence[str]
     folder_by: str | None = None
     compact_after: int = 50
+    min_buckets: int = 1
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return bool(_finished_versions(self.spark, self.path))
+        return is_published(self.spark, self.path)
+
+    def is_bucketed(self) -> bool:
+        """Whether looking keys up can spare reading some of the table."""
+        return any(version.n_buckets > 1 for version in _live_versions(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written. Only the updates are shuffled."""
         live = _live_versions(self.spark, self.path)
         if len(live) < 2:
-            return self._scan(live, self.columns) if live else no_rows(self.spark, self.columns)
-        changes = self._scan(live[1:], {**self.columns, **_CHANGE_COLUMNS})
-        untouched = self._scan(live[:1], self.columns).join(changes, list(self.keys), "left_anti")
-        return self._latest(changes).unionByName(untouched)
+            return self._scan(live).select(*self.columns)
+        changes = self._scan(live[1:])
+        untouched = self._scan(live[:1]).join(changes, list(self.keys), "left_anti")
+        return self._latest(changes).unionByName(untouched.select(*self.columns))
+
+    def read_one(self, value: Column) -> DataFrame:
+        """The current rows whose first key is this constant. It opens one bucket per version and shuffles nothing."""
+        live = _live_versions(self.spark, self.path)
+        wanted = self._typed(self.spark.sql("VALUES (0)").select(value.alias(self.keys[0])))
+        hashes, is_wanted = self._hashes(wanted, live), F.col(self.keys[0]) == value
+        rows = self._scan(live, hashes).where(is_wanted)
+        if len(live) > 1:
+            later = self._scan(live[1:], hashes).where(is_wanted).alias("later")
+            same_key = " AND ".join(f"own.{key} = later.{key}" for key in self.keys)
+            is_replaced = F.expr(f"{same_key} AND coalesce(own._version, 0) < later._version")
+            rows = rows.alias("own").join(later, is_replaced, "left_anti").where("_removed IS NULL")
+        return rows.select(*self.columns)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, a frame of some or all of the key columns.
 
-        If few keys are wanted, only the pages that can hold them are read. If more are but Spark can still
-        broadcast them, the table is scanned but not shuffled.
+        Only the buckets of the wanted keys are read. With a single key column, they are joined where they lie.
         """
         live = _live_versions(self.spark, self.path)
         if not live:
             return no_rows(self.spark, self.columns)
-        versions = self._scan(live, {**self.columns, **_CHANGE_COLUMNS}).where(self._may_match(wanted, live))
-        found = versions.join(wanted.distinct(), wanted.columns, "left_semi")
+        wanted = self._typed(wanted).distinct()
+        found = self._matching(live, wanted, self._hashes(wanted, live))
         return self._latest(found) if len(live) > 1 else found.select(*self.columns)
 
+    def missing_keys(self, wanted: DataFrame) -> DataFrame:
+        """The distinct keys in ``wanted`` that have no row, found like :meth:`read_keys`. Nulls are left out."""
+        live, keys = _live_versions(self.spark, self.path), list(self.keys)
+        wanted = self._typed(wanted).dropna().distinct()
+        if not live:
+            return wanted
+        hashes = self._hashes(wanted, live)
+        [full] = self._scans(live[:1], hashes, for_join=True)
+        missing = wanted.join(full, keys, "left_anti")
+        if len(live) > 1:
+            changed = self._last_changes(self._matching(live[1:], wanted, hashes))
+            missing = missing.join(changed, keys, "left_anti").unionByName(changed.where("_removed").select(*keys))
+        return missing
+
+    def keys_written_after(self, number: int) -> DataFrame | None:
+        """The keys that later writes than this version have stored or dropped; ``None`` if some have expired."""
+        later = [version for version in _finished_versions(self.spark, self.path) if version.number > number]
+        if [version.number for version in later] != list(range(number + 1, number + 1 + len(later))):
+            return None
+        written = [version for version in later if version.kind == "changes" or version.number == 1]
+        return self._scan(written).select(*self.keys)
+
     def upsert(self, *offers: Offer, newer_by: Sequence[str] = ()) -> None:
         """Merge ``offers`` into the table, as described at :func:`merge_offers`."""
         self.put(merge_offers(offers, self.columns, self.keys, self.read_keys if self.exists() else None, newer_by))
@@ -187,37 +227,45 @@ class KeyedTable:
         if len(live) >= self.compact_after:
             self._fold()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        live = _live_versions(self.spark, self.path)
+        # Leaving a number out tells those who follow the table's changes that they have to start anew.
+        self._write(rows.selectExpr(*self.columns), _next_number(live) + bool(live), "full", "")
+
     def last_tag(self) -> str | None:
         """The tag of the last finished write, by which a restarted writer sees what it has done."""
         live = _live_versions(self.spark, self.path)
         return live[-1].tag if live else None
 
     def compact(self) -> None:
-        """Merge the updates into one full version, whose files each hold a range of keys."""
+        """Merge the updates into one full version, with as many buckets as its size now calls for."""
         live = _live_versions(self.spark, self.path)
         if len(live) > 1:
-            self._write(self.read().repartitionByRange(*self.keys), _next_number(live), "full", live[-1].tag)
+            self._write(self.read(), _next_number(live), "full", live[-1].tag)
 
     def _fold(self) -> None:
         full, *updates = live = _live_versions(self.spark, self.path)
         if 4 * sum(files.size(self.spark, update.path) for update in updates) > files.size(self.spark, full.path):
             self.compact()
         else:
-            changes = self._last_changes(self._scan(updates, {**self.columns, **_CHANGE_COLUMNS}))
-            self._write(changes, _next_number(live), "folded", live[-1].tag)
-
-    def _may_match(self, wanted: DataFrame, live: Sequence[_Version]) -> Column:
-        """A filter on the first key that the wanted rows pass. With more keys than pages it would skip nothing."""
-        column = self.keys[0]
-        kind = wanted.schema[column].dataType if column in wanted.columns else None
-        if isinstance(kind, StructType):
-            column, kind = f"{column}.{kind[0].name}", kind[0].dataType
-        if not isinstance(kind, StringType | IntegralType):
-            return F.lit(True)
-        n_pages = sum(files.size(self.spark, version.path) for version in live) // _USUAL_PAGE_BYTES
-        limit = min(max(n_pages, _KEYS_PER_LIST), MAX_PUSHED_KEYS)
-        rows = wanted.select(column).dropna().take(limit + 1)
-        return _is_among(column, sorted({value for (value,) in rows})) if len(rows) <= limit else F.lit(True)
+            self._write(self._last_changes(self._scan(updates)), _next_number(live), "folded", live[-1].tag)
+
+    def _typed(self, keys: DataFrame) -> DataFrame:
+        """Equal values of different types would hash to different buckets."""
+        return keys.selectExpr(*(f"CAST({name} AS {self.columns[name]}) AS {name}" for name in keys.columns))
+
+    def _hashes(self, wanted: DataFrame, versions: Sequence[_Version]) -> list[int] | None:
+        """The wanted keys' buckets in the most finely divided version; ``None`` if no bucket can be skipped."""
+        n_buckets = max((version.n_buckets for version in versions), default=1)
+        if n_buckets == 1 or self.keys[0] not in wanted.columns:
+            return None
+        buckets = [bucket for (bucket,) in wanted.select(bucket_of(self.keys[0], n_buckets)).distinct().collect()]
+        return buckets if len(buckets) < n_buckets else None
+
+    def _matching(self, versions: Sequence[_Version], wanted: DataFrame, hashes: Collection[int] | None) -> DataFrame:
+        scans = self._scans(versions, hashes, for_join=True)
+        return union_all(rows.join(wanted, wanted.columns, "left_semi") for rows in scans)
 
     def _last_changes(self, versions: DataFrame) -> DataFrame:
         values = ", ".join(name for name in (*self.columns, *_CHANGE_COLUMNS) if name not in self.keys)
@@ -227,15 +275,38 @@ class KeyedTable:
     def _latest(self, versions: DataFrame) -> DataFrame:
         return self._last_changes(versions).where("_removed IS NULL").select(*self.columns)
 
-    def _scan(self, versions: Sequence[_Version], columns: Mapping[str, str]) -> DataFrame:
-        paths = [version.path for version in versions]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+    def _scan(self, versions: Sequence[_Version], hashes: Collection[int] | None = None) -> DataFrame:
+        if not versions:
+            return no_rows(self.spark, {**self.columns, **_CHANGE_COLUMNS})
+        return union_all(self._scans(versions, hashes))
+
+    def _scans(
+        self, versions: Sequence[_Version], hashes: Collection[int] | None, for_join: bool = False
+    ) -> Iterator[DataFrame]:
+        """One scan for each version in buckets, and one for all the others."""
+        schema = ddl({**self.columns, **_CHANGE_COLUMNS})
+        for version in versions:
+            if version.n_buckets > 1:
+                yield Buckets(self.spark, version.path, self.keys, version.n_buckets).read(schema, hashes, for_join)
+        if small := [version.path for version in versions if version.n_buckets == 1]:
+            yield self.spark.read.schema(schema).parquet(*small, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
+        """Only writing the rows tells their size. If they need buckets, that first write was a draft."""
+        draft = files.OwnFolder(self.spark, self.path, _version_name(number, kind, tag))
         partition_by = []
         if self.folder_by:
             # Not every text is a valid folder name, so the column itself stays in the files.
             partition_by = [f"by_{self.folder_by}"]
             rows = rows.withColumn(partition_by[0], folder_name(self.folder_by))
-        in_order = rows.sortWithinPartitions(*partition_by, self.keys[0])
-        _write_version(in_order, _version_folder(self.path, number, kind, tag), partition_by)
+        writer = rows.sortWithinPartitions(*partition_by, self.keys[0]).write.option(MARK_WHEN_DONE, False)
+        writer.partitionBy(*partition_by).parquet(draft.path, mode="append")
+
+        least = self.min_buckets if kind == "full" else 1
+        n_buckets = max(bucket_count(self.spark, files.size(self.spark, draft.path)), least)
+        if n_buckets == 1 or self.folder_by:
+            files.touch(self.spark, f"{draft.path}/_SUCCESS")
+            return
+        drafted = self.spark.read.schema(rows.schema).parquet(draft.path)
+        Buckets(self.spark, f"{draft.path}-in{n_buckets}", self.keys, n_buckets).write(drafted)
+        draft.remove()

@@ -1,9 +1,13 @@
 """Small conveniences for assertions."""
 
+import uuid
 from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(rows: DataFrame) -> list[tuple]:
@@ -11,21 +15,48 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in rows.toArrow().to_pylist()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the query has run, as it ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run the query, and count the rows that its file scans gave."""
+    return _measure(rows, "FileSourceScanExec", "numOutputRows")
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run the query, and count the rows that its shuffles wrote."""
+    return _measure(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
-    def count(plan: JavaObject) -> int:
+
+def _measure(rows: DataFrame, operator: str, metric: str) -> int:
+    def total(plan: JavaObject) -> int:
         kind, children = plan.getClass().getSimpleName(), plan.children()
-        if kind == "FileSourceScanExec":
-            return plan.metrics().apply("numOutputRows").value()
         if kind == "AdaptiveSparkPlanExec":
-            return count(plan.executedPlan())
+            return total(plan.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return count(plan.plan())
-        return sum(count(children.apply(number)) for number in range(children.size()))
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(total(children.apply(number)) for number in range(children.size()))
+
+    fresh = rows.select("*")
+    fresh.collect()
+    return total(fresh._jdf.queryExecution().executedPlan())
+
 
-    rows.collect()
-    return count(rows._jdf.queryExecution().executedPlan())
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and count the Spark jobs that it starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
 
 
 def bag(rows: DataFrame | list[tuple]) -> Counter:

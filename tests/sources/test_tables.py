@@ -1,12 +1,16 @@
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from caregraph.sources.tables import MAX_PUSHED_KEYS, PAGE_ROWS, KeyedTable, publish, read_published, superseded_folders
+from caregraph.session import changed_settings
+from caregraph.sources.buckets import BUCKET_BYTES_SETTING, bucket_of
+from caregraph.sources.tables import KeyedTable, publish, read_published, superseded_folders
 from tests.exports import frame
-from tests.helpers import bag, rows_of, rows_scanned
+from tests.helpers import bag, plan_of, rows_of, rows_scanned, rows_shuffled
 
 DECLARATION = "key bigint, value"
 
@@ -22,8 +26,9 @@ def test_an_unwritten_table_is_empty_but_typed(table):
     assert table.last_tag() is None
 
 
-def test_a_table_behaves_like_a_dictionary_through_updates_and_compaction(spark, table):
-    chance, expected = random.Random(2), {}
+@pytest.mark.parametrize("min_buckets", [1, 4])
+def test_a_table_behaves_like_a_dictionary_through_updates_and_compaction(spark, table, min_buckets):
+    table, chance, expected = replace(table, min_buckets=min_buckets), random.Random(2), {}
     for step in range(6):
         keys = chance.sample(range(12), 7)
         written, removed = {key: chance.choice([None, f"step{step}"]) for key in keys[:5]}, keys[5:]
@@ -38,7 +43,11 @@ def test_a_table_behaves_like_a_dictionary_through_updates_and_compaction(spark,
 
     wanted = frame(spark, "key bigint", [(key,) for key in (0, 1, 1, 2, 3, 4, 99)])
     assert bag(table.read_keys(wanted)) == bag([(key, value) for key, value in expected.items() if key < 5])
+    assert bag(table.missing_keys(wanted)) == bag([(key,) for key in (0, 1, 2, 3, 4, 99) if key not in expected])
+    for key in (*written, *removed):
+        assert rows_of(table.read_one(F.lit(key))) == ([(key, expected[key])] if key in expected else [])
     assert len(superseded_folders(spark, table.path)) == 4
+    assert not spark.catalog.listTables(pattern="caregraph*")
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -66,23 +75,61 @@ def test_any_value_has_a_folder_of_its_own(spark, tmp_path):
     assert len(list(tmp_path.glob("*/by_value=*"))) == len(rows)
 
 
-def test_small_updates_of_a_large_table_neither_read_nor_rewrite_it(spark, tmp_path):
-    def rows(start: int, stop: int, value: str):
-        return spark.range(start, stop, numPartitions=1).selectExpr("md5(string(id)) AS key", f"'{value}' AS value")
+def hashed_rows(spark, start: int, stop: int, value: str = ""):
+    return spark.range(start, stop, numPartitions=1).selectExpr("md5(string(id)) AS key", f"'{value}' AS value")
 
-    large = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "string"}, ["key"], compact_after=2)
-    large.put(rows(0, 400_000, "old"))
-    large.put(rows(0, 4, "first"), remove=rows(10, 13, ""))
-    large.put(rows(2, 6, "second"))
-    large.put(rows(12, 13, "back"))
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+
+@pytest.fixture(scope="module")
+def large(spark, tmp_path_factory):
+    """400,000 rows in 64 buckets, and a few small updates."""
+    path = str(tmp_path_factory.mktemp("large"))
+    table = KeyedTable(spark, path, {"key": "string", "value": "string"}, ["key"], compact_after=2)
+    with changed_settings(spark, {BUCKET_BYTES_SETTING: str(2**18)}):
+        table.put(hashed_rows(spark, 0, 400_000, "old"))
+    table.put(hashed_rows(spark, 0, 4, "first"), remove=hashed_rows(spark, 10, 13))
+    table.put(hashed_rows(spark, 2, 6, "second"))
+    table.put(hashed_rows(spark, 12, 13, "back"))
+    return table
+
+
+def test_small_updates_of_a_large_table_neither_read_nor_rewrite_it(spark, large):
+    assert [path.name[-5:] for path in Path(large.path).glob("*-full-*")] == ["-in64"]
     assert len(superseded_folders(spark, large.path)) == 4
 
-    found = large.read_keys(rows(0, 15, "").select("key"))
-    assert rows_scanned(found) < 16 * PAGE_ROWS
+    found = large.read_keys(hashed_rows(spark, 0, 15).select("key"))
+    assert rows_scanned(found) < 16 * 400_000 / 64
     assert bag(found.select("value")) == {("first",): 2, ("second",): 4, ("back",): 1, ("old",): 6}
     assert large.read().count() == 400_000 - 2
-    assert large.read_keys(rows(0, MAX_PUSHED_KEYS + 9, "").select("key")).count() == MAX_PUSHED_KEYS + 7
+    assert large.read_keys(hashed_rows(spark, 0, 1_009).select("key")).count() == 1_007
+
+
+def test_a_batch_of_5000_keys_reads_only_its_buckets_and_moves_no_stored_row(spark, large):
+    batch = hashed_rows(spark, 100, 500_000).where(bucket_of("key", 64).isin(3, 40)).orderBy("key").limit(5_000)
+    wanted = spark.createDataFrame(batch.select("key").toArrow())
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, missing = large.read_keys(wanted), large.missing_keys(wanted)
+        assert max(rows_scanned(found), rows_scanned(missing)) < 2.2 * 400_000 / 64
+        assert "Bucketed: true" in plan_of(missing) and rows_shuffled(missing) < 4 * 5_000
+    assert 0 < missing.count() == 5_000 - found.count()
+
+
+def test_the_rows_of_a_hot_first_key_are_written_by_many_tasks_and_spare_the_other_buckets(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS owner", "id AS item")
+    grouped = KeyedTable(spark, str(tmp_path), {"owner": "bigint", "item": "bigint"}, ["owner", "item"], min_buckets=16)
+    grouped.put(rows)
+    hot, other = grouped.read_one(F.lit(0)), grouped.read_one(F.lit(7))
+    assert hot.count() == 10_020 and len(hot.inputFiles()) > 3
+    assert other.count() == 20 and len({Path(path).parent for path in other.inputFiles()}) == 1
+    assert grouped.read_keys(spark.range(5, 9).selectExpr("int(id) AS owner")).count() == 80
+    assert grouped.read_keys(spark.range(0).selectExpr("id AS owner")).isEmpty()
+
+
+def test_the_keys_written_since_a_version_are_known_until_the_table_is_replaced(spark, table):
+    for key in range(5):
+        table.put(frame(spark, DECLARATION, [(key, "new")]), remove=frame(spark, "key bigint", [(key + 10,)]))
+    assert bag(table.keys_written_after(2)) == bag([(key,) for key in (2, 12, 3, 13, 4, 14)])
+    table.replace(frame(spark, DECLARATION, [(9, "only")]))
+    assert table.keys_written_after(2) is None and rows_of(table.read()) == [(9, "only")]
 
 
 def test_publishing_again_replaces_the_content(spark, tmp_path):
