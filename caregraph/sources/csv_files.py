@@ -1,18 +1,35 @@
-"""Headered CSV files: quotes are doubled, nothing is trimmed, and an empty field is null."""
+"""Headered CSV files: quotes are doubled, nothing is trimmed, and an empty field is null.
+
+A quote opens a value only at the start of a field, so an inch mark is an ordinary character. Each line may
+end in a line feed with or without a carriage return.
+"""
 
 import csv
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caregraph.sources import quote_states
 from caregraph.sources.schemas import Dataset, ddl
 from caregraph.workspace import materialize
 
+# Its functions travel with the tasks, so the executors need not have this package.
+cloudpickle.register_pickle_by_value(quote_states)
+
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-FIELD_FORM = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD_FORM = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 RECORD_FORM = rf"\A{FIELD_FORM}(?:,{FIELD_FORM})*+\z"
 
+# The same with bare quotes allowed, and the fields of a line whose last one is left open.
+_LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_LOOSE_RECORD = rf"\A{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\z"
+_UP_TO_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timeZone": "UTC"}
 
 # Most readers cannot split a file with line breaks inside values, so files are kept small.
@@ -52,8 +69,8 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, multiline: bool =
     or a value that does not fit its type fails the read. ``line_no`` is worked out from the position
     in the files if they do not carry it.
 
-    A large file is read by many tasks, even if quoted values hold line breaks. Turning ``multiline`` off
-    for files that have none saves the pass that looks for them, and tolerates quotes within plain values.
+    A large file is read by many tasks, even if quoted values hold line breaks. Only a record that lies
+    across the edge of two tasks' blocks is shuffled. Without ``multiline``, every line is a record.
     """
     header = _first_line(spark, path)
     headings = next(csv.reader([header]))
@@ -73,49 +90,52 @@ def _read(
     spark: SparkSession, path: str, header: str, types: Mapping[str, str], multiline: bool, numbered: bool
 ) -> DataFrame:
     """The records under their headings, followed by ``line_no`` if they are to be ``numbered``."""
-    lines = spark.read.text(path, lineSep="\n")
-    lines = lines.withColumn("n_quotes", F.expr("octet_length(value) - octet_length(replace(value, '\"'))"))
-    if multiline and not lines.where("n_quotes % 2 = 1").isEmpty():
-        fields = F.from_csv("record", F.lit(ddl(types)), {**READING, "lineSep": "\n"}).alias("fields")
-        records = _whole_records(lines, header).select(fields, "line_no")
-        return records.select("fields.*", "line_no") if numbered else records.select("fields.*")
+    record = without_carriage_return(F.col("text"))
+
+    # Two stray quotes would make one record of all lines between them, so such records have to be well quoted.
+    is_broken = record.contains("\n") & ~record.rlike(_LOOSE_RECORD)
+    checked = F.when(is_broken, F.raise_error(F.concat(F.lit("stray quote in record "), "line_no"))).otherwise(record)
+    fields = F.from_csv(checked, F.lit(ddl(types)), {**READING, "lineSep": "\n"})
+    records = _records(spark, path, header, multiline).select(fields.alias("fields"), "line_no")
+    return records.select("fields.*", "line_no") if numbered else records.select("fields.*")
+
+
+def _records(spark: SparkSession, path: str, header: str, multiline: bool) -> DataFrame:
+    """The ``line_no`` and ``text`` of each record after the headers; see :mod:`quote_states`."""
+    # Both passes must get the same blocks. Left to itself, Spark sizes them by the executors of the moment.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
+
+    text = F.col("value")
+    has_quote = text.contains('"') & F.lit(multiline)
+    lines = spark.read.text(path, lineSep="\n").select(
+        text.alias("text"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length").alias("block"),
+        text.rlike(r"\A\s*+\z").alias("is_blank"),
+        (has_quote & text.rlike(rf"\A{_UP_TO_OPEN_FIELD}")).alias("opens"),
+        (~has_quote | text.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_UP_TO_OPEN_FIELD})')).alias("stays_open"),
+    )
 
-    # With the headings as column names, Spark checks that every file of a folder has the same header.
-    reader = spark.read.options(**READING, lineSep="\r\n" if header.endswith("\r") else "\n")
-    rows = reader.csv(path, ddl(types), header=True, enforceSchema=False)
-    return number_lines(rows) if numbered else rows
+    # There is one entry for each block of the scan, as there is in the list of splits that Spark keeps anyway.
+    summaries = lines.drop("text").mapInArrow(quote_states.summarize_blocks, quote_states.SUMMARY_COLUMNS)
+    entries = quote_states.chain_blocks(summaries.toArrow())
+    shared = spark.sparkContext.broadcast({block: tuple(entry) for block, entry in entries.items()})
 
+    def pieces_of(some_lines: DataFrame) -> DataFrame:
+        join_lines = quote_states.record_pieces
+        return some_lines.drop("file", "start").mapInArrow(
+            lambda batches: join_lines(batches, shared.value, header), quote_states.PIECE_COLUMNS
+        )
 
-def _whole_records(lines: DataFrame, header: str) -> DataFrame:
-    """The text of each ``record`` after the headers, and its ``line_no``, from a scan of ``value`` and ``n_quotes``.
-
-    A line begins a record if an even number of quotes came before it. Only the records that span lines
-    are put together again. A stray quote would make one record of many, so those have to be well quoted.
-    """
-
-    def spelling(line: Column) -> Column:
-        return F.lower(F.translate(line, '"\r', ""))
-
-    value = F.col("value")
-    lines = _with_places(lines.withColumn("is_blank", value.rlike(r"\A\s*+\z")))
-    lines = _with_running_sum(lines, "n_quotes", "quotes_so_far")
-    is_header = (F.col("_block.file_block_start") == 0) & (F.row_number().over(_in_block()) == 1)
-    lines = lines.withColumns({"is_header": is_header, "begins": F.expr("(quotes_so_far - n_quotes) % 2 = 0")})
-    lines = lines.withColumn("counts", F.expr("int(begins AND NOT is_header AND NOT is_blank)"))
-    lines = _with_running_sum(lines, "counts", "line_no")
-
-    other_header = F.col("is_header") & (spelling(value) != spelling(F.lit(header)))
-    is_data = F.when(other_header, F.raise_error(F.concat(F.lit("a file has another header: "), value)))
-    lines = lines.where(is_data.otherwise(F.expr("counts = 1 OR NOT begins")))
-
-    is_whole = F.expr("begins AND n_quotes % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("_block", "_row", value)))
-    joined = lines.where(~is_whole).groupBy("line_no").agg(F.array_join(in_order["value"], "\n").alias("value"))
-    checked = F.when(without_carriage_return(value).rlike(RECORD_FORM), value).otherwise(
-        F.raise_error(F.concat(F.lit("stray or unclosed quote in record "), "line_no"))
-    )
-    records = lines.where(is_whole).select("line_no", value).union(joined.select("line_no", checked))
-    return records.select("line_no", without_carriage_return(value).alias("record"))
+    records = pieces_of(lines).where("is_whole").select("line_no", "text")
+    cut_blocks = [f"{block}L" for block, entry in entries.items() if entry.begins_inside or entry.ends_inside]
+    if not cut_blocks:
+        return records
+    parts = pieces_of(lines.where(f"block IN ({', '.join(cut_blocks)})")).where("NOT is_whole")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))
+    return records.union(parts.groupBy("line_no").agg(F.array_join(in_order["text"], "\n")))
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -143,15 +163,3 @@ def _with_places(scan: DataFrame) -> DataFrame:
     """Add each row's file ``_block``, and a ``_row`` number that counts up within the block."""
     block = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return materialize(scan.withColumns({"_block": block, "_row": F.monotonically_increasing_id()}), "scanned")
-
-
-def _in_block() -> WindowSpec:
-    return Window.partitionBy("_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _with_running_sum(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of a column up to each row: within its block, plus the totals of the blocks before."""
-    totals = rows.groupBy("_block").agg(F.sum(column).alias("total"))
-    earlier = F.sum("total").over(Window.orderBy("_block")) - F.col("total")
-    carried = rows.join(materialize(totals.select("_block", earlier.alias("_earlier")), "blocks"), "_block")
-    return carried.withColumn(name, F.col("_earlier") + F.sum(column).over(_in_block())).drop("_earlier")
