@@ -31,6 +31,15 @@ def keep_known(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     return lookup(rows, known.toDF(column), column, "left_semi")
 
 
+def pick_out(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """:func:`keep_known` for stored keys that match a small share of the rows, but may be too many to broadcast.
+
+    Spark then builds a Bloom filter of the keys, and drops most other rows before the shuffle. It does so
+    only for keys that have passed a comparison, so they are given one that always holds.
+    """
+    return keep_known(rows, column, wanted.where(F.hash(wanted.columns[0]) >= -(2**31)))
+
+
 def keep_unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The rows that :func:`keep_known` drops."""
     return lookup(rows, known.toDF(column), column, "left_anti")

@@ -1,12 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup
+from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup, pick_out
 from caregraph.operators.ranking import top_k
 from caregraph.operators.reshape import nest
 from caregraph.session import changed_settings
+from caregraph.workspace import materialize
 from tests.exports import frame
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, plan_of, rows_of, rows_shuffled
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -41,6 +42,16 @@ def test_known_and_unknown_divide_the_rows(spark):
     assert bag(keep_unknown(rows, "ref", known)) == bag([("b",), (None,)])
 
 
+def test_a_bloom_filter_spares_the_shuffle_most_rows_that_are_not_picked_out(spark):
+    rows = materialize(spark.range(200_000).selectExpr("md5(string(id div 2)) AS key", "id"), "rows")
+    wanted = materialize(spark.range(0, 100_000, 20).selectExpr("md5(string(id)) AS key"), "keys")
+    large_scan = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m"}
+    with changed_settings(spark, AS_IF_LARGE | large_scan):
+        plain, picked = keep_known(rows, "key", wanted), pick_out(rows, "key", wanted)
+        assert "might_contain" in plan_of(picked) and bag(picked) == bag(plain)
+        assert rows_shuffled(picked) < 16_000 < 200_000 < rows_shuffled(plain)
+
+
 def test_fan_out_gives_every_match_once(spark):
     left = [(key, number) for number in range(50) for key in ("hot", f"own{number}", None)]
     right = [*(("hot", number) for number in range(7)), ("own3", 0), (None, 0)]
