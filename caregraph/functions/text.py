@@ -1,8 +1,16 @@
 """Text expressions for ids, names, messages and lists."""
 
+import operator
+import re
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The start of a hexadecimal id, with up to four letters. It stops where a ligature could stand for two.
+_HEX_START = re.compile(r"[0-9-]*(?:(?:[a-e]|f(?![fil]))[0-9-]*){0,4}")
+
 
 def upper_columns(*names: str, **renamed: str) -> list[Column]:
     """Upper-cased columns for a ``select``; ``new="old"`` renames one as well.
@@ -13,8 +21,14 @@ def upper_columns(*names: str, **renamed: str) -> list[Column]:
 
 
 def is_id(column: str, typed_id: str) -> Column:
-    """Whether ``column`` holds ``typed_id``, ignoring case."""
-    return F.upper(column) == F.upper(F.lit(typed_id))
+    """Whether ``column`` holds ``typed_id``, ignoring case.
+
+    A file scan cannot take that comparison over. So it is also given every spelling of the id's start.
+    """
+    is_equal = F.upper(column) == F.upper(F.lit(typed_id))
+    start = _HEX_START.match(typed_id.lower())[0] if typed_id and typed_id.isascii() else ""
+    spellings = map("".join, product(*(sorted({character, character.upper()}) for character in start)))
+    return reduce(operator.or_, map(F.col(column).startswith, spellings)) & is_equal if start else is_equal
 
 
 def is_alphabetic(text: Column) -> Column:
