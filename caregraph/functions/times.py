@@ -32,6 +32,11 @@ def utc_midnight(day: date | Column) -> Column:
     return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("bigint") * SECONDS_PER_DAY)
 
 
+def utc_text(instant: str) -> Column:
+    """A timestamp column in UTC and whole seconds, like ``2024-03-09 17:05:00``."""
+    return F.expr(f"CAST(TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds({instant})) AS string)")
+
+
 def parse_utc(text: Column) -> Column:
     """A real time written exactly like ``2024-03-09 17:05:00``, read as UTC; null for anything else."""
     return F.when(text.rlike(rf"\A{DAY_FORM} {CLOCK_FORM}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.functions.phrases import known
+from caregraph.functions.terms import TERM_COLUMNS
 from caregraph.graph.model import NODE_TABLES, Link, Node, Table, record_columns
-from caregraph.operators.joins import keep_known
+from caregraph.operators.joins import keep_known, lookup
 from caregraph.sources.schemas import typed_columns
-from caregraph.sources.tables import KeyedTable
+from caregraph.sources.tables import KeyedTable, last_versions
 from caregraph.workspace import run_together
 
 LOAD_TIME = "loaded_at"
@@ -43,6 +44,12 @@ class Graph(ABC):
         """The column ``key``, naming each node of a label the way links do."""
         return self.nodes(node).selectExpr(f"{node.key_from()} AS key")
 
+    def match(self, rows: DataFrame, column: str, node: Node, named: DataFrame) -> DataFrame:
+        """Add ``has_<column>``: whether the column holds the key of a node. ``named`` lists its values more cheaply."""
+        flag = f"has_{column}"
+        keys = self.node_keys(node).selectExpr(f"key AS {column}", f"true AS {flag}")
+        return lookup(rows, keys, column, "left").withColumn(flag, F.col(flag).isNotNull())
+
     def links(self, link: Link, src: str = "src", dst: str = "dst") -> DataFrame:
         """The links of one type, with their ends called ``src`` and ``dst`` unless named otherwise."""
         return self.records(link).toDF(src, dst, *link.properties)
@@ -88,6 +95,27 @@ class StoredGraph(Graph):
             wanted = keys.toDF("key").select("key.*") if len(table.key) > 1 else keys.toDF(*table.key)
         return self.table(table).read_keys(wanted).drop(LOAD_TIME)
 
+    def match(self, rows: DataFrame, column: str, node: Node, named: DataFrame) -> DataFrame:
+        # Distinct values go to the buckets of a large table, which stays where it is, and the misses come back.
+        stored, flag = self.table(node.table), f"has_{column}"
+        if len(stored.keys) > 1 or not stored.is_bucketed():
+            return super().match(rows, column, node, named)
+        missing = stored.missing_keys(named.toDF(*stored.keys)).toDF(column).withColumn(flag, F.lit(False))
+        return lookup(rows, missing, column, "left").withColumn(flag, F.isnull(flag) & F.col(column).isNotNull())
+
+    def versions(self) -> dict[str, int]:
+        """The number of the last write to each table that has had one, by its folder within the graph's."""
+        found = {}
+        for pattern in ("nodes/*", "links/*/*", "terms"):
+            for path, number in last_versions(self.spark, f"{self.folder}/{pattern}").items():
+                found["/".join(path.split("/")[-len(pattern.split("/")) :])] = number
+        return found
+
+    @property
+    def terms(self) -> KeyedTable:
+        """The terms of all descriptions that loads have seen, where the dictionaries keep one per code."""
+        return KeyedTable(self.spark, f"{self.folder}/terms", TERM_COLUMNS, list(TERM_COLUMNS))
+
     @property
     def rejects(self) -> KeyedTable:
         """Source rows, as JSON, that could not make one of their nodes because its key stayed null."""
@@ -95,7 +123,8 @@ class StoredGraph(Graph):
 
     def compact(self) -> None:
         """Fold the updates of every table into one version."""
-        run_together(self.spark, KeyedTable.compact, [*map(self.table, (*NODE_TABLES, *Link)), self.rejects])
+        tables = [*map(self.table, (*NODE_TABLES, *Link)), self.terms, self.rejects]
+        run_together(self.spark, KeyedTable.compact, tables)
 
 
 class WithoutFillerCodes(Graph):

@@ -5,19 +5,34 @@ from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caregraph.functions.cleaning import MISSING_NUMBER
+from caregraph.functions.terms import NAMED_DATASETS, TERM_COLUMNS, terms_of
 from caregraph.graph.model import FIRST_DELIVERY, Link, Node, Table, record_columns
 from caregraph.graph.store import LOAD_TIME, Graph, StoredGraph
-from caregraph.operators.joins import keep_known
-from caregraph.operators.merge import IF_ABSENT, Offer, StoredRows, merge_copies, merge_offers, offered_rows
-from caregraph.operators.reshape import union_all
+from caregraph.graph.suppression import IS_BLOCKED, Suppressions
+from caregraph.loading.totals import PARENTS, ControlTotals, counting_write
+from caregraph.operators.merge import (
+    IF_ABSENT,
+    IS_CHANGE,
+    Offer,
+    StoredRows,
+    merge_and_tally,
+    merge_copies,
+    merge_offers,
+    offered_rows,
+    same_names,
+)
+from caregraph.operators.reshape import tagged_union, union_all
 from caregraph.plans import PLANS
 from caregraph.plans.writes import LAST_LINE, LoadPlan, Write
 from caregraph.sources.export import Export
 from caregraph.workspace import new_folder, run_all, run_together
 
+_HAS_BOTH_ENDS = "has_src AND has_dst"
+
 
 def _nodes_needed(plan: LoadPlan, tables: Collection[Table]) -> set[Node]:
     """The labels that the plan reads from the graph in order to write its links among ``tables``."""
@@ -34,11 +49,13 @@ class Load:
     """Some of the writes of one export.
 
     However many datasets take part, each table is merged and written once, with the result that loading
-    them one by one in load order would have. All nodes are written before any link.
+    them one by one in load order would have. All nodes are written before any link. Rows of
+    patients who have been removed from the graph are left out; see :class:`Suppressions`.
     """
 
     def __init__(self, export: Export, takes_part: Callable[[LoadPlan, Write], bool]):
         self._export = export
+        self._takes_part = takes_part
         self._started = datetime.now(UTC)
         self._writes: dict[Table, list[tuple[LoadPlan, Write]]] = defaultdict(list)
         self._cleaned: dict[str, DataFrame] = {}
@@ -77,24 +94,32 @@ class Load:
         if table is plan.main and plan.repeats_are_copies and not offers[0].order:
             return merge_copies(offers[0], columns, list(table.key), read_stored)
         changes = merge_offers(offers, columns, list(table.key), read_stored, repetitive=table is Node.CODE)
-        return self._with_both_ends(changes, table, graph) if isinstance(table, Link) else changes
+        return self._with_both_ends(changes, table, graph, offers)
 
     def unmerged(self, table: Table, graph: Graph) -> DataFrame:
         """Every different version of each node or link that the load offers, where the graph keeps one."""
-        versions = union_all(offered_rows(offer, table.columns) for offer in self._offers(table, graph)).distinct()
-        return self._with_both_ends(versions, table, graph) if isinstance(table, Link) else versions
+        offers = self._offers(table, graph)
+        versions = union_all(offered_rows(offer, table.columns) for offer in offers).distinct()
+        return self._with_both_ends(versions, table, graph, offers)
 
-    def write_nodes(self, graph: StoredGraph, tag: str = "") -> None:
-        """Upsert the nodes, and set aside the rows for which a key stays null.
+    def write_nodes(self, graph: StoredGraph, tag: str = "", totals: ControlTotals | None = None) -> None:
+        """Upsert the nodes and the terms, and set aside the rows for which a key stays null.
 
-        With a ``tag``, tables whose last write has that tag are taken as done.
+        With a ``tag``, tables whose last write has that tag are taken as done. ``totals`` gets the counts.
         """
-        steps = [partial(self._write, graph, tag, table) for table in self._slowest_first(Node)]
-        run_all(graph.spark, partial(self._write_rejects, graph), *steps)
-
-    def write_links(self, graph: StoredGraph, tag: str = "") -> None:
-        """Merge the links whose ends both exist. ``tag`` is as for the nodes."""
-        run_together(graph.spark, partial(self._write, graph, tag), self._slowest_first(Link))
+        suppressions = Suppressions(graph)
+        if suppressions.digests.exists():
+            for dataset, n_blocked in suppressions.take_in(self._export, list(self._cleaned)).items():
+                if totals:
+                    totals.record(dataset, n_blocked=n_blocked)
+        load = self._screened_for(graph)
+        steps = [partial(load._write, graph, tag, totals, table) for table in self._slowest_first(Node)]
+        run_all(graph.spark, partial(load._write_rejects, graph, totals), *steps, partial(load._write_terms, graph))
+
+    def write_links(self, graph: StoredGraph, tag: str = "", totals: ControlTotals | None = None) -> None:
+        """Merge the links whose ends both exist. ``tag`` and ``totals`` are as for the nodes."""
+        load = self._screened_for(graph)
+        run_together(graph.spark, partial(load._write, graph, tag, totals), self._slowest_first(Link))
 
     def write(self, graph_dir: str | None = None) -> StoredGraph:
         """Write nodes and links to the graph in ``graph_dir``, or else to a new one."""
@@ -104,12 +129,18 @@ class Load:
         self.write_links(graph)
         return graph
 
+    def _screened_for(self, graph: StoredGraph) -> "Load":
+        suppressions = Suppressions(graph)
+        if not suppressions.digests.exists():
+            return self
+        return Load(suppressions.screen(self._export, list(self._cleaned)), self._takes_part)
+
     def _slowest_first(self, kind: type[Node | Link]) -> list[Table]:
         tables = [table for table in self._writes if isinstance(table, kind)]
         return sorted(tables, key=lambda table: (len(self._writes[table]), len(table.columns)), reverse=True)
 
-    def _offers(self, table: Table, graph: Graph) -> list[Offer]:
-        """What the load offers to one table of ``graph``, in load order.
+    def _offers(self, table: Table, graph: Graph, counted: Write | None = None) -> list[Offer]:
+        """What the load offers to one table of ``graph``, in load order. The ``counted`` write has a tally.
 
         Numbered records count by line, and delivered ones by their delivery before anything else.
         """
@@ -125,26 +156,62 @@ class Load:
                 order = ("delivery", *order)
                 if table is Node.ENCOUNTER:
                     offers.append(Offer(rows, {"id": "id", FIRST_DELIVERY: "delivery"}, ["-delivery"], IF_ABSENT))
-            offers.append(Offer(rows, {**write.values, **plan.pointers(table)}, order, write.overwrites))
+            tally = "n_records" if write is counted else None
+            offers.append(Offer(rows, {**write.values, **plan.pointers(table)}, order, write.overwrites, tally))
         return offers
 
-    def _with_both_ends(self, links: DataFrame, link: Link, graph: Graph) -> DataFrame:
+    def _matched(self, links: DataFrame, link: Link, graph: Graph, offers: list[Offer]) -> DataFrame:
+        """Add ``has_src`` and ``has_dst``."""
         for end, node in link.ends.items():
             if any(end in plan.foreign_ends(link) for plan, _ in self._writes[link]):
-                links = keep_known(links, end, graph.node_keys(node))
-        return links.selectExpr(*link.columns)
-
-    def _write(self, graph: StoredGraph, tag: str, table: Table) -> None:
-        stored = graph.table(table)
+                named = union_all(offered_rows(offer, {end: link.key[end]}) for offer in offers)
+                links = graph.match(links, end, node, named)
+            else:
+                links = links.withColumn(f"has_{end}", F.lit(True))
+        return links
+
+    def _with_both_ends(self, rows: DataFrame, table: Table, graph: Graph, offers: list[Offer]) -> DataFrame:
+        if isinstance(table, Node) or not any(plan.foreign_ends(table) for plan, _ in self._writes[table]):
+            return rows
+        return self._matched(rows, table, graph, offers).where(_HAS_BOTH_ENDS).selectExpr(*table.columns)
+
+    def _write(self, graph: StoredGraph, tag: str, totals: ControlTotals | None, table: Table) -> None:
+        stored, (plan, _) = graph.table(table), self._writes[table][0]
         last_tag = stored.last_tag()
-        if tag and tag == last_tag:
+        must_count = totals and counting_write(plan).table is table and "n_loaded" not in totals[plan.dataset]
+        if tag and tag == last_tag and not must_count:
             return
+
         # The dictionaries are small, so it does not pay to work out first which of their keys are offered.
         read_stored = (lambda _: stored.read()) if table is Node.CODE else stored.read_keys
-        changes = self.changes(table, graph, None if last_tag is None else read_stored)
+        read_stored = None if last_tag is None else read_stored
+        counts = Observation()
+        if must_count:
+            changes = self._counted_changes(plan, graph, read_stored, counts)
+        else:
+            changes = self.changes(table, graph, read_stored)
         stored.put(changes.withColumn(LOAD_TIME, F.lit(self._started)), tag=tag)
-
-    def _write_rejects(self, graph: StoredGraph) -> None:
+        if must_count:
+            totals.record(plan.dataset, **counts.get)
+
+    def _counted_changes(
+        self, plan: LoadPlan, graph: Graph, read_stored: StoredRows | None, counts: Observation
+    ) -> DataFrame:
+        """:meth:`changes` for the plan's counting write. Rows are only dropped once ``counts`` has seen them."""
+        table = counting_write(plan).table
+        offers = self._offers(table, graph, counting_write(plan))
+        merged = merge_and_tally(offers, record_columns(table), list(table.key), read_stored)
+        is_written, has_parent = IS_CHANGE, "true"
+        if isinstance(table, Link):
+            merged = self._matched(merged, table, graph, offers)
+            is_written, has_parent = f"{IS_CHANGE} AND {_HAS_BOTH_ENDS}", f"has_{PARENTS[plan.dataset][1]}"
+        figures = (_total(f"if({has_parent}, 0, n_records)", "n_unlinked"), _total("n_records", "n_loaded"))
+        return merged.observe(counts, *figures).where(is_written)
+
+    def _write_rejects(self, graph: StoredGraph, totals: ControlTotals | None) -> None:
+        plans = [plan for plan in map(PLANS.get, self._cleaned) if plan.rejection and plan.rejection.node in self._writes]
+        if not plans:
+            return
         offers = [
             Offer(
                 plan.rejection.pick(self._export[plan.dataset]),
@@ -153,12 +220,30 @@ class Load:
                     "reason": f"'{plan.rejection.reason}'",
                     "record": "to_json(struct(*), map('timeZone', 'UTC'))",
                 },
+                tally=plan.dataset,
             )
-            for plan in map(PLANS.get, self._cleaned)
-            if plan.rejection and plan.rejection.node in self._writes
+            for plan in plans
         ]
-        if offers:
-            graph.rejects.upsert(*offers)
+        rejects, suppressions, counts = graph.rejects, Suppressions(graph), Observation()
+        merged = merge_and_tally(offers, rejects.columns, rejects.keys, rejects.read_keys if rejects.exists() else None)
+        merged = suppressions.mark_rejects(merged) if suppressions.digests.exists() else merged
+        is_written = f"{IS_CHANGE} AND NOT {IS_BLOCKED}" if IS_BLOCKED in merged.columns else IS_CHANGE
+        rejects.put(merged.observe(counts, *(_total(plan.dataset, plan.dataset) for plan in plans)).where(is_written))
+        for plan in plans:
+            # A row that only lacks its state is loaded all the same.
+            if totals and plan.rejection.node is plan.main:
+                totals.record(plan.dataset, n_rejected=counts.get[plan.dataset])
+
+    def _write_terms(self, graph: StoredGraph) -> None:
+        named = {plan.dataset for plan, _ in self._writes.get(Node.CODE, ())}.intersection(NAMED_DATASETS)
+        if named:
+            records = tagged_union({name: self._cleaned[name].select("code", "description") for name in named}, "dataset")
+            terms = terms_of(records.where(F.col("code") != MISSING_NUMBER))
+            graph.terms.upsert(Offer(terms, same_names(*TERM_COLUMNS)))
+
+
+def _total(counts: str, name: str) -> Column:
+    return F.expr(f"coalesce(sum({counts}), 0) AS {name}")
 
 
 class DerivedGraph(Graph):

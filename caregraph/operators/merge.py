@@ -16,6 +16,7 @@ from caregraph.operators.reshape import union_all
 
 ALWAYS = "true"
 IF_ABSENT = "false"
+IS_CHANGE = "_is_change"
 
 # Gives a table's rows for a frame of keys.
 type StoredRows = Callable[[DataFrame], DataFrame]
@@ -29,12 +30,14 @@ class Offer:
     they are. A carried null erases the stored value. Of several rows for one key, the greatest by
     ``order`` counts, and after that the greatest by its values. A row for which ``overwrites`` is
     false leaves a stored row alone. For a new key it sets the columns that no earlier offer has set.
+    ``tally`` names a count to which each row adds one; see :func:`merge_and_tally`.
     """
 
     rows: DataFrame
     values: Mapping[str, str]
     order: Sequence[str] = ()
     overwrites: str = ALWAYS
+    tally: str | None = None
 
 
 def same_names(*columns: str) -> dict[str, str]:
@@ -57,34 +60,52 @@ def merge_offers(
     With ``newer_by``, a stored row is only replaced by one that is greater in those columns.
     ``repetitive`` says that few offered rows are distinct, so it pays to drop repeats before ranking.
     """
+    merged = merge_and_tally(offers, columns, keys, read_stored, newer_by, repetitive)
+    return merged.where(IS_CHANGE).selectExpr(*keys, *(name for name in columns if name not in keys))
+
+
+def merge_and_tally(
+    offers: Sequence[Offer],
+    columns: Mapping[str, str],
+    keys: Sequence[str],
+    read_stored: StoredRows | None = None,
+    newer_by: Sequence[str] = (),
+    repetitive: bool = False,
+) -> DataFrame:
+    """One row for every offered key, null too, in which ``IS_CHANGE`` marks those of :func:`merge_offers`.
+
+    Each ``tally`` of the offers is a further column, with the number of rows that they offered for the key.
+    """
     keys = list(keys)
     properties = [name for name in columns if name not in keys]
     bundles = _bundles(offers, properties)
+    tallies = list(dict.fromkeys(offer.tally for offer in offers if offer.tally))
     offered = union_all(_ranked(offer, turn, columns, keys, bundles) for turn, offer in enumerate(offers))
-    offered = offered.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     stored = read_stored(offered.selectExpr(*keys)) if read_stored else None
-    if repetitive or not bundles:
+    totals = [*(f"max({name}) AS {name}" for name in bundles), *(f"count({name}) AS {name}" for name in tallies)]
+    if (repetitive or not bundles) and not tallies:
         offered = offered.distinct()
-    if bundles:
-        offered = offered.groupBy(*keys).agg(*(F.expr(f"max({bundle}) AS {bundle}") for bundle in bundles))
+    if totals:
+        offered = offered.groupBy(*keys).agg(*map(F.expr, totals))
 
     bundle_of = {name: bundle for bundle, names in bundles.items() for name in names}
     new = {
         name: f"{bundle_of[name]}.{name}" if name in bundle_of else f"CAST(NULL AS {columns[name]})"
         for name in properties
     }
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     if stored is None:
-        return offered.selectExpr(*keys, *(f"{value} AS {name}" for name, value in new.items()))
-    if not properties:
-        return offered.join(stored, keys, "left_anti")
+        values = (f"{value} AS {name}" for name, value in new.items())
+        return offered.selectExpr(*keys, *values, *tallies, f"{has_key} AS {IS_CHANGE}")
 
     def merged(name: str) -> str:
         overwritten = f"{bundle_of[name]}._overwrites" if name in bundle_of else "false"
         return f"if(_stored IS NULL OR {overwritten}, {new[name]}, _stored.{name}) AS {name}"
 
-    before = stored.selectExpr(*keys, f"struct({', '.join(properties)}) AS _stored")
-    after = offered.join(before, keys, "left").selectExpr(*keys, "_stored", *map(merged, properties))
-    return after.where(f"_stored IS NULL OR {_replaces(properties, newer_by)}").drop("_stored")
+    before = stored.selectExpr(*keys, f"struct({', '.join(properties)}) AS _stored" if properties else "true AS _stored")
+    after = offered.join(before, keys, "left").selectExpr(*keys, "_stored", *map(merged, properties), *tallies)
+    differs = _replaces(properties, newer_by) if properties else "false"
+    return after.withColumn(IS_CHANGE, F.expr(f"{has_key} AND (_stored IS NULL OR {differs})")).drop("_stored")
 
 
 def merge_copies(
@@ -133,7 +154,8 @@ def _ranked(
         for bundle, names in bundles.items()
         if names[0] in offer.values
     ]
-    return offer.rows.selectExpr(*(typed[key] for key in keys), *carried)
+    tally = [f"true AS {offer.tally}"] if offer.tally else []
+    return offer.rows.selectExpr(*(typed[key] for key in keys), *carried, *tally)
 
 
 def _replaces(properties: Sequence[str], newer_by: Sequence[str]) -> str:

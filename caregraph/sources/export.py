@@ -1,16 +1,16 @@
 """One health-record export, as Parquet tables or as headered CSV files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.operators.reshape import tagged_union
 from caregraph.sources import files
 from caregraph.sources.csv_files import read_csv
 from caregraph.sources.schemas import CLINICAL_DATASETS, DATASETS, Dataset, ddl
-from caregraph.workspace import materialize
+from caregraph.workspace import materialize, run_together
 
 
 def clinical_file(clinical_records: DataFrame, name: str) -> DataFrame:
@@ -18,6 +18,10 @@ def clinical_file(clinical_records: DataFrame, name: str) -> DataFrame:
     return clinical_records.where(F.col("dataset") == name).select(*DATASETS[name].columns)
 
 
+def _is_csv(file_name: str) -> bool:
+    return "csv" in file_name.lower().split(".")[1:]
+
+
 class Export:
     """The datasets in a source folder: ``export["patients"]`` is a DataFrame with the declared schema.
 
@@ -34,6 +38,7 @@ class Export:
         self._file_names = dict(file_names or {})
         self._multiline = multiline
         self._opened: dict[str, DataFrame] = {}
+        self._text_chars: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -46,6 +51,13 @@ class Export:
         other._opened = self._opened | datasets
         return other
 
+    def parse_csv_files(self, names: Iterable[str]) -> dict[str, int]:
+        """Parse those datasets that have a CSV file of their own side by side. Gives the characters of their texts."""
+        found = {name: self._find(name) or "" for name in names}
+        own = [name for name, file in found.items() if _is_csv(file) and not file.startswith("clinical_records")]
+        run_together(self.spark, self.__getitem__, own)
+        return {name: self._text_chars[name] for name in own}
+
     def ids(self, name: str) -> DataFrame:
         """A dataset's distinct ids in upper case, to check references against."""
         return self[name].select(F.upper("id").alias("id")).distinct()
@@ -71,7 +83,11 @@ class Export:
 
     def _read(self, dataset: Dataset, file_name: str) -> DataFrame:
         path = f"{self.folder}/{file_name}"
-        if "csv" in file_name.lower().split(".")[1:]:
-            return materialize(read_csv(self.spark, path, dataset, self._multiline), dataset.name)
+        if _is_csv(file_name):
+            rows, seen = read_csv(self.spark, path, dataset, self._multiline), Observation()
+            lengths = (f"coalesce(sum(length({name})), 0)" for name, kind in rows.dtypes if kind == "string")
+            rows = materialize(rows.observe(seen, F.expr(" + ".join(lengths)).alias("text_chars")), dataset.name)
+            self._text_chars[dataset.name] = seen.get["text_chars"]
+            return rows
         present = map(str.lower, self.spark.read.parquet(path).columns) if dataset.extra_columns else ()
         return self.spark.read.schema(ddl(dataset.columns_with_extras(present))).parquet(path)

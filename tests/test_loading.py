@@ -13,6 +13,8 @@ from caregraph.loading.parties import load_organizations, load_patients, load_pa
 from caregraph.loading.pipeline import LoadConfig, Pipeline
 from caregraph.loading.visits import load_claims, load_encounters
 from caregraph.plans import PLANS
+from caregraph.session import changed_settings
+from caregraph.sources.buckets import BUCKET_BYTES_SETTING
 from caregraph.sources.csv_files import write_csv
 from caregraph.sources.export import Export
 from caregraph.sources.schemas import DATASETS
@@ -191,6 +193,31 @@ def test_an_export_of_18_csv_files_loads_like_the_tables(spark, data_dir, tmp_pa
     assert_same_as_sql(covers.toArrow(), read_sql("load_payer_transitions"), tables.folder)
 
 
+def test_control_totals_count_every_record_also_when_a_load_changes_nothing(spark, make_export, tmp_path):
+    export = make_export(encounters=[{"id": "e", "patient": "nobody"}] * 2)
+    header, times = "PATIENT,ENCOUNTER,START,STOP,CODE,DESCRIPTION,BASE_COST,REASONCODE,REASONDESCRIPTION", "2024-03-09," * 2
+    records = [f',e,{times}1,4" cut,,,', f',E,{times}1,4" cut,,,\r', f",other,{times}1,,,,", f",,{times}1,,,,", ",,,,1,é,,,"]
+    (Path(export.folder) / "procedures.csv").write_bytes("\n".join([header, *records]).encode())
+    for _ in range(2):
+        pipeline = Pipeline(spark, LoadConfig(export.folder, str(tmp_path), datasets=["payers", "encounters", "procedures"]))
+        pipeline.run()
+        assert bag(pipeline.control_totals()) == bag(
+            [("payers", 0, None, 0, 0, 0), ("encounters", 2, None, 0, 2, 0), ("procedures", 5, 20, 1, 2, 0)]
+        )
+    assert not any(export.folder in path for path in pipeline.report().inputFiles())
+
+
+def test_a_graph_in_buckets_holds_the_same_as_a_small_one(spark, messy_dir, messy_graph):
+    export, tables = Export(spark, messy_dir), [Link.HAD_ENCOUNTER, Link.HAS_TRANSACTION, Link.HAS_REACTION_CODE]
+    some = export.replacing(**{name: export[name].where("id < '8'") for name in ("patients", "claims")})
+    with changed_settings(spark, {BUCKET_BYTES_SETTING: "2000"}):
+        graph = Load.of_tables(some, tables).write()
+        Load.of_tables(export, tables).write(graph.folder)
+    for table in (*tables, Node.CLAIM):
+        assert graph.table(table).is_bucketed()
+        assert sorted(map(str, rows_of(graph.rows(table)))) == sorted(map(str, rows_of(messy_graph.rows(table))))
+
+
 def test_a_run_that_crashed_among_its_links_is_finished_by_a_restart(
     spark, messy_dir, messy_graph, tmp_path, monkeypatch
 ):
@@ -219,6 +246,8 @@ def test_a_run_that_crashed_among_its_links_is_finished_by_a_restart(
     restarted.run()
     assert restarted.is_finished("encounters")
     assert written == [Path(Link.BILLED_TO.folder)]
+    n_encounters = Export(spark, messy_dir)["encounters"].count()
+    assert rows_of(restarted.report().select("rows_read")) == [(6,), (n_encounters,)]
     for link in (Link.BILLED_TO, Link.HAS_ENCOUNTER_CLASS):
         assert bag(restarted.graph.links(link)) == bag(messy_graph.links(link))
 
