@@ -18,6 +18,8 @@ from caregraph.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_SCRATCH_PROPERTY = "caregraph.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _work_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/caregraph"
+    return spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or f"{shared_folder(spark)}/caregraph"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,6 +46,21 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return files.temporary_folder(spark, _work_folder(spark))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block, and the actions that it runs together, a working space of its own that is removed after it.
+
+    For work that stores its result itself, and should leave no copies of personal records behind.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    with temporary_folder(spark) as folder:
+        spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
