@@ -108,6 +108,11 @@ def ordered_groups(
     return OrderedGroups(sliced.drop("_cuts"), keys, is_sliced=True)
 
 
+def whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+    """:func:`ordered_groups` for groups that are known to be small. It runs no job of its own."""
+    return OrderedGroups(rows.dropna(subset=list(keys)).withColumn("_position", F.struct(*order)), keys, is_sliced=False)
+
+
 def _pick_cuts(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """Per large group the sorted array ``_cuts``. The picked rows compete for ``MAX_CUTS`` seats by their hash."""
     place = ", ".join([*keys, "_position"])

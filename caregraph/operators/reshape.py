@@ -42,13 +42,14 @@ def unpivot_groups(
     return rows.select(*keep, F.stack(F.lit(len(members) // len(names)), *members).alias(*names))
 
 
-def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each parent its distinct children, sorted by their columns, in an array called ``name``.
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str, distinct: bool = True) -> DataFrame:
+    """Give each parent its children, sorted by their columns, in an array called ``name``.
 
-    Copies of a child are dropped before the shuffle, so they cost nothing however many there are.
+    With ``distinct``, copies of a child are dropped before the shuffle, and cost nothing however many there are.
     """
     child = F.struct(*(column for column in children.columns if column != key))
-    nested = children.groupBy(key).agg(F.sort_array(F.collect_set(child)).alias(name))
+    gather = F.collect_set if distinct else F.collect_list
+    nested = children.groupBy(key).agg(F.sort_array(gather(child)).alias(name))
     return parents.join(nested, key, "left").select(*parents.columns, F.coalesce(name, F.array()).alias(name))
 
 
