@@ -1,4 +1,4 @@
-"""Referral networks and the standing of providers in them."""
+"""Referral networks, the chains of referrals through them, and the standing of providers in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from caregraph.functions.text import upper_columns
 from caregraph.operators.components import connected_components
 from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.pagerank import pagerank
+from caregraph.operators.paths import shortest_paths
 from caregraph.sources.export import Export
 from caregraph.workspace import materialize
 
@@ -48,3 +49,30 @@ def referral_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     edges = referrals(export)
     scores = pagerank(export.ids("providers"), edges).withColumnRenamed("node", "provider")
     return _with_received(scores, edges).select("provider", "n_received", "score")
+
+
+def referral_chains(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``provider`` that an ``origin`` reaches, with the fewest ``hops`` and their ``path`` of comma-separated ids."""
+    paths = shortest_paths(origins, edges.select("src", "dst"))
+    return paths.select(F.col("node").alias("provider"), "origin", "hops", F.array_join("path", ",").alias("path"))
+
+
+def chains_from(export: Export, provider_id: str) -> DataFrame:
+    """The :func:`referral_chains` from one provider, whose id may be typed in any case; none for an unknown one."""
+    origin = export.ids("providers").where(F.col("id") == F.upper(F.lit(provider_id)))
+    return referral_chains(origin, referrals(export))
+
+
+def referral_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider with the shortest chain from its network's ``origin``; null if no chain leads to it.
+
+    The origin is the provider that refers to the most others, ties to the least id.
+    """
+    export = Export(spark, source_dir)
+    edges = referrals(export)
+    members = connected_components(export.ids("providers"), edges.select("src", "dst")).toDF("provider", "network")
+    referred = edges.groupBy(F.col("src").alias("provider")).agg(F.count("*").alias("n_referred"))
+    busiest = F.min_by("provider", F.struct(-F.coalesce("n_referred", F.lit(0)), "provider")).alias("origin")
+    origins = materialize(members.join(referred, "provider", "left").groupBy("network").agg(busiest), "origins")
+    chains = referral_chains(origins.select("origin"), edges)
+    return lookup(members, origins, "network").join(chains, ["provider", "origin"], "left").drop("network")
