@@ -8,18 +8,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.catalog.inventory import all_links, all_nodes, count_links, count_nodes
+from caregraph.deliveries.graph_updates import apply_to_graph
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import DELIVERED_FILES
+from caregraph.deliveries.link_history import LinkHistory
 from caregraph.graph.bulk_files import export_graph
-from caregraph.graph.removal import remove_patients
+from caregraph.graph.removal import files_to_destroy, remove_patients
 from caregraph.graph.store import Graph, StoredGraph, WithoutFillerCodes
+from caregraph.graph.suppression import Suppressions
 from caregraph.history.encounters import records_of_encounter
 from caregraph.history.patients import records_of_patient
 from caregraph.jobs import JOBS
 from caregraph.loading.loader import load_file
 from caregraph.loading.pipeline import LoadConfig, Pipeline
+from caregraph.networks.referrals import chains_from
+from caregraph.operators.reshape import union_all
 from caregraph.plans import PLANS
 from caregraph.portal.access import PatientGraph
+from caregraph.portal.charts import StoredCharts
 from caregraph.portal.graph_view import graph_view
 from caregraph.portal.login import find_patients
 from caregraph.portal.retrieval import records_for_question
@@ -50,6 +56,7 @@ _OPTIONS = {
     "graph": "folder of the graph",
     "file": "name of the file in the source folder, if it is not named after the dataset",
     "patient": "patient id, in any case",
+    "provider": "provider id, in any case",
     "patients": "text file with one patient id per line",
     "target": "folder to write to",
     "question": "text of the question",
@@ -67,15 +74,37 @@ def _load_all(spark: SparkSession, args: Namespace) -> Results:
     """Run or continue the loads that a TOML file describes."""
     pipeline = Pipeline(spark, args.config)
     pipeline.run()
-    return {"report": pipeline.report()}
+    _keep_charts_current(pipeline.graph)
+    return {"report": pipeline.report(), "control_totals": pipeline.control_totals()}
 
 
 def _load(spark: SparkSession, args: Namespace) -> Results:
     """Load one file into the graph."""
     graph, _ = load_file(spark, args.dataset, args.source, args.file, args.graph)
+    _keep_charts_current(graph)
     return {args.dataset: graph.rows(PLANS[args.dataset].main)}
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> Results:
+    """Load the CSV files in the inbox's delivery=<n> folders into the graph."""
+    graph = StoredGraph(spark, args.graph)
+    lines = union_all(read_delivery_folders(spark, args.inbox, file.name) for file in DELIVERED_FILES)
+    apply_to_graph(graph, Export(spark, args.inbox).replacing(export_lines=lines))
+    _keep_charts_current(graph)
+    return {"blocked": Suppressions(graph).blocked.read()}
+
+
+def _refresh_charts(spark: SparkSession, args: Namespace) -> Results:
+    """Make or update the charts that the portal answers from. The load commands then keep them current."""
+    StoredCharts(StoredGraph(spark, args.graph)).refresh()
+    return {}
+
+
+def _keep_charts_current(graph: StoredGraph) -> None:
+    if (charts := StoredCharts(graph)).exist():
+        charts.refresh()
+
+
 def _run(spark: SparkSession, args: Namespace) -> Results:
     """Run a batch job over a whole export."""
     job = JOBS[args.job]
@@ -111,13 +140,17 @@ def _export(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _remove_patients(spark: SparkSession, args: Namespace) -> Results:
-    """Write a graph anew, without some patients and their records."""
-    return {"removed": remove_patients(spark, args.graph, spark.read.text(args.patients), args.target)}
+    """Write a graph anew, without some patients and their records, and list the old files to destroy."""
+    removed = remove_patients(spark, args.graph, spark.read.text(args.patients), args.target)
+    if StoredCharts(StoredGraph(spark, args.graph)).exist():
+        StoredCharts(StoredGraph(spark, args.target)).refresh()
+    return {"removed": removed, "files_to_destroy": files_to_destroy(spark, args.graph)}
 
 
 def _view(spark: SparkSession, args: Namespace) -> Results:
     """Show encounters with everything around them in the graph."""
-    return {"view": graph_view(StoredGraph(spark, args.graph), args.patient)}
+    graph = StoredGraph(spark, args.graph)
+    return {"view": graph_view(graph) if args.patient is None else PatientPortal(graph, args.patient).view()}
 
 
 def _find_patient(spark: SparkSession, args: Namespace) -> Results:
@@ -146,8 +179,23 @@ def _context(spark: SparkSession, args: Namespace) -> Results:
     return {"context": PatientPortal(StoredGraph(spark, args.graph), args.patient).context()}
 
 
+def _answer(spark: SparkSession, args: Namespace) -> Results:
+    """Answer a patient's chat question from the graph."""
+    return {"answer": PatientPortal(StoredGraph(spark, args.graph), args.patient).answer(args.question)}
+
+
+def _parties_as_of(spark: SparkSession, args: Namespace) -> Results:
+    """Show each encounter's parties as of a delivery, from the tables of encounter_link_history."""
+    return {"parties": LinkHistory(spark, args.tables).as_of(args.delivery)}
+
+
+def _referral_chains(spark: SparkSession, args: Namespace) -> Results:
+    """Find the shortest chains of referrals from one provider."""
+    return {"chains": chains_from(Export(spark, args.source), args.provider)}
+
+
 def _ask(spark: SparkSession, args: Namespace) -> Results:
-    """Fetch a patient's records of the conditions and drugs that a question names."""
+    """Fetch a patient's source records of the conditions and drugs that a question names."""
     return {"records": records_for_question(Export(spark, args.source), args.patient, args.question)}
 
 
@@ -208,6 +256,8 @@ def build_parser() -> ArgumentParser:
 
     add("load-all", _load_all).add_argument("config", type=_configuration, help="TOML file describing the run")
     add("load", _load, ["source", "graph"], ["file"]).add_argument("dataset", choices=PLANS)
+    add("deliver", _deliver, ["inbox", "graph"])
+    add("refresh-charts", _refresh_charts, ["graph"])
     add("run", _run, ["source"], ["tables"]).add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     add("inventory", _inventory, ["graph"])
     add("dump", _dump, ["graph"], ["patient"]).add_argument(
@@ -221,6 +271,9 @@ def build_parser() -> ArgumentParser:
     add("portal", _portal, ["graph", "patient"])
     add("summary", _summary, ["graph", "patient", "encounter"])
     add("context", _context, ["graph", "patient"])
+    add("answer", _answer, ["graph", "patient", "question"])
+    add("parties-as-of", _parties_as_of, ["tables"]).add_argument("delivery", type=int, help="0 is the export")
+    add("referral-chains", _referral_chains, ["source", "provider"])
     add("ask", _ask, ["source", "patient", "question"])
     add("patient-history", _patient_history, ["source", "patient"])
     add("encounter-history", _encounter_history, ["source", "encounter"], ["claim"])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caregraph.billing import claims as billing_claims
 from caregraph.billing import costs, coverage, transfers
 from caregraph.catalog import dictionaries, inventory, places
-from caregraph.clinical import conditions, measurements, medications, reach, stays, timeline
-from caregraph.deliveries import graph_updates, upserts, validation
+from caregraph.clinical import conditions, measurements, medications, pathways, reach, stays, timeline
+from caregraph.deliveries import graph_updates, link_history, upserts, validation
 from caregraph.graph import bulk_files, removal
 from caregraph.history import encounters as encounter_histories
 from caregraph.history import file_coverage
@@ -29,6 +29,7 @@ from caregraph.portal import (
     retrieval,
     serving,
     summaries,
+    view_changes,
     welcome,
 )
 from caregraph.quality import hubs, identity, losses, profile, references
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
         pipeline.resume_stopped_load,
         bulk_files.export_graph_files,
         removal.remove_closed_accounts,
+        removal.keep_closed_accounts_out,
         inventory.node_inventory,
         inventory.relationship_inventory,
         dictionaries.snomed_dictionary,
@@ -85,6 +87,8 @@ JOBS: dict[str, Job] = {
         chat.follow_up_questions,
         retrieval.retrieve_question_records,
         serving.serve_portal_from_graph,
+        serving.answer_chat_from_graph,
+        view_changes.refresh_patient_views,
         nearby.nearest_organizations,
         validation.validate_deliveries,
         validation.infer_csv_schema,
@@ -92,6 +96,7 @@ JOBS: dict[str, Job] = {
         upserts.upsert_condition_codes,
         upserts.upsert_condition_links,
         graph_updates.load_deliveries,
+        link_history.encounter_link_history,
         references.dangling_references,
         references.record_owner_conflicts,
         losses.merged_observation_losses,
@@ -108,6 +113,7 @@ JOBS: dict[str, Job] = {
         medications.allergy_medication_alerts,
         medications.concurrent_medications,
         stays.readmissions,
+        pathways.treatment_pathways,
         conditions.condition_prevalence,
         conditions.comorbidity_pairs,
         conditions.similar_patients,
@@ -121,6 +127,7 @@ JOBS: dict[str, Job] = {
         transfers.charge_transfer_chains,
         referrals.referral_networks,
         referrals.referral_rank,
+        referrals.referral_paths,
         readmission.readmission_risk,
         cost_model.encounter_cost_estimate,
         intent.question_intent,

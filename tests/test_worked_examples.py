@@ -483,6 +483,195 @@ example(
     gives=[("IS_PAYER_FOR", 2, 1, 1), ("RECORDED_OBSERVATION", 1, 1, 2)],
 )
 
+example(
+    "referral_paths",
+    providers=table("id", *zip("abcdefxyz")),
+    claims=table(
+        "referringproviderid providerid id",
+        *((*pair, str(number)) for number, pair in enumerate("ac aB cd bd de ea fa fa fa yx xy zz zq".split())),
+    ),
+    gives=[
+        ("A", "A", 0, "A"),
+        ("B", "A", 1, "A,B"),
+        ("C", "A", 1, "A,C"),
+        ("D", "A", 2, "A,B,D"),
+        ("E", "A", 3, "A,B,D,E"),
+        ("F", "A", None, None),
+        ("X", "X", 0, "X"),
+        ("Y", "X", 1, "X,Y"),
+        ("Z", "Z", 0, "Z"),
+    ],
+)
+
+example(
+    "treatment_pathways",
+    patients=table("id", ("p",), ("q",)),
+    encounters=table("id patient", ("e1", "P"), ("e2", "p"), ("e3", "q"), ("e4", "stranger")),
+    clinical_records=numbered(
+        *table(
+            "dataset encounter code start_time",
+            ("medications", "e1", 9, day(1)),
+            ("medications", "E2", 9, day(8)),
+            ("procedures", "e2", 3, day(3.5)),
+            ("medications", "e3", 9, day(2)),
+            ("medications", "e3", 10, day(2)),
+            ("careplans", "e3", 1, None),
+            ("careplans", "e4", 1, day(1)),
+            reasoncode=7,
+            patient="q",
+        )
+    ),
+    gives=[
+        (7, 1, "START", "medications:9", 1, 0.5, None),
+        (7, 1, "START", "medications:10", 1, 0.5, None),
+        (7, 2, "medications:9", "procedures:3", 1, 0.5, 2.5),
+        (7, 2, "medications:10", "medications:9", 1, 0.5, 0.0),
+    ],
+)
+
+example(
+    "encounter_link_history",
+    patients=table("id", ("p",), ("q",)),
+    encounters=table("id patient provider", ("e", "p", "stranger")),
+    export_lines=delivered(
+        (1, "encounters", "E,,,q,,,,,,,,,,,"),
+        (1, "encounters", "e,,,P,,,,,,,,,,,"),
+        (4, "encounters", "e,,,p,,,,,,,,,,,"),
+        (2, "encounters", "e,,,,,,,,,,,,,,"),
+    ),
+    gives=[("E", "HAD_ENCOUNTER", 0, 2, "P"), ("E", "HAD_ENCOUNTER", 4, None, "P")],
+)
+
+example(
+    "load_allergies",
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter code_system start_time stop_text reaction1 severity1 reaction2 severity2",
+            ("e", "Unknown", day(0.5), "resolved", 10, "mild", 9, "severe"),
+            ("E", "SnomedCT", day(0), "2025-01-02", 9, "mild", None, "fatal"),
+            ("e", "snomedct", day(0), None, 10),
+            (None, "unknown", day(0), "2025-01-02 00:00:00"),
+            ("e", "RxNorm", None),
+            dataset="allergies",
+            code=5,
+        )
+    ),
+    gives=[
+        ("E", 5, "SNOMEDCT", date(2025, 1, 1), utc("1900-01-01"), "9:SEVERE,10:UNKNOWN", True),
+        ("UNKNOWN", 5, "UNKNOWN", date(2025, 1, 1), day(1), "", False),
+    ],
+)
+
+example(
+    "load_medications",
+    payers=table("id", ("y",)),
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter payer base_cost payer_coverage dispenses reasoncode",
+            ("e", "y", 5.0, 4.0, 2, 10),
+            ("e", "y", 6.0, 3.0, 2, 9),
+            ("E", "Y", 7.0),
+            ("other", "stranger", None, 4.0, 1, 9),
+            dataset="medications",
+            start_time=day(1),
+        )
+    ),
+    gives=[
+        ("E", -999, "Y", day(1), utc("1900-01-01"), 7.0, 0.0, -999, 0.0, "-999,9,10", True),
+        ("OTHER", -999, "STRANGER", day(1), utc("1900-01-01"), 0.0, 0.0, 1, None, "9", False),
+    ],
+)
+
+example(
+    "load_procedures",
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter stop_time base_cost reasoncode",
+            ("e", day(2), 5.0, 10),
+            ("E", day(2), None, 9),
+            ("e", None, 1.0, 8),
+            (None, day(3), 2.0),
+            dataset="procedures",
+            code=4,
+            start_time=day(1),
+        )
+    ),
+    gives=[("E", 4, day(1), day(2), 0.0, "9,10", True), ("UNKNOWN", 4, day(1), day(3), 2.0, "-999", False)],
+)
+
+example(
+    "load_imaging_studies",
+    encounters=table("id", ("e",), ("f",)),
+    clinical_records=numbered(
+        *table(
+            "id encounter instance_uid bodysite_code modality_code start_time",
+            ("s", "f", "1.1", 10, "ct", day(1)),
+            ("S", "E", "1.2", 9, "CT"),
+            (None, "other", "2.1", None, None, day(2)),
+            dataset="imaging_studies",
+            procedure_code=3,
+            sop_code="x",
+        )
+    ),
+    gives=[
+        ("S", utc("1900-01-01"), "UNKNOWN", "1.2", "3", "9,10", "CT", "X", "E,F"),
+        ("UNKNOWN", day(2), "UNKNOWN", "2.1", "3", "-999", "UNKNOWN", "X", ""),
+    ],
+)
+
+example(
+    "load_observations",
+    encounters=table("id", ("e",)),
+    observations=numbered(
+        *table(
+            "encounter code description obs_value units obs_time",
+            ("e", "1-a", "Height", "170", "cm", day(2)),
+            ("E", "1-A", None, " 171"),
+            ("other", "1-a", "Length"),
+            ("e", None, "Unknown", "yes", None, day(1)),
+        )
+    ),
+    gives=[
+        ("E", "1-A", "LENGTH", "UNKNOWN", " 171", "UNKNOWN", None),
+        ("E", "UNKNOWN", "UNKNOWN", "UNKNOWN", "YES", "UNKNOWN", day(1)),
+    ],
+)
+
+example(
+    "address_nodes",
+    patients=table("id address zip lat lon", ("b", "1 Elm", 7, 1.0), ("a", "1 ELM", 7, 2.0, 2.0), ("c", "2 Oak", 7, 3.0)),
+    providers=table("id address zip", ("a", "2 oak", 7)),
+    payers=table("id address zip", ("a", "1 Elm", 7), ("b", "1 Elm")),
+    gives=[
+        ("1 ELM", 7, 1.0, -999.0, "payers"),
+        ("2 OAK", 7, -999.0, -999.0, "providers"),
+        ("1 ELM", -999, None, None, "payers"),
+    ],
+)
+
+example(
+    "patient_identity_clusters",
+    patients=table(
+        "id ssn drivers passport",
+        ("c", "1", "d1"),
+        ("b", "000-00-0000", "D1", "p1"),
+        ("a", None, None, "P1"),
+        ("d", "000-00-0000", "p1"),
+    ),
+    gives=[("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)],
+)
+
+example(
+    "record_owner_conflicts",
+    encounters=table("id patient", ("e", "p"), ("e", "p"), ("f", None)),
+    claims=table("id appointmentid patientid", ("c", "E", "q"), ("c", "E", "q"), ("d", "e", "P"), ("g", "f", "q")),
+    observations=numbered(*table("encounter patient", ("e", "q"), ("e", "q"), ("e", None), ("other", "q"))),
+    gives=[("claims", "C", "E", "Q", "P"), ("observations", "1", "E", "Q", "P"), ("observations", "2", "E", "Q", "P")],
+)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
