@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from caregraph.llm.abuse_features import INSULTS, Lexicon, learn_term_weights
 from caregraph.llm.samples import labelled_texts
 from caregraph.operators.reshape import union_all
-from caregraph.workspace import materialize, run_together
+from caregraph.workspace import materialize
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 
 _N_FOLDS = 4
+_N_TREE_FOLDS = 2
 
 
 @dataclass(frozen=True)
@@ -81,14 +82,14 @@ def fit_toxicity_model(
 
     # Dealing the sample out class by class leaves no trees without rows, and gives an order that reruns repeat.
     turn = F.row_number().over(Window.orderBy("label", F.xxhash64("features"), "features"))
-    rows = materialize(described.withColumn("fold", turn % _N_FOLDS), "toxicity-features")
+    rows = materialize(described.withColumn("fold", turn % _N_TREE_FOLDS), "toxicity-features")
     rows = rows.select("fold", F.col("label").cast("double"), array_to_vector(F.col("features")).alias("features"))
 
     def grown_without(number: int) -> GBTClassificationModel:
         boosting = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, maxBins=128, stepSize=0.3, seed=0)
         return boosting.fit(rows.where(F.col("fold") != number))
 
-    *partial_trees, trees = run_together(docs.sparkSession, grown_without, range(_N_FOLDS + 1))
+    *partial_trees, trees = map(grown_without, range(_N_TREE_FOLDS + 1))
     out_of_fold = union_all(
         others.transform(rows.where(F.col("fold") == number)) for number, others in enumerate(partial_trees)
     )
