@@ -19,7 +19,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from caregraph.llm.batches import arrow_column, share, text_column
-from caregraph.llm.segments import BYTE_LEVEL_PATTERN, TOKENIZING_SLICE_BYTES, SegmentMemo
+from caregraph.llm.segments import BYTE_LEVEL_PATTERN, SegmentMemo
 from caregraph.llm.words import as_lists, from_raw_bytes, joined_lists, list_offsets, raw_bytes, running_offsets
 
 # Byte b is written as U+0100 + b. These are all letters, to which sentencepiece gives no special meaning.
@@ -57,7 +57,7 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, however long; none for an empty or null one."""
         encoder = self._encoder
-        return text_column(lambda texts: encoder.value.encode(texts), "array<int>", text, TOKENIZING_SLICE_BYTES)
+        return text_column(lambda texts: encoder.value.encode(texts), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for, which need not be UTF-8. Nulls and unknown ids stand for no bytes."""
