@@ -128,7 +128,8 @@ class ImportanceModel:
             weights = planes.value.totals(owners, buckets, len(texts)) // np.maximum(n_features, 1)
             return pa.StructArray.from_arrays([words.sizes, n_features, weights], ["n_words", "n_features", "weight"])
 
-        weighed = text_column(weigh_texts, "n_words long, n_features long, weight long", "text", max_rows=_TEXTS_AT_ONCE)
+        kind = "n_words long, n_features long, weight long"
+        weighed = text_column(weigh_texts, kind, "text", max_rows=_TEXTS_AT_ONCE)
         return docs.select("doc_id", weighed.alias("weighed")).select("doc_id", "weighed.*")
 
 

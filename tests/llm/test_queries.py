@@ -118,7 +118,10 @@ def test_embedding_groups(spark, large_dir):
 
 @pytest.mark.parametrize(
     ("job", "table", "column", "other_value"),
-    [(queries.document_languages, "documents", "lang", "'xx'"), (queries.toxicity_scores, "labels", "toxic", "1 - toxic")],
+    [
+        (queries.document_languages, "documents", "lang", "'xx'"),
+        (queries.toxicity_scores, "labels", "toxic", "1 - toxic"),
+    ],
 )
 def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path, job, table, column, other_value):
     before = job(spark, sample_dir).toArrow()
