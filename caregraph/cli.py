@@ -130,7 +130,9 @@ def _dump(spark: SparkSession, args: Namespace) -> Results:
 
 def _compact(spark: SparkSession, args: Namespace) -> Results:
     """Fold the updates of each table of a graph into one version."""
-    StoredGraph(spark, args.graph).compact()
+    graph = StoredGraph(spark, args.graph)
+    graph.compact()
+    _keep_charts_current(graph)
     return {}
 
 

@@ -86,8 +86,8 @@ class Suppressions:
 
     def screen(self, export: Export, datasets: Sequence[str]) -> Export:
         """The export without the blocked rows of ``datasets``."""
-        checked = (dataset for dataset in datasets if dataset in BLOCKING_COLUMNS)
-        return export.replacing(**{name: self.without_removed(export[name], BLOCKING_COLUMNS[name]) for name in checked})
+        allowed = {name: self.without_removed(export[name], BLOCKING_COLUMNS.get(name, {})) for name in datasets}
+        return export.replacing(**allowed)
 
     def without_removed(self, rows: DataFrame, references: Mapping[str, Node]) -> DataFrame:
         """The rows in which none of ``references``, given as SQL, is the id of a removed node of its label."""

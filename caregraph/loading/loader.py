@@ -209,7 +209,8 @@ class Load:
         return merged.observe(counts, *figures).where(is_written)
 
     def _write_rejects(self, graph: StoredGraph, totals: ControlTotals | None) -> None:
-        plans = [plan for plan in map(PLANS.get, self._cleaned) if plan.rejection and plan.rejection.node in self._writes]
+        plans = [PLANS[dataset] for dataset in self._cleaned]
+        plans = [plan for plan in plans if plan.rejection and plan.rejection.node in self._writes]
         if not plans:
             return
         offers = [
@@ -237,8 +238,8 @@ class Load:
     def _write_terms(self, graph: StoredGraph) -> None:
         named = {plan.dataset for plan, _ in self._writes.get(Node.CODE, ())}.intersection(NAMED_DATASETS)
         if named:
-            records = tagged_union({name: self._cleaned[name].select("code", "description") for name in named}, "dataset")
-            terms = terms_of(records.where(F.col("code") != MISSING_NUMBER))
+            wordings = {dataset: self._cleaned[dataset].select("code", "description") for dataset in named}
+            terms = terms_of(tagged_union(wordings, "dataset").where(F.col("code") != MISSING_NUMBER))
             graph.terms.upsert(Offer(terms, same_names(*TERM_COLUMNS)))
 
 

@@ -52,7 +52,7 @@ def referral_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referral_chains(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``provider`` that an ``origin`` reaches, with the fewest ``hops`` and their ``path`` of comma-separated ids."""
+    """Each ``provider`` that an ``origin`` reaches, with the fewest ``hops`` and the comma-separated ``path``."""
     paths = shortest_paths(origins, edges.select("src", "dst"))
     return paths.select(F.col("node").alias("provider"), "origin", "hops", F.array_join("path", ",").alias("path"))
 

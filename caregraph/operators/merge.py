@@ -102,7 +102,7 @@ def merge_and_tally(
         overwritten = f"{bundle_of[name]}._overwrites" if name in bundle_of else "false"
         return f"if(_stored IS NULL OR {overwritten}, {new[name]}, _stored.{name}) AS {name}"
 
-    before = stored.selectExpr(*keys, f"struct({', '.join(properties)}) AS _stored" if properties else "true AS _stored")
+    before = stored.selectExpr(*keys, f"struct({', '.join(properties or keys)}) AS _stored")
     after = offered.join(before, keys, "left").selectExpr(*keys, "_stored", *map(merged, properties), *tallies)
     differs = _replaces(properties, newer_by) if properties else "false"
     return after.withColumn(IS_CHANGE, F.expr(f"{has_key} AND (_stored IS NULL OR {differs})")).drop("_stored")

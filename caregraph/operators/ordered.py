@@ -110,7 +110,8 @@ def ordered_groups(
 
 def whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
     """:func:`ordered_groups` for groups that are known to be small. It runs no job of its own."""
-    return OrderedGroups(rows.dropna(subset=list(keys)).withColumn("_position", F.struct(*order)), keys, is_sliced=False)
+    placed = rows.dropna(subset=list(keys)).withColumn("_position", F.struct(*order))
+    return OrderedGroups(placed, keys, is_sliced=False)
 
 
 def _pick_cuts(placed: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:

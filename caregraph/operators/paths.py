@@ -21,7 +21,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark, folder = origins.sparkSession, new_folder(origins.sparkSession, "paths")
     edges = edges.toDF("node", "next").dropna()
-    frontier = origins.toDF("origin").dropna().distinct().selectExpr("origin", "origin AS node", "array(origin) AS path")
+    frontier = origins.toDF("origin").dropna().distinct().selectExpr("*", "origin AS node", "array(origin) AS path")
     reader = spark.read.schema(f"{frontier.schema.toDDL()}, hops bigint")
     for hops in count():
         written = Observation()

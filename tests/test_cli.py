@@ -3,6 +3,7 @@ import pytest
 from caregraph.cli import main
 from caregraph.graph.model import Link
 from caregraph.loading.loader import Load
+from caregraph.portal.charts import StoredCharts
 from caregraph.sources.export import Export
 from caregraph.sources.tables import read_published
 from tests.exports import utc, write_table
@@ -40,6 +41,7 @@ def test_a_configured_load_writes_its_report(spark, source, tmp_path):
     [
         ("find-patient --first ann --last LEE", "patients: 1 rows"),
         ("ask --patient p --question why", "records: 0 rows"),
+        ("referral-chains --provider nobody", "chains: 0 rows"),
         ("load supplies --graph {folder}", "supplies: 0 rows"),
         ("run encounter_summary --tables {folder}", "encounter_summary: 1 rows"),
     ],
@@ -50,12 +52,19 @@ def test_commands_print_their_results(spark, source, tmp_path, capsys, arguments
     assert any(tmp_path.iterdir()) == ("{folder}" in arguments)
 
 
-def test_a_summary_is_served_from_the_graph_to_its_own_patient(spark, source, capsys):
+def test_a_summary_is_served_from_the_graph_to_its_own_patient(spark, source, tmp_path, capsys):
     graph = Load.of_tables(Export(spark, source), [Link.HAD_ENCOUNTER]).write()
+    main(["refresh-charts", "--graph", graph.folder])
     for patient, printed in {"P": "summary: 1 rows", "someone-else": "summary: 0 rows"}.items():
         main(["summary", "--graph", graph.folder, "--patient", patient, "--encounter", "e"])
         assert printed in capsys.readouterr().out
 
+    (tmp_path / "delivery=1").mkdir()
+    (tmp_path / "delivery=1" / "conditions.csv").write_text(",,,e,7,Rash")
+    main(["deliver", "--inbox", str(tmp_path), "--graph", graph.folder])
+    main(["answer", "--graph", graph.folder, "--patient", "p", "--question", "Was it a rash?"])
+    assert StoredCharts(graph).are_current() and "|history|E " in capsys.readouterr().out
+
 
 def test_a_stream_works_off_its_inbox(spark, tmp_path, capsys):
     write_table(tmp_path / "encounters" / "first.parquet", "encounters", [ENCOUNTER])

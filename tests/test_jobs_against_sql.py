@@ -11,7 +11,7 @@ from caregraph.sqltext import read_sql, sql_files
 from tests.comparison import assert_same_as_sql
 
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
-DRILLS = ("answer_chat_from_graph", "keep_closed_accounts_out", "refresh_patient_views")
+ON_A_STORED_GRAPH = ("serve_portal_from_graph", "answer_chat_from_graph", "refresh_patient_views")
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 def cases() -> Iterator:
     """Jobs that write many tables take long, so the quick run gives them only the messy export."""
     for job in STATED_JOBS:
-        writes_many_tables = JOBS[job].__module__.split(".")[1] in ("loading", "catalog", "deliveries") or job in DRILLS
+        package = JOBS[job].__module__.split(".")[1]
+        writes_many_tables = package in ("loading", "catalog", "deliveries", "graph") or job in ON_A_STORED_GRAPH
         yield pytest.param(job, "messy_dir")
         yield pytest.param(job, "sample_dir", marks=[pytest.mark.slow] if writes_many_tables else [])
         yield pytest.param(job, "empty_dir", marks=pytest.mark.slow)

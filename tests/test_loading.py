@@ -195,11 +195,13 @@ def test_an_export_of_18_csv_files_loads_like_the_tables(spark, data_dir, tmp_pa
 
 def test_control_totals_count_every_record_also_when_a_load_changes_nothing(spark, make_export, tmp_path):
     export = make_export(encounters=[{"id": "e", "patient": "nobody"}] * 2)
-    header, times = "PATIENT,ENCOUNTER,START,STOP,CODE,DESCRIPTION,BASE_COST,REASONCODE,REASONDESCRIPTION", "2024-03-09," * 2
-    records = [f',e,{times}1,4" cut,,,', f',E,{times}1,4" cut,,,\r', f",other,{times}1,,,,", f",,{times}1,,,,", ",,,,1,é,,,"]
-    (Path(export.folder) / "procedures.csv").write_bytes("\n".join([header, *records]).encode())
+    header = "PATIENT,ENCOUNTER,START,STOP,CODE,DESCRIPTION,BASE_COST,REASONCODE,REASONDESCRIPTION"
+    times, datasets = "2024-03-09,2024-03-09", ["payers", "encounters", "procedures"]
+    linked = [f',e,{times},1,4" cut,,,', f',E,{times},1,4" cut,,,\r']
+    others = [f",other,{times},1,,,,", f",,{times},1,,,,", ",,,,1,é,,,"]
+    (Path(export.folder) / "procedures.csv").write_bytes("\n".join([header, *linked, *others]).encode())
     for _ in range(2):
-        pipeline = Pipeline(spark, LoadConfig(export.folder, str(tmp_path), datasets=["payers", "encounters", "procedures"]))
+        pipeline = Pipeline(spark, LoadConfig(export.folder, str(tmp_path), datasets=datasets))
         pipeline.run()
         assert bag(pipeline.control_totals()) == bag(
             [("payers", 0, None, 0, 0, 0), ("encounters", 2, None, 0, 2, 0), ("procedures", 5, 20, 1, 2, 0)]

@@ -642,7 +642,7 @@ example(
 
 example(
     "address_nodes",
-    patients=table("id address zip lat lon", ("b", "1 Elm", 7, 1.0), ("a", "1 ELM", 7, 2.0, 2.0), ("c", "2 Oak", 7, 3.0)),
+    patients=table("id address lat lon", ("b", "1 Elm", 1.0), ("a", "1 ELM", 2.0, 2.0), ("c", "2 Oak", 3.0), zip=7),
     providers=table("id address zip", ("a", "2 oak", 7)),
     payers=table("id address zip", ("a", "1 Elm", 7), ("b", "1 Elm")),
     gives=[

@@ -3,7 +3,15 @@ from unittest.mock import Mock
 import pytest
 
 from caregraph.sources import files
-from caregraph.workspace import SHARED_FOLDER_SETTING, iterate, materialize, materialized, run_together, shared_folder
+from caregraph.workspace import (
+    SHARED_FOLDER_SETTING,
+    iterate,
+    materialize,
+    materialized,
+    run_together,
+    scratch,
+    shared_folder,
+)
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -49,3 +57,11 @@ def test_an_iteration_keeps_only_its_last_pass(spark):
 
     assert iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), is_final, "test").first().id == 2
     assert [files.exists(spark, path) for path in passes] == [False, False, True]
+
+
+def test_a_scratch_block_takes_away_what_it_and_its_threads_have_written(spark):
+    with scratch(spark):
+        inside = run_together(spark, lambda size: materialize(spark.range(size), "test").inputFiles()[0], [1, 2])
+        assert all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert "temporary" not in materialize(spark.range(1), "test").inputFiles()[0]
