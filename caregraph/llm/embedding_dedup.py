@@ -3,13 +3,14 @@
 1. Equal vectors are merged, and each distinct one gets its :mod:`binary code <caregraph.llm.binary_codes>`.
 2. Random hyperplanes cut each label into cells, several times over; each such cut is a *band*. Labels get
    more hyperplanes as they grow, and as many bands as keep the chance of never meeting a near-duplicate
-   below the same figure. A cell that is crowded nevertheless becomes a triangle of tiles.
+   below the same figure. A cell that is too large nevertheless becomes a triangle of tiles.
 3. Only codes are shuffled to the tiles. There, estimates and their confidence bounds tell which vectors
    may have a near-duplicate at all.
 4. Those alone are fetched in full. The pairs that the bounds leave open are recomputed exactly, and a tile
    passes on one row per linked vector: its number of links, and a vector that it is connected to.
 
-So pairs exist only inside a task, a block at a time, however many near copies there are.
+So pairs exist only inside a task, a block at a time. The members of a tight crowd of near copies are linked
+by the triangle inequality instead (:mod:`caregraph.llm.crowds`), and only meet the vectors outside it.
 """
 
 import math
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from caregraph.llm.batches import map_batches
 from caregraph.llm.binary_codes import CODE_COLUMNS, BinaryCodes
-from caregraph.llm.vectors import as_matrix, lengths
+from caregraph.llm.crowds import NO_CROWD, SAMPLE_ROWS, Crowds
+from caregraph.llm.vectors import as_matrix, has_direction, lengths, with_norms
 from caregraph.llm.words import as_lists, running_offsets
 from caregraph.operators.components import connected_components
 from caregraph.operators.joins import lookup, spread
@@ -46,11 +48,13 @@ class EmbeddingDedup:
 
     No pair below that is ever linked. One right at it is overlooked with at most ``miss_probability`` at any
     size of the table, and a nearer one far more rarely. A task compares about ``tile_rows`` with as many.
+    Crowds are looked for in about ``sample_rows``.
     """
 
     min_cosine: float
     miss_probability: float = MISS_PROBABILITY
     tile_rows: int = TILE_ROWS
+    sample_rows: int = SAMPLE_ROWS
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -67,7 +71,7 @@ class EmbeddingDedup:
         """
         rows = embeddings.select("vec_id", "label", "embedding")
         encoded = materialize(self._encoded(rows.dropna()), "encoded-vectors")
-        found = materialize(self._links(encoded), "vector-links")
+        found = materialize(self._links(encoded).union(_links_within_crowds(encoded)), "vector-links")
 
         n_partners = found.groupBy("row").agg(F.sum("n_links").alias("n_partners"))
         linked = encoded.select("row", "vec_id", "digest", "n_copies").join(n_partners, "row", "left")
@@ -92,16 +96,19 @@ class EmbeddingDedup:
         return _cheapest_banding(self, max(n_rows - 1, 0).bit_length())
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        """Each distinct usable vector, numbered as ``row``, with its least id, copies, code and ``cells`` by band."""
-        sizes = rows.groupBy("label").agg(F.count("*").alias("label_rows"))
-        distinct = rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
-        distinct = lookup(distinct, materialize(sizes, "label-sizes"), "label")
-        added = {**CODE_COLUMNS, "cells": "array<long>"}
+        """Each distinct usable vector as a numbered ``row``: its least id, copies, code, crowd and cells by band."""
+        sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("label_rows")), "label-sizes")
+        n_rows = sizes.agg(F.sum("label_rows")).first()[0] or 0
+        crowds = Crowds.find(rows, n_rows, self.min_cosine, self.sample_rows)
+
+        copies = rows.groupBy("label", "embedding")
+        distinct = lookup(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")), sizes, "label")
+        added = {**CODE_COLUMNS, "crowd": "long", "cells": "array<long>"}
         schema = ", ".join(map(" ".join, [*distinct.dtypes, *added.items()]))
         numbers = {"row": F.monotonically_increasing_id(), "dimensions": F.size("embedding"), "digest": _digest()}
-        return map_batches(distinct, self._encode, schema).withColumns(numbers)
+        return map_batches(distinct, lambda batches: self._encode(batches, crowds), schema).withColumns(numbers)
 
-    def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _encode(self, batches: Iterator[pa.RecordBatch], crowds: Crowds) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, of_size = np.unique(batch["label_rows"].to_numpy(), return_inverse=True)
             bandings = np.array([self.banding(size) for size in sizes.tolist()])
@@ -110,14 +117,15 @@ class EmbeddingDedup:
                 dimensions, n_hyperplanes, n_bands = shape.tolist()
                 alike = batch.filter((shapes == shape).all(axis=1))
                 matrix = as_matrix(alike["embedding"], dimensions)
-                is_usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+                is_usable = has_direction(matrix)
                 if not is_usable.any():
                     continue
-                vectors, norms = _with_norms(matrix[is_usable])
-                codes = BinaryCodes.of(vectors / norms[:, None], self.seed).to_columns()
-                cells = self._cells(vectors, n_hyperplanes, n_bands)
-                columns = [*alike.filter(is_usable).columns, *codes.values(), cells]
-                yield pa.record_batch(columns, names=[*batch.column_names, *codes, "cells"])
+                usable, (vectors, norms) = alike.filter(is_usable), with_norms(matrix[is_usable])
+                units = vectors / norms[:, None]
+                added = BinaryCodes.of(units, self.seed).to_columns()
+                added |= {"crowd": crowds.numbers(usable["label"], units)}
+                added |= {"cells": self._cells(units, n_hyperplanes, n_bands)}
+                yield pa.record_batch([*usable.columns, *added.values()], names=[*batch.column_names, *added])
 
     def _cells(self, vectors: np.ndarray, n_hyperplanes: int, n_bands: int) -> pa.ListArray:
         """Per vector and band, the sides of the band's hyperplanes on which it lies, as one number."""
@@ -127,8 +135,8 @@ class EmbeddingDedup:
         return as_lists(running_offsets(np.full(len(vectors), n_bands)), cells.ravel())
 
     def _links(self, encoded: DataFrame) -> DataFrame:
-        entries = encoded.select("label", "dimensions", F.posexplode("cells").alias("band", "cell"), "row", *CODE_COLUMNS)
-        tiles = self._into_tiles(entries)
+        cells = F.posexplode("cells").alias("band", "cell")
+        tiles = self._into_tiles(encoded.select("label", "dimensions", cells, "row", "crowd", *CODE_COLUMNS))
         places = tiles.drop(*CODE_COLUMNS).schema
 
         def contenders_of(tile: pa.Table) -> pa.Table:
@@ -144,14 +152,30 @@ class EmbeddingDedup:
         return spread(fetched, *_TILE).groupBy(*_TILE).applyInArrow(links_of, links)
 
     def _into_tiles(self, entries: DataFrame) -> DataFrame:
-        """Deal each crowded cell into blocks, and copy an entry to one tile for each block that it has to meet."""
-        n_blocks = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.tile_rows).alias("n_blocks"))
-        crowded = materialize(n_blocks.where("n_blocks > 1"), "crowded-cells")
-        placed = lookup(entries, crowded, _CELL, "left").fillna({"n_blocks": 1})
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("row"), "n_blocks"))
-        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        blocks = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-        return placed.withColumns(blocks).drop("n_blocks", "other")
+        """Deal each cell into blocks, and copy an entry to one tile for each block that it has to meet.
+
+        A crowd has blocks of its own, which do not meet each other.
+        """
+
+        def block(crowd: str, number: Column) -> Column:
+            return F.shiftleft(crowd, 32) + number
+
+        parts = entries.groupBy(*_CELL, "crowd").agg(F.ceil(F.count("*") / self.tile_rows).alias("n_blocks"))
+        is_divided = F.bool_or((F.col("n_blocks") > 1) | (F.col("crowd") != NO_CROWD)).alias("is_divided")
+        by_crowd = F.map_from_entries(F.collect_list(F.struct("crowd", "n_blocks"))).alias("n_blocks")
+        divided = parts.groupBy(*_CELL).agg(by_crowd, is_divided).where("is_divided")
+
+        n_blocks = F.coalesce("n_blocks", F.expr(f"map({NO_CROWD}L, 1L)"))
+        placed = lookup(entries, materialize(divided, "divided-cells"), _CELL, "left").select(
+            *entries.columns,
+            block("crowd", F.pmod(F.xxhash64("row"), n_blocks[F.col("crowd")])).alias("block"),
+            F.explode(n_blocks).alias("other_crowd", "n_others"),
+        )
+        placed = placed.where((F.col("crowd") == NO_CROWD) | (F.col("crowd") != F.col("other_crowd")))
+        placed = placed.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
+        other = block("other_crowd", F.col("number"))
+        tiles = placed.withColumns({"low_block": F.least("block", other), "high_block": F.greatest("block", other)})
+        return tiles.select(*_TILE, "block", "row", *CODE_COLUMNS)
 
 
 class _Tile:
@@ -171,7 +195,7 @@ class _Tile:
     def links(self) -> pa.Table:
         """Per linked row the rows, copies included, that it is linked to here, and one that it is connected to."""
         rows, n_copies = self._rows["row"].to_numpy(), self._rows["n_copies"].to_numpy()
-        vectors, norms = _with_norms(as_matrix(self._rows["embedding"], self._value("dimensions")))
+        vectors, norms = with_norms(as_matrix(self._rows["embedding"], self._value("dimensions")))
         earlier_bands = as_matrix(self._rows["cells"], len(self._value("cells"))).T[: self._value("band")]
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for ones, others, is_open in self._open_pairs():
@@ -195,7 +219,8 @@ class _Tile:
         n_low = np.count_nonzero(self._rows["block"].to_numpy() == self._value("low_block"))
         is_one_block = self._value("low_block") == self._value("high_block")
         for first in range(0, n_low, _ROWS_AT_ONCE):
-            ones, others = slice(first, min(first + _ROWS_AT_ONCE, n_low)), slice(first if is_one_block else n_low, None)
+            ones = slice(first, min(first + _ROWS_AT_ONCE, n_low))
+            others = slice(first if is_one_block else n_low, None)
             is_open = codes[ones].estimators() @ queries[others].T >= least[ones, None]
             if is_one_block:
                 is_open[:, :_ROWS_AT_ONCE] = np.triu(is_open[:, :_ROWS_AT_ONCE], 1)
@@ -221,18 +246,17 @@ def _cheapest_banding(search: EmbeddingDedup, size_class: int) -> tuple[int, int
     return best, n_bands(best)
 
 
+def _links_within_crowds(encoded: DataFrame) -> DataFrame:
+    members = encoded.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.sum("n_copies").alias("size"), F.min("row").alias("connected_to"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("row", "size - n_copies AS n_links", "connected_to")
+
+
 def _digest() -> Column:
     """128 bits that stand for a label and a vector, so that copies find their group without carrying the vector."""
     return F.array(*(F.xxhash64(F.lit(half), F.size("embedding"), "label", "embedding") for half in range(2)))
 
 
-def _with_norms(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in doubles, and their lengths. Scaling each by a power of two keeps squares in range, exactly."""
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1))
-    vectors = np.ldexp(matrix.astype(float), -exponents[:, None])
-    return vectors, np.linalg.norm(vectors, axis=1)
-
-
 def _without_empty_lines(ones: np.ndarray, others: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
     rows, columns = marks.any(axis=1), marks.any(axis=0)
     return ones[rows], others[columns], marks[rows][:, columns]

@@ -1,4 +1,4 @@
-"""Vectors of whole numbers: how they are made from embeddings, and how tasks calculate with them exactly."""
+"""Embeddings inside tasks: as matrices, as directions, and as whole numbers that can be calculated with exactly."""
 
 import math
 
@@ -54,3 +54,15 @@ def exact(numbers: np.ndarray, largest_result: float) -> np.ndarray:
 def magnitude(numbers: np.ndarray) -> int:
     """The greatest absolute value, or 0."""
     return max(int(numbers.max(initial=0)), -int(numbers.min(initial=0)))
+
+
+def has_direction(matrix: np.ndarray) -> np.ndarray:
+    """Whether each row is finite and not zero."""
+    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+
+
+def with_norms(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in doubles, and their lengths. Scaling each by a power of two keeps squares in range, exactly."""
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, initial=0))
+    vectors = np.ldexp(matrix.astype(float), -exponents[:, None])
+    return vectors, np.linalg.norm(vectors, axis=1)

@@ -63,9 +63,12 @@ def test_the_bound_keeps_pairs_at_the_threshold_and_rules_strangers_out():
     assert share_open(far, 1e-6) < 1e-4
 
 
-@pytest.mark.parametrize(("dimensions", "tile_rows", "has_bands"), [(64, 4_096, False), (9, 200, False), (64, 24, True)])
-def test_all_links_are_found_in_one_tile_in_several_and_in_bands(spark, dimensions, tile_rows, has_bands):
-    rows, search = planted_rows(dimensions), EmbeddingDedup(0.93, tile_rows=tile_rows)
+@pytest.mark.parametrize(
+    ("dimensions", "tile_rows", "sample_rows", "has_bands"),
+    [(64, 4_096, 2_048, False), (9, 200, 0, False), (64, 24, 400, True)],
+)
+def test_all_links_are_found_whatever_the_tiles_bands_and_crowds(spark, dimensions, tile_rows, sample_rows, has_bands):
+    rows, search = planted_rows(dimensions), EmbeddingDedup(0.93, tile_rows=tile_rows, sample_rows=sample_rows)
     assert (search.banding(600)[1] > 1) == has_bands
     assert bag(search.groups(embeddings_of(spark, rows))) == bag(brute_force.cosine_groups(rows, 0.93))
 
@@ -78,6 +81,14 @@ def test_bands_keep_the_same_promise_at_every_size_with_cells_that_fit_a_few_til
     assert n_rows / 2**n_hyperplanes < 16 * search.tile_rows
 
 
+def test_a_huge_crowd_of_near_copies_is_linked_without_comparing_its_members(spark):
+    # The crowd has five billion pairs. The last vector is near enough to the second half of it.
+    angles = spark.range(100_001).selectExpr("id", "if(id < 100000, id / 1e7, acos(0.93) + 0.00499995) AS angle")
+    rows = angles.selectExpr("id AS vec_id", "0 AS label", "array(cos(angle), sin(angle)) AS embedding")
+    found = EmbeddingDedup(0.93).groups(rows).groupBy("n_links", "component_id").count()
+    assert bag(found) == bag([(99_999, 0, 50_000), (100_000, 0, 50_000), (50_000, 0, 1)])
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     linked = [(1, 0, [1, 2]), (1, 0, [1, 2]), (2, 0, [1e30, 2e30]), (3, 0, [1e-30, 2e-30])]
