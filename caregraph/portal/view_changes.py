@@ -8,7 +8,7 @@ from caregraph.deliveries.lines import ENCOUNTER_FILE
 from caregraph.deliveries.upserts import delivery_numbers
 from caregraph.graph.store import StoredGraph
 from caregraph.portal.charts import StoredCharts
-from caregraph.portal.graph_view import FLAT_COLUMNS, as_view, flatten_view, view_load
+from caregraph.portal.graph_view import FLAT_COLUMNS, as_view, flatten_details, view_load
 from caregraph.sources.export import Export
 from caregraph.sources.schemas import typed_columns
 from caregraph.sources.tables import KeyedTable
@@ -50,9 +50,8 @@ class PatientViews:
         apply_to_graph(self._graph, export.replacing(export_lines=lines), [ENCOUNTER_FILE])
 
         def write_log(old: DataFrame, new: DataFrame) -> None:
-            before, after = (flatten_view(as_view(charts, self._graph)) for charts in (old, new))
-            changes = view_changes(before, after).withColumn("delivery", F.lit(delivery).cast("bigint"))
-            self.log.put(changes, tag=str(delivery))
+            changes = view_changes(flatten_details(old), flatten_details(new))
+            self.log.put(changes.withColumn("delivery", F.lit(delivery).cast("bigint")), tag=str(delivery))
 
         self._charts.refresh(write_log)
 
@@ -70,9 +69,8 @@ def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     differing = whole(before, "old").join(whole(after, "new"), "encounter", "full").where("NOT old <=> new")
-    return differing.select(change_kind.alias("change_kind"), F.coalesce("new", "old").alias("row")).select(
-        "change_kind", "row.*"
-    )
+    changes = differing.select(change_kind.alias("change_kind"), F.coalesce("new", "old").alias("row"))
+    return changes.select("change_kind", "row.*")
 
 
 def refresh_patient_views(spark: SparkSession, source_dir: str, graph_dir: str | None = None) -> DataFrame:
