@@ -4,9 +4,11 @@ The first pass compares each set with a few likely neighbours, chosen by banded
 them is a bound that all of the set's true neighbours reach. This pass decides the cost, never the result.
 
 The second finds every set that reaches the bound. Items are ordered rarest first, and two sets meet at the
-first item they share. So a set only searches under those items from which on it has enough left to reach
-its bound, and items that a whole crowd shares are seldom searched. The pairs under one item still grow with
-the square of its sets. They are dealt out in tiles, and most are ruled out without reading their items.
+first two items that they share, or at the only one. So a set only searches under those pairs of items from
+which on it has enough left to reach its bound. Under a pair, the other sets fall into classes by their size
+and by how much they have left, and a set is only joined to the classes that can reach its bound. The sets
+that meet in one class still grow with the square of the data. They are dealt out in tiles, and most are
+ruled out without reading their items.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,9 @@ HASHES_PER_BAND = 8
 CELL_SETS = 24
 TILE_SETS = 512
 
+_MEETING = ["opening", "item"]
+_CLASS = [*_MEETING, "size_band", "share_band"]
+
 
 def nearest_sets(
     members: DataFrame, k: int, threshold: float, min_size: int = 1, bands: int = BANDS, cell_sets: int = CELL_SETS
@@ -87,33 +92,62 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("set").agg(items.alias("items"), signature.alias("signature"))
 
 
-def _promising_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set, as the struct ``one``, at least once with every ``other`` that may reach its bound."""
-    entries = sets.select("*", F.size("items").alias("size"), F.posexplode("items").alias("index", "item"))
-    entries = entries.withColumn("n_left", F.expr("size - index"))
-    fields = ["set", "items", "size", "n_left", "signature"]
-    share_left = F.expr("n_left / size")
-    ones = entries.where(share_left >= F.col("bound")).select("item", F.struct(*fields, "bound", "last").alias("one"))
-    others = entries.where(share_left >= threshold).select("item", F.struct(*fields).alias("other"))
+def joined_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set, as the struct ``one``, with the ``other`` sets of the classes that may reach its ``bound``."""
+    fields = ["set", "size", "most_shared", "signature"]
+    ones = _meetings(sets, F.col("bound")).select(*_MEETING, F.struct(*fields, "bound", "last").alias("one"))
+    bands = {"size_band": F.expr("floor(log(1.2, size))"), "share_band": F.expr("floor(12 * most_shared / size)")}
+    others = _meetings(sets, F.lit(threshold)).withColumns(bands).select(*_CLASS, F.struct(*fields).alias("other"))
+    others = materialize(others, "meetings")
+
+    # No set of a class can do better than one that has the best of each.
+    best = F.expr("struct(min(other.set) AS set, min(other.size) AS size, max(other.most_shared) AS most_shared)")
+    classes = others.groupBy(*_CLASS).agg(best.alias("other"), F.count("*").alias("n_others"))
+    shared = F.least("one.most_shared", "other.most_shared")
+    at_most = shared / (F.col("one.size") + F.greatest("other.size", shared) - shared)
+    visits = lookup(ones, classes, _MEETING).where(_reaches_bound(at_most))
+    visits = visits.where("n_others > 1 OR other.set <> one.set")
+    return _tiled_pairs(materialize(visits.drop("other"), "visits"), others)
 
-    # Each bit in which the signatures differ takes an item that only one of the sets has.
-    by_signature = F.expr("(one.size + other.size - bit_count(one.signature ^ other.signature)) div 2")
-    most_shared = F.least("one.n_left", "other.n_left", by_signature)
-    return _tiled_pairs(ones, others).where(_reaches_bound(_jaccard(most_shared))).where("one.set <> other.set")
 
+def _meetings(sets: DataFrame, least_similarity: Column) -> DataFrame:
+    """Where each set may meet another: at an ``item``, after the ``opening`` item that they share before it.
 
-def _tiled_pairs(ones: DataFrame, others: DataFrame) -> DataFrame:
-    """All pairs of a ``one`` and an ``other`` of the same ``item``, in tiles of about ``TILE_SETS`` a side."""
-    n_tiles = F.ceil(F.count("*") / TILE_SETS)
-    heights = ones.groupBy("item").agg(n_tiles.alias("n_rows"))
-    grids = materialize(heights.join(others.groupBy("item").agg(n_tiles.alias("n_columns")), "item"), "grids")
-    rows = lookup(ones, grids, "item").selectExpr(
-        "item", "one", "pmod(hash(one.set), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
+    An item that opens for itself stands for sharing no other. ``most_shared`` is what they can then share at most.
+    """
+    entries = spread(sets, "set").selectExpr("*", "size(items) AS size", "posexplode(items) AS (index, item)")
+    entries = entries.where(F.expr("(size - index + 1) / size") >= least_similarity)
+    entries = entries.withColumn("earlier", F.expr("explode(sequence(0, index))"))
+    most_shared = F.expr("if(earlier = index, 1, size - index + 1)")
+    entries = entries.withColumns({"opening": F.expr("items[earlier]"), "most_shared": most_shared})
+    return entries.where(F.expr("most_shared / size") >= least_similarity)
+
+
+def _promising_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set, as the struct ``one``, once with every ``other`` that may reach its bound; both with their items."""
+    # Each bit in which the signatures differ takes an item that only one of the sets has.
+    by_signature = F.expr("(one.size + other.size - bit_count(one.signature ^ other.signature)) div 2")
+    most_shared = F.least("one.most_shared", "other.most_shared", by_signature)
+    pairs = joined_pairs(sets, threshold).where(_reaches_bound(_jaccard(most_shared))).where("one.set <> other.set")
+    pairs = pairs.selectExpr("one.set AS one_set", "other.set AS other_set").distinct()
+    whole = F.struct("set", "items", F.size("items").alias("size"), "bound", "last")
+    for side in ("one", "other"):
+        pairs = lookup(pairs, sets.select(F.col("set").alias(f"{side}_set"), whole.alias(side)), f"{side}_set")
+    return pairs.select("one", "other")
+
+
+def _tiled_pairs(visits: DataFrame, others: DataFrame) -> DataFrame:
+    """All pairs of a ``one`` and an ``other`` of the same class, in tiles of about ``TILE_SETS`` a side."""
+    sides = {"n_rows": F.count("*"), "n_columns": F.max("n_others")}
+    grids = visits.groupBy(*_CLASS).agg(*(F.ceil(n_sets / TILE_SETS).alias(name) for name, n_sets in sides.items()))
+    grids = materialize(grids, "grids")
+    rows = lookup(visits, grids, _CLASS).selectExpr(
+        *_CLASS, "one", "pmod(hash(one.set), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
     )
-    columns = lookup(others, grids, "item").selectExpr(
-        "item", "other", "pmod(hash(other.set), n_columns) AS column", "explode(sequence(0, n_rows - 1)) AS row"
+    columns = lookup(others, grids, _CLASS).selectExpr(
+        *_CLASS, "other", "pmod(hash(other.set), n_columns) AS column", "explode(sequence(0, n_rows - 1)) AS row"
     )
-    tile = ["item", "row", "column"]
+    tile = [*_CLASS, "row", "column"]
     return spread(rows, *tile).join(spread(columns, *tile), tile).select("one", "other")
 
 
