@@ -20,6 +20,8 @@ BUCKET_BYTES = 16 * 2**20
 MAX_BUCKETS = 2**16
 
 MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# In sorted files, small pages let Parquet skip most rows for a filter on the key.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 _BUCKET = "key_bucket"
 # Up to this many buckets are looked for by name, which spares listing all the others.
@@ -53,15 +55,15 @@ class Buckets:
 
     def write(self, rows: DataFrame) -> None:
         """Write the folder, which must be new."""
-        key = self.keys[0]
+        key, options = self.keys[0], {MARK_WHEN_DONE: True, **SMALL_PAGES}
         if len(self.keys) == 1:
             writer = rows.repartition(self.count, key).write.bucketBy(self.count, key).sortBy(key)
             with self._table_name() as name:
-                writer.option(MARK_WHEN_DONE, True).saveAsTable(name, "parquet", path=self.folder)
+                writer.options(**options).saveAsTable(name, "parquet", path=self.folder)
             return
         placed = rows.withColumn(_BUCKET, bucket_of(key, self.count))
         in_order = placed.repartitionByRange(self.count, _BUCKET, *self.keys).sortWithinPartitions(_BUCKET, key)
-        in_order.write.option(MARK_WHEN_DONE, True).partitionBy(_BUCKET).parquet(self.folder)
+        in_order.write.options(**options).partitionBy(_BUCKET).parquet(self.folder)
 
     def read(self, schema: str, hashes: Collection[int] | None = None, for_join: bool = False) -> DataFrame:
         """The rows of all buckets, or of those that hold keys with these ``hashes``.

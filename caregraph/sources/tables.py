@@ -5,11 +5,13 @@ marker there. A job that dies halfway therefore leaves the table as it was, and
 table it is writing. A table takes one writer at a time.
 """
 
+import operator
 import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from caregraph.operators.merge import Offer, merge_offers
 from caregraph.operators.reshape import union_all
 from caregraph.sources import files
-from caregraph.sources.buckets import MARK_WHEN_DONE, Buckets, bucket_count, bucket_of
+from caregraph.sources.buckets import MARK_WHEN_DONE, SMALL_PAGES, Buckets, bucket_count, bucket_of
 from caregraph.sources.schemas import ddl
 
 _VERSION_FOLDER = re.compile(
@@ -25,6 +27,10 @@ _VERSION_FOLDER = re.compile(
 )
 _CHANGE_COLUMNS = {"_version": "int", "_removed": "boolean"}
 
+# A handful of wanted keys also become a filter of the scan, unless scanning is quicker than fetching them.
+_FEW_KEYS = 32
+_QUICKLY_SCANNED_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -181,7 +187,7 @@ class KeyedTable:
         if not live:
             return no_rows(self.spark, self.columns)
         wanted = self._typed(wanted).distinct()
-        found = self._matching(live, wanted, self._hashes(wanted, live))
+        found = self._matching(live, wanted, self._hashes(wanted, live)).where(self._key_filter(wanted, live))
         return self._latest(found) if len(live) > 1 else found.select(*self.columns)
 
     def missing_keys(self, wanted: DataFrame) -> DataFrame:
@@ -263,6 +269,16 @@ class KeyedTable:
         buckets = [bucket for (bucket,) in wanted.select(bucket_of(self.keys[0], n_buckets)).distinct().collect()]
         return buckets if len(buckets) < n_buckets else None
 
+    def _key_filter(self, wanted: DataFrame, versions: Sequence[_Version]) -> Column:
+        key = self.keys[0]
+        sizes = (files.size(self.spark, version.path) for version in versions)
+        is_large = any(version.n_buckets > 1 for version in versions) or sum(sizes) > _QUICKLY_SCANNED_BYTES
+        if is_large and key in wanted.columns and self.columns[key] in ("string", "bigint"):
+            values = wanted.select(key).dropna().distinct().take(_FEW_KEYS + 1)
+            if len(values) <= _FEW_KEYS:
+                return reduce(operator.or_, (F.col(key) == value for (value,) in values), F.lit(False))
+        return F.lit(True)
+
     def _matching(self, versions: Sequence[_Version], wanted: DataFrame, hashes: Collection[int] | None) -> DataFrame:
         scans = self._scans(versions, hashes, for_join=True)
         return union_all(rows.join(wanted, wanted.columns, "left_semi") for rows in scans)
@@ -300,7 +316,7 @@ class KeyedTable:
             partition_by = [f"by_{self.folder_by}"]
             rows = rows.withColumn(partition_by[0], folder_name(self.folder_by))
         writer = rows.sortWithinPartitions(*partition_by, self.keys[0]).write.option(MARK_WHEN_DONE, False)
-        writer.partitionBy(*partition_by).parquet(draft.path, mode="append")
+        writer.options(**SMALL_PAGES).partitionBy(*partition_by).parquet(draft.path, mode="append")
 
         least = self.min_buckets if kind == "full" else 1
         n_buckets = max(bucket_count(self.spark, files.size(self.spark, draft.path)), least)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caregraph.session import changed_settings
-from caregraph.sources.buckets import BUCKET_BYTES_SETTING, bucket_of
+from caregraph.sources.buckets import BUCKET_BYTES, BUCKET_BYTES_SETTING, bucket_of
 from caregraph.sources.tables import KeyedTable, publish, read_published, superseded_folders
 from tests.exports import frame
 from tests.helpers import bag, plan_of, rows_of, rows_scanned, rows_shuffled
@@ -79,12 +79,10 @@ def hashed_rows(spark, start: int, stop: int, value: str = ""):
     return spark.range(start, stop, numPartitions=1).selectExpr("md5(string(id)) AS key", f"'{value}' AS value")
 
 
-@pytest.fixture(scope="module")
-def large(spark, tmp_path_factory):
-    """400,000 rows in 64 buckets, and a few small updates."""
-    path = str(tmp_path_factory.mktemp("large"))
-    table = KeyedTable(spark, path, {"key": "string", "value": "string"}, ["key"], compact_after=2)
-    with changed_settings(spark, {BUCKET_BYTES_SETTING: str(2**18)}):
+def large_table(spark, path: Path, bucket_bytes: int) -> KeyedTable:
+    """400,000 rows of about 13 MB, and a few small updates."""
+    table = KeyedTable(spark, str(path), {"key": "string", "value": "string"}, ["key"], compact_after=2)
+    with changed_settings(spark, {BUCKET_BYTES_SETTING: str(bucket_bytes)}):
         table.put(hashed_rows(spark, 0, 400_000, "old"))
     table.put(hashed_rows(spark, 0, 4, "first"), remove=hashed_rows(spark, 10, 13))
     table.put(hashed_rows(spark, 2, 6, "second"))
@@ -92,18 +90,22 @@ def large(spark, tmp_path_factory):
     return table
 
 
-def test_small_updates_of_a_large_table_neither_read_nor_rewrite_it(spark, large):
-    assert [path.name[-5:] for path in Path(large.path).glob("*-full-*")] == ["-in64"]
+@pytest.mark.parametrize(("bucket_bytes", "rows_per_key"), [(BUCKET_BYTES, 2_000), (2**18, 400_000 / 64)])
+def test_small_updates_of_a_large_table_neither_read_nor_rewrite_it(spark, tmp_path, bucket_bytes, rows_per_key):
+    large = large_table(spark, tmp_path, bucket_bytes)
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
     assert len(superseded_folders(spark, large.path)) == 4
 
     found = large.read_keys(hashed_rows(spark, 0, 15).select("key"))
-    assert rows_scanned(found) < 16 * 400_000 / 64
+    assert rows_scanned(found) < 16 * rows_per_key
     assert bag(found.select("value")) == {("first",): 2, ("second",): 4, ("back",): 1, ("old",): 6}
     assert large.read().count() == 400_000 - 2
     assert large.read_keys(hashed_rows(spark, 0, 1_009).select("key")).count() == 1_007
 
 
-def test_a_batch_of_5000_keys_reads_only_its_buckets_and_moves_no_stored_row(spark, large):
+def test_a_batch_of_5000_keys_reads_only_its_buckets_and_moves_no_stored_row(spark, tmp_path):
+    large = large_table(spark, tmp_path, 2**18)
+    assert list(tmp_path.glob("*-full-*-in64"))
     batch = hashed_rows(spark, 100, 500_000).where(bucket_of("key", 64).isin(3, 40)).orderBy("key").limit(5_000)
     wanted = spark.createDataFrame(batch.select("key").toArrow())
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
