@@ -11,7 +11,7 @@ from caregraph.graph.model import NODE_TABLES, Link, Node, Table, record_columns
 from caregraph.operators.joins import keep_known, lookup
 from caregraph.sources.schemas import typed_columns
 from caregraph.sources.tables import KeyedTable, last_versions
-from caregraph.workspace import run_together
+from caregraph.workspace import hold, materialize, run_together
 
 LOAD_TIME = "loaded_at"
 _REJECT_COLUMNS = typed_columns("dataset, reason, record")
@@ -30,6 +30,10 @@ class Graph(ABC):
         keyed = self.records(table).withColumn("_key", F.expr(key))
         return keep_known(keyed, "_key", keys).select(*record_columns(table))
 
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Work out once what several steps need of this graph. One patient's graph does so without writing."""
+        return materialize(rows, purpose)
+
     def rows(self, table: Table) -> DataFrame:
         """The key columns and properties of one table."""
         return self.records(table).select(*table.columns)
@@ -127,12 +131,22 @@ class StoredGraph(Graph):
         run_together(self.spark, KeyedTable.compact, tables)
 
 
+class ConsultedGraph(StoredGraph):
+    """A stored graph in which one patient is looked up. Nothing taken from it goes to the working space."""
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return hold(rows)
+
+
 class WithoutFillerCodes(Graph):
     """A graph without the codes that stand for a missing one, and without the many links that lead to them."""
 
     def __init__(self, graph: Graph):
         self._graph = graph
 
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return self._graph.keep(rows, purpose)
+
     def records(self, table: Table) -> DataFrame:
         rows = self._graph.records(table)
         if table is Node.CODE:

@@ -19,7 +19,7 @@ from caregraph.loading.loader import Load
 from caregraph.operators.joins import keep_known, lookup
 from caregraph.operators.reshape import tagged_union, union_all
 from caregraph.sources.export import Export
-from caregraph.workspace import materialize
+from caregraph.workspace import hold
 
 _PARTIES = {
     Node.PROVIDER: Link.WAS_PROVIDER_FOR_ENCOUNTER,
@@ -50,7 +50,7 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
     graph = around(graph, patient_id)
     parties = {node.label: link for node, link in _PARTIES.items()}
     visits = neighbourhood(graph, Node.ENCOUNTER, patient=Link.HAD_ENCOUNTER, **parties).drop("node")
-    visits = materialize(visits.where("patient IS NOT NULL"), "visits")
+    visits = graph.keep(visits.where("patient IS NOT NULL"), "visits")
     encounters = visits.selectExpr("patient", "key AS node_id")
     claims = beyond(encounters, graph.current_links(Link.HAS_CLAIM, "via", "node_id"))
     reached = {
@@ -91,9 +91,12 @@ class PatientGraph(Graph):
                 rows = keep_known(rows, key, in_scope).select(*rows.columns)
         return rows
 
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return hold(rows)
+
     @cached_property
     def _scope(self) -> DataFrame:
-        return materialize(access_scope(self._around), "scope")
+        return hold(access_scope(self._around))
 
     @cached_property
     def _codes(self) -> DataFrame:
@@ -102,7 +105,7 @@ class PatientGraph(Graph):
             return self._around.links(link).selectExpr(*code)
 
         named = union_all(named_by(link) for link in Link if link.target.table is Node.CODE)
-        return materialize(named.distinct(), "codes")
+        return hold(named.distinct())
 
 
 def patient_access_scope(spark: SparkSession, source_dir: str) -> DataFrame:

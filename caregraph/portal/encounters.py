@@ -1,6 +1,6 @@
 """The encounter lists that a patient sees."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caregraph.functions.text import upper_columns
@@ -10,6 +10,7 @@ from caregraph.operators.ranking import top_k
 from caregraph.operators.reshape import union_all
 from caregraph.sources.export import Export
 from caregraph.sources.records import distinct_encounters, of_patient, party_names
+from caregraph.workspace import HELD_ROWS, hold
 
 LATEST_SHOWN = 3
 
@@ -40,7 +41,13 @@ def patient_encounter_list(spark: SparkSession, source_dir: str, patient_id: str
     export = Export(spark, source_dir)
     patients = of_patient(export.ids("patients").toDF("patient"), patient_id)
     encounters = distinct_encounters(of_patient(export["encounters"], patient_id), "start_time", "stop_time")
-    numbered = number_rows(encounters, ["patient"], [F.isnull("start_time"), "start_time", "encounter"], "seq")
+    order = [F.isnull("start_time"), "start_time", "encounter"]
+    if patient_id is not None and (encounters := hold(encounters)).count() <= HELD_ROWS:
+        # So few need not be shared out among tasks, which would take a checkpoint.
+        place = F.row_number().over(Window.partitionBy("patient").orderBy(*order))
+        numbered = encounters.withColumn("seq", place.cast("bigint"))
+    else:
+        numbered = number_rows(encounters, ["patient"], order, "seq")
     never_seen = patients.join(encounters.select("patient").distinct(), "patient", "left_anti")
     listed = union_all([keep_known(numbered, "patient", patients), never_seen.withColumn("seq", F.lit(0))])
     return listed.select("patient", "seq", "encounter", "start_time", "stop_time")

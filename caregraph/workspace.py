@@ -12,11 +12,14 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregraph.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+HELD_ROWS = 2_000
+HELD_ROW_BYTES = 2**16
 
 _SCRATCH_PROPERTY = "caregraph.scratch"
 
@@ -70,6 +73,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for one person's rows, which are kept off storage, where a removal would miss them.
+
+    Up to ``HELD_ROWS`` rows of ``HELD_ROW_BYTES`` each become a constant of the plans that use them. More or
+    larger ones get a :func:`checkpoint`, which Spark's cleaner, if it is on, removes once nothing refers to it.
+    """
+    # Arrow refuses a null struct whose fields are declared as never null.
+    whole = F.struct("*").cast(rows.schema.toNullable())
+    small = rows.select(F.when(F.octet_length(F.to_json(whole)) <= HELD_ROW_BYTES, whole).alias("row"))
+    first = small.limit(HELD_ROWS + 1).toArrow()
+    if first.num_rows > HELD_ROWS or first["row"].null_count:
+        return checkpoint(rows)
+    return rows.sparkSession.createDataFrame(first, small.schema).select("row.*")
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a job that never ends leaves nothing behind."""

@@ -2,13 +2,17 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
+from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from caregraph.workspace import new_folder, scratch
+
 
 def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows as tuples, in the order they come in. Timestamps are in UTC."""
@@ -59,6 +63,14 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+@contextmanager
+def leaving_no_files(spark: SparkSession) -> Iterator[None]:
+    """Fail if the block takes a checkpoint or leaves anything in the working space."""
+    with scratch(spark), patch.object(type(spark.range(0)), "checkpoint", side_effect=AssertionError("checkpoint")):
+        yield
+        assert not list(Path(new_folder(spark, "probe").removeprefix("file:")).parent.iterdir())
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows in a form that compares equal in any order, but not with rows missing or doubled."""
     return Counter(rows if isinstance(rows, list) else rows_of(rows))

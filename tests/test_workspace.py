@@ -4,7 +4,10 @@ import pytest
 
 from caregraph.sources import files
 from caregraph.workspace import (
+    HELD_ROW_BYTES,
+    HELD_ROWS,
     SHARED_FOLDER_SETTING,
+    hold,
     iterate,
     materialize,
     materialized,
@@ -12,6 +15,7 @@ from caregraph.workspace import (
     scratch,
     shared_folder,
 )
+from tests.helpers import bag, jobs_run_by, leaving_no_files, rows_of
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -65,3 +69,20 @@ def test_a_scratch_block_takes_away_what_it_and_its_threads_have_written(spark):
         assert all(files.exists(spark, path) for path in inside)
     assert not any(files.exists(spark, path) for path in inside)
     assert "temporary" not in materialize(spark.range(1), "test").inputFiles()[0]
+
+
+@pytest.mark.parametrize("n_rows", [0, HELD_ROWS])
+def test_held_rows_keep_their_types_and_values_and_need_neither_files_nor_jobs(spark, n_rows):
+    nested = "array(struct(timestamp'1900-01-01 00:00:00Z' AS at, date'0001-01-01' AS day, id / 3 AS share))"
+    rows = spark.range(n_rows).coalesce(1).selectExpr("id AS row", f"if(id % 2 = 0, struct({nested} AS a), NULL) AS b")
+    with leaving_no_files(spark):
+        held = hold(rows)
+    assert held.dtypes == rows.dtypes and rows_of(held) == rows_of(rows)
+    assert jobs_run_by(spark, held.collect) == 0
+
+
+@pytest.mark.parametrize(("n_rows", "width"), [(HELD_ROWS + 1, 0), (2, HELD_ROW_BYTES)])
+def test_too_many_or_too_large_rows_stay_with_the_executors(spark, n_rows, width):
+    rows = spark.range(n_rows).selectExpr(f"repeat('x', id * {width}) AS text")
+    held = hold(rows)
+    assert bag(held) == bag(rows) and jobs_run_by(spark, held.collect) > 0
