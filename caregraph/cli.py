@@ -197,8 +197,9 @@ def _referral_chains(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _ask(spark: SparkSession, args: Namespace) -> Results:
-    """Fetch a patient's source records of the conditions and drugs that a question names."""
-    return {"records": records_for_question(Export(spark, args.source), args.patient, args.question)}
+    """Fetch a patient's source records of the conditions and drugs that a question names; --graph has the terms."""
+    terms = StoredGraph(spark, args.graph).terms.read() if args.graph else None
+    return {"records": records_for_question(Export(spark, args.source), args.patient, args.question, terms)}
 
 
 def _patient_history(spark: SparkSession, args: Namespace) -> Results:
@@ -276,7 +277,7 @@ def build_parser() -> ArgumentParser:
     add("answer", _answer, ["graph", "patient", "question"])
     add("parties-as-of", _parties_as_of, ["tables"]).add_argument("delivery", type=int, help="0 is the export")
     add("referral-chains", _referral_chains, ["source", "provider"])
-    add("ask", _ask, ["source", "patient", "question"])
+    add("ask", _ask, ["source", "patient", "question"], ["graph"])
     add("patient-history", _patient_history, ["source", "patient"])
     add("encounter-history", _encounter_history, ["source", "encounter"], ["claim"])
     add("land-deliveries", _land_deliveries, ["inbox", "tables"])

@@ -9,37 +9,41 @@ from pyspark.sql import functions as F
 
 from caregraph.functions.text import is_id, upper_columns
 from caregraph.history.layout import ENCOUNTER_TABLES, PARTY_COLUMNS, by_source_file
-from caregraph.operators.joins import keep_known, lookup
+from caregraph.operators.joins import keep_known, lookup, narrow_scan
 from caregraph.operators.reshape import tagged_union, union_all, unpivot_groups
 from caregraph.sources.export import Export
 from caregraph.sources.records import clinical_events
-from caregraph.workspace import materialize
+from caregraph.workspace import hold
 
 
 def records_of_encounter(export: Export, encounter_id: str, claim_id: str | None = None) -> dict[str, DataFrame]:
     """One encounter's records in each of the 18 files. ``claim_id`` narrows the transactions to one claim.
 
-    Both ids may be typed in any case.
+    Both ids may be typed in any case. Nothing is written.
     """
-    # Once written, these are known to be tiny, so the other tables are filtered without being shuffled.
-    encounter = materialize(export["encounters"].where(is_id("id", encounter_id)), "encounter")
-    claims = materialize(export["claims"].where(is_id("appointmentid", encounter_id)), "claims")
+    # Once held, these are known to be tiny, so the other tables are filtered without being shuffled.
+    encounter = hold(export["encounters"].where(is_id("id", encounter_id)))
+    claims = hold(export["claims"].where(is_id("appointmentid", encounter_id)))
     chosen_claims = claims if claim_id is None else claims.where(is_id("id", claim_id))
 
     def matching(table: str, column: Column, wanted: DataFrame) -> DataFrame:
         return keep_known(export[table].withColumn("_match", column), "_match", wanted.distinct()).drop("_match")
 
+    def exactly(table: str, column: str, wanted: DataFrame) -> DataFrame:
+        rows = narrow_scan(export[table], column, wanted)
+        return keep_known(rows, column, wanted.distinct()).select(*rows.columns)
+
     found = {
         "encounters": encounter,
         "claims": claims,
         "patients": matching("patients", F.upper("id"), encounter.select(F.upper("patient"))),
         "claims_transactions": matching("claims_transactions", F.upper("claimid"), chosen_claims.select(F.upper("id"))),
-        "payer_transitions": matching("payer_transitions", F.col("patient"), encounter.select(F.lower("patient"))),
+        "payer_transitions": exactly("payer_transitions", "patient", encounter.select(F.lower("patient"))),
     }
     for table, column in PARTY_COLUMNS.items():
-        found[table] = matching(table, F.col("id"), encounter.select(column))
+        found[table] = exactly(table, "id", encounter.select(column))
     for table in ENCOUNTER_TABLES:
-        found[table] = matching(table, F.col("encounter"), encounter.select("id"))
+        found[table] = exactly(table, "encounter", encounter.select("id"))
     return by_source_file(found)
 
 

@@ -8,23 +8,31 @@ references must match exactly.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.functions.text import is_id
 from caregraph.history.layout import ENCOUNTER_TABLES, PARTY_COLUMNS, by_source_file
-from caregraph.operators.joins import keep_known, lookup
+from caregraph.operators.joins import keep_known, lookup, narrow_scan
 from caregraph.operators.reshape import union_all
 from caregraph.sources.export import Export
+from caregraph.sources.records import of_patient
 from caregraph.sources.tables import publish
-from caregraph.workspace import materialize, new_folder, run_together
+from caregraph.workspace import hold, materialize, new_folder, run_together
 
 OWNER = "history_of"
 
 
-def gather_records(export: Export, patients: DataFrame) -> dict[str, DataFrame]:
-    """Per source table, the unchanged rows that belong to ``patients``, with the owner's id in ``history_of``."""
+def gather_records(export: Export, patient_id: str | None = None) -> dict[str, DataFrame]:
+    """Per source table, the unchanged rows of all patients or of one, with the owner's id in ``history_of``.
+
+    For one patient nothing is written, and each scan is told the keys that it looks for.
+    """
+    patients = of_patient(export["patients"], patient_id, "id")
     owners = patients.select(F.upper("id"))
 
     def owned(rows: DataFrame, patient_column: str) -> DataFrame:
-        return keep_known(rows.withColumn(OWNER, F.upper(patient_column)), OWNER, owners)
+        named = of_patient(rows, patient_id, patient_column)
+        return keep_known(named.withColumn(OWNER, F.upper(patient_column)), OWNER, owners)
+
+    def scanned(table: str, column: str, wanted: DataFrame) -> DataFrame:
+        return export[table] if patient_id is None else narrow_scan(export[table], column, wanted.select(column))
 
     encounters = owned(export["encounters"], "patient")
     gathered = {
@@ -34,25 +42,28 @@ def gather_records(export: Export, patients: DataFrame) -> dict[str, DataFrame]:
         "claims_transactions": owned(export["claims_transactions"], "patientid"),
         "payer_transitions": owned(export["payer_transitions"].where("patient = lower(patient)"), "patient"),
     }
-    visits = encounters.select(OWNER, F.col("id").alias("encounter"), *PARTY_COLUMNS.values())
-    visits = materialize(visits.distinct(), "visits")
+    visits = encounters.select(OWNER, F.col("id").alias("encounter"), *PARTY_COLUMNS.values()).distinct()
+    visits = materialize(visits, "visits") if patient_id is None else hold(visits)
     for table, column in PARTY_COLUMNS.items():
-        gathered[table] = lookup(visits.select(OWNER, F.col(column).alias("id")).distinct(), export[table], "id")
+        parties = visits.select(OWNER, F.col(column).alias("id")).distinct()
+        gathered[table] = lookup(parties, scanned(table, "id", parties), "id")
     for table in ENCOUNTER_TABLES:
-        gathered[table] = lookup(export[table], visits.select(OWNER, "encounter"), "encounter")
+        gathered[table] = lookup(scanned(table, "encounter", visits), visits.select(OWNER, "encounter"), "encounter")
     return {table: rows.select(OWNER, *export[table].columns) for table, rows in gathered.items()}
 
 
 def records_of_patient(export: Export, patient_id: str) -> dict[str, DataFrame]:
     """One patient's records in each of the 18 files. The id may be typed in any case."""
-    gathered = gather_records(export, export["patients"].where(is_id("id", patient_id)))
+    if patient_id is None:
+        raise ValueError("a patient id is required")
+    gathered = gather_records(export, patient_id)
     return by_source_file({table: rows.drop(OWNER) for table, rows in gathered.items()})
 
 
 def patient_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every patient's records, one folder per file, and count them per patient and file."""
     export = Export(spark, source_dir)
-    gathered = gather_records(export, export["patients"])
+    gathered = gather_records(export)
     output_dir = output_dir or new_folder(spark, "patient-history")
 
     def write(table: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FAN_OUT_SALTS = 256
+PUSHED_VALUES = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +41,15 @@ def pick_out(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return keep_known(rows, column, wanted.where(F.hash(wanted.columns[0]) >= -(2**31)))
 
 
+def narrow_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join, hand the ``wanted`` values to the scan of ``rows`` if there are ``PUSHED_VALUES`` at most.
+
+    Parquet then skips what its statistics, dictionaries and Bloom filters rule out. A join alone tells it nothing.
+    """
+    values = [value for (value,) in wanted.dropna().distinct().take(PUSHED_VALUES + 1)]
+    return rows if len(values) > PUSHED_VALUES else rows.where(F.col(column).isin(values))
+
+
 def keep_unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The rows that :func:`keep_known` drops."""
     return lookup(rows, known.toDF(column), column, "left_anti")
