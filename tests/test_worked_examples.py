@@ -6,10 +6,12 @@ All people and chat turns are made up for these tests.
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
 from caregraph.jobs import JOBS
+from caregraph.sources.schemas import CLINICAL_DATASETS
 from tests.exports import delivered, numbered, utc, write_export
 from tests.helpers import bag
 
@@ -672,6 +674,149 @@ example(
     gives=[("claims", "C", "E", "Q", "P"), ("observations", "1", "E", "Q", "P"), ("observations", "2", "E", "Q", "P")],
 )
 
+example(
+    "load_supplies",
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter code quantity start_time",
+            ("e", 1, 5, day(2)),
+            ("E", 1, None, day(1)),
+            ("e", None, 2),
+            ("e ", 1, 9),
+            dataset="supplies",
+        )
+    ),
+    gives=[("E", 1, -999, date(2025, 1, 2)), ("E", -999, 2, None)],
+)
+
+example(
+    "load_devices",
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter code udi start_time stop_time",
+            ("e", 1, "maß", day(1)),
+            ("E", 1, "MASS", day(1)),
+            ("e", 1, "mass", day(1), day(2)),
+            (None,),
+            dataset="devices",
+        )
+    ),
+    gives=[
+        ("E", 1, "MASS", day(1), utc("1900-01-01"), True),
+        ("E", 1, "MASS", day(1), day(2), True),
+        ("UNKNOWN", -999, "UNKNOWN", utc("1900-01-01"), utc("1900-01-01"), False),
+    ],
+)
+
+example(
+    "load_immunizations",
+    encounters=table("id", ("e",)),
+    clinical_records=numbered(
+        *table(
+            "encounter code description start_time base_cost",
+            ("e", 1, "Flu", day(2), 9.5),
+            ("E", 1, "Unknown"),
+            ("other", 1, "Influenza"),
+            ("e", None, None, day(1), 2.0),
+            dataset="immunizations",
+        )
+    ),
+    gives=[("E", 1, "INFLUENZA", utc("1900-01-01"), 0.0), ("E", -999, "UNKNOWN", day(1), 2.0)],
+)
+
+example(
+    "load_careplans",
+    encounters=table("id", ("e",), ("f",)),
+    clinical_records=numbered(
+        *table(
+            "id encounter code reasoncode start_time stop_time",
+            ("plan", "f", 10, 3, day(5), day(6)),
+            ("PLAN", "E", 9, None, day(0)),
+            (None, "other"),
+            dataset="careplans",
+        )
+    ),
+    gives=[("PLAN", date(2025, 1, 1), None, "9,10", "-999,3", "E,F"), ("UNKNOWN", None, None, "-999", "-999", "")],
+)
+
+example(
+    "load_claim_transactions",
+    claims=table("id", ("c",)),
+    claims_transactions=table("id claimid chargeid tx_type", *[("t", "C", 1, "charge ")] * 2, ("u", "other"), ("v",)),
+    gives=[
+        ("T", "C", 1, "CHARGE ", *[None] * 18, True),
+        ("U", "OTHER", *[None] * 20, False),
+        ("V", *[None] * 21, False),
+    ],
+)
+
+example(
+    "encounters_in_all_files",
+    observations=numbered(*table("encounter", ("all",), ("all",), ("CASE",), (None,))),
+    clinical_records=numbered(
+        *table("dataset encounter", *product(CLINICAL_DATASETS, ["all", "case", "nine", "nine", None]))
+    ),
+    gives=[("all",)],
+)
+
+SHARED_PLACES = {
+    "patients": table(
+        "id address zip city county state", ("p", "1 Elm", 7, "Ayr", "Kent", "Ohio"), ("q", "1 Elm", None, "AYR")
+    ),
+    "providers": table("id address zip city state", ("dr", "1 elm", 7, "Ely", "oh")),
+}
+
+example(
+    "place_hierarchy",
+    **SHARED_PLACES,
+    organizations=table("id address zip city state", ("org", "2 Oak", 7, "Ayr", "TX")),
+    gives=[
+        ("Address", "1 ELM|7", "City", "AYR", 2),
+        ("Address", "1 ELM|7", "City", "ELY", 2),
+        ("Address", "1 ELM|-999", "City", "AYR", 1),
+        ("Address", "2 OAK|7", "City", "AYR", 1),
+        *(("City", "AYR", "County", county, 2) for county in ("KENT", "UNKNOWN")),
+        *(("City", "AYR", "State", state, 3) for state in ("OHIO", "TEXAS", "UNKNOWN")),
+        ("County", "KENT", "State", "OHIO", 1),
+        ("County", "UNKNOWN", "State", "UNKNOWN", 1),
+    ],
+)
+
+example(
+    "patient_place_paths",
+    **SHARED_PLACES,
+    gives=[
+        (patient, "AYR", *county, address_city)
+        for patient, address_city in [("P", "AYR"), ("P", "ELY"), ("Q", "AYR")]
+        for county in [("KENT", "OHIO"), ("UNKNOWN", "UNKNOWN")]
+    ],
+)
+
+example(
+    "graph_hub_nodes",
+    patients=table("id", ("p",), ("q",)),
+    encounters=table("id patient code", ("a", "q", 9), ("a", "q", 9), ("b", "P", 10), ("c", "stranger"), ("d",)),
+    gives=[
+        ("HAD_ENCOUNTER", 1, "P", 1, 0.5),
+        ("HAD_ENCOUNTER", 2, "Q", 1, 0.5),
+        ("HAS_ENCOUNTER_CLASS", 1, "UNKNOWN", 4, 1.0),
+        ("HAS_ENCOUNTER_CODE", 1, "-999", 2, 0.5),
+        ("HAS_ENCOUNTER_CODE", 2, "10", 1, 0.25),
+        ("HAS_ENCOUNTER_CODE", 3, "9", 1, 0.25),
+        ("HAS_DIAGNOSIS_CODE", 1, "-999", 4, 1.0),
+    ],
+)
+
+example(
+    "nearest_organizations",
+    patients=table("id lat lon", ("p", 0.0, 0.0), ("q", 91.0, 0.0), ("r", 0.0)),
+    organizations=table("id lat lon", *((name, 0.0, 0.0) for name in "edcb"), ("a", 1.0, 0.0)),
+    encounters=table("id patient organization", *[("1", "P", "c")] * 2, ("2", "p", "C"), ("3", "q", "b")),
+    gives=[("P", 1, "B", 0.0, 0), ("P", 2, "C", 0.0, 2), ("P", 3, "D", 0.0, 0)],
+)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
