@@ -1,8 +1,8 @@
 """Groups of embeddings that point nearly the same way.
 
 1. Equal vectors are merged, and each distinct one gets its :mod:`binary code <caregraph.llm.binary_codes>`.
-2. Random hyperplanes cut each label into cells, several times over; each such cut is a *band*. Labels get
-   more hyperplanes as they grow, and as many bands as keep the chance of never meeting a near-duplicate
+2. Each label is cut into random :mod:`cells <caregraph.llm.cells>`, several times over; each time is a *band*.
+   Labels get more cells as they grow, and as many bands as keep the chance of never meeting a near-duplicate
    below the same figure. A cell that is too large nevertheless becomes a triangle of tiles.
 3. Only codes are shuffled to the tiles. There, estimates and their confidence bounds tell which vectors
    may have a near-duplicate at all.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from caregraph.llm.batches import map_batches
 from caregraph.llm.binary_codes import CODE_COLUMNS, BinaryCodes
+from caregraph.llm.cells import cells_of, chance_together
 from caregraph.llm.crowds import NO_CROWD, SAMPLE_ROWS, Crowds
 from caregraph.llm.vectors import as_matrix, has_direction, lengths, with_norms
 from caregraph.llm.words import as_lists, running_offsets
@@ -38,7 +39,6 @@ TILE_ROWS = 2**13
 _CELL = ["label", "dimensions", "band", "cell"]
 _TILE = [*_CELL, "low_block", "high_block"]
 _LINKS = pa.schema(dict.fromkeys(["row", "n_links", "connected_to"], pa.int64()))
-_MAX_HYPERPLANES = 40
 _ROWS_AT_ONCE = 128
 
 
@@ -92,7 +92,7 @@ class EmbeddingDedup:
         )
 
     def banding(self, n_rows: int) -> tuple[int, int]:
-        """The hyperplanes per band and the number of bands that cost least for a label of this size."""
+        """The bits of a cell's number and the number of bands that cost least for a label of this size."""
         return _cheapest_banding(self, max(n_rows - 1, 0).bit_length())
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ class EmbeddingDedup:
             bandings = np.array([self.banding(size) for size in sizes.tolist()])
             shapes = np.column_stack([lengths(batch["embedding"]), bandings[of_size]])
             for shape in np.unique(shapes, axis=0):
-                dimensions, n_hyperplanes, n_bands = shape.tolist()
+                dimensions, n_bits, n_bands = shape.tolist()
                 alike = batch.filter((shapes == shape).all(axis=1))
                 matrix = as_matrix(alike["embedding"], dimensions)
                 is_usable = has_direction(matrix)
@@ -124,16 +124,10 @@ class EmbeddingDedup:
                 units = vectors / norms[:, None]
                 added = BinaryCodes.of(units, self.seed).to_columns()
                 added |= {"crowd": crowds.numbers(usable["label"], units)}
-                added |= {"cells": self._cells(units, n_hyperplanes, n_bands)}
+                cells = cells_of(units, n_bits, n_bands, self.seed)
+                added |= {"cells": as_lists(running_offsets(np.full(len(cells), n_bands)), cells.ravel())}
                 yield pa.record_batch([*usable.columns, *added.values()], names=[*batch.column_names, *added])
 
-    def _cells(self, vectors: np.ndarray, n_hyperplanes: int, n_bands: int) -> pa.ListArray:
-        """Per vector and band, the sides of the band's hyperplanes on which it lies, as one number."""
-        chance = np.random.default_rng([self.seed, vectors.shape[1], n_bands])
-        normals = chance.standard_normal((n_bands, vectors.shape[1], n_hyperplanes))
-        cells = np.column_stack([(vectors @ band > 0) @ 2 ** np.arange(n_hyperplanes) for band in normals])
-        return as_lists(running_offsets(np.full(len(vectors), n_bands)), cells.ravel())
-
     def _links(self, encoded: DataFrame) -> DataFrame:
         cells = F.posexplode("cells").alias("band", "cell")
         tiles = self._into_tiles(encoded.select("label", "dimensions", cells, "row", "crowd", *CODE_COLUMNS))
@@ -233,16 +227,18 @@ class _Tile:
 
 @cache
 def _cheapest_banding(search: EmbeddingDedup, size_class: int) -> tuple[int, int]:
-    def n_bands(n_hyperplanes: int) -> int:
-        apart = 1 - (1 - math.acos(search.min_cosine) / math.pi) ** n_hyperplanes
-        return math.ceil(math.log(search.miss_probability / 2, apart)) if apart else 1
+    def n_bands(n_bits: int) -> int:
+        together = chance_together(search.min_cosine, n_bits)
+        return math.ceil(math.log(search.miss_probability / 2) / math.log1p(-together)) if n_bits else 1
 
-    def cost(n_hyperplanes: int) -> float:
+    def cost(n_bits: int) -> float:
         """Sending a row to a tile costs about as much as comparing it with a full one."""
-        n_blocks = 2.0 ** (size_class - n_hyperplanes) / search.tile_rows
-        return n_bands(n_hyperplanes) * (n_blocks + math.ceil(n_blocks))
+        n_blocks = 2.0 ** (size_class - n_bits) / search.tile_rows
+        return n_bands(n_bits) * (n_blocks + math.ceil(n_blocks))
 
-    best = min(range(_MAX_HYPERPLANES + 1), key=cost)
+    # Cells of less than an eighth of a tile would cost more in calls than they save in comparisons.
+    finest = max(size_class - (search.tile_rows // 8).bit_length() + 1, 0)
+    best = min(range(finest + 1), key=cost)
     return best, n_bands(best)
 
 

@@ -1,12 +1,11 @@
 """Binary codes and the near-duplicates found with them, against comparing all pairs."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from caregraph.llm.binary_codes import BinaryCodes
+from caregraph.llm.cells import cells_of, chance_together
 from caregraph.llm.embedding_dedup import EmbeddingDedup
 from tests.helpers import bag
 from tests.llm import brute_force
@@ -76,9 +75,19 @@ def test_all_links_are_found_whatever_the_tiles_bands_and_crowds(spark, dimensio
 @pytest.mark.parametrize("n_rows", [1, 10**4, 10**6, 10**9, 10**12])
 def test_bands_keep_the_same_promise_at_every_size_with_cells_that_fit_a_few_tiles(n_rows):
     search = EmbeddingDedup(0.93)
-    n_hyperplanes, n_bands = search.banding(n_rows)
-    assert (1 - (1 - math.acos(0.93) / math.pi) ** n_hyperplanes) ** n_bands <= search.miss_probability / 2
-    assert n_rows / 2**n_hyperplanes < 16 * search.tile_rows
+    n_bits, n_bands = search.banding(n_rows)
+    assert (1 - chance_together(0.93, n_bits)) ** n_bands <= search.miss_probability / 2
+    assert n_rows / 2**n_bits < 16 * search.tile_rows
+
+
+@pytest.mark.parametrize(
+    ("cosine", "n_bits", "dimensions"), [(0.93, 1, 64), (0.93, 7, 64), (0.93, 13, 2), (0.5, 4, 9), (0.999, 10, 3)]
+)
+def test_the_chance_of_sharing_a_cell_is_what_many_cuts_give_or_a_little_less(cosine, n_bits, dimensions):
+    one = np.eye(dimensions)[:1]
+    cells = cells_of(np.vstack([one, turned(np.random.default_rng(0), one, cosine)]), n_bits, 10_000, seed=1)
+    assert 0 <= cells.min() and cells.max() < 2**n_bits
+    assert -0.015 < (cells[0] == cells[1]).mean() - chance_together(cosine, n_bits) < 0.03
 
 
 def test_a_huge_crowd_of_near_copies_is_linked_without_comparing_its_members(spark):
