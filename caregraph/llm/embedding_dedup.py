@@ -40,6 +40,8 @@ _CELL = ["label", "dimensions", "band", "cell"]
 _TILE = [*_CELL, "low_block", "high_block"]
 _LINKS = pa.schema(dict.fromkeys(["row", "n_links", "connected_to"], pa.int64()))
 _ROWS_AT_ONCE = 128
+# A code takes its cells of this many bands along. Most near-duplicates meet in those, and are not fetched again.
+_CARRIED_BANDS = 4
 
 
 @dataclass(frozen=True)
@@ -130,8 +132,9 @@ class EmbeddingDedup:
 
     def _links(self, encoded: DataFrame) -> DataFrame:
         cells = F.posexplode("cells").alias("band", "cell")
-        tiles = self._into_tiles(encoded.select("label", "dimensions", cells, "row", "crowd", *CODE_COLUMNS))
-        places = tiles.drop(*CODE_COLUMNS).schema
+        entries = encoded.select("label", "dimensions", cells, "row", "crowd", "cells", *CODE_COLUMNS)
+        tiles = self._into_tiles(entries.withColumn("cells", F.slice("cells", 1, _CARRIED_BANDS)))
+        places = tiles.drop("cells", *CODE_COLUMNS).schema
 
         def contenders_of(tile: pa.Table) -> pa.Table:
             return _Tile(tile, self).contenders()
@@ -169,7 +172,7 @@ class EmbeddingDedup:
         placed = placed.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
         other = block("other_crowd", F.col("number"))
         tiles = placed.withColumns({"low_block": F.least("block", other), "high_block": F.greatest("block", other)})
-        return tiles.select(*_TILE, "block", "row", *CODE_COLUMNS)
+        return tiles.select(*_TILE, "block", "row", "cells", *CODE_COLUMNS)
 
 
 class _Tile:
@@ -184,19 +187,14 @@ class _Tile:
         is_contender = np.zeros(self._rows.num_rows, bool)
         for ones, others, _ in self._open_pairs():
             is_contender[ones] = is_contender[others] = True
-        return self._rows.drop_columns(list(CODE_COLUMNS)).filter(is_contender)
+        return self._rows.drop_columns(["cells", *CODE_COLUMNS]).filter(is_contender)
 
     def links(self) -> pa.Table:
         """Per linked row the rows, copies included, that it is linked to here, and one that it is connected to."""
         rows, n_copies = self._rows["row"].to_numpy(), self._rows["n_copies"].to_numpy()
         vectors, norms = with_norms(as_matrix(self._rows["embedding"], self._value("dimensions")))
-        earlier_bands = as_matrix(self._rows["cells"], len(self._value("cells"))).T[: self._value("band")]
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for ones, others, is_open in self._open_pairs():
-            # A pair that shares a cell in several bands counts in the first of them.
-            for cells in earlier_bands:
-                is_open &= cells[ones, None] != cells[others]
-                ones, others, is_open = _without_empty_lines(ones, others, is_open)
             cosines = vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others])
             is_link = is_open & (cosines >= self._search.min_cosine)
             n_links[ones] += is_link @ n_copies[others]
@@ -206,6 +204,15 @@ class _Tile:
         return pa.table([rows, n_links, rows[roots]], schema=_LINKS).filter(n_links > 0)
 
     def _open_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The :meth:`_near_pairs` that share none of their ``cells`` in an earlier band, where they count instead."""
+        earlier_bands = as_matrix(self._rows["cells"], len(self._value("cells"))).T[: self._value("band")]
+        for ones, others, is_open in self._near_pairs():
+            for cells in earlier_bands:
+                is_open &= cells[ones, None] != cells[others]
+                ones, others, is_open = _without_empty_lines(ones, others, is_open)
+            yield ones, others, is_open
+
+    def _near_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some rows, some others, and which pairs of them have an estimate that does not rule a link out."""
         codes = BinaryCodes.from_table(self._rows)
         least = codes.least_estimates(self._search.min_cosine, self._search.miss_probability / 2)
