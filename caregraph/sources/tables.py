@@ -233,11 +233,15 @@ class KeyedTable:
         if len(live) >= self.compact_after:
             self._fold()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Make ``rows`` the table's whole content. ``tag`` is as for :meth:`put`."""
         live = _live_versions(self.spark, self.path)
         # Leaving a number out tells those who follow the table's changes that they have to start anew.
-        self._write(rows.selectExpr(*self.columns), _next_number(live) + bool(live), "full", "")
+        self._write(rows.selectExpr(*self.columns), _next_number(live) + bool(live), "full", tag)
+
+    def last_version(self) -> int:
+        """The number of the last finished write; 0 if there is none."""
+        return _next_number(_live_versions(self.spark, self.path)) - 1
 
     def last_tag(self) -> str | None:
         """The tag of the last finished write, by which a restarted writer sees what it has done."""
