@@ -11,7 +11,7 @@ from caregraph.catalog.inventory import all_links, all_nodes, count_links, count
 from caregraph.deliveries.graph_updates import apply_to_graph
 from caregraph.deliveries.landing import land_lines, land_observations, read_delivery_folders
 from caregraph.deliveries.lines import DELIVERED_FILES
-from caregraph.deliveries.link_history import LinkHistory
+from caregraph.deliveries.link_history import GraphHistory, LinkHistory
 from caregraph.graph.bulk_files import export_graph
 from caregraph.graph.removal import files_to_destroy, remove_patients
 from caregraph.graph.store import Graph, StoredGraph, WithoutFillerCodes
@@ -26,6 +26,7 @@ from caregraph.operators.reshape import union_all
 from caregraph.plans import PLANS
 from caregraph.portal.access import PatientGraph
 from caregraph.portal.charts import StoredCharts
+from caregraph.portal.directory import NameDirectory
 from caregraph.portal.graph_view import graph_view
 from caregraph.portal.login import find_patients
 from caregraph.portal.retrieval import records_for_question
@@ -95,14 +96,25 @@ def _deliver(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _refresh_charts(spark: SparkSession, args: Namespace) -> Results:
-    """Make or update the charts that the portal answers from. The load commands then keep them current."""
-    StoredCharts(StoredGraph(spark, args.graph)).refresh()
+    """Make or update the charts and the directory of names for the portal. The load commands keep them current."""
+    _refresh_portal(StoredGraph(spark, args.graph))
     return {}
 
 
+def _refresh_portal(graph: StoredGraph) -> None:
+    StoredCharts(graph).refresh()
+    NameDirectory(graph).refresh()
+
+
 def _keep_charts_current(graph: StoredGraph) -> None:
-    if (charts := StoredCharts(graph)).exist():
-        charts.refresh()
+    if StoredCharts(graph).exist():
+        _refresh_portal(graph)
+
+
+def _start_history(spark: SparkSession, args: Namespace) -> Results:
+    """Let a graph keep the history of its encounters' parties from now on."""
+    GraphHistory(StoredGraph(spark, args.graph)).start(args.delivery)
+    return {}
 
 
 def _run(spark: SparkSession, args: Namespace) -> Results:
@@ -145,7 +157,7 @@ def _remove_patients(spark: SparkSession, args: Namespace) -> Results:
     """Write a graph anew, without some patients and their records, and list the old files to destroy."""
     removed = remove_patients(spark, args.graph, spark.read.text(args.patients), args.target)
     if StoredCharts(StoredGraph(spark, args.graph)).exist():
-        StoredCharts(StoredGraph(spark, args.target)).refresh()
+        _refresh_portal(StoredGraph(spark, args.target))
     return {"removed": removed, "files_to_destroy": files_to_destroy(spark, args.graph)}
 
 
@@ -160,6 +172,11 @@ def _find_patient(spark: SparkSession, args: Namespace) -> Results:
     return {"patients": find_patients(Export(spark, args.source)["patients"], args.first, args.last)}
 
 
+def _login(spark: SparkSession, args: Namespace) -> Results:
+    """Resolve a typed name to a patient of the graph."""
+    return {"login": NameDirectory(StoredGraph(spark, args.graph)).log_in(args.first, args.last)}
+
+
 def _portal(spark: SparkSession, args: Namespace) -> Results:
     """Show a patient's latest encounters, starter questions, all encounters and claims."""
     portal = PatientPortal(StoredGraph(spark, args.graph), args.patient)
@@ -187,7 +204,7 @@ def _answer(spark: SparkSession, args: Namespace) -> Results:
 
 
 def _parties_as_of(spark: SparkSession, args: Namespace) -> Results:
-    """Show each encounter's parties as of a delivery, from the tables of encounter_link_history."""
+    """Show each encounter's parties as of a delivery, from <graph>/history or the tables of encounter_link_history."""
     return {"parties": LinkHistory(spark, args.tables).as_of(args.delivery)}
 
 
@@ -261,6 +278,9 @@ def build_parser() -> ArgumentParser:
     add("load", _load, ["source", "graph"], ["file"]).add_argument("dataset", choices=PLANS)
     add("deliver", _deliver, ["inbox", "graph"])
     add("refresh-charts", _refresh_charts, ["graph"])
+    add("start-history", _start_history, ["graph"]).add_argument(
+        "delivery", type=int, help="the last delivery that the graph has had; 0 if it has only the export"
+    )
     add("run", _run, ["source"], ["tables"]).add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     add("inventory", _inventory, ["graph"])
     add("dump", _dump, ["graph"], ["patient"]).add_argument(
@@ -271,6 +291,7 @@ def build_parser() -> ArgumentParser:
     add("remove-patients", _remove_patients, ["graph", "patients", "target"])
     add("view", _view, ["graph"], ["patient"])
     add("find-patient", _find_patient, ["source", "first", "last"])
+    add("login", _login, ["graph", "first", "last"])
     add("portal", _portal, ["graph", "patient"])
     add("summary", _summary, ["graph", "patient", "encounter"])
     add("context", _context, ["graph", "patient"])

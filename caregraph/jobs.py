@@ -8,7 +8,7 @@ from caregraph.billing import claims as billing_claims
 from caregraph.billing import costs, coverage, transfers
 from caregraph.catalog import dictionaries, inventory, places
 from caregraph.clinical import conditions, measurements, medications, pathways, reach, stays, timeline
-from caregraph.deliveries import graph_updates, link_history, upserts, validation
+from caregraph.deliveries import graph_updates, link_history, misfiled, upserts, validation
 from caregraph.graph import bulk_files, removal
 from caregraph.history import encounters as encounter_histories
 from caregraph.history import file_coverage
@@ -22,6 +22,7 @@ from caregraph.portal import (
     chat,
     claims,
     context,
+    directory,
     encounters,
     graph_view,
     login,
@@ -74,6 +75,7 @@ JOBS: dict[str, Job] = {
         file_coverage.encounters_in_all_files,
         file_coverage.encounter_file_coverage,
         login.patient_login_lookup,
+        directory.log_in_from_graph,
         welcome.welcome_messages,
         encounters.latest_encounters,
         encounters.patient_encounter_list,
@@ -97,6 +99,7 @@ JOBS: dict[str, Job] = {
         upserts.upsert_condition_links,
         graph_updates.load_deliveries,
         link_history.encounter_link_history,
+        misfiled.misfiled_encounters,
         references.dangling_references,
         references.record_owner_conflicts,
         losses.merged_observation_losses,

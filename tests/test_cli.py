@@ -55,6 +55,9 @@ def test_commands_print_their_results(spark, source, tmp_path, capsys, arguments
 def test_a_summary_is_served_from_the_graph_to_its_own_patient(spark, source, tmp_path, capsys):
     graph = Load.of_tables(Export(spark, source), [Link.HAD_ENCOUNTER]).write()
     main(["refresh-charts", "--graph", graph.folder])
+    main(["start-history", "0", "--graph", graph.folder])
+    main(["login", "--graph", graph.folder, "--first", "ann", "--last", "LEE"])
+    assert "|matched|" in capsys.readouterr().out
     for patient, printed in {"P": "summary: 1 rows", "someone-else": "summary: 0 rows"}.items():
         main(["summary", "--graph", graph.folder, "--patient", patient, "--encounter", "e"])
         assert printed in capsys.readouterr().out
@@ -64,6 +67,8 @@ def test_a_summary_is_served_from_the_graph_to_its_own_patient(spark, source, tm
     main(["deliver", "--inbox", str(tmp_path), "--graph", graph.folder])
     main(["answer", "--graph", graph.folder, "--patient", "p", "--question", "Was it a rash?"])
     assert StoredCharts(graph).are_current() and "|history|E " in capsys.readouterr().out
+    main(["parties-as-of", "1", "--tables", f"{graph.folder}/history"])
+    assert "parties: 1 rows" in capsys.readouterr().out
 
 
 def test_a_stream_works_off_its_inbox(spark, tmp_path, capsys):
