@@ -6,16 +6,17 @@ by how far a centroid now lies from where it was then, which is less than the su
 moved in a straight line. Only vectors whose loosened bounds overlap are measured again.
 
 A round is one pass over the vectors without a shuffle. The sums of the clusters are corrected by just the
-vectors that changed sides.
+vectors that changed sides. Once no centroid moves, the remaining rounds would all be alike, and are left out.
 """
 
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caregraph.llm.batches import map_batches, share
@@ -34,12 +35,34 @@ _LARGEST_SQUARE = 1e300
 _DIGIT = 2**32
 
 
+class RoundWork(NamedTuple):
+    """How many vectors a round measured against their own centroid, how many against all, and how many it moved."""
+
+    n_tightened: int
+    n_rescanned: int
+    n_moved: int
+
+
 @dataclass(frozen=True)
 class Clustering:
-    """The final ``centroids``, and per vector its ``vec_id``, ``cluster`` and squared ``distance``."""
+    """The final ``centroids``, and per vector its ``vec_id``, ``cluster`` and squared ``distance``.
+
+    ``work`` has an entry for each round that was run, counted in the round's own pass.
+    """
 
     centroids: list[list[int]]
     assignments: DataFrame
+    work: Sequence[RoundWork] = ()
+
+    def applied_to(self, vectors: DataFrame) -> "Clustering":
+        """Other vectors, assigned to these centroids in one pass by the rules of :func:`cluster_vectors`.
+
+        Without centroids, no vector takes part.
+        """
+        if not self.centroids:
+            return self
+        state = _unmeasured(vectors, len(self.centroids[0]))
+        return Clustering(self.centroids, _finally_assigned(state, [np.array(self.centroids, object)]))
 
     def described(self) -> DataFrame:
         """The assignments with ``cluster_inertia``, the total ``inertia``, and ``centroid_sha256``.
@@ -73,20 +96,29 @@ def cluster_vectors(vectors: DataFrame, dimensions: int, k: int, n_rounds: int,
     """
     if min(k, dimensions) < 1 or n_rounds < 0:
         raise ValueError("k and dimensions must be at least 1, and n_rounds at least 0")
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
-        F.col("vec_id").isNotNull() & (F.size("vector") == dimensions) & F.forall("vector", F.isnotnull)
-    )
-    starts = usable.orderBy(_start_order(seed), "vector").limit(k).collect()
+    unmeasured = _unmeasured(vectors, dimensions)
+    starts = unmeasured.orderBy(_start_order(seed), "vector").limit(k).collect()
     if not starts:
         return Clustering([], vectors.sparkSession.createDataFrame([], _ASSIGNMENTS))
     rounds = [as_integers(np.array([row.vector for row in starts]))]
     totals = np.zeros((len(starts), dimensions + 1), object)
+    tallies: list[Observation] = []
+
+    def are_final() -> bool:
+        return len(rounds) > n_rounds or (len(rounds) > 1 and np.array_equal(*rounds[-2:]))
 
     def assigned(state: DataFrame) -> DataFrame:
-        history = share(CentroidHistory(rounds))
-        if len(rounds) > n_rounds:
-            return map_batches(state, lambda batches: map(history.value.final_assignments, batches), _ASSIGNMENTS)
-        return map_batches(state, lambda batches: map(history.value.assign, batches), _STATE)
+        if are_final():
+            return _finally_assigned(state, rounds)
+        history, number = share(CentroidHistory(rounds)), len(tallies)
+        state = map_batches(state, lambda batches: map(history.value.assign, batches), _STATE)
+        tallies.append(Observation())
+        return state.observe(
+            tallies[-1],
+            F.expr(f"count_if(upper_round = {number}) AS n_tightened"),
+            F.expr(f"count_if(lower_round = {number}) AS n_rescanned"),
+            F.expr("count_if(cluster <> previous) AS n_moved"),
+        )
 
     def next_round(state: DataFrame) -> DataFrame:
         totals[:] += _net_moves(state, *totals.shape)
@@ -94,10 +126,8 @@ def cluster_vectors(vectors: DataFrame, dimensions: int, k: int, n_rounds: int,
         rounds.append(np.where(sizes > 0, sums // np.maximum(sizes, 1), rounds[-1]))
         return assigned(state)
 
-    # Bounds of zero overlap, so every vector is measured in the first round.
-    unmeasured = usable.withColumns({name: F.lit(0).cast(kind) for name, kind in _BOUNDS.items()})
-    assignments = iterate(assigned(unmeasured), next_round, lambda _: len(rounds) > n_rounds, "clusters")
-    return Clustering(rounds[-1].tolist(), assignments)
+    assignments = iterate(assigned(unmeasured), next_round, lambda _: are_final(), "clusters")
+    return Clustering(rounds[-1].tolist(), assignments, [RoundWork(**tally.get) for tally in tallies])
 
 
 class CentroidHistory:
@@ -152,6 +182,19 @@ class CentroidHistory:
         return exact(points, largest_distance), exact(self.centroids, largest_distance)
 
 
+def _unmeasured(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The vectors that take part, with bounds of zero. Those overlap, so every vector gets measured."""
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
+        F.col("vec_id").isNotNull() & (F.size("vector") == dimensions) & F.forall("vector", F.isnotnull)
+    )
+    return usable.withColumns({name: F.lit(0).cast(kind) for name, kind in _BOUNDS.items()})
+
+
+def _finally_assigned(state: DataFrame, rounds: Sequence[np.ndarray]) -> DataFrame:
+    history = share(CentroidHistory(rounds))
+    return map_batches(state, lambda batches: map(history.value.final_assignments, batches), _ASSIGNMENTS)
+
+
 def _start_order(seed: int) -> Column:
     return F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
 
