@@ -12,6 +12,8 @@ from tests.comparison import assert_same_as_sql
 
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
 ON_A_STORED_GRAPH = ("serve_portal_from_graph", "answer_chat_from_graph", "refresh_patient_views")
+# The quick run tries the empty export on one job of each shape: a load, a delivery, a window, a total, an iteration.
+QUICK_ON_EMPTY = ("load_payers", "upsert_encounter_nodes", "patient_timeline", "payer_spend_totals", "referral_paths")
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,7 @@ def cases() -> Iterator:
         writes_many_tables = package in ("loading", "catalog", "deliveries", "graph") or job in ON_A_STORED_GRAPH
         yield pytest.param(job, "messy_dir")
         yield pytest.param(job, "sample_dir", marks=[pytest.mark.slow] if writes_many_tables else [])
-        yield pytest.param(job, "empty_dir", marks=pytest.mark.slow)
+        yield pytest.param(job, "empty_dir", marks=[] if job in QUICK_ON_EMPTY else [pytest.mark.slow])
 
 
 @pytest.mark.parametrize(("job", "export"), list(cases()))

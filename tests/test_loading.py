@@ -177,6 +177,17 @@ def test_claims_may_have_more_diagnosis_columns(spark, make_export, file_name):
     assert rows_of(load_claims(spark, export.folder, file_name).select("diagnosis_codes")) == [("9,10",)]
 
 
+def test_a_load_gets_the_same_rows_from_18_csv_files_as_from_the_tables(spark, data_dir, tmp_path):
+    tables, files = Export(spark, str(data_dir / "sf0.001")), Export(spark, str(tmp_path))
+
+    def read_back(name: str) -> None:
+        write_csv(tables[name].coalesce(1), f"{tmp_path}/{name}.csv", DATASETS[name])
+        # CSV has one form for an empty text and a missing one.
+        assert bag(files[name]) == bag(tables[name].replace("", None)), name
+
+    run_together(spark, read_back, PLANS)
+
+
 @pytest.mark.slow
 def test_an_export_of_18_csv_files_loads_like_the_tables(spark, data_dir, tmp_path):
     tables = Export(spark, str(data_dir / "sf0.001"))

@@ -1,7 +1,9 @@
 from caregraph.quality.losses import merged_observation_losses
+from caregraph.quality.profile import PROFILED_TABLES, missing_value_profile
 from caregraph.quality.references import dangling_references
 from caregraph.sources.tables import read_published
-from tests.helpers import bag
+from tests.exports import utc
+from tests.helpers import bag, rows_of
 
 
 def test_each_dangling_reference_is_written_out(spark, make_export, tmp_path):
@@ -28,3 +30,19 @@ def test_every_reading_gets_an_unmerged_link(spark, make_export, tmp_path):
     export = make_export(encounters=[{"id": "e"}], observations=readings)
     assert bag(merged_observation_losses(spark, export.folder, str(tmp_path))) == bag([("E", "C", 3, 1, "1", True)])
     assert bag(read_published(spark, str(tmp_path)).select("obs_value", "n_rows")) == bag([("1", 2), ("2", 1)])
+
+
+def test_the_profile_tells_nulls_blanks_and_lookalikes_of_fillers_apart(spark, make_export):
+    cities = [None, "", "  ", "\t", "unknown", "Unknown "]
+    export = make_export(
+        patients=[{"id": str(number), "city": city, "zip": -999 + number} for number, city in enumerate(cities)],
+        encounters=[{"id": "e", "start_time": utc("1900-01-01"), "stop_time": utc("1900-01-01 00:00:01")}] * 2,
+    )
+    profile = {row[:2]: row[2:] for row in rows_of(missing_value_profile(spark, export.folder))}
+    assert set(profile) == {(table, column) for table in PROFILED_TABLES for column in export[table].columns}
+    assert profile["patients", "city"] == (6, 1, 2, 1)
+    assert profile["patients", "zip"] == (6, 0, 0, 1)
+    assert profile["patients", "birthdate"] == (6, 6, 0, 0)
+    assert profile["encounters", "start_time"] == (2, 0, 0, 2)
+    assert profile["encounters", "stop_time"] == (2, 0, 0, 0)
+    assert profile["payers", "id"] == (0, 0, 0, 0)
