@@ -9,7 +9,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from caregraph.workspace import new_folder, scratch
 
@@ -36,6 +36,25 @@ def rows_shuffled(rows: DataFrame) -> int:
     return _measure(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
+@contextmanager
+def shuffles_of_writes(*folders: str) -> Iterator[dict[str, list[int]]]:
+    """For each of these parts of a path, the :func:`rows_shuffled` of every write that the block makes there."""
+    seen = {folder: [] for folder in folders}
+
+    def recording(write: Callable) -> Callable:
+        def recorded(writer: DataFrameWriter, target: str, *arguments, **options) -> None:
+            for folder in folders:
+                if folder in options.get("path", target):
+                    seen[folder].append(rows_shuffled(writer._df))
+            write(writer, target, *arguments, **options)
+
+        return recorded
+
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "csv", "saveAsTable")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield seen
+
+
 def _measure(rows: DataFrame, operator: str, metric: str) -> int:
     def total(plan: JavaObject) -> int:
         kind, children = plan.getClass().getSimpleName(), plan.children()
