@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup, pick_out
+from caregraph.operators.joins import fan_out, keep_known, keep_unknown, lookup, pick_out, sift
 from caregraph.operators.ranking import top_k
 from caregraph.operators.reshape import nest
 from caregraph.session import changed_settings
@@ -52,6 +52,13 @@ def test_a_bloom_filter_spares_the_shuffle_most_rows_that_are_not_picked_out(spa
         assert rows_shuffled(picked) < 16_000 < 200_000 < rows_shuffled(plain)
 
 
+def test_sifting_leaves_every_listed_key_in_doubt_and_few_others(spark):
+    rows, listed = spark.range(2_000_000), spark.range(0, 2_000_000, 2)
+    clear, in_doubt = sift(rows, [(F.col("id"), listed)])
+    assert clear.where("id % 2 = 0").isEmpty()
+    assert 1_000_000 < in_doubt.count() == 2_000_000 - clear.count() < 1_020_000
+
+
 def test_fan_out_gives_every_match_once(spark):
     left = [(key, number) for number in range(50) for key in ("hot", f"own{number}", None)]
     right = [*(("hot", number) for number in range(7)), ("own3", 0), (None, 0)]

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 
 from caregraph.graph.model import Link, Node
+from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
 from caregraph.loading.loader import Load
 from caregraph.loading.totals import ControlTotals
@@ -17,6 +18,7 @@ from tests.helpers import bag, shuffles_of_writes
 N_PATIENTS, N_VISITS, N_BOOKINGS = 400, 800, 1_600
 TABLES = [Link.HAD_ENCOUNTER, Link.HAS_CLAIM, Link.HAS_TRANSACTION, Link.WAS_PROVIDER_FOR]
 BOOKINGS, BOOKED, ROLES = Node.CLAIM_TRANSACTION.folder, Link.HAS_TRANSACTION.folder, Link.WAS_PROVIDER_FOR.folder
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -77,3 +79,21 @@ def test_the_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, export):
     with shuffles_of_writes(BOOKINGS) as shuffled:
         graph = Load.of_tables(export.replacing(claims_transactions=copies), [Node.CLAIM_TRANSACTION]).write()
     assert max(shuffled[BOOKINGS]) < 2_100 and graph.nodes(Node.CLAIM_TRANSACTION).count() == 2_001
+
+
+@pytest.fixture(scope="module")
+def removal(spark, graph, tmp_path_factory) -> tuple[StoredGraph, dict[str, list[int]]]:
+    """The graph without its first ten patients, whose list of digests is in buckets too."""
+    remaining = StoredGraph(spark, str(tmp_path_factory.mktemp("remaining")))
+    settings = NO_BROADCASTS | {BUCKET_BYTES_SETTING: "3000"}
+    with changed_settings(spark, settings), shuffles_of_writes(BOOKINGS, BOOKED) as shuffled:
+        remove_patients(spark, graph.folder, frame(spark, "id", [(f"p{n}",) for n in range(10)]), remaining.folder)
+    return remaining, shuffled
+
+
+def test_a_removal_does_not_shuffle_the_rows_that_remain(spark, removal):
+    remaining, shuffled = removal
+    assert all(len(writes) == 1 and writes[0] < N_BOOKINGS / 8 for writes in shuffled.values())
+    assert bag(remaining.links(Link.HAS_TRANSACTION)) == bag(booked(40))
+    found = remaining.records_at(Link.HAS_TRANSACTION, frame(spark, "id", [("C19",), ("C20",)]))
+    assert bag(found) == bag([("C20", "T40"), ("C20", "T41")])
