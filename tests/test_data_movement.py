@@ -97,3 +97,13 @@ def test_a_removal_does_not_shuffle_the_rows_that_remain(spark, removal):
     assert bag(remaining.links(Link.HAS_TRANSACTION)) == bag(booked(40))
     found = remaining.records_at(Link.HAS_TRANSACTION, frame(spark, "id", [("C19",), ("C20",)]))
     assert bag(found) == bag([("C20", "T40"), ("C20", "T41")])
+
+
+def test_a_load_after_a_removal_screens_its_rows_where_they_are_and_merges_them_in_one_shuffle(spark, export, removal):
+    remaining, _ = removal
+    with changed_settings(spark, NO_BROADCASTS), shuffles_of_writes(BOOKINGS, BOOKED, "/screened-") as shuffled:
+        Load.of_datasets(export, ["claims_transactions"]).write(remaining.folder)
+    assert sum(shuffled[BOOKINGS]) <= N_BOOKINGS and sum(shuffled[BOOKED]) <= 3 * N_BOOKINGS
+    assert sum(shuffled["/screened-"]) < N_BOOKINGS / 4
+    assert bag(remaining.links(Link.HAS_TRANSACTION)) == bag(booked(40))
+    assert remaining.nodes(Node.CLAIM_TRANSACTION).count() == N_BOOKINGS - 40 + 1
