@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pytest
 
+from caregraph.graph.bulk_files import NodeNumbers, export_graph
 from caregraph.graph.model import Link, Node
 from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
@@ -107,3 +108,22 @@ def test_a_load_after_a_removal_screens_its_rows_where_they_are_and_merges_them_
     assert sum(shuffled["/screened-"]) < N_BOOKINGS / 4
     assert bag(remaining.links(Link.HAS_TRANSACTION)) == bag(booked(40))
     assert remaining.nodes(Node.CLAIM_TRANSACTION).count() == N_BOOKINGS - 40 + 1
+
+
+def test_an_export_numbers_the_ends_of_links_without_shuffling_them(spark, graph, tmp_path):
+    with changed_settings(spark, NO_BROADCASTS), shuffles_of_writes(BOOKED) as shuffled:
+        degrees = export_graph(spark, graph.folder, str(tmp_path))
+    # Links and their owners still meet once, to tell which links are current.
+    assert shuffled[BOOKED] == [2 * N_BOOKINGS + 1]
+    of_bookings = degrees.where("node_label = 'ClaimTransaction'").select("n_out", "n_in")
+    assert bag(of_bookings) == {(0, 1): N_BOOKINGS, (0, 0): 1}
+
+
+def test_nodes_that_share_a_hash_get_numbers_of_their_own(graph):
+    numbers, link = NodeNumbers(graph, hash_bits=12), Link.HAS_TRANSACTION
+    links, key_of = graph.links(link), {}
+    for end, node in link.ends.items():
+        links = numbers.add(links, node, end, f"{end}_no")
+        key_of |= {row.number: row.key for row in numbers.add(graph.node_keys(node), node, "key", "number").collect()}
+    assert len(key_of) == N_VISITS + N_BOOKINGS + 1 and {number % 2 for number in key_of} == {0, 1}
+    assert bag([(key_of[row.src_no], key_of[row.dst_no]) for row in links.collect()]) == bag(booked())
