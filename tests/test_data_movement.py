@@ -10,6 +10,7 @@ from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
 from caregraph.loading.loader import Load
 from caregraph.loading.totals import ControlTotals
+from caregraph.portal.charts import StoredCharts
 from caregraph.session import changed_settings
 from caregraph.sources.buckets import BUCKET_BYTES_SETTING
 from caregraph.sources.export import Export
@@ -127,3 +128,17 @@ def test_nodes_that_share_a_hash_get_numbers_of_their_own(graph):
         key_of |= {row.number: row.key for row in numbers.add(graph.node_keys(node), node, "key", "number").collect()}
     assert len(key_of) == N_VISITS + N_BOOKINGS + 1 and {number % 2 for number in key_of} == {0, 1}
     assert bag([(key_of[row.src_no], key_of[row.dst_no]) for row in links.collect()]) == bag(booked())
+
+
+@pytest.fixture(scope="module")
+def charted(graph) -> tuple[StoredCharts, list[int]]:
+    with shuffles_of_writes("charts/encounters") as shuffled:
+        StoredCharts(graph).refresh()
+    return StoredCharts(graph), shuffled["charts/encounters"]
+
+
+def test_charts_are_written_once_straight_into_their_buckets(charted):
+    charts, writes = charted
+    assert len(writes) == 1
+    own = charts.read("p7").charts.selectExpr("encounter_id", "claims[0].claim", "size(claims[0].transactions)")
+    assert bag(own) == bag([("E14", "C14", 2), ("E15", "C15", 2)])
