@@ -1,6 +1,7 @@
 """How often large tables are shuffled and written. All people, records and chat turns are made up."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 
@@ -10,6 +11,7 @@ from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
 from caregraph.loading.loader import Load
 from caregraph.loading.totals import ControlTotals
+from caregraph.portal.answers import answer_questions
 from caregraph.portal.charts import StoredCharts
 from caregraph.session import changed_settings
 from caregraph.sources.buckets import BUCKET_BYTES_SETTING
@@ -142,3 +144,15 @@ def test_charts_are_written_once_straight_into_their_buckets(charted):
     assert len(writes) == 1
     own = charts.read("p7").charts.selectExpr("encounter_id", "claims[0].claim", "size(claims[0].transactions)")
     assert bag(own) == bag([("E14", "C14", 2), ("E15", "C15", 2)])
+
+
+def test_answers_shuffle_only_the_charts_that_are_asked_for(spark, charted, tmp_path):
+    visit = "00000000-0000-0000-0000-000000000014"
+    stored = charted[0].read()
+    everybody = replace(stored, charts=stored.charts.replace("E14", visit, "encounter_id"))
+    turns = [(number, patient, f"Encounter Summary = '{visit}'") for number, patient in enumerate(["p7", "p7", "p8"])]
+    questions = frame(spark, "message_id bigint, patient, message", turns)
+    with changed_settings(spark, NO_BROADCASTS), shuffles_of_writes("/summaries/") as shuffled:
+        answers = answer_questions(questions, everybody, str(tmp_path))
+    assert sum(shuffled["/summaries/"]) < N_VISITS / 8
+    assert bag(answers.select("message_id", "outcome")) == bag([(0, "summary"), (1, "summary"), (2, "refused")])
