@@ -115,6 +115,18 @@ def test_a_batch_of_5000_keys_reads_only_its_buckets_and_moves_no_stored_row(spa
     assert 0 < missing.count() == 5_000 - found.count()
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "value"]])
+def test_keys_from_all_buckets_are_looked_up_without_shuffling_the_table(spark, tmp_path, keys):
+    table = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "string"}, keys, min_buckets=4)
+    table.put(hashed_rows(spark, 0, 20_000))
+    table.put(hashed_rows(spark, -1, 1), remove=hashed_rows(spark, 1, 5))
+    wanted = hashed_rows(spark, -10, 100).union(hashed_rows(spark, 0, 10)).select("key")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read_keys(wanted)
+        assert rows_shuffled(found) < 1_000
+    assert bag(found) == bag(hashed_rows(spark, -1, 1).union(hashed_rows(spark, 5, 100)))
+
+
 def test_the_rows_of_a_hot_first_key_are_written_by_many_tasks_and_spare_the_other_buckets(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS owner", "id AS item")
     grouped = KeyedTable(spark, str(tmp_path), {"owner": "bigint", "item": "bigint"}, ["owner", "item"], min_buckets=16)
