@@ -13,11 +13,12 @@ from caregraph.loading.loader import Load
 from caregraph.loading.totals import ControlTotals
 from caregraph.portal.answers import answer_questions
 from caregraph.portal.charts import StoredCharts
+from caregraph.portal.context import as_documents
 from caregraph.session import changed_settings
 from caregraph.sources.buckets import BUCKET_BYTES_SETTING
 from caregraph.sources.export import Export
 from tests.exports import frame, write_export
-from tests.helpers import bag, shuffles_of_writes
+from tests.helpers import bag, rows_shuffled, shuffles_of_writes
 
 N_PATIENTS, N_VISITS, N_BOOKINGS = 400, 800, 1_600
 TABLES = [Link.HAD_ENCOUNTER, Link.HAS_CLAIM, Link.HAS_TRANSACTION, Link.WAS_PROVIDER_FOR]
@@ -156,3 +157,13 @@ def test_answers_shuffle_only_the_charts_that_are_asked_for(spark, charted, tmp_
         answers = answer_questions(questions, everybody, str(tmp_path))
     assert sum(shuffled["/summaries/"]) < N_VISITS / 8
     assert bag(answers.select("message_id", "outcome")) == bag([(0, "summary"), (1, "summary"), (2, "refused")])
+
+
+def test_one_long_history_does_not_have_all_other_documents_shuffled_again(spark):
+    place = ("if(id < 10000, 0, id) AS patient", "timestamp_seconds(id) AS start_time", "'E' AS encounter")
+    lines = spark.range(60_000).selectExpr(*place, "0 AS section", "string(id) AS line")
+    documents = as_documents(lines)
+    assert rows_shuffled(documents) < 75_000
+    parts = documents.where("patient = 0").orderBy("part").collect()
+    assert len(parts) > 1 and "\n".join(part.document for part in parts) == "\n".join(map(str, range(10_000)))
+    assert documents.count() == 50_000 + len(parts)
