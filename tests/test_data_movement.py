@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 
+from caregraph.catalog.inventory import count_links
 from caregraph.graph.bulk_files import NodeNumbers, export_graph
 from caregraph.graph.model import Link, Node
 from caregraph.graph.removal import remove_patients
@@ -167,3 +168,12 @@ def test_one_long_history_does_not_have_all_other_documents_shuffled_again(spark
     parts = documents.where("patient = 0").orderBy("part").collect()
     assert len(parts) > 1 and "\n".join(part.document for part in parts) == "\n".join(map(str, range(10_000)))
     assert documents.count() == 50_000 + len(parts)
+
+
+def test_links_offered_in_several_roles_are_shuffled_written_and_counted_once(loaded):
+    graph, _, shuffled = loaded
+    assert shuffled[ROLES] == [2 * N_VISITS]
+    roles = bag(graph.links(Link.WAS_PROVIDER_FOR).select("role"))
+    assert roles == {("PRIMARY",): N_VISITS // 2, ("SUPERVISING",): N_VISITS}
+    counts = dict(count_links(graph).select("rel_type", "n_links").collect())
+    assert [counts[link.rel_type] for link in TABLES] == [N_VISITS, N_VISITS, N_BOOKINGS, roles.total()]
