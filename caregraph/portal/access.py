@@ -58,13 +58,15 @@ def access_scope(graph: Graph, patient_id: str | None = None) -> DataFrame:
         Node.ENCOUNTER.label: encounters,
         Node.CLAIM.label: claims,
         Node.CLAIM_TRANSACTION.label: beyond(claims, graph.current_links(Link.HAS_TRANSACTION, "via", "node_id")),
-        Node.PAYER.label: graph.links(Link.HAS_PAYER, "patient", "node_id").select("patient", "node_id"),
     }
+    insurers = {Node.PAYER.label: graph.links(Link.HAS_PAYER, "patient", "node_id").select("patient", "node_id")}
     named = visits.unpivot("patient", list(parties), "node_label", "node_id").dropna()
     records = {link.target.label: graph.links(link, "via", "node_id") for link in _TO_RECORDS_WITH_IDS}
     records = beyond(encounters, tagged_union(records, "node_label").where(F.col("node_id") != MISSING_TEXT))
-    scope = union_all([tagged_union(reached, "node_label"), named, records])
-    return scope.select("patient", "node_label", "node_id").distinct()
+
+    # An encounter, claim or transaction has one current parent, so only the other nodes can be reached twice.
+    shared = union_all([tagged_union(insurers, "node_label"), named, records]).distinct()
+    return union_all([tagged_union(reached, "node_label"), shared]).select("patient", "node_label", "node_id")
 
 
 class PatientGraph(Graph):

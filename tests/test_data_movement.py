@@ -12,6 +12,7 @@ from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
 from caregraph.loading.loader import Load
 from caregraph.loading.totals import ControlTotals
+from caregraph.portal.access import access_scope
 from caregraph.portal.answers import answer_questions
 from caregraph.portal.charts import StoredCharts
 from caregraph.portal.context import as_documents
@@ -177,3 +178,10 @@ def test_links_offered_in_several_roles_are_shuffled_written_and_counted_once(lo
     assert roles == {("PRIMARY",): N_VISITS // 2, ("SUPERVISING",): N_VISITS}
     counts = dict(count_links(graph).select("rel_type", "n_links").collect())
     assert [counts[link.rel_type] for link in TABLES] == [N_VISITS, N_VISITS, N_BOOKINGS, roles.total()]
+
+
+def test_the_scope_does_not_shuffle_records_that_cannot_repeat(graph):
+    scope = access_scope(graph)
+    assert rows_shuffled(scope) < N_PATIENTS + 2 * N_VISITS + N_BOOKINGS
+    own = ["P0", "E0", "E1", "C0", "C1", "T0", "T1", "T2", "T3"]
+    assert bag(scope.where("patient = 'P0'").select("node_id")) == bag([(node_id,) for node_id in own])
