@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from caregraph.catalog.inventory import count_links
+from caregraph.deliveries.link_history import GraphHistory
 from caregraph.graph.bulk_files import NodeNumbers, export_graph
 from caregraph.graph.model import Link, Node
 from caregraph.graph.removal import remove_patients
@@ -185,3 +186,12 @@ def test_the_scope_does_not_shuffle_records_that_cannot_repeat(graph):
     assert rows_shuffled(scope) < N_PATIENTS + 2 * N_VISITS + N_BOOKINGS
     own = ["P0", "E0", "E1", "C0", "C1", "T0", "T1", "T2", "T3"]
     assert bag(scope.where("patient = 'P0'").select("node_id")) == bag([(node_id,) for node_id in own])
+
+
+def test_the_first_periods_of_a_history_take_one_shuffle_and_one_write(spark, graph):
+    history = GraphHistory(graph)
+    with shuffles_of_writes("history/periods") as shuffled:
+        history.start()
+    assert shuffled["history/periods"] == [N_VISITS]
+    found = history.periods.read_keys(frame(spark, "encounter", [("E14",)]))
+    assert bag(found) == bag([("E14", "HAD_ENCOUNTER", 0, None, "P7")])
