@@ -16,6 +16,10 @@ from caregraph.workspace import new_folder, scratch
 
 def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows as tuples, in the order they come in. Timestamps are in UTC."""
+    if any("struct<" in kind for _, kind in rows.dtypes):
+        # Arrow refuses a null struct whose fields are declared as never null.
+        rows = rows.toDF(*(f"column{number}" for number in range(len(rows.columns))))
+        rows = rows.select(*(rows[field.name].cast(field.dataType) for field in rows.schema.toNullable()))
     return [tuple(row.values()) for row in rows.toArrow().to_pylist()]
 
 
