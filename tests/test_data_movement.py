@@ -12,6 +12,7 @@ from caregraph.graph.model import Link, Node
 from caregraph.graph.removal import remove_patients
 from caregraph.graph.store import StoredGraph
 from caregraph.loading.loader import Load
+from caregraph.loading.pipeline import LoadConfig, Pipeline
 from caregraph.loading.totals import ControlTotals
 from caregraph.portal.access import access_scope
 from caregraph.portal.answers import answer_questions
@@ -19,7 +20,9 @@ from caregraph.portal.charts import StoredCharts
 from caregraph.portal.context import as_documents
 from caregraph.session import changed_settings
 from caregraph.sources.buckets import BUCKET_BYTES_SETTING
+from caregraph.sources.csv_files import write_csv
 from caregraph.sources.export import Export
+from caregraph.sources.schemas import DATASETS
 from tests.exports import frame, write_export
 from tests.helpers import bag, rows_shuffled, shuffles_of_writes
 
@@ -195,3 +198,14 @@ def test_the_first_periods_of_a_history_take_one_shuffle_and_one_write(spark, gr
     assert shuffled["history/periods"] == [N_VISITS]
     found = history.periods.read_keys(frame(spark, "encounter", [("E14",)]))
     assert bag(found) == bag([("E14", "HAD_ENCOUNTER", 0, None, "P7")])
+
+
+def test_a_csv_file_is_counted_as_it_is_shuffled_and_written_once(spark, export, tmp_path):
+    dataset = "claims_transactions"
+    write_csv(export[dataset], f"{tmp_path}/{dataset}.csv", DATASETS[dataset])
+    pipeline = Pipeline(spark, LoadConfig(str(tmp_path), f"{tmp_path}/graph", datasets=[dataset]))
+    with shuffles_of_writes(BOOKINGS) as shuffled:
+        pipeline.run()
+    assert shuffled[BOOKINGS] == [N_BOOKINGS + 2]
+    totals = pipeline.control_totals().select("rows_read", "n_rejected", "n_unlinked")
+    assert bag(totals) == bag([(N_BOOKINGS + 2, 0, N_BOOKINGS + 2)])
