@@ -1,11 +1,9 @@
 """Counting a row of a stream once, however often and however late it is sent again."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from caregraph.operators.joins import thin_out_copies
+
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``. Spark's state store remembers the keys.
@@ -14,13 +12,3 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     one task. So they are thinned out first, where they are read.
     """
     return thin_out_copies(rows, key).dropDuplicates([key])
-
-
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row of each ``key``, null included, per Arrow batch. That takes neither a shuffle nor state."""
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)

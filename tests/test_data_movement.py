@@ -209,3 +209,11 @@ def test_a_csv_file_is_counted_as_it_is_shuffled_and_written_once(spark, export,
     assert shuffled[BOOKINGS] == [N_BOOKINGS + 2]
     totals = pipeline.control_totals().select("rows_read", "n_rejected", "n_unlinked")
     assert bag(totals) == bag([(N_BOOKINGS + 2, 0, N_BOOKINGS + 2)])
+
+
+def test_the_ends_of_links_are_looked_up_in_one_shuffle_that_a_hot_end_does_not_crowd(spark, graph):
+    named = spark.range(0, 20_000, numPartitions=2).selectExpr(f"if(id < {N_VISITS}, 'C' || id, 'LOST') AS id")
+    claims = graph.table(Node.CLAIM)
+    missing = claims.missing_keys(named)
+    assert claims.is_bucketed() and bag(missing) == bag([("LOST",)])
+    assert rows_shuffled(missing) == N_VISITS + 2
