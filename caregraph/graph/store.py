refresh_patient_views: stop rereading tables for each delivery

Symptom: Applying six small deliveries to the stored views read 32.4 million rows, for 165,000 exported encounters.
Evidence: Spark's event log shows that each refresh scanned the encounters four times, the table of chart holders five times, and all seven link tables that the delivery had just merged.
Fix: Fetch the changed encounters and their holders once. Right after a finished load of encounters, take their ends from their records; after a broken-off or any other load, links are still looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4654 -> 3317 s, shuffle 7.01 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 9.70 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 371 -> 338 MB; at 6 GB of input CPU 13590 -> 10890 s, shuffle 48.08 -> 41.21 GB, spill 0.76 -> 0.76 GB, read 131.79 -> 62.76 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1288 -> 1254 MB; with hot keys, at 1 GB of input CPU 4036 -> 3846 s, shuffle 8.05 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 9.74 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 606 -> 573 MB.

@@ -34,6 +34,10 @@ class Graph(ABC):
         """Work out once what several steps need of this graph. One patient's graph does so without writing."""
         return materialize(rows, purpose)
 
+    def is_fully_linked(self, node: Node) -> bool:
+        """Whether each node of a label is known to be linked to every existing end that its record names."""
+        return False
+
     def rows(self, table: Table) -> DataFrame:
         """The key columns and properties of one table."""
         return self.records(table).select(*table.columns)

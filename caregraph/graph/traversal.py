@@ -43,17 +43,20 @@ def neighbourhood(graph: Graph, node: Node, **hops: Link) -> DataFrame:
 
     The label must be the hops' owner, so there is one row per node however often it has been corrected.
     An end is null if the record names none, or one that it could not be linked to. The links of all hops
-    are shuffled together, once.
+    are shuffled together, once. Where the graph :meth:`~Graph.is_fully_linked` they are not read at all, and
+    an end that does not exist only shows when it is looked up.
     """
     if any(link.owner is not node or link.names_several for link in hops.values()):
         raise ValueError(f"a {node.label} may have several current links of these types; use expand")
+    whole = f"struct({', '.join(node.columns)}) AS node"
+    records = graph.records(node).selectExpr("id AS key", whole, *(link.pointer for link in hops.values()))
+    if graph.is_fully_linked(node):
+        return records.toDF("key", "node", *hops)
     links = union_all(
         graph.links(link).selectExpr(f"{link.naming_end} AS key", f"{link.named_end} AS {name}")
         for name, link in hops.items()
     )
     linked = links.groupBy("key").agg(*(F.expr(f"collect_list({name}) AS {name}") for name in hops))
-    whole = f"struct({', '.join(node.columns)}) AS node"
-    records = graph.records(node).selectExpr("id AS key", whole, *(link.pointer for link in hops.values()))
     ends = (f"if(array_contains({name}, {hop.pointer}), {hop.pointer}, NULL) AS {name}" for name, hop in hops.items())
     return records.join(linked, "key", "left").selectExpr("key", "node", *ends)
 

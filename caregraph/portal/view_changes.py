@@ -46,6 +46,7 @@ class PatientViews:
             # Whatever other loads have changed in the meantime is not this delivery's doing.
             self._charts.refresh()
             self.log.put(self.log.read().limit(0), tag=str(delivery))
+        were_current = self._charts.are_current()
         lines = export["export_lines"].where(F.col("delivery") == delivery)
         apply_to_graph(self._graph, export.replacing(export_lines=lines), [ENCOUNTER_FILE])
 
@@ -53,7 +54,7 @@ class PatientViews:
             changes = view_changes(flatten_details(old), flatten_details(new))
             self.log.put(changes.withColumn("delivery", F.lit(delivery).cast("bigint")), tag=str(delivery))
 
-        self._charts.refresh(write_log)
+        self._charts.refresh(write_log, after_one_load=were_current)
 
 
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from caregraph.workspace import new_folder, scratch
 
@@ -59,6 +61,26 @@ def shuffles_of_writes(*folders: str) -> Iterator[dict[str, list[int]]]:
         yield seen
 
 
+@contextmanager
+def reads_of(*folders: str) -> Iterator[Counter]:
+    """For each of these parts of a path, how many of the block's writes, counts and collects read files there."""
+    seen, lock = Counter(), Lock()
+
+    def recording(action: Callable) -> Callable:
+        def recorded(subject: DataFrame | DataFrameWriter, *arguments, **options) -> object:
+            paths = (subject._df if isinstance(subject, DataFrameWriter) else subject).inputFiles()
+            with lock:
+                seen.update(folder for folder in folders if any(folder in path for path in paths))
+            return action(subject, *arguments, **options)
+
+        return recorded
+
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable")}
+    fetches = {name: recording(getattr(ClassicDataFrame, name)) for name in ("collect", "count")}
+    with patch.multiple(DataFrameWriter, **writes), patch.multiple(ClassicDataFrame, **fetches):
+        yield seen
+
+
 def _measure(rows: DataFrame, operator: str, metric: str) -> int:
     def total(plan: JavaObject) -> int:
         kind, children = plan.getClass().getSimpleName(), plan.children()
