load_full_graph: share source reads between the tables of a load

Symptom: Loading 3.1 million source rows into the graph read 54.9 million rows.
Evidence: Spark's event log shows some 70 scans of clinical_records, since every use of one clinical file passed over all nine. Sizing the tables added 29 count jobs, and a scan for each key offered to a large table.
Fix: Read each clinical file from the shared table once, and keep it in the working space until the run ends. Size all tables together, with one count and one pass over their keys per phase.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2329 -> 2354 s, shuffle 6.44 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 7.91 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 453 -> 428 MB; at 6 GB of input CPU 10010 -> 9197 s, shuffle 46.41 -> 46.39 GB, spill 0.00 -> 0.00 GB, read 77.48 -> 52.16 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2475 -> 2383 s, shuffle 6.37 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 7.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 453 -> 428 MB.

@@ -1,9 +1,9 @@
 """Carrying out load plans."""
 
-from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,11 @@ from caregraph.operators.merge import (
     offered_rows,
     same_names,
 )
-from caregraph.operators.reshape import tagged_union, union_all
+from caregraph.operators.reshape import tagged_union, union_all, unpivot_groups
 from caregraph.plans import PLANS
 from caregraph.plans.writes import LAST_LINE, LoadPlan, Write
 from caregraph.sources.export import Export
-from caregraph.sources.tables import KeyedTable
+from caregraph.sources.tables import KeyedTable, key_groups
 from caregraph.workspace import new_folder, run_all, run_together, scratch
 
 _HAS_BOTH_ENDS = "has_src AND has_dst"
@@ -61,7 +61,6 @@ class Load:
         self._started = datetime.now(UTC)
         self._writes: dict[Table, list[tuple[LoadPlan, Write]]] = defaultdict(list)
         self._cleaned: dict[str, DataFrame] = {}
-        self._n_rows: dict[str, int] = {}
         for plan in PLANS.values():
             writes = [write for write in plan.writes if takes_part(plan, write)]
             if writes:
@@ -125,14 +124,13 @@ class Load:
                     totals.record(dataset, n_blocked=n_blocked)
         with scratch(graph.spark):
             load = self._screened_for(graph)
-            steps = [partial(load._write, graph, tag, totals, table) for table in self._slowest_first(Node)]
+            steps = load._steps(graph, tag, totals, Node)
             run_all(graph.spark, partial(load._write_rejects, graph, totals), *steps, partial(load._write_terms, graph))
 
     def write_links(self, graph: StoredGraph, tag: str = "", totals: ControlTotals | None = None) -> None:
         """Merge the links whose ends both exist. ``tag`` and ``totals`` are as for the nodes."""
         with scratch(graph.spark):
-            load = self._screened_for(graph)
-            run_together(graph.spark, partial(load._write, graph, tag, totals), self._slowest_first(Link))
+            run_all(graph.spark, *self._screened_for(graph)._steps(graph, tag, totals, Link))
 
     def write(self, graph_dir: str | None = None) -> StoredGraph:
         """Write nodes and links to the graph in ``graph_dir``, or else to a new one."""
@@ -188,14 +186,25 @@ class Load:
             return rows
         return self._matched(rows, table, graph, offers).where(_HAS_BOTH_ENDS).selectExpr(*rows.columns)
 
-    def _write(self, graph: StoredGraph, tag: str, totals: ControlTotals | None, table: Table) -> None:
-        stored, (plan, _) = graph.table(table), self._writes[table][0]
-        last_tag = stored.last_tag()
-        must_count = totals and counting_write(plan).table is table and "n_loaded" not in totals[plan.dataset]
-        if tag and tag == last_tag and not must_count:
-            return
+    def _steps(
+        self, graph: StoredGraph, tag: str, totals: ControlTotals | None, kind: type[Node | Link]
+    ) -> list[Callable[[], None]]:
+        """The writes of one kind of table that remain to be done."""
+
+        def is_done(table: Table) -> bool:
+            return bool(tag) and tag == graph.table(table).last_tag() and not self._must_count(table, totals)
+
+        tables = [table for table in self._slowest_first(kind) if not is_done(table)]
+        n_buckets = self._buckets_to_merge_in(tables, graph)
+        return [partial(self._write, graph, tag, totals, table, n_buckets[table]) for table in tables]
+
+    def _must_count(self, table: Table, totals: ControlTotals | None) -> bool:
+        plan, _ = self._writes[table][0]
+        return bool(totals) and counting_write(plan).table is table and "n_loaded" not in totals[plan.dataset]
 
-        n_buckets = self._buckets_to_merge_in(table, graph)
+    def _write(self, graph: StoredGraph, tag: str, totals: ControlTotals | None, table: Table, n_buckets: int) -> None:
+        stored, (plan, _) = graph.table(table), self._writes[table][0]
+        must_count = self._must_count(table, totals)
         read_stored, place = _way_to_merge(table, stored, n_buckets)
         counts = Observation()
         if must_count:
@@ -206,16 +215,30 @@ class Load:
         if must_count:
             totals.record(plan.dataset, **counts.get)
 
-    def _buckets_to_merge_in(self, table: Table, graph: StoredGraph) -> int:
-        """See :meth:`KeyedTable.buckets_to_merge_in`. The keys of datasets too short to fill a bucket are not read."""
-        stored, datasets = graph.table(table), [plan.dataset for plan, _ in self._writes[table]]
-        for dataset in datasets:
-            if dataset not in self._n_rows:
-                self._n_rows[dataset] = self._export[dataset].count()
-        if stored.buckets_for(sum(self._n_rows[dataset] for dataset in datasets)) == 1:
-            return 1
-        offers = self._offers(table, graph)
-        return stored.buckets_to_merge_in(union_all(offered_rows(offer, table.key) for offer in offers))
+    @cached_property
+    def _n_rows(self) -> Counter[str]:
+        rows = tagged_union({dataset: self._export[dataset].select() for dataset in self._cleaned}, "dataset")
+        return Counter(dict(rows.groupBy("dataset").count().collect()))
+
+    def _buckets_to_merge_in(self, tables: Sequence[Table], graph: StoredGraph) -> dict[Table, int]:
+        """See :meth:`KeyedTable.buckets_to_merge_in`. The keys of datasets too short to fill a bucket are not read.
+
+        Rows are read once for all the keys that they offer, to whichever tables.
+        """
+        n_buckets, keys_from = dict.fromkeys(tables, 1), defaultdict(list)
+        for number, table in enumerate(tables):
+            stored = graph.table(table)
+            if stored.buckets_for(sum(self._n_rows[plan.dataset] for plan, _ in self._writes[table])) > 1:
+                for offer in self._offers(table, graph):
+                    key = (F.expr(offer.values[name]).cast(table.key[name]) for name in stored.keys)
+                    keys_from[offer.rows].append((F.lit(number), F.xxhash64(*key)))
+        if keys_from:
+            offered = (unpivot_groups(rows, [], keys, ["table", "key_hash"]) for rows, keys in keys_from.items())
+            groups = key_groups(union_all(offered))
+            for number, table in enumerate(tables):
+                own = [group for group in groups if group.table == number]
+                n_buckets[table] = graph.table(table).buckets_to_merge_in(own)
+        return n_buckets
 
     def _counted_changes(
         self, plan: LoadPlan, graph: Graph, read_stored: StoredRows | None, place: Placing | None, counts: Observation

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caregraph.operators.joins import keep_wanted, thin_out_copies
@@ -138,6 +138,12 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return [version.path for version in finished if version not in live]
 
 
+def key_groups(offered: DataFrame) -> list[Row]:
+    """Group the rows offered to each ``table`` by their ``key_hash``, giving ``n_rows`` and an estimate ``n_keys``."""
+    figures = (F.count("*").alias("n_rows"), F.approx_count_distinct("key_hash", 0.2).alias("n_keys"))
+    return offered.groupBy("table", F.pmod("key_hash", F.lit(_KEY_GROUPS))).agg(*figures).collect()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, updated by writing only the rows that change.
@@ -187,14 +193,11 @@ class KeyedTable:
         row_bytes = _KEY_BYTES * len(self.keys) + _VALUE_BYTES * (len(self.columns) - len(self.keys))
         return 1 if self.folder_by else bucket_count(self.spark, n_rows * row_bytes)
 
-    def buckets_to_merge_in(self, offered: DataFrame) -> int:
-        """How many buckets the ``offered`` keys need, if their rows can be sent there before they are merged.
+    def buckets_to_merge_in(self, groups: Sequence[Row]) -> int:
+        """How many buckets the offered :func:`key_groups` need, if their rows can be sent there before they are merged.
 
-        Otherwise 1: they repeat so often, or one of them does, that they have to be merged ahead of any shuffle.
+        Otherwise 1: keys repeat so often, or one of them does, that they have to be merged ahead of any shuffle.
         """
-        key = F.xxhash64(*self.keys)
-        figures = (F.count("*").alias("n_rows"), F.approx_count_distinct(key, 0.2).alias("n_keys"))
-        groups = offered.groupBy(F.pmod(key, F.lit(_KEY_GROUPS))).agg(*figures).collect()
         sizes, n_keys = [group.n_rows for group in groups] or [0], sum(group.n_keys for group in groups)
         n_buckets = self.buckets_for(n_keys)
         return n_buckets if (max(sizes) - min(sizes)) * n_buckets <= sum(sizes) <= 2 * n_keys else 1
